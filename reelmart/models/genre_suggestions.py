@@ -1,34 +1,68 @@
-"""Suggesting a movie's genre from its plot."""
+"""Suggesting a movie's genre from its plot.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is naive Bayes for each genre against the rest, kept as a table of words and their evidence. Only
+words that are clearly more common in a genre are kept. Most words of a plot say nothing about its genre, and
+with few examples their chance imbalances would outvote the words that do.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.titles import plain_words
+from reelmart.operators.joins import skew_join
+from reelmart.scratch import materialize
+
+# A word that every plot is given. Its counts are those of all movies, and its evidence is a genre's prior.
+_EVERY_PLOT = ""
+
 
-# Words are hashed, so the model's size depends on the number of genres and not on the vocabulary.
-_WORD_BUCKETS = 2**16
+def _plot_words(movies: DataFrame, *kept: str) -> DataFrame:
+    """One row per distinct word of the whole plot. Upper-casing first also folds letters such as a sharp s."""
+    words = F.array_append(F.array_distinct(plain_words(F.upper("plot"))), _EVERY_PLOT)
+    return movies.select(*kept, F.explode(words).alias("word"))
 
 
-def _with_features(movies: DataFrame) -> DataFrame:
-    """Which words the whole plot has. Counting each once keeps a few very long plots from drowning the rest."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-    return hashing.transform(movies.withColumn("words", plain_words(F.upper("plot"))))
+def _log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
 
 
-def suggest_genres(examples: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the likeliest `genre` and its `confidence` to `movies`, which must have a `plot`.
+def learn_genre_evidence(
+    movies: DataFrame, labels: DataFrame, *, damping: float = 3.0, min_z_score: float = 1.5
+) -> DataFrame:
+    """(`word`, `genre`, `evidence`) from those `movies` with a `plot` that have `labels` (`movie_id`, `genre`).
 
-    `examples` has one row (`plot`, `genre`) per genre of each movie to learn from. The model is naive Bayes,
-    which is fitted in a single pass. Without examples there is nothing to suggest, and both columns are null.
+    :param damping: a word's share of a genre is blended with this many movies at the genre's usual share.
+    :param min_z_score: by how many standard deviations a word must exceed its usual count in a genre.
     """
-    if examples.isEmpty():
-        return movies.selectExpr("*", "string(NULL) AS genre", "double(NULL) AS confidence")
-    labels = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    model = NaiveBayes(smoothing=0.01).fit(_with_features(labels.transform(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="genre", labels=list(labels.labelsArray[0]))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    predicted = names.transform(model.transform(_with_features(movies)))
-    return predicted.select(*movies.columns, "genre", confidence.alias("confidence"))
+    examples = movies.join(labels.groupBy("movie_id").agg(F.collect_set("genre").alias("genres")), "movie_id")
+    # The null genre stands for all genres together.
+    in_genres = _plot_words(examples, "genres").select("word", F.expr("explode(array_append(genres, NULL)) AS genre"))
+    counts = materialize(in_genres.groupBy("word", "genre").count())
+    together = counts.where("genre IS NOT NULL")
+    words = counts.where("genre IS NULL").selectExpr("word", "count AS uses")
+
+    is_prior = F.col("word") == _EVERY_PLOT
+    num_examples = words.where(is_prior).agg(F.max("uses")).scalar()
+    genres = together.where(is_prior).select("genre", (F.col("count") / (num_examples + 1)).alias("usual"))
+    count, uses, usual = F.col("count"), F.col("uses"), F.col("usual")
+    z_score = (count - uses * usual) / F.sqrt(uses * usual * (1 - usual) + 1)
+    lift = _log_odds((count + damping * usual) / (uses + damping)) - _log_odds(usual)
+    return materialize(
+        skew_join(together, genres, "genre")
+        .join(words, "word")
+        .where(is_prior | (z_score >= min_z_score))
+        .select("word", "genre", F.when(is_prior, _log_odds(usual)).otherwise(lift).alias("evidence"))
+    )
+
+
+def suggest_genres(evidence: DataFrame, movies: DataFrame) -> DataFrame:
+    """(`movie_id`, `genre`, `confidence`): the likeliest genre for the `plot` of each movie."""
+    return (
+        skew_join(_plot_words(movies, "movie_id"), evidence, "word")
+        .groupBy("movie_id", "genre")
+        # A decimal sum does not depend on the order of the rows, so equal plots always get equal genres.
+        .agg((-F.sum(F.col("evidence").cast("decimal(8, 5)"))).alias("doubt"))
+        .groupBy("movie_id")
+        .agg(F.min(F.struct("doubt", "genre")).alias("best"))
+        .selectExpr("movie_id", "best.genre", "1 / (1 + exp(best.doubt)) AS confidence")
+    )
