@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import has_plausible_time, rating_day
-from reelmart.operators.genres import named_links
 from reelmart.operators.joins import skew_join
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent in 16 KiB.
@@ -20,9 +19,11 @@ def audience_sketches(ratings: DataFrame, genres: DataFrame, links: DataFrame) -
     """One `sketch` of the set of raters per genre and `rating_year`."""
     dated = ratings.where(has_plausible_time()).select("user_id", "movie_id", F.year(rating_day()).alias("rating_year"))
     return (
-        skew_join(dated, named_links(links, genres), "movie_id")
-        .groupBy("genre", "rating_year")
+        skew_join(dated, links, "movie_id")
+        .groupBy("genre_id", "rating_year")
         .agg(F.hll_sketch_agg("user_id", _HLL_PRECISION).alias("sketch"))
+        .join(genres, "genre_id")
+        .select("genre", "rating_year", "sketch")
     )
 
 
@@ -65,9 +66,9 @@ def most_rated_movies(ratings: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(movie_id, {tracked}) AS summary"), F.count("*").alias("rows"))
     )
-    merged = summaries.selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(rows) AS total_rows")
-    return (
-        merged.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(summary, {reported})) AS (movie_id, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+    # Grouped by a constant, no summaries give no row; Spark cannot combine zero of them.
+    merged = summaries.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.sum("rows").alias("total_rows")
     )
+    estimates = f"inline(approx_top_k_estimate(summary, {reported})) AS (movie_id, approx_rows)"
+    return merged.selectExpr(estimates, "total_rows").where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

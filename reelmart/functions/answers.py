@@ -5,6 +5,8 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import captured_integer
+
 # The top-level fields of an answer that are read, as the provider spells them.
 ANSWER_FIELDS = (
     "Response",
@@ -106,12 +108,12 @@ def release_date(text: Column) -> Column:
 
 def runtime_minutes(text: Column) -> Column:
     """The whole number that opens a runtime such as `94 min`; null if it does not speak of minutes."""
-    return F.when(text.contains("min"), F.regexp_extract(text, _LEADING_INTEGER, 1).try_cast("int"))
+    return F.when(text.contains("min"), captured_integer(text, _LEADING_INTEGER))
 
 
 def dollars(box_office: Column) -> Column:
     """A box office text such as `$1,250,000` as a number; null for other currencies and forms."""
-    return F.regexp_extract(F.replace(box_office, F.lit(",")), r"^\$([0-9]{1,12})\z", 1).try_cast("bigint")
+    return captured_integer(F.replace(box_office, F.lit(",")), r"^\$([0-9]{1,12})\z", "bigint")
 
 
 def metadata_columns(answer: Column) -> list[Column]:

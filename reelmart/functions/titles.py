@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import captured_integer
+
 # The spelling of a lookup key, shared with existing cache files: `Name||1987` or `Name||None`.
 KEY_SEPARATOR = "||"
 NO_YEAR = "None"
@@ -15,7 +17,7 @@ _KEY_PARTS = rf"(?s)^(.*)\Q{KEY_SEPARATOR}\E({NO_YEAR}|[0-9]+)\z"
 
 def listed_year(listed: Column) -> Column:
     """The year in brackets that ends a listed title, or null."""
-    return F.regexp_extract(listed, _YEAR_SUFFIX, 1).try_cast("int")
+    return captured_integer(listed, _YEAR_SUFFIX)
 
 
 def listed_name(listed: Column) -> Column:
@@ -30,7 +32,7 @@ def lookup_key(title: Column, year: Column) -> Column:
 
 def key_year(key: Column) -> Column:
     """The year in a lookup key, or null."""
-    return F.regexp_extract(key, _KEY_PARTS, 2).try_cast("int")
+    return captured_integer(key, _KEY_PARTS, group=2)
 
 
 def key_title(key: Column) -> Column:

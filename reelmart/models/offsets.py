@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import SkewedTable
+from reelmart.operators.joins import RejoinedTable, skew_join
 from reelmart.scratch import materialize
 
-# Iterations between two written results. Within one plan, Spark shuffles the ratings once by user and once
-# by movie and reads those shuffles again in every iteration.
+# Iterations between two written results, which bound the plan's size and what a lost executor costs.
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -28,21 +27,17 @@ def fit_offsets(ratings: DataFrame, iterations: int = 10, damping: float = 5.0)
     `damping` acts like that many more ratings without any deviation, which holds thin evidence back.
     """
     mean = ratings.agg(F.avg("rating")).first()[0]
-    rows = ratings.select("user_id", "movie_id", (F.col("rating") - F.lit(mean)).alias("deviation"))
-    by_user, by_movie = SkewedTable(rows, "user_id"), SkewedTable(rows, "movie_id")
-    offset = (F.sum(F.col("deviation") - F.col("offset")) / (F.count("*") + damping)).alias("offset")
-
-    def refit(table: SkewedTable, others: DataFrame, key: str) -> DataFrame:
-        # A hash join, so that the ratings are not sorted again in every iteration.
-        return table.join(others.hint("shuffle_hash")).groupBy(key).agg(offset)
-
+    rows = ratings.select("user_id", "movie_id", "rating")
+    offset = (F.sum(F.col("rating") - F.lit(mean) - F.col("offset")) / (F.count("*") + damping)).alias("offset")
     movies = rows.withColumn("offset", F.lit(0.0)).groupBy("movie_id").agg(offset)
-    for done in range(1, iterations):
-        if done % _ITERATIONS_PER_PLAN == 0:
-            movies = materialize(movies)
-        movies = refit(by_user, refit(by_movie, movies, "user_id"), "movie_id")
-    movies = materialize(movies)
-    return Offsets(mean, movies, refit(by_movie, movies, "user_id"))
+    with RejoinedTable(rows, "user_id") as by_user, RejoinedTable(rows, "movie_id") as by_movie:
+        for done in range(1, iterations):
+            if done % _ITERATIONS_PER_PLAN == 0:
+                movies = materialize(movies)
+            users = by_movie.join(movies).groupBy("user_id").agg(offset)
+            movies = by_user.join(users).groupBy("movie_id").agg(offset)
+        movies = materialize(movies)
+    return Offsets(mean, movies, skew_join(rows, movies, "movie_id").groupBy("user_id").agg(offset))
 
 
 def bias_adjusted_ratings(ratings: DataFrame) -> DataFrame:

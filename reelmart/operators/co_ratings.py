@@ -1,9 +1,9 @@
 """Exact dot products between movies' rating vectors, as a tiled sparse matrix product.
 
 Joining the ratings to themselves would make a row for every two movies of every user, and one very active
-user would swamp the job. Instead, movies are hashed into blocks, and each two blocks form a tile. A rating
-is shuffled only to the tiles in which its user has another rating. A task sums up one tile in arrays of
-bounded size and hands back just the pairs that can matter.
+user would swamp the job. Instead, movies are hashed into as few blocks as memory allows, and each two blocks
+form a tile. A rating is shuffled only to the tiles in which its user has another rating. A task sums up one
+tile in batches of bounded size and hands back just the pairs that can matter.
 """
 
 import math
@@ -19,7 +19,9 @@ from reelmart.operators.joins import shuffle_partitions, skew_join
 from reelmart.scratch import materialize
 
 _PAIRS = "movie_id bigint, other_id bigint, shared_raters bigint, dot double"
-_PRODUCTS_AT_ONCE = 2_000_000
+_PRODUCTS_AT_ONCE = 250_000
+# A tile is split once it is this many times as large as planned.
+_OVERSIZE = 4
 # Pairs this close to a cut-off are kept, so that rounding in the caller can still decide either way.
 _SLACK = 1e-8
 
@@ -33,16 +35,14 @@ class Wanted:
     best_per_movie: int | None = None
 
 
-def co_rating_products(
-    values: DataFrame, num_movies: int, wanted: Wanted, *, block_movies: int = 2048, task_rows: int = 2_000_000
-) -> DataFrame:
+def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000_000) -> DataFrame:
     """(`movie_id`, `other_id`, `shared_raters`, `dot`) with the lower id first.
 
-    `values` has one row (`user_id`, `movie_id`, `value`) per pair, for `num_movies` movies, and is read
-    several times. A tile of more than `task_rows` rows is split by user, and Spark adds up its parts.
+    `values` has one row (`user_id`, `movie_id`, `value`) per pair, with a value other than 0, and is read
+    several times. A tile that much-rated movies make far larger than `tile_rows` is split by user, and Spark
+    adds up its parts.
     """
-    enough_tiles = math.isqrt(2 * shuffle_partitions(values.sparkSession))
-    blocks = max(math.ceil(num_movies / block_movies), enough_tiles)
+    blocks = _block_count(values, tile_rows)
     cells = values.withColumn("block", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"))
     # A user's lists hold each block at most once, however active the user is.
     reach = (
@@ -57,20 +57,19 @@ def co_rating_products(
         .where("partner <> block OR array_contains(repeated, block)")
         .selectExpr(
             f"least(block, partner) * {blocks}L + greatest(block, partner) AS tile",
-            "block <= partner AS in_rows",
-            "block >= partner AS in_columns",
+            "block - partner AS side",
             *values.columns,
         )
     )
-    parts = routed.groupBy("tile").agg(F.ceil(F.count("*") / task_rows).alias("parts"))
+    parts = routed.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return _multiply_tile(tile, wanted if tile["is_whole"][0].as_py() else Wanted())
+    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_part = key[1].is_valid
+        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if is_part else wanted)
 
     return (
-        skew_join(routed, materialize(parts.where("parts > 1")), "tile", "left")
-        .withColumns({"part": F.expr("pmod(xxhash64(user_id), coalesce(parts, 1))"), "is_whole": F.isnull("parts")})
-        .drop("parts")
+        skew_join(routed, materialize(parts), "tile", "left")
+        .selectExpr(*routed.columns, "pmod(xxhash64(user_id), parts) AS part")
         .groupBy("tile", "part")
         .applyInArrow(multiply, _PAIRS)
         .groupBy("movie_id", "other_id")
@@ -79,66 +78,76 @@ def co_rating_products(
     )
 
 
+def _block_count(values: DataFrame, tile_rows: int) -> int:
+    """The fewest blocks that keep an average tile within `tile_rows` and give every task a tile.
+
+    A rating goes to at most one tile per block, and to at most one per other rating of its user.
+    """
+    activity = values.groupBy("user_id").count()
+    rows, squares = activity.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(pow(count, 2)), 0)").first()
+    needed = min(2 * rows / tile_rows, math.sqrt(2 * squares / tile_rows))
+    return max(math.ceil(needed), math.isqrt(2 * shuffle_partitions(values.sparkSession)))
+
+
 class _Side:
-    """The ratings of one block of a tile, in user order, with movies numbered from 0."""
-
-    def __init__(self, tile: pa.Table, flag: str):
-        rows = tile.filter(tile[flag])
-        self.users = rows["user_id"].to_numpy()
-        self.values = rows["value"].to_numpy()
-        self.movie_ids, self.movies = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
-
-
-def _multiply_tile(tile: pa.Table, wanted: Wanted) -> pa.Table:
-    tile = tile.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-    rows, columns = _Side(tile, "in_rows"), _Side(tile, "in_columns")
-    # Each row entry meets the same user's run of column entries; within one block, only those after it.
-    same_block = len(rows.users) == len(tile)
-    starts = np.arange(1, len(tile) + 1) if same_block else np.searchsorted(columns.users, rows.users, "left")
-    lengths = np.searchsorted(columns.users, rows.users, "right") - starts
-
-    cells, shared, dot = _sum_products(rows, columns, starts, lengths)
-    keep = (shared >= wanted.min_shared) & (dot >= wanted.min_dot - _SLACK)
-    row, column = np.divmod(cells[keep], len(columns.movie_ids))
-    ids = np.sort([rows.movie_ids[row], columns.movie_ids[column]], axis=0)
-    shared, dot = shared[keep], dot[keep]
-    if wanted.best_per_movie:
-        keep = _among_best(row, dot, wanted.best_per_movie) | _among_best(column, dot, wanted.best_per_movie)
-        ids, shared, dot = ids[:, keep], shared[keep], dot[keep]
-    return pa.table({"movie_id": ids[0], "other_id": ids[1], "shared_raters": shared, "dot": dot})
-
-
-def _sum_products(
+    """The ratings of one block of a tile, sorted by `order`, with their movies numbered from 0."""
+
+    def __init__(self, ratings: pa.Table, order: str):
+        ratings = ratings.take(np.argsort(ratings[order].to_numpy()))
+        self.users = ratings["user"].to_numpy()
+        self.values = ratings["value"].to_numpy()
+        self.movie_ids, self.movies = np.unique(ratings["movie_id"].to_numpy(), return_inverse=True)
+
+    def vector_of(self, user: int) -> np.ndarray:
+        own = self.users == user
+        return np.bincount(self.movies[own], self.values[own], len(self.movie_ids))
+
+
+def _multiply_tile(tile: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    user_ids, users = np.unique(tile["user_id"].to_numpy(), return_inverse=True)
+    tile, side = tile.append_column("user", pa.array(users)), tile["side"].to_numpy()
+    rows, columns = _Side(tile.filter(side <= 0), "movie_id"), _Side(tile.filter(side >= 0), "user")
+    in_rows, in_columns = (np.bincount(part.users, minlength=len(user_ids)) for part in (rows, columns))
+    first_in_columns = np.cumsum(in_columns) - in_columns
+
+    # Fewer than `min_shared` users cannot make a pair on their own. So that many dominant users need not be
+    # multiplied out: their share is added to the pairs that the others bring up.
+    load = in_rows * in_columns
+    heaviest = np.argsort(-load)[: wanted.min_shared - 1]
+    dominant = heaviest[load[heaviest] > load.sum() / (2 * wanted.min_shared)]
+    vectors = [(rows.vector_of(user), columns.vector_of(user)) for user in dominant]
+    in_columns[dominant] = 0
+
+    within_one_block = not side.any()
+    for row, column, shared, dot in _summed_products(rows, columns, first_in_columns[rows.users], in_columns[rows.users]):
+        for row_vector, column_vector in vectors:
+            product = row_vector[row] * column_vector[column]
+            shared, dot = shared + (product != 0), dot + product
+        keep = (shared >= wanted.min_shared) & (dot >= wanted.min_dot - _SLACK)
+        kept = np.flatnonzero(keep & (row < column) if within_one_block else keep)
+        if k := wanted.best_per_movie:
+            kept = kept[_among_best(row[kept], dot[kept], k) | _among_best(column[kept], dot[kept], k)]
+        lower, higher = np.sort([rows.movie_ids[row[kept]], columns.movie_ids[column[kept]]], axis=0)
+        yield pa.record_batch({"movie_id": lower, "other_id": higher, "shared_raters": shared[kept], "dot": dot[kept]})
+
+
+def _summed_products(
     rows: _Side, columns: _Side, starts: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells of the tile that get any product, with the number and the sum of their products."""
-    size = len(rows.movie_ids) * len(columns.movie_ids)
-    batches = _products(rows, columns, starts, lengths)
-    if lengths.sum() < size / 16:
-        # Sorting a few products costs less than sweeping a mostly empty tile.
-        cells, products = map(np.concatenate, zip(*batches))
-        cells, slots, shared = np.unique(cells, return_inverse=True, return_counts=True)
-        return cells, shared, np.bincount(slots, products)
-    shared, dot = np.zeros(size, np.int64), np.zeros(size)
-    for cells, products in batches:
-        np.add.at(shared, cells, 1)
-        np.add.at(dot, cells, products)
-    cells = np.flatnonzero(shared)
-    return cells, shared[cells], dot[cells]
-
-
-def _products(
-    rows: _Side, columns: _Side, starts: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of (cell, product), each of bounded size."""
-    ends = np.cumsum(lengths)
-    borders = np.searchsorted(ends, np.arange(_PRODUCTS_AT_ONCE, ends[-1], _PRODUCTS_AT_ONCE))
-    for entries in np.split(np.arange(len(lengths)), borders):
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """(row, column, count, sum) of the products of each row entry with its run of column entries.
+
+    A batch takes whole movies, so its sums are final. One movie has at most a product per column entry.
+    """
+    movie_starts = np.flatnonzero(np.diff(rows.movies, prepend=-1))
+    batch_numbers = (np.cumsum(lengths) - lengths)[movie_starts] // _PRODUCTS_AT_ONCE
+    for entries in np.split(np.arange(len(lengths)), movie_starts[1:][np.diff(batch_numbers) > 0]):
         runs = lengths[entries]
         left = np.repeat(entries, runs)
         right = np.arange(len(left)) + np.repeat(starts[entries] - (np.cumsum(runs) - runs), runs)
         cells = rows.movies[left] * len(columns.movie_ids) + columns.movies[right]
-        yield cells, rows.values[left] * columns.values[right]
+        cells, slots, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        if len(cells):
+            yield *np.divmod(cells, len(columns.movie_ids)), counts, np.bincount(slots, rows.values[left] * columns.values[right])
 
 
 def _among_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

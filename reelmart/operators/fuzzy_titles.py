@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.titles import jaccard, trigrams
 from reelmart.operators.joins import shuffle_partitions, skew_join
-from reelmart.operators.matching import ANY_YEAR, offered_years, wanted_year
+from reelmart.operators.matching import ANY_YEAR, near_years, offered_years, wanted_year
 from reelmart.scratch import materialize
 
 _HASH_SEED = 20_240_601
 
 
 def _band_keys(pieces: Column, bands: int, band_size: int) -> Column:
-    """One key per band for a non-empty set. Two sets agree on a key with chance `similarity ** band_size`."""
+    """One key per band for a non-empty set of hashes. Two sets share one with chance `similarity ** band_size`."""
     multipliers = np.random.default_rng(_HASH_SEED).integers(2**64, size=(bands, band_size), dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
@@ -34,7 +34,29 @@ def _band_keys(pieces: Column, bands: int, band_size: int) -> Column:
         offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-    return band_keys(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+    return band_keys(pieces)
+
+
+def _with_spelling(rows: DataFrame, year: str) -> DataFrame:
+    """Add the hashed trigrams (`pieces`), and a `spelling` id that equal pieces of one `year` share."""
+    hashed = rows.withColumn("pieces", F.transform(trigrams(F.col("title")), lambda piece: F.xxhash64(piece)))
+    return materialize(hashed.withColumn("spelling", F.xxhash64("pieces", year)))
+
+
+def _spellings(rows: DataFrame, year: str) -> DataFrame:
+    """Each spelling that has a word, once: a million copies of a title are compared as one."""
+    return rows.select("spelling", "pieces", year).where("size(pieces) > 0").distinct()
+
+
+def _buckets(spellings: DataFrame, years: Column, bands: int, band_size: int) -> DataFrame:
+    # Titles are small but each fills many buckets, so they are spread wider than their size suggests.
+    spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
+    return (
+        spread.select("spelling", _band_keys(F.col("pieces"), bands, band_size).alias("keys"), years.alias("years"))
+        .withColumn("key", F.explode_outer("keys"))
+        .withColumn("year", F.explode("years"))
+        .select("spelling", F.xxhash64("key", "year").alias("bucket"))
+    )
 
 
 def similar_titles(
@@ -49,35 +71,19 @@ def similar_titles(
     :param miss_rate: the chance of missing a pair that lies exactly on the threshold; it falls fast above.
     """
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**band_size))) if threshold < 1 else 1
-    tasks = shuffle_partitions(wanted.sparkSession)
-
-    def with_pieces(rows: DataFrame) -> DataFrame:
-        return materialize(rows.withColumn("pieces", trigrams(F.col("title")))).where("size(pieces) > 0")
-
-    def spellings(rows: DataFrame, year: str) -> DataFrame:
-        """Equal titles of one year count once until the end, however many copies there are."""
-        return rows.select("pieces", year).distinct().withColumn("id", F.xxhash64("pieces", year))
-
-    def buckets(titles: DataFrame, years: Column, name: str) -> DataFrame:
-        # Titles are small and signing them is slow, so they are spread wider than their size suggests.
-        signed = titles.repartition(tasks, "id").withColumn("keys", _band_keys(F.col("pieces"), bands, band_size))
-        filed = signed.select("id", "keys", F.explode(years).alias("year")).withColumn("key", F.explode("keys"))
-        return filed.select(F.col("id").alias(name), F.xxhash64("key", F.col("year").cast("bigint")).alias("bucket"))
-
-    asked = with_pieces(wanted.withColumn("year", wanted_year().cast("bigint")))
-    records = with_pieces(catalog.select("imdb_id", "title", "release_year")).drop("title")
-    left, right = spellings(asked, "year"), spellings(records, "release_year")
-
-    near_years = F.expr(f"if(year = {ANY_YEAR}, array(year), sequence(year - 1, year + 1))")
-    met = buckets(left, near_years, "id").join(buckets(right, offered_years(), "record_id"), "bucket")
-    candidates = materialize(met.select("id", "record_id").distinct())
-    compared = skew_join(skew_join(candidates, left, "id"), right.toDF("record_pieces", "release_year", "record_id"), "record_id")
+    asked = _with_spelling(wanted, "title_year")
+    records = _with_spelling(catalog.select("imdb_id", "title", "release_year"), "release_year")
+    ours, theirs = _spellings(asked, "title_year"), _spellings(records, "release_year")
+
+    their_buckets = _buckets(theirs, offered_years(), bands, band_size).toDF("record", "bucket")
+    # Spark's size estimates overlook the many buckets per title, so it must be told not to broadcast them.
+    met = _buckets(ours, near_years(), bands, band_size).join(their_buckets.hint("merge"), "bucket")
+    candidates = materialize(met.select("spelling", "record").distinct())
     pairs = materialize(
-        compared.where(f"year = {ANY_YEAR} OR abs(release_year - year) <= 1")
-        .withColumn("similarity", jaccard(F.col("pieces"), F.col("record_pieces")))
-        .where(F.col("similarity") >= threshold)
+        skew_join(skew_join(candidates, ours, "spelling"), theirs.toDF("record", "record_pieces", "release_year"), "record")
+        .where((wanted_year() == ANY_YEAR) | (F.abs(F.col("release_year") - wanted_year()) <= 1))
+        .select("spelling", "record", jaccard(F.col("pieces"), F.col("record_pieces")).alias("similarity"))
     )
-
-    by_spelling = records.select("imdb_id", F.col("pieces").alias("record_pieces"), F.xxhash64("pieces", "release_year").alias("record_id"))
-    matches = skew_join(by_spelling, pairs, ["record_id", "record_pieces"])
-    return skew_join(asked, matches, ["pieces", "year"]).select(*wanted.columns, "imdb_id", "similarity")
+    alike = pairs.where(F.col("similarity") >= threshold)
+    matches = skew_join(records.selectExpr("imdb_id", "spelling AS record"), alike, "record")
+    return skew_join(asked.drop("pieces"), matches, "spelling").select(*wanted.columns, "imdb_id", "similarity")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import SkewedTable, skew_join
+from reelmart.operators.joins import RejoinedTable, skew_join
 from reelmart.scratch import materialize
 
 
@@ -49,16 +49,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 10, damping:
     A node's score is what it receives over edges plus a base that all nodes share. Scores add up to 1, so
     the base, which includes what nodes without edges give away, follows from the total received.
     """
-    count = nodes.count()
+    count = max(nodes.count(), 1)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     shares = skew_join(edges, out_weights, "source").selectExpr("source AS node", "target", "weight / out_weight AS share")
-    outgoing = SkewedTable(materialize(shares), "node")
+    # With a target's edges side by side, most of each sum is done before its shuffle.
+    by_target = materialize(shares.hint("rebalance", "target"))
 
     received = nodes.limit(0).withColumn("received", F.lit(0.0))
-    base = 1 / max(count, 1)
-    for _ in range(iterations):
-        sent = damping * F.col("share") * (base + F.zeroifnull("received"))
-        flows = outgoing.join(received, "left").groupBy("target").agg(F.sum(sent))
-        received = materialize(flows.toDF("node", "received"))
-        base = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / max(count, 1)
+    base = 1 / count
+    with RejoinedTable(by_target, "node") as outgoing:
+        for _ in range(iterations):
+            sent = damping * F.col("share") * (base + F.zeroifnull("received"))
+            flows = outgoing.join(received, "left").groupBy("target").agg(F.sum(sent))
+            received = materialize(flows.toDF("node", "received"))
+            base = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / count
     return nodes.join(received, "node", "left").select("node", (base + F.zeroifnull("received")).alias("score"))

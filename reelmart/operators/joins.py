@@ -7,14 +7,17 @@ Nothing here broadcasts a table without first checking its size against
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-_SALT = "_salt"
-_MIN_BUCKETS = 1024
-# A hot key is cut into slices of at most half an average shuffle partition.
-_SLICES_PER_PARTITION = 2
+_BUCKET, _SLICES, _SALT = "_bucket", "_slices", "_salt"
+# Measured in average shuffle partitions: the size of a bucket if no key is hot, the size from which a bucket
+# counts as hot, and the size of the slices that it is then cut into.
+_EVEN_BUCKET, _HOT_BUCKET, _SLICE = 1 / 32, 1 / 4, 1 / 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,45 +39,77 @@ class SkewedTable:
 
     Adaptive execution splits a skewed partition only when both sides come straight from a shuffle, which
     is not so for a join to an aggregate. So keys are hashed into buckets, one map-side count finds the
-    heavy buckets, and only those are salted. The other side grows by less than half.
+    heavy buckets, and only those are salted. The other side grows by about half of their share of the rows.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         self._rows = rows
         self._keys = _names(keys)
-        self._partitions = shuffle_partitions(rows.sparkSession)
-        self._buckets = max(_MIN_BUCKETS, 4 * self._partitions)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """The same rows as `rows.join(other, keys, how)`."""
+        """The same rows as `rows.join(other, keys, how)`.
+
+        Spark cannot foresee the size of a join's result. If `other` is one, and may well be small,
+        materialize it first: a broadcast spares the large side its shuffle.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of the salted side")
-        if self._is_small:
-            return self._rows.join(other, self._keys, how)
         if fits_broadcast(other):
             return self._rows.join(F.broadcast(other), self._keys, how)
-        if not self._hot_buckets:
-            return self._rows.join(other, self._keys, how)
-        entries = ", ".join(f"{bucket}, {count}" for bucket, count in self._hot_buckets.items())
-        slices = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
+        if self._hot_buckets is None:
+            return self._shuffled_join(self._rows, other, self._keys, how)
         # No randomness, so a retried task sends each row the same way. The partition parts equal rows.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self._rows.columns), slices).cast("int")
-        copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return self._rows.withColumn(_SALT, salt).join(copies, [*self._keys, _SALT], how).drop(_SALT)
+        plain = [column.name for column in self._rows.schema if isinstance(column.dataType, AtomicType)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), _SLICES)
+        salted = self._with_slices(self._rows).select(*self._rows.columns, salt.alias(_SALT))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
+        copies = self._with_slices(other).select(*other.columns, every_salt.alias(_SALT))
+        return self._shuffled_join(salted, copies, [*self._keys, _SALT], how).drop(_SALT)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int")
+    def _shuffled_join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return rows.join(other, keys, how)
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self._rows)
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        buckets = round(shuffle_partitions(rows.sparkSession) / _EVEN_BUCKET)
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self._keys), F.lit(buckets)))
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        # At most four buckets per shuffle partition can be hot, whatever the data.
+        return self._with_bucket(rows).join(F.broadcast(self._hot_buckets), _BUCKET, "left").fillna(1, [_SLICES])
 
     @cached_property
-    def _hot_buckets(self) -> dict[int, int]:
-        """The number of slices for each bucket that needs more than one."""
-        sizes = dict(self._rows.groupBy(self._bucket()).count().collect())
-        slice_rows = max(1.0, sum(sizes.values()) / (self._partitions * _SLICES_PER_PARTITION))
-        return {bucket: math.ceil(size / slice_rows) for bucket, size in sizes.items() if size > slice_rows}
+    def _hot_buckets(self) -> DataFrame | None:
+        """The number of slices for each hot bucket; None if there is none or one task can take all rows."""
+        if fits_broadcast(self._rows):
+            return None
+        spark = self._rows.sparkSession
+        sizes = dict(self._with_bucket(self._rows).groupBy(_BUCKET).count().collect())
+        partition = sum(sizes.values()) / shuffle_partitions(spark)
+        hot = [bucket for bucket, size in sizes.items() if size > _HOT_BUCKET * partition]
+        slices = [math.ceil(sizes[bucket] / (_SLICE * partition)) for bucket in hot]
+        return spark.createDataFrame(pa.table({_BUCKET: hot, _SLICES: slices})) if hot else None
+
+
+class RejoinedTable(SkewedTable):
+    """A `SkewedTable` that an iteration joins again and again, for use in a `with` block.
+
+    Its rows are shuffled only once and then cached in their partitions; Spark rebuilds any that an executor
+    takes with it. They are never sorted, so a partition of the other side must fit in memory.
+    """
+
+    _partitioned: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
+
+    def _shuffled_join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if self._partitioned is None:
+            self._partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).persist()
+        return self._partitioned.join(other.hint("shuffle_hash"), keys, how)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

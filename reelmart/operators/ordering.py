@@ -18,6 +18,8 @@ CHUNK = "_chunk"
 SEQ = "_seq"
 _CARRY = "_carry"
 
+# A chunk has at most 2**18 rows.
+_CHUNK_BITS = 18
 # Up to this many rows, a top-k is merged in one task from each partition's best.
 _SMALL_K = 100_000
 
@@ -27,7 +29,8 @@ Order = Sequence[Column | str]
 def in_chunks(rows: DataFrame, order: Order) -> DataFrame:
     """`rows` sorted by `order` as a chunked table, which is written so that its borders cannot move."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranges.withColumns({CHUNK: F.spark_partition_id(), SEQ: F.monotonically_increasing_id()}))
+    # The ids of different partitions lie far apart, so a chunk never spans two.
+    return materialize(ranges.withColumn(SEQ, F.monotonically_increasing_id())).withColumn(CHUNK, F.shiftright(SEQ, _CHUNK_BITS))
 
 
 def _earlier_chunks(within: Sequence[str]) -> Window:

@@ -30,11 +30,20 @@ def new_ratings(stored: DataFrame, raw: DataFrame, movies: DataFrame, *, reload:
     """
     usable = usable_ratings(raw).select(RATINGS_RAW.names)
     timed = usable.where("rating_ts IS NOT NULL")
-    first_versions = timed.groupBy(*RATING_KEY).agg(
-        F.min("src_pos").alias("src_pos"), F.min_by("rating", "src_pos").alias("rating")
-    )
     stored_keys = narrowed(stored.select(*RATING_KEY).where("rating_ts IS NOT NULL"), timed, RATING_KEY)
-    absent = first_versions.join(stored_keys.distinct(), list(RATING_KEY), "left_anti")
+    # One aggregation finds both the first version and whether the key is stored. Unlike an anti join it needs
+    # no sort, and copies of one key on either side are merged before the shuffle.
+    absent = (
+        timed.unionByName(stored_keys, allowMissingColumns=True)
+        .groupBy(*RATING_KEY)
+        .agg(
+            F.min("src_pos").alias("src_pos"),
+            F.min_by("rating", "src_pos").alias("rating"),
+            F.bool_or(F.isnull("src_pos")).alias("is_stored"),
+        )
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )
 
     untimed = usable.where("rating_ts IS NULL")
     if reload:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import as_decimal_number, as_integer
 from reelmart.operators.joins import skew_join
 from reelmart.scratch import materialize
 from reelmart.sources.text_files import TextFiles
@@ -20,7 +21,6 @@ RATING_HEADER = (("userId", "movieId", "rating"), ("timestamp",))
 
 _BYTE_ORDER_MARK = "\ufeff"
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*),'
-_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _cells(line: Column) -> Column:
@@ -36,7 +36,7 @@ def _text(cell: Column) -> Column:
 
 
 def _read_cells(spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str]) -> DataFrame:
-    """One row per data line, with a text column per header name and any `problem` of its layout."""
+    """One row per data line, with a column `NAME_text` per header name and any `problem` of its layout."""
     files = TextFiles(spark, path)
     wanted = [*required, *optional]
     header = F.transform(_cells(F.regexp_replace("line", f"^{_BYTE_ORDER_MARK}", "")), _text)
@@ -57,21 +57,26 @@ def _read_cells(spark: SparkSession, path: str, required: Sequence[str], optiona
             F.col("line_no").alias("row_no"),
             "line",
             problem.alias("problem"),
-            *[_text(F.get("cells", F.col(f"{name}_at"))).alias(name) for name in wanted],
+            *[_text(F.get("cells", F.col(f"{name}_at"))).alias(f"{name}_text") for name in wanted],
         )
     )
 
 
-def _typed_rows(cells: DataFrame, values: Mapping[str, Column], problem: Column) -> DataFrame:
+def _typed_rows(cells: DataFrame, values: Mapping[str, Column], problems: Mapping[str, str]) -> DataFrame:
+    """Add the typed `values`, or nulls and the first of the `problems` whose SQL condition holds."""
+    found = [F.when(F.expr(condition), name) for name, condition in problems.items()]
     sound = F.col("problem").isNull()
-    judged = cells.withColumn("problem", F.coalesce("problem", problem))
-    return judged.select(
-        "src_pos",
-        "file_name",
-        "row_no",
-        *[F.when(sound, value).alias(name) for name, value in values.items()],
-        "problem",
-        F.when(~sound, F.col("line")).alias("bad_line"),
+    return (
+        cells.withColumns(dict(values))
+        .withColumn("problem", F.coalesce("problem", *found))
+        .select(
+            "src_pos",
+            "file_name",
+            "row_no",
+            *[F.when(sound, F.col(name)).alias(name) for name in values],
+            "problem",
+            F.when(~sound, F.col("line")).alias("bad_line"),
+        )
     )
 
 
@@ -80,10 +85,13 @@ def read_movie_files(spark: SparkSession, path: str) -> DataFrame:
 
     `problem` is `missing_column`, `extra_cells`, `bad_id` or `no_title`, and `bad_line` is then the text.
     """
-    movie_id = F.col("movieId").try_cast("bigint")
-    problem = F.when(movie_id.isNull(), "bad_id").when(F.col("title").isNull(), "no_title")
-    values = {"movie_id": movie_id, "title": F.col("title"), "genres": F.col("genres")}
-    return _typed_rows(_read_cells(spark, path, *MOVIE_HEADER), values, problem)
+    values = {
+        "movie_id": as_integer(F.col("movieId_text")),
+        "title": F.col("title_text"),
+        "genres": F.col("genres_text"),
+    }
+    problems = {"bad_id": "movie_id IS NULL", "no_title": "title IS NULL"}
+    return _typed_rows(_read_cells(spark, path, *MOVIE_HEADER), values, problems)
 
 
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
@@ -92,16 +100,15 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     `problem` is `missing_column`, `extra_cells`, `bad_id`, `bad_rating` or `bad_time`, and `bad_line` is
     then the text. A rating that is empty or `NaN` is null and no problem here.
     """
-    rating = F.col("rating")
     values = {
-        "user_id": F.col("userId").try_cast("bigint"),
-        "movie_id": F.col("movieId").try_cast("bigint"),
-        "rating": F.when(rating.rlike(_DECIMAL), rating.try_cast("double")),
-        "rating_ts": F.col("timestamp").try_cast("bigint"),
+        "user_id": as_integer(F.col("userId_text")),
+        "movie_id": as_integer(F.col("movieId_text")),
+        "rating": as_decimal_number(F.col("rating_text")),
+        "rating_ts": as_integer(F.col("timestamp_text")),
     }
-    problem = (
-        F.when(values["user_id"].isNull() | values["movie_id"].isNull(), "bad_id")
-        .when((rating != "NaN") & values["rating"].isNull(), "bad_rating")
-        .when(F.col("timestamp").isNotNull() & values["rating_ts"].isNull(), "bad_time")
-    )
-    return _typed_rows(_read_cells(spark, path, *RATING_HEADER), values, problem)
+    problems = {
+        "bad_id": "user_id IS NULL OR movie_id IS NULL",
+        "bad_rating": "rating IS NULL AND rating_text <> 'NaN'",
+        "bad_time": "rating_ts IS NULL AND timestamp_text IS NOT NULL",
+    }
+    return _typed_rows(_read_cells(spark, path, *RATING_HEADER), values, problems)

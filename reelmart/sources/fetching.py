@@ -69,7 +69,8 @@ class _Reply:
     @cached_property
     def fields(self) -> dict:
         try:
-            decoded = json.loads(self.body)
+            # `int` refuses `NaN` and `Infinity`, which Python would accept but JSON does not.
+            decoded = json.loads(self.body, parse_constant=int)
         except (TypeError, ValueError):
             return {}
         return decoded if isinstance(decoded, dict) else {}

@@ -1,7 +1,7 @@
 """Statistics that follow a stream of ratings.
 
 None uses a watermark: a rating counts however late it comes, and is recognised however long after its first
-version. Spark's state therefore grows with the stream, and belongs in RocksDB, as `build_session` sets up.
+version. Spark's state therefore grows with the stream, and the sink keeps it on disk in RocksDB.
 """
 
 from pyspark.sql import DataFrame

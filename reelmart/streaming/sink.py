@@ -1,14 +1,36 @@
 """Applying a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.scratch import scratch_path, scratch_scope, write_and_read
 from reelmart.sources.store import Change, Store
 
+# State that never expires would outgrow the heap, where Spark keeps it by default.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query copies them as it starts."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StoreSink:
@@ -42,4 +64,5 @@ class StoreSink:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(save_once)
-        return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{self.name}")
+        with _state_on_disk(stream.sparkSession):
+            return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{self.name}")

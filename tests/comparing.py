@@ -1,5 +1,6 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+import json
 import math
 from functools import cache
 from pathlib import Path
@@ -30,12 +31,15 @@ def _same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         both_nan = math.isnan(ours) and math.isnan(theirs)
         return both_nan or math.isclose(ours, theirs, rel_tol=1e-10, abs_tol=1e-12)
+    if ours != theirs and isinstance(ours, str) and isinstance(theirs, str) and "\\u" in ours:
+        # The two engines escape different characters when they write JSON.
+        return json.loads(ours) == json.loads(theirs)
     return ours == theirs
 
 
 def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """Assert equal column names, column types and rows, in any row order."""
-    expected = database(data_dir).execute(sql).to_arrow_table()
+    expected = database(data_dir).sql(sql).to_arrow_table()
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types, f"{result.schema.types} != {expected.schema.types}"
     assert result.num_rows == expected.num_rows, f"{result.num_rows} rows instead of {expected.num_rows}"
