@@ -60,18 +60,18 @@ def _buckets(spellings: DataFrame, years: Column, bands: int, band_size: int) ->
 
 
 def similar_titles(
-    wanted: DataFrame, catalog: DataFrame, threshold: float = 0.7, *, band_size: int = 6, miss_rate: float = 0.02
+    movies: DataFrame, catalog: DataFrame, threshold: float = 0.7, *, band_size: int = 6, miss_rate: float = 0.02
 ) -> DataFrame:
-    """Each row of `wanted` (with `title` and `title_year`) once per similar record, with `imdb_id` and `similarity`.
+    """(`movie_id`, `imdb_id`, `similarity`) for each movie and catalog record with similar titles.
 
     Similarity is the share of word trigrams in common, so case, punctuation and word order do not matter.
-    The record's year may be off by one, and a row without a year accepts any.
+    The record's year may be off by one, and a movie without a year accepts any.
 
     :param band_size: larger bands bring fewer false candidates but need more buckets per title.
     :param miss_rate: the chance of missing a pair that lies exactly on the threshold; it falls fast above.
     """
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**band_size))) if threshold < 1 else 1
-    asked = _with_spelling(wanted, "title_year")
+    asked = _with_spelling(movies.select("movie_id", "title", "title_year"), "title_year")
     records = _with_spelling(catalog.select("imdb_id", "title", "release_year"), "release_year")
     ours, theirs = _spellings(asked, "title_year"), _spellings(records, "release_year")
 
@@ -86,4 +86,4 @@ def similar_titles(
     )
     alike = pairs.where(F.col("similarity") >= threshold)
     matches = skew_join(records.selectExpr("imdb_id", "spelling AS record"), alike, "record")
-    return skew_join(asked.drop("pieces"), matches, "spelling").select(*wanted.columns, "imdb_id", "similarity")
+    return skew_join(asked.select("movie_id", "spelling"), matches, "spelling").drop("spelling", "record")

@@ -96,8 +96,7 @@ def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider records with nearly the title and year of a movie that has no `imdb_id`."""
     data = Dataset(spark, data_dir)
-    unmatched = data["movies"].where("imdb_id IS NULL").select("movie_id", "title", "title_year")
-    return similar_titles(unmatched, data["provider_catalog"]).select("movie_id", "imdb_id", "similarity")
+    return similar_titles(data["movies"].where("imdb_id IS NULL"), data["provider_catalog"])
 
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ class Database:
         numbers = [column.name for column in schema if column.dataType == LongType()]
         lot = " + ".join(f'MOD(COALESCE("{name}", 0), {count})' for name in numbers)
         shares = [f"ABS(MOD({lot}, {count})) = {share}" for share in range(count)]
-        return spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
+        reader = spark.read.option("preferTimestampNTZ", True)
+        return reader.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
 
 
 def configured_database(spark: SparkSession) -> Database:
