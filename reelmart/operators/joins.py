@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from reelmart.scratch import materialize
+
 _BUCKET, _SLICES, _SALT = "_bucket", "_slices", "_salt"
 # Measured in average shuffle partitions: the size of a bucket if no key is hot, the size from which a bucket
 # counts as hot, and the size of the slices that it is then cut into.
@@ -30,6 +32,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """`rows` with a size that Spark knows, for a result that is often far smaller than Spark expects.
+
+    Without it, the large side of a join to an aggregate is shuffled before Spark learns that it could have
+    broadcast the aggregate.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -47,11 +58,7 @@ class SkewedTable:
         self._keys = _names(keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """The same rows as `rows.join(other, keys, how)`.
-
-        Spark cannot foresee the size of a join's result. If `other` is one, and may well be small,
-        materialize it first: a broadcast spares the large side its shuffle.
-        """
+        """The same rows as `rows.join(other, keys, how)`."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of the salted side")
         if fits_broadcast(other):

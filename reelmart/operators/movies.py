@@ -4,7 +4,7 @@ Every function takes the present table and returns the next one; the jobs do the
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,11 +85,12 @@ def claim_outcomes(movies: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def upsert(movies: DataFrame, listings: DataFrame, created_at: datetime) -> DataFrame:
+def upsert(movies: DataFrame, listings: DataFrame, created_at: datetime | None = None) -> DataFrame:
     """Merge listings into `movies`, and tell in `action` what became of each row.
 
     Title and year always overwrite, even a null year. Those metadata columns that `listings` has
-    overwrite only with a value, and an `imdb_id` only if the claim to it succeeds.
+    overwrite only with a value, and an `imdb_id` only if the claim to it succeeds. New movies are stamped
+    with `created_at` in UTC, by default the present.
     """
     incoming = latest_listings(listings)
     if "imdb_id" in listings.columns:
@@ -108,7 +109,7 @@ def upsert(movies: DataFrame, listings: DataFrame, created_at: datetime) -> Data
         .when(_differs(fields, values), "updated")
         .otherwise("unchanged")
     )
-    stamp = F.lit(created_at.isoformat()).cast("timestamp_ntz")
+    stamp = F.lit((created_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
     values |= {"created_at": F.when(is_new, stamp).otherwise(F.col("created_at")), "action": action}
     return merged.withColumns(values).select(*movies.columns, "action")
 

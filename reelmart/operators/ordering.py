@@ -9,9 +9,10 @@ from row to row within a chunk.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import sized
 from reelmart.scratch import materialize
 
 CHUNK = "_chunk"
@@ -21,7 +22,7 @@ _CARRY = "_carry"
 # A chunk has at most 2**18 rows.
 _CHUNK_BITS = 18
 # Up to this many rows, a top-k is merged in one task from each partition's best.
-_SMALL_K = 100_000
+_SMALL_K = 10_000
 
 Order = Sequence[Column | str]
 
@@ -30,14 +31,16 @@ def in_chunks(rows: DataFrame, order: Order) -> DataFrame:
     """`rows` sorted by `order` as a chunked table, which is written so that its borders cannot move."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The ids of different partitions lie far apart, so a chunk never spans two.
-    return materialize(ranges.withColumn(SEQ, F.monotonically_increasing_id())).withColumn(CHUNK, F.shiftright(SEQ, _CHUNK_BITS))
+    in_sequence = materialize(ranges.withColumn(SEQ, F.monotonically_increasing_id()))
+    return in_sequence.withColumn(CHUNK, F.shiftright(SEQ, _CHUNK_BITS))
 
 
-def _earlier_chunks(within: Sequence[str]) -> Window:
+def _earlier_chunks(within: Sequence[str]) -> WindowSpec:
+    """A window for summaries only, of which a group has one per chunk."""
     return Window.partitionBy(*within).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _own_chunk(within: Sequence[str]) -> Window:
+def _own_chunk(within: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*within, CHUNK).orderBy(SEQ)
 
 
@@ -45,7 +48,7 @@ def with_row_number(chunked: DataFrame, name: str, within: Sequence[str] = ()) -
     """Add each row's number in its group, from 1."""
     spans = chunked.groupBy(*within, CHUNK).agg(F.count("*").alias("size"), F.min(SEQ).alias("start"))
     rows_before = F.coalesce(F.sum("size").over(_earlier_chunks(within)), F.lit(0))
-    offsets = spans.select(*within, CHUNK, (rows_before - F.col("start") + 1).alias(_CARRY))
+    offsets = sized(spans.select(*within, CHUNK, (rows_before - F.col("start") + 1).alias(_CARRY)))
     return chunked.join(offsets, [*within, CHUNK]).withColumn(name, F.col(SEQ) + F.col(_CARRY)).drop(_CARRY)
 
 

@@ -1,8 +1,5 @@
 """Looking titles up in the cache and at the provider."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +11,7 @@ from reelmart.plans.lookups import CACHE
 from reelmart.scratch import materialize
 from reelmart.sources import fetching
 from reelmart.sources.dataset import Dataset
-from reelmart.sources.fetching import LookupPolicy
-from reelmart.sources.providers import CatalogProvider, LiveProvider, replay_fetcher
-
-# A dry run has no real quota to respect, so it is paced far faster than the live service allows.
-DRY_RUN_CALLS_PER_SECOND = 20_000
+from reelmart.sources.providers import CatalogProvider, replay_fetcher
 
 
 def _delivery_lookups(data: Dataset) -> DataFrame:
@@ -80,27 +73,3 @@ def fetch_until_halt(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = numbered(calls.withColumnRenamed("run_id", "queue"), ["response_id"], "place", within=["queue"])
     answers = fetching.fetch_until_halt(requests, replay_fetcher, pause=0)
     return answers.selectExpr("queue AS run_id", "lookup_key", "place", "fetched", "status", "payload")
-
-
-@dataclass(frozen=True)
-class _DryRunProvider:
-    """The live provider's whole path without a network: each call is answered from the catalog table."""
-
-    catalog: DataFrame
-
-    def answer(self, wanted: DataFrame, policy: LookupPolicy) -> Iterator[DataFrame]:
-        by_title = replace(policy, search=False)
-        live = LiveProvider(replay_fetcher, DRY_RUN_CALLS_PER_SECOND)
-        for replies in CatalogProvider(self.catalog).answer(wanted, by_title):
-            yield from live.answer(wanted.join(replies.selectExpr("lookup_key", "payload AS body"), "lookup_key"), by_title)
-
-
-def fetch_under_shared_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of fetching all uncached keys under one call rate, a timeout and a common halt.
-
-    The answers are saved in the cache. Returns each key with its `source`, `status` and `imdb_id`.
-    """
-    data = Dataset(spark, data_dir)
-    provider = _DryRunProvider(data["provider_catalog"])
-    answers = lookups.update_cache(data.working_store(CACHE), _delivery_lookups(data), provider)
-    return cache.clean_metadata(cache.with_status(answers)).select("lookup_key", "source", "status", "imdb_id")

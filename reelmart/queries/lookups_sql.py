@@ -84,11 +84,3 @@ placed AS (
 SELECT run_id, lookup_key, place, fetched, if(fetched, status, 'skipped') AS status, if(fetched, body, NULL) AS payload
 FROM placed""",
 )
-
-FETCH_UNDER_SHARED_QUOTA = query(
-    listings(),
-    MATCHES,
-    select="""
-SELECT lookup_key, 'live' AS source, if(imdb_id IS NULL, 'not_found', 'ok') AS status, imdb_id
-FROM by_title ANTI JOIN lookup_cache USING (lookup_key)""",
-)

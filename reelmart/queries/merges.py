@@ -127,11 +127,12 @@ def reload_ratings_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save rating totals per movie, let a load bring them up to date, and compare before and after."""
+    """Save rating totals per movie, update them from a delivery that comes twice, and compare before and after."""
     data = Dataset(spark, data_dir)
     store = data.working_store("ratings")
     before = start_movie_totals(store).toDF("movie_id", "num_before", "sum_before")
-    load_ratings(store, data["ratings_raw"], "delivery", movies=valid_movie_ids(spark, data_dir))
+    for _ in range(2):
+        load_ratings(store, data["ratings_raw"], "delivery", movies=valid_movie_ids(spark, data_dir))
     return (
         movie_totals(store)
         .join(before, "movie_id", "left")

@@ -1,6 +1,6 @@
 """The results of `upkeep` in DuckDB SQL."""
 
-from reelmart.queries.common_sql import GENRE_LIST
+from reelmart.queries.common_sql import GENRE_LIST, NAMED_LINKS, SPACE, listings, query
 from reelmart.schemas import CORE_TABLES
 
 
@@ -14,6 +14,12 @@ def _repeats(table: str, rule: str, *key: str) -> str:
     return f"SELECT '{table}', '{rule}', count(*) FROM ({repeated})"
 
 
+def _trigrams(title: str) -> str:
+    words = rf"regexp_extract_all(lower({title}), '[\pL\p{{Nd}}]+')"
+    pieces = "[substr(' ' || word || ' ', start, 3) FOR start IN generate_series(1, length(word))]"
+    return f"list_distinct(flatten([{pieces} FOR word IN {words}]))"
+
+
 _NO_MOVIE = "movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)"
 _NO_GENRE = "genre_id NOT IN (SELECT genre_id FROM genres)"
 _UNFILLED_RATING = "user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR isnan(rating)"
@@ -64,6 +70,46 @@ UNION ALL
 SELECT 'movie_genres', 'genre', genre_id, count(*) FROM movie_genres
 WHERE NOT ({_NO_MOVIE}) AND {_NO_GENRE} GROUP BY genre_id"""
 
+AUDIT_PROVIDER_IDS = query(
+    f"""
+compared AS (
+    SELECT movie_id, m.imdb_id, m.title, c.title AS provider_title, title_year, release_year, c.imdb_id AS listed_id,
+           {_trigrams("m.title")} AS ours, {_trigrams("c.title")} AS theirs
+    FROM movies m LEFT JOIN provider_catalog c ON c.imdb_id = m.imdb_id WHERE m.imdb_id IS NOT NULL)""",
+    select="""
+SELECT movie_id, imdb_id, title, provider_title,
+       if(len(ours) > 0 AND len(theirs) > 0, len(list_intersect(ours, theirs)) / least(len(ours), len(theirs)), NULL)
+           AS title_overlap,
+       CASE WHEN listed_id IS NULL THEN 'dropped' WHEN title_overlap < 0.5 THEN 'other_title'
+            WHEN title_year <> 0 AND abs(title_year - release_year) > 1 THEN 'other_year' ELSE 'confirmed'
+       END AS verdict
+FROM compared""",
+)
+
+MERGE_GENRE_VARIANTS = f"""
+SELECT genre, first(genre) OVER (PARTITION BY plain_name ORDER BY num_links DESC, genre_id) AS merged_into, num_links
+FROM (SELECT genre_id, genre, lower(regexp_replace(genre, '^{SPACE}+|{SPACE}+$', '', 'g')) AS plain_name,
+             count(movie_id) AS num_links
+      FROM genres LEFT JOIN movie_genres USING (genre_id) GROUP BY genre_id, genre)
+QUALIFY merged_into <> genre"""
+
+PRUNE_STALE_LINKS = query(
+    listings(),
+    NAMED_LINKS,
+    "last_lists AS (FROM listings WHERE genres <> '' QUALIFY src_pos = max(src_pos) OVER (PARTITION BY movie_id))",
+    select="""
+SELECT movie_id, genre FROM named_links SEMI JOIN last_lists USING (movie_id)
+ANTI JOIN (FROM mentions SEMI JOIN last_lists USING (src_pos)) USING (movie_id, genre)""",
+)
+
+REPAIR_RATING_TIMES = """
+SELECT user_id, movie_id, seconds AS rating_ts,
+       count(*) FILTER (mended) - if(bool_and(mended), 1, 0) AS rows_removed
+FROM (SELECT user_id, movie_id, rating_ts BETWEEN 4102444800 AND 4102444799999 AS mended,
+             if(mended, rating_ts // 1000, rating_ts) AS seconds
+      FROM ratings)
+GROUP BY user_id, movie_id, seconds HAVING bool_or(mended)"""
+
 QUERY_STORE = """
 SELECT genre, rating, count(*) AS num_ratings, count(DISTINCT movie_id) AS num_movies,
        count(*) / sum(count(*)) OVER (PARTITION BY genre) AS share

@@ -10,6 +10,7 @@ lost executor repeats the calls of one wave at most. Keep `spark.speculation` of
 
 import json
 import time
+import warnings
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
@@ -60,7 +61,7 @@ BACKFILL_POLICY = LookupPolicy(search=False, pause=0.15, halt_phrases=BACKFILL_H
 
 @dataclass
 class _Reply:
-    """A reply as a task must judge it before its next call. Mirrors `answer_status`."""
+    """A reply as a task must read it before its next call. Mirrors `answer_status`."""
 
     body: str | None = None
     # Only the kind of an exception is kept, because its text may hold the address with the API key.
@@ -94,23 +95,32 @@ class _Reply:
 
 
 class HaltSignal:
-    """A marker in a shared folder by which one task stops all the others."""
+    """A marker in the shared folder by which one task stops all the others at their next call.
+
+    Where Python workers cannot reach that file system, the others stop only at the end of their wave, or at
+    a quota error of their own.
+    """
 
     def __init__(self, path: str):
         # Arrow knows Hadoop's `s3a` scheme as `s3`.
         self._uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
 
     @cached_property
-    def _marker(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(self._uri)
+    def _marker(self) -> tuple[fs.FileSystem | None, str]:
+        try:
+            return fs.FileSystem.from_uri(self._uri)
+        except (pa.ArrowException, OSError) as error:
+            warnings.warn(f"tasks cannot signal a halt to one another: {error}", stacklevel=1)
+            return None, self._uri
 
     def give(self) -> None:
         system, path = self._marker
-        system.open_output_stream(path).close()
+        if system:
+            system.open_output_stream(path).close()
 
     def is_given(self) -> bool:
         system, path = self._marker
-        return system.get_file_info(path).type != fs.FileType.NotFound
+        return bool(system) and system.get_file_info(path).type != fs.FileType.NotFound
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,5 @@
 """Streams that keep the store's own tables current, by the same rules as the batch load."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +30,7 @@ def upsert_movies(listed: DataFrame, sink: StoreSink) -> StreamingQuery:
     store = sink.store
 
     def save(listings: DataFrame, change: Change) -> None:
-        change.replace("movies", upsert(store["movies"], listings, datetime.now(UTC).replace(tzinfo=None)))
+        change.replace("movies", upsert(store["movies"], listings))
         save_genres(store, change, listings)
 
     return sink.start(accepted_listings(listed), save)

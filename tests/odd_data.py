@@ -31,14 +31,14 @@ NAMES = [
     " ",
     "NA",
 ]
-YEAR_FORMS = ["", " (1999)", " (1999)", " (2000)", "\t(2000)", " (1999)", " (0000)", " (0007)", " (1999) ", "(1999)"]
+YEAR_FORMS = ["", " (1999)", " (1999)", " (2000)", "\t(2000)", "\u00a0(1999)", " (0000)", " (0007)", " (1999) ", "(1999)"]
 YEARS = [None, 0, 7, 1999, 1999, 2000]
 GENRE_LISTS = [None, "", "Drama", "Drama|Drama", "drama| Drama||Noir", "(no genres listed)", "Zen|Écho|Comedy", "|Aria"]
 IMDB_IDS = [f"tt{number}" for number in range(40)]
 MOVIE_IDS = [-(2**63), -3, 0, *range(1, 40), 2**63 - 1]
 USER_IDS = [-(2**63), *range(70), 2**63 - 1]
 RATINGS = [0.5, 1.0, 2.5, 3.0, 3.25, 4.0, 4.5, 5.0, 5.0, 0.0, -1.0, 10.0]
-ODD_TIMES = [None, None, 0, -5, 1, 4_102_444_799, 4_102_444_800, 1_700_000_000_000, 2**63 - 1]
+ODD_TIMES = [None, None, 0, -5, 1, 4_102_444_799, 4_102_444_800, 1_640_995_200_000, 1_640_995_200_007, 2**63 - 1]
 DETAILS = {
     "Director": [None, "", "N/A", "Ada Vell", "ada vell", "Ada Vell, Bo Rask", " Bo Rask"],
     "Plot": [None, "", "N/A", 'A "quiet" {heist}, [then] \\ more,', "Ünï 🎬\nsecond line", "long " * 3000],
@@ -101,8 +101,8 @@ def _files(draw: random.Random) -> dict[str, list[str]]:
         return json.dumps(answers, **layout).split("\n")
 
     return {
-        "movies/a b+100%.csv": ["", "﻿movieId,title,genres", *[",".join(movie_cells()) for _ in range(50)], "", " "],
-        "movies/_hidden.csv": ['﻿"genres",title,movieId', *[",".join(movie_cells()[::-1]) for _ in range(20)]],
+        "movies/a b+100%.csv": ["", "\ufeffmovieId,title,genres", *[",".join(movie_cells()) for _ in range(50)], "", " "],
+        "movies/_hidden.csv": ['\ufeff"genres",title,movieId', *[",".join(movie_cells()[::-1]) for _ in range(20)]],
         "movies/deep/é=1.csv": ["movieId,title", "1,Otter", "2,Otter,", "3", '4,""'],
         "movies/wrong.csv": ["id,title", "1,Otter"],
         "movies/header.csv": ["movieId,title"],

@@ -14,7 +14,7 @@ def test_each_movie_file_is_bound_by_its_own_header(spark, tmp_path):
     write_files(
         tmp_path,
         {
-            "movies/a.csv": '﻿movieId,title,genres\r\n1,"Moth, ""The""",War\r\n\r\n2, NA ,\r\n3\r\n4,X,Y,\r\nx,Y',
+            "movies/a.csv": '\ufeffmovieId,title,genres\r\n1,"Moth, ""The""",War\r\n\r\n2, NA ,\r\n3\r\n4,X,Y,\r\nx,Y',
             "movies/b.csv": "note,title,movieId\nignored,null,5\nnote,title,movieId\n",
             "movies/c.csv": "id,title\n6,Z\n",
             "movies/d.csv": "movieId,title\n",

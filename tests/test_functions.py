@@ -28,7 +28,7 @@ def test_listed_titles_split_only_on_a_final_year(check):
             "Theta (1990) (1991)": ("Theta (1990)", 1991),
             " (1990) (1991)": ("(1990)", 1991),
             "  Eta\t  (1980)": ("Eta", 1980),
-            "　Iota (1970)": ("Iota", 1970),
+            "\u3000Iota\u00a0(1970)": ("Iota", 1970),
             " (1999)": ("", 1999),
             "Kappa (0000)": ("Kappa", 0),
             None: (None, None),
@@ -57,7 +57,7 @@ def test_lookup_keys_split_at_the_last_separator(check):
 
 
 def test_search_words_keep_punctuation(check):
-    check(titles.search_words, {"The  Öl, the": ["the", "öl,"], " \t": [], None: None})
+    check(titles.search_words, {"The  Öl,\u00a0the": ["the", "öl,"], " \t": [], None: None})
 
 
 def test_trigrams_ignore_case_punctuation_and_order(check):
@@ -80,7 +80,7 @@ def test_genre_lists_are_neither_trimmed_nor_recased(check):
 
 def test_runtimes(check):
     unreadable = ["1,440 min", "90min", "90.5 min", "90", "90 MIN", "2147483648 min", "٩٠ min", "N/A", "", None]
-    readable = {"81 min": 81, "0 min": 0, " 90 minutes": 90, "1 h 30 min": 1, "-5 min": -5, "+07 min": 7}
+    readable = {"81 min": 81, "0 min": 0, " 90\u00a0minutes": 90, "1 h 30 min": 1, "-5 min": -5, "+07 min": 7}
     check(answers.runtime_minutes, readable | dict.fromkeys(unreadable))
 
 
@@ -114,12 +114,12 @@ def test_only_one_whole_object_is_an_answer(check):
 
 
 def test_statuses_and_halts(check):
-    def judge(body):
+    def classify(body):
         answer = answers.decode_answer(body)
         return F.struct(answers.answer_status(answer), answers.halts_backfill(answer))
 
     check(
-        judge,
+        classify,
         {
             found("tt1"): ("ok", False),
             failed("rate-limited: SKIPPED"): ("skipped", False),

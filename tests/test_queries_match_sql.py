@@ -3,32 +3,15 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from importlib import import_module
-from inspect import getmembers, isfunction
-from pkgutil import iter_modules
 
 import pyarrow as pa
 import pytest
 
-from reelmart import queries
 from tests.building import AS_IF_LARGE
 from tests.comparing import assert_matches_sql
 from tests.odd_data import odd_tables, write_dataset
+from tests.query_catalog import QUERIES, SQL
 
-MODULES = {found.name: import_module(f"{queries.__name__}.{found.name}") for found in iter_modules(queries.__path__)}
-QUERIES = {
-    name: function
-    for module_name, module in MODULES.items()
-    if not module_name.endswith("_sql")
-    for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-SQL = {
-    name: getattr(module, name.upper())
-    for name in QUERIES
-    for module_name, module in MODULES.items()
-    if module_name.endswith("_sql") and hasattr(module, name.upper())
-}
 NEED_FILES = ("read_movie_files", "read_rating_files", "load_from_files")
 
 
