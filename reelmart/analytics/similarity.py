@@ -26,7 +26,8 @@ def similar_movies(
     movies: DataFrame, ratings: DataFrame, *, k: int = 10, min_raters: int = 50, min_shared: int = 5
 ) -> DataFrame:
     """For each widely rated movie, the `k` others whose ratings over all users have the highest cosine."""
-    values = materialize(ratings.where(is_on_scale()).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value")))
+    on_scale = ratings.where(is_on_scale())
+    values = materialize(on_scale.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value")))
     audiences = materialize(_audiences(values, min_raters).join(movies, "movie_id", "left_semi"))
     both_ways = _cosines(values, audiences, Wanted(min_shared, best_per_movie=k)).selectExpr(
         "stack(2, movie_id, other_id, other_id, movie_id) AS (movie_id, other_id)", "shared_raters", "dot AS similarity"
@@ -47,6 +48,7 @@ def shared_audiences(ratings: DataFrame, *, min_raters: int = 20, min_overlap: f
     return (
         pairs.join(sizes, "movie_id")
         .join(sizes.toDF("other_id", "other_raters"), "other_id")
-        .selectExpr("movie_id", "other_id", "shared_raters", "shared_raters / (raters + other_raters - shared_raters) AS overlap")
+        .withColumn("overlap", F.expr("shared_raters / (raters + other_raters - shared_raters)"))
+        .select("movie_id", "other_id", "shared_raters", "overlap")
         .where(F.col("overlap") >= min_overlap)
     )

@@ -35,9 +35,8 @@ def predict_movie_means(examples: DataFrame, movies: DataFrame, links: DataFrame
     `examples` are rows of the movies table with their `actual_mean`. A ridge regression on genres, decade and
     runtime comes first. Directors are too many to be features, so each then gets the damped mean of its errors.
     """
-    training = materialize(
-        _with_features(examples, links).select("director", "features", clip_to_scale(F.col("actual_mean")).alias("label"))
-    )
+    label = clip_to_scale(F.col("actual_mean")).alias("label")
+    training = materialize(_with_features(examples, links).select("director", "features", label))
     count, lowest, highest = training.selectExpr("count(*)", "min(label)", "max(label)").first()
     if lowest == highest:
         return movies.withColumn("predicted_mean", F.lit(MIDDLE_RATING if lowest is None else lowest))
@@ -46,4 +45,5 @@ def predict_movie_means(examples: DataFrame, movies: DataFrame, links: DataFrame
     offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _DIRECTOR_DAMPING)
     directors = model.transform(training).where("director IS NOT NULL").groupBy("director").agg(offset.alias("offset"))
     estimated = model.transform(_with_features(skew_join(movies, directors, "director", "left"), links))
-    return estimated.select(*movies.columns, clip_to_scale(F.col("prediction") + F.zeroifnull("offset")).alias("predicted_mean"))
+    predicted = clip_to_scale(F.col("prediction") + F.zeroifnull("offset"))
+    return estimated.select(*movies.columns, predicted.alias("predicted_mean"))

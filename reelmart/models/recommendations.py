@@ -47,7 +47,8 @@ def recommend(history: DataFrame, links: DataFrame, k: int = 10, prior_movies: f
 def _interests(seen: DataFrame, shelves: DataFrame, prior_movies: float) -> DataFrame:
     """Per user and shelf that they favour: how many of its movies they have `seen`, and the `lift` of at least 1."""
     everything = shelves.where(F.col("shelf") == _ALL_MOVIES).agg(F.sum("raters")).scalar()
-    usual_shares = shelves.groupBy("shelf").agg(F.sum("raters").alias("rated")).select("shelf", (F.col("rated") / everything).alias("usual"))
+    sizes = shelves.groupBy("shelf").agg(F.sum("raters").alias("rated"))
+    usual_shares = sizes.select("shelf", (F.col("rated") / everything).alias("usual"))
     counts = (
         skew_join(seen, shelves.select("movie_id", "shelf"), "movie_id")
         .groupBy("user_id", "shelf")
@@ -56,7 +57,8 @@ def _interests(seen: DataFrame, shelves: DataFrame, prior_movies: float) -> Data
     # The window sees one row per shelf, and the general shelf has the user's total.
     total = F.max("seen").over(Window.partitionBy("user_id"))
     lift = (F.col("seen") / F.col("usual") + prior_movies) / (total + prior_movies)
-    return skew_join(counts, materialize(usual_shares), "shelf").select("user_id", "shelf", "seen", lift.alias("lift")).where("lift >= 1")
+    compared = skew_join(counts, materialize(usual_shares), "shelf")
+    return compared.select("user_id", "shelf", "seen", lift.alias("lift")).where("lift >= 1")
 
 
 def _with_ranks(interests: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ def taste_profiles(ratings: DataFrame, genres: DataFrame, links: DataFrame, min_
         .groupBy("user_id", "genre_id")
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("num_mentions"), F.expr("map_from_entries(collect_list((genre_id, count))) AS counts"))
+        .agg(
+            F.sum("count").alias("num_mentions"),
+            F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("counts"),
+        )
         .where(F.col("num_mentions") >= min_mentions)
         .withColumn("axes", genres.agg(F.sort_array(F.collect_list("genre_id"))).scalar())
     )
@@ -28,18 +31,14 @@ def taste_profiles(ratings: DataFrame, genres: DataFrame, links: DataFrame, min_
 
 
 def taste_segments(
-    ratings: DataFrame, genres: DataFrame, links: DataFrame, *, segments: int = 8, min_mentions: int = 20, starts: int = 1
+    ratings: DataFrame, genres: DataFrame, links: DataFrame, *, segments: int = 8, min_mentions: int = 20
 ) -> DataFrame:
-    """Each active user's k-means `segment`, and the `distance` from their profile to that segment's mean.
-
-    k-means finds only a local best, so it is started `starts` times and the tightest result is kept.
-    """
+    """Each active user's k-means `segment`, and the `distance` from their profile to that segment's mean."""
     profiles = materialize(taste_profiles(ratings, genres, links, min_mentions))
     if profiles.isEmpty():
         return no_rows(ratings.sparkSession, "user_id bigint, num_mentions bigint, segment int, distance double")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    models = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points) for seed in range(starts)]
-    members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    members = KMeans(k=segments, seed=0, tol=1e-3, predictionCol="segment").fit(points).transform(points)
 
     centres = members.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (total, x) -> total + x))"

@@ -19,7 +19,7 @@ class RatingModel:
     """
 
     def __init__(
-        self, ratings: DataFrame, links: DataFrame, iterations: int = 3, damping: float = 2.0, taste_damping: float = 5.0
+        self, ratings: DataFrame, links: DataFrame, iterations: int = 3, damping: float = 2, taste_damping: float = 5
     ):
         offsets = fit_offsets(ratings, iterations, damping)
         self._mean = MIDDLE_RATING if offsets.mean is None else offsets.mean
@@ -47,4 +47,5 @@ class RatingModel:
             .agg(F.avg(F.zeroifnull("taste")).alias("leaning"))
         )
         predicted = clip_to_scale(F.col("baseline") + F.zeroifnull("leaning"))
-        return self._with_baseline(skew_join(rows, leanings, _PAIR, "left")).select(*rows.columns, predicted.alias("predicted"))
+        scored = self._with_baseline(skew_join(rows, leanings, _PAIR, "left"))
+        return scored.select(*rows.columns, predicted.alias("predicted"))

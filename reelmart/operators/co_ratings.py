@@ -119,7 +119,8 @@ def _multiply_tile(tile: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
     in_columns[dominant] = 0
 
     within_one_block = not side.any()
-    for row, column, shared, dot in _summed_products(rows, columns, first_in_columns[rows.users], in_columns[rows.users]):
+    batches = _summed_products(rows, columns, first_in_columns[rows.users], in_columns[rows.users])
+    for row, column, shared, dot in batches:
         for row_vector, column_vector in vectors:
             product = row_vector[row] * column_vector[column]
             shared, dot = shared + (product != 0), dot + product
@@ -147,7 +148,8 @@ def _summed_products(
         cells = rows.movies[left] * len(columns.movie_ids) + columns.movies[right]
         cells, slots, counts = np.unique(cells, return_inverse=True, return_counts=True)
         if len(cells):
-            yield *np.divmod(cells, len(columns.movie_ids)), counts, np.bincount(slots, rows.values[left] * columns.values[right])
+            row, column = np.divmod(cells, len(columns.movie_ids))
+            yield row, column, counts, np.bincount(slots, rows.values[left] * columns.values[right])
 
 
 def _among_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

@@ -79,8 +79,9 @@ def similar_titles(
     # Spark's size estimates overlook the many buckets per title, so it must be told not to broadcast them.
     met = _buckets(ours, near_years(), bands, band_size).join(their_buckets.hint("merge"), "bucket")
     candidates = materialize(met.select("spelling", "record").distinct())
+    record_spellings = theirs.toDF("record", "record_pieces", "release_year")
     pairs = materialize(
-        skew_join(skew_join(candidates, ours, "spelling"), theirs.toDF("record", "record_pieces", "release_year"), "record")
+        skew_join(skew_join(candidates, ours, "spelling"), record_spellings, "record")
         .where((wanted_year() == ANY_YEAR) | (F.abs(F.col("release_year") - wanted_year()) <= 1))
         .select("spelling", "record", jaccard(F.col("pieces"), F.col("record_pieces")).alias("similarity"))
     )

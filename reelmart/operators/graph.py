@@ -51,7 +51,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 10, damping:
     """
     count = max(nodes.count(), 1)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = skew_join(edges, out_weights, "source").selectExpr("source AS node", "target", "weight / out_weight AS share")
+    shares = skew_join(edges, out_weights, "source").selectExpr(
+        "source AS node", "target", "weight / out_weight AS share"
+    )
     # With a target's edges side by side, most of each sum is done before its shuffle.
     by_target = materialize(shares.hint("rebalance", "target"))
 

@@ -24,6 +24,7 @@ def add_to_sittings(sittings: DataFrame, events: DataFrame, gap_seconds: int) ->
         .withColumn("opens", pause > gap_seconds)
         .withColumn("sitting", F.count_if("opens").over(in_time))
         .groupBy("user_id", "sitting")
-        .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("num_events").alias("num_events"))
+        .agg(F.min("start_ts"), F.max("end_ts"), F.sum("num_events"))
         .drop("sitting")
+        .toDF(*sittings.columns)
     )

@@ -18,7 +18,8 @@ from reelmart.sources.providers import Provider
 from reelmart.sources.store import Store
 from reelmart.sources.text_files import list_files
 
-_FINDINGS = "kind string, file_name string, data_rows bigint, bad_rows bigint, first_bad_row bigint, first_problem string"
+_FINDINGS = """kind string, file_name string, data_rows bigint, bad_rows bigint, first_bad_row bigint,
+    first_problem string"""
 
 
 class DeliveryRefused(Exception):
@@ -106,8 +107,9 @@ def load_files(
     if not store.set_up().steps_done(step):
         if files.cache:
             import_cache(store, read_cache_files(files.spark, files.cache))
-        rejected = movies.unionByName(ratings, allowMissingColumns=True).where("problem IS NOT NULL")
+        rows = movies.unionByName(ratings, allowMissingColumns=True)
+        rejected = rows.where("problem IS NOT NULL").select("file_name", "row_no", "problem", "bad_line")
         with store.change(step) as change:
-            change.append("rejected_lines", with_run_id(rejected.select("file_name", "row_no", "problem", "bad_line"), run_id))
+            change.append("rejected_lines", with_run_id(rejected, run_id))
     delivery = Delivery(movies.where("problem IS NULL"), ratings.where("problem IS NULL"))
     return load(store, delivery, provider, run_id=run_id, **options)

@@ -18,7 +18,8 @@ from reelmart.schemas import METADATA
 
 _COUNTED_MOVIES = """
 counted_movies AS (
-    FROM movies LEFT JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM ratings GROUP BY 1) USING (movie_id))"""
+    FROM movies
+    LEFT JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM ratings GROUP BY 1) USING (movie_id))"""
 
 MOVIE_PROFILES = query(
     NAMED_LINKS,
@@ -66,7 +67,8 @@ favourites AS (
     select=f"""
 SELECT user_id, count(*) AS num_ratings, count(DISTINCT movie_id) AS num_movies, {mean()} AS avg_rating,
        avg(movie_mean) AS crowd_avg, genre AS top_genre, coalesce(n, 0) AS top_genre_ratings
-FROM (SELECT *, avg(rating) OVER (PARTITION BY movie_id) AS movie_mean FROM ratings) LEFT JOIN favourites USING (user_id)
+FROM (SELECT *, avg(rating) OVER (PARTITION BY movie_id) AS movie_mean FROM ratings)
+LEFT JOIN favourites USING (user_id)
 GROUP BY user_id, genre, n""",
 )
 
@@ -106,7 +108,8 @@ TOP_MOVIES_PER_GENRE = query(
     NAMED_LINKS,
     select=f"""
 SELECT genre,
-       CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, num_ratings DESC, movie_id) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, num_ratings DESC, movie_id) AS INT)
+           AS place,
        movie_id, title, avg_rating, num_ratings
 FROM ({MOVIE_RATING_STATS} HAVING count(*) >= 50) JOIN named_links USING (movie_id)
 QUALIFY place <= 10""",
@@ -129,7 +132,8 @@ steps AS (
 edges AS MATERIALIZED (
     SELECT source, target, count(*) AS weight, weight / sum(weight) OVER (PARTITION BY source) AS share
     FROM steps WHERE source <> target GROUP BY source, target),
-scores_0 AS MATERIALIZED (SELECT target AS movie_id, count(*) OVER () AS n, 1 / n AS score FROM steps GROUP BY target)""",
+scores_0 AS MATERIALIZED (
+    SELECT target AS movie_id, count(*) OVER () AS n, 1 / n AS score FROM steps GROUP BY target)""",
     *[
         f"""
 scores_{done + 1} AS MATERIALIZED (
@@ -142,7 +146,8 @@ scores_{done + 1} AS MATERIALIZED (
         for done in range(10)
     ],
     select="""
-SELECT movie_id, (SELECT CAST(coalesce(sum(weight), 0) AS BIGINT) FROM edges WHERE target = movie_id) AS in_weight, score
+SELECT movie_id, (SELECT CAST(coalesce(sum(weight), 0) AS BIGINT) FROM edges WHERE target = movie_id) AS in_weight,
+       score
 FROM scores_10""",
 )
 

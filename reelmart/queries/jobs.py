@@ -69,7 +69,8 @@ def load_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery from cached answers alone, and return the run's counts."""
     data = Dataset(spark, data_dir)
     delivery = _delivery(data)
-    return load(data.working_store(*STORE_TABLES), delivery, offline=True, loaded_at=LOADED_AT).drop("movies_processed", "keys_asked")
+    counts = load(data.working_store(*STORE_TABLES), delivery, offline=True, loaded_at=LOADED_AT)
+    return counts.drop("movies_processed", "keys_asked")
 
 
 def load_first_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,8 @@ def backfill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.working_store(*_BACKFILL_TABLES)
     with stop_after_saving(store, "movies") as first_try:
         run(first_try)
-    return run(Store.open(spark, store.folder)).movies().select("movie_id", "round_no", "outcome", "imdb_id", "director")
+    finished = run(Store.open(spark, store.folder))
+    return finished.movies().select("movie_id", "round_no", "outcome", "imdb_id", "director")
 
 
 def backfill_retrying_failures(spark: SparkSession, data_dir: str) -> DataFrame:

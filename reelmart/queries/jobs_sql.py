@@ -54,7 +54,8 @@ def _backfill(run: str, movies: str, cached: str, batch: int, ratings: str = "ra
 {run}_log AS MATERIALIZED (
     SELECT movie_id, place,
            if(list_bool_or([{each("p.{0} IS NOT NULL", METADATA)}]), 'enriched', 'skipped') AS outcome,
-           {each("m.{0}", METADATA)}, lookup_key, was_cached, claimed_id IS NOT NULL AND p.imdb_id IS NULL AS id_conflict
+           {each("m.{0}", METADATA)}, lookup_key, was_cached,
+           claimed_id IS NOT NULL AND p.imdb_id IS NULL AS id_conflict
     FROM {run}_patches p JOIN {run}_movies m USING (movie_id))"""
 
 
@@ -181,7 +182,9 @@ FROM (SELECT 1 AS run_no, * FROM stopped_log UNION ALL SELECT 2, * FROM finished
 
 # Ten batches hold a backlog of half a million movies.
 BACKFILL_ROUNDS = query(
-    _known_answers(), _doubling_batches(10), select="SELECT movie_id, round_no, outcome, imdb_id, director FROM tried_10"
+    _known_answers(),
+    _doubling_batches(10),
+    select="SELECT movie_id, round_no, outcome, imdb_id, director FROM tried_10",
 )
 
 LOAD_BACKFILL_REPORT = query(

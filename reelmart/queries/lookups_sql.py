@@ -15,7 +15,9 @@ MATCH_BY_TITLE = query(listings(), MATCHES, select="FROM by_title")
 
 MATCH_BY_SEARCH = query(listings(), MATCHES, select="FROM by_search")
 
-RESOLVE_LOOKUPS = query(listings(), MATCHES, resolved(), select="SELECT lookup_key, * EXCLUDE (lookup_key) FROM resolved")
+RESOLVE_LOOKUPS = query(
+    listings(), MATCHES, resolved(), select="SELECT lookup_key, * EXCLUDE (lookup_key) FROM resolved"
+)
 
 RETRY_FAILED_LOOKUPS = query(
     rf"""

@@ -54,7 +54,8 @@ def resolve_imdb_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the movie file differs from the store."""
     data = Dataset(spark, data_dir)
-    return movies.change_preview(data["movies"], data["movie_genres"], data["genres"], accepted_listings(data["movies_raw"]))
+    listings = accepted_listings(data["movies_raw"])
+    return movies.change_preview(data["movies"], data["movie_genres"], data["genres"], listings)
 
 
 def patch_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +105,9 @@ def rating_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.working_store("ratings")
     saved = load_ratings(store, data["ratings_raw"], "delivery", movies=valid_movie_ids(spark, data_dir))
+    audit = ratings.explain_duplicates(saved.left_out.drop("run_id"), data["ratings"], saved.added)
     with store.change() as change:
-        audit = change.replace("rating_audit", ratings.explain_duplicates(saved.left_out.drop("run_id"), data["ratings"], saved.added))
-    return audit.select("src_pos", "reason", "kept_rating", "differs")
+        return change.replace("rating_audit", audit).select("src_pos", "reason", "kept_rating", "differs")
 
 
 def reload_ratings_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:

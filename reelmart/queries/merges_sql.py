@@ -72,10 +72,12 @@ file_links AS (SELECT movie_id, genre FROM mentions),
 added AS (SELECT movie_id, {GENRE_LIST} AS genres_added FROM (FROM file_links EXCEPT FROM named_links) GROUP BY 1),
 stale AS (SELECT movie_id, {GENRE_LIST} AS genres_stale FROM (FROM named_links EXCEPT FROM file_links) GROUP BY 1)""",
     select="""
-SELECT movie_id, CASE WHEN m.title IS NULL THEN 'new' WHEN f.title IS NULL THEN 'unlisted' ELSE 'changed' END AS difference,
+SELECT movie_id,
+       CASE WHEN m.title IS NULL THEN 'new' WHEN f.title IS NULL THEN 'unlisted' ELSE 'changed' END AS difference,
        m.title AS old_title, f.title AS new_title, m.title_year AS old_year, f.title_year AS new_year,
        genres_added, genres_stale
-FROM movies m FULL JOIN (FROM latest LEFT JOIN added USING (movie_id) LEFT JOIN stale USING (movie_id)) f USING (movie_id)
+FROM movies m
+FULL JOIN (FROM latest LEFT JOIN added USING (movie_id) LEFT JOIN stale USING (movie_id)) f USING (movie_id)
 WHERE m.title IS DISTINCT FROM f.title OR m.title_year IS DISTINCT FROM f.title_year
    OR genres_added IS NOT NULL OR genres_stale IS NOT NULL""",
 )
@@ -103,7 +105,9 @@ extended AS (
     select="SELECT *, row_number() OVER (ORDER BY genre_id) AS id_order FROM extended",
 )
 
-RESOLVE_GENRE_IDS = query(listings(), select="SELECT DISTINCT movie_id, genre_id FROM mentions JOIN genres USING (genre)")
+RESOLVE_GENRE_IDS = query(
+    listings(), select="SELECT DISTINCT movie_id, genre_id FROM mentions JOIN genres USING (genre)"
+)
 
 LINK_MOVIE_GENRES = query(
     listings(),

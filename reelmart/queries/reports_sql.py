@@ -6,7 +6,8 @@ _STATISTICS = f"{mean()} AS avg_rating, count(*) AS num_ratings"
 
 
 def _placed(rows: str, order: str, limit: int | str = "ALL") -> str:
-    return f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INT) AS place, * FROM ({rows}) ORDER BY 1 LIMIT {limit}"
+    place = f"CAST(row_number() OVER (ORDER BY {order}) AS INT)"
+    return f"SELECT {place} AS place, * FROM ({rows}) ORDER BY place LIMIT {limit}"
 
 
 def _by_year(year: str) -> str:

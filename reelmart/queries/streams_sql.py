@@ -46,7 +46,8 @@ successes AS (
     SELECT response_id, lookup_key, body AS payload FROM provider_responses
     WHERE call_kind IN ('title', 'detail') AND {field("body", "Response")} = 'True')""",
     select=f"""
-SELECT movie_id, {each("coalesce(arg_max(a.{0}, response_id), any_value(m.{0})) AS {0}", DETAILS)}, count(*) AS num_replies
+SELECT movie_id, {each("coalesce(arg_max(a.{0}, response_id), any_value(m.{0})) AS {0}", DETAILS)},
+       count(*) AS num_replies
 FROM movies m JOIN {cleaned_answers("successes")} a ON lookup_key = {STORED_KEY}
 GROUP BY movie_id""",
 )
@@ -63,9 +64,11 @@ GROUP BY movie_id, state""",
 )
 
 STREAM_LATE_RATINGS = f"""
-SELECT CAST(date_trunc('month', {RATING_TIME}) AS DATE) AS month_start, count(*) FILTER (delay <= 604800) AS num_on_time,
+SELECT CAST(date_trunc('month', {RATING_TIME}) AS DATE) AS month_start,
+       count(*) FILTER (delay <= 604800) AS num_on_time,
        count(*) FILTER (delay > 604800) AS num_late, max(delay) AS max_delay_seconds
-FROM (SELECT rating_ts, max(rating_ts) OVER (ORDER BY src_pos) - rating_ts AS delay FROM ratings_raw WHERE {PLAUSIBLE_TIME})
+FROM (SELECT rating_ts, max(rating_ts) OVER (ORDER BY src_pos) - rating_ts AS delay
+      FROM ratings_raw WHERE {PLAUSIBLE_TIME})
 GROUP BY 1"""
 
 STREAM_TOP_MOVIES = query(
@@ -90,7 +93,9 @@ STREAM_RATING_SESSIONS = query(
 rating_events AS (
     SELECT DISTINCT user_id, movie_id, rating_ts FROM ratings_raw
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {PLAUSIBLE_TIME}),
-pauses AS (SELECT *, rating_ts - lag(rating_ts) OVER (PARTITION BY user_id ORDER BY rating_ts) AS pause FROM rating_events)""",
+pauses AS (
+    SELECT *, rating_ts - lag(rating_ts) OVER (PARTITION BY user_id ORDER BY rating_ts) AS pause
+    FROM rating_events)""",
     select="""
 SELECT user_id, min(rating_ts) AS start_ts, max(rating_ts) AS end_ts, count(*) AS num_events
 FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY rating_ts) AS sitting FROM pauses)

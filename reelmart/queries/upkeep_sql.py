@@ -119,7 +119,8 @@ GROUP BY genre, rating"""
 EXPORT_STORE_TO_DATABASE = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS num_rows,
                count(*) - count({name}) AS num_nulls, count(DISTINCT {name}) AS num_distinct,
-               if(typeof(min({name})) = 'VARCHAR', CAST(coalesce(sum(length(CAST({name} AS VARCHAR))), 0) AS BIGINT), NULL)
+               if(typeof(min({name})) = 'VARCHAR',
+                  CAST(coalesce(sum(length(CAST({name} AS VARCHAR))), 0) AS BIGINT), NULL)
                    AS total_chars
         FROM {table}"""
     for table, schema in CORE_TABLES.items()

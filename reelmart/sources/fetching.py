@@ -227,7 +227,9 @@ def _fetch_in_waves(requests: DataFrame, worker: QueueWorker) -> Iterator[DataFr
     yield _skipped(requests.join(asked, ["queue", "place"], "left_anti"))
 
 
-def fetch_until_halt(requests: DataFrame, fetcher: Fetcher | None = None, pause: float = LOAD_POLICY.pause) -> DataFrame:
+def fetch_until_halt(
+    requests: DataFrame, fetcher: Fetcher | None = None, pause: float = LOAD_POLICY.pause
+) -> DataFrame:
     """Ask by title for each request (`queue`, `place` from 1, `lookup_key`) until its own queue halts.
 
     Every request gets a row with `fetched`, `status` and `payload`. An exception becomes the status `error`.

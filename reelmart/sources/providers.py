@@ -98,8 +98,9 @@ class LiveProvider:
             .when(decode_answer(F.col("payload")).isNull(), failure)
             .otherwise(F.col("payload"))
         )
+        source = F.when(F.col("fetched"), "live").otherwise("skipped")
         for batch in fetch_under_quota(lookups, self.fetcher, policy, self.tasks, self.timeout):
-            yield batch.select("lookup_key", payload.alias("payload"), F.expr("if(fetched, 'live', 'skipped') AS source"))
+            yield batch.select("lookup_key", payload.alias("payload"), source.alias("source"))
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,8 @@ def _file_name(uri: Column, source: SharedPath) -> Column:
     """A file's name from the last name of `source` on, such as `movies/drop-1.csv`."""
     relative = _unescaped(F.regexp_extract(uri, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{source.depth - 1}}}/(.*)", 1))
     in_parts = r"^(.*/)file=([^/]*)/[^/]+$"
-    return F.when(relative.rlike(in_parts), _unescaped(F.regexp_replace(relative, in_parts, "$1$2"))).otherwise(relative)
+    whole = _unescaped(F.regexp_replace(relative, in_parts, "$1$2"))
+    return F.when(relative.rlike(in_parts), whole).otherwise(relative)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

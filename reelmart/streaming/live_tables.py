@@ -48,13 +48,15 @@ def track_top_movies(
     def save(batch: DataFrame, change: Change) -> None:
         more = rating_totals(batch, "movie_id")
         totals = add_totals(store.saved_or_empty(LEADERBOARD_TOTALS, more.schema), more, "movie_id")
-        change.replace(LEADERBOARD, top_movies(store["movies"], change.replace(LEADERBOARD_TOTALS, totals), min_ratings, k))
+        saved = change.replace(LEADERBOARD_TOTALS, totals)
+        change.replace(LEADERBOARD, top_movies(store["movies"], saved, min_ratings, k))
 
     return sink.start(_first_versions(ratings), save, mode="update")
 
 
 def leaderboard(store: Store) -> DataFrame:
-    return store.saved_or_empty(LEADERBOARD, "place int, movie_id bigint, title string, avg_rating double, num_ratings bigint")
+    columns = "place int, movie_id bigint, title string, avg_rating double, num_ratings bigint"
+    return store.saved_or_empty(LEADERBOARD, columns)
 
 
 def track_genre_days(ratings: DataFrame, sink: StoreSink) -> StreamingQuery:

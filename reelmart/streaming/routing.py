@@ -28,8 +28,9 @@ def hold_early_ratings(ratings: DataFrame, listed: DataFrame, sink: StoreSink) -
     good, and all of one movie's in one task.
     """
     store = sink.store
+    movie_ids = accepted_listings(listed).select("movie_id")
     # Among usable ratings, a row without a user can only be a movie.
-    arrivals = usable_ratings(ratings).unionByName(accepted_listings(listed).select("movie_id"), allowMissingColumns=True)
+    arrivals = usable_ratings(ratings).unionByName(movie_ids, allowMissingColumns=True)
 
     def save(batch: DataFrame, change: Change) -> None:
         known = store["movies"].select("movie_id").union(_arrived_movies(store))
@@ -66,7 +67,9 @@ def holding_summary(store: Store) -> DataFrame:
     )
 
 
-def route_late_ratings(ratings: DataFrame, sink: StoreSink, allowed_seconds: int = 7 * SECONDS_PER_DAY) -> StreamingQuery:
+def route_late_ratings(
+    ratings: DataFrame, sink: StoreSink, allowed_seconds: int = 7 * SECONDS_PER_DAY
+) -> StreamingQuery:
     """Write ratings that trail the newest time seen before them by over `allowed_seconds` apart from the rest.
 
     A watermark moves only between batches and drops what is late. Here the clock moves with every row in

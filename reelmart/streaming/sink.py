@@ -44,7 +44,9 @@ class StoreSink:
     name: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, save: Callable[[DataFrame, Change], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, save: Callable[[DataFrame, Change], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call `save` for each batch. Its writes and the batch's number take effect together.
 
         After a failure Spark offers the last batch again; one that had been saved is then passed over.

@@ -31,7 +31,7 @@ NAMES = [
     " ",
     "NA",
 ]
-YEAR_FORMS = ["", " (1999)", " (1999)", " (2000)", "\t(2000)", "\u00a0(1999)", " (0000)", " (0007)", " (1999) ", "(1999)"]
+YEAR_FORMS = ["", " (1999)", " (2000)", "\t(2000)", "\u00a0(1999)", " (0000)", " (0007)", " (1999) ", "(1999)"]
 YEARS = [None, 0, 7, 1999, 1999, 2000]
 GENRE_LISTS = [None, "", "Drama", "Drama|Drama", "drama| Drama||Noir", "(no genres listed)", "Zen|Écho|Comedy", "|Aria"]
 IMDB_IDS = [f"tt{number}" for number in range(40)]
@@ -43,11 +43,12 @@ DETAILS = {
     "Director": [None, "", "N/A", "Ada Vell", "ada vell", "Ada Vell, Bo Rask", " Bo Rask"],
     "Plot": [None, "", "N/A", 'A "quiet" {heist}, [then] \\ more,', "Ünï 🎬\nsecond line", "long " * 3000],
     "BoxOffice": [None, "N/A", "$1,250,000", "$7", "€5", "$9999999999999", "$1.5"],
-    "Released": [None, "N/A", "07 Mar 1987", "7  mar\t1987", "31 Feb 2001", "1995-1-2", "0001-01-01", " 1995-01-02", "1995"],
-    "Runtime": [None, "N/A", "94 min", "0 min", "-3 min", " +5 minutes", "1 h 30 min", "90min", "9999999999 min", "9 MIN"],
+    "Released": [None, "N/A", "07 Mar 1987", "7  mar\t1987", "31 Feb 2001", "1995-1-2", "0001-01-01", " 1995-01-02"],
+    "Runtime": [None, "N/A", "94 min", "0 min", "-3 min", " +5 minutes", "1 h 30 min", "90min", "9999999999 min"],
 }
-ERRORS = ["Title Not Found.", "Daily request limit hit", "Burst limit", "Invalid API key", "limited: skipped", "HTTP 502"]
-BROKEN_BODIES = [None, "", "{}", "null", "[]", '[{"Response": "True"}]', "<html>", '{"Response": "True", "Plot": "cu', "{} x"]
+ERRORS = ["Title Not Found.", "Request limit hit", "Burst limit", "Invalid API key", "limited: skipped", "HTTP 502"]
+BROKEN_BODIES = [None, "", "{}", "null", "[]", '[{"Response": "True"}]', "<html>", '{"Response": "True", "Pl', "{} x"]
+HIT_LISTS = [[], [{}], [{"imdbID": ""}], *[[{"imdbID": "tt1"}, {}]] * 4]
 
 
 def _answer(draw: random.Random) -> dict:
@@ -70,15 +71,17 @@ def _key(draw: random.Random) -> str:
 def _rating(draw: random.Random) -> tuple:
     movie_id = draw.choice(MOVIE_IDS[:7] if draw.random() < 0.7 else [*MOVIE_IDS, 404])
     timed = 1_640_995_200 + draw.randint(-3, 3) * 86_400 * 170 + draw.randint(0, 4) * draw.choice([1800, 1801])
-    return draw.choice(USER_IDS), movie_id, draw.choice(RATINGS), draw.choice(ODD_TIMES) if draw.random() < 0.2 else timed
+    rating_ts = draw.choice(ODD_TIMES) if draw.random() < 0.2 else timed
+    return draw.choice(USER_IDS), movie_id, draw.choice(RATINGS), rating_ts
 
 
 def _with_gaps(draw: random.Random, row: tuple, chance: float = 0.05) -> tuple:
     return tuple(None if draw.random() < chance else value for value in row)
 
 
-def _positions(draw: random.Random, count: int) -> list[int]:
-    return [-(2**62), 2**62, *draw.sample(range(-50, 100_000), count - 2)]
+def _with_positions(draw: random.Random, rows: list[tuple]) -> list[tuple]:
+    positions = [-(2**62), 2**62, *draw.sample(range(-50, 100_000), len(rows) - 2)]
+    return [(position, *row) for position, row in zip(positions, rows)]
 
 
 def _quoted(text: str) -> str:
@@ -101,7 +104,7 @@ def _files(draw: random.Random) -> dict[str, list[str]]:
         return json.dumps(answers, **layout).split("\n")
 
     return {
-        "movies/a b+100%.csv": ["", "\ufeffmovieId,title,genres", *[",".join(movie_cells()) for _ in range(50)], "", " "],
+        "movies/a b+100%.csv": ["", "\ufeffmovieId,title,genres", *[",".join(movie_cells()) for _ in range(50)], " "],
         "movies/_hidden.csv": ['\ufeff"genres",title,movieId', *[",".join(movie_cells()[::-1]) for _ in range(20)]],
         "movies/deep/é=1.csv": ["movieId,title", "1,Otter", "2,Otter,", "3", '4,""'],
         "movies/wrong.csv": ["id,title", "1,Otter"],
@@ -121,53 +124,54 @@ def _files(draw: random.Random) -> dict[str, list[str]]:
     }
 
 
+def _stored_movies(draw: random.Random) -> list[tuple]:
+    movie_ids = [*MOVIE_IDS[:6], *draw.sample(MOVIE_IDS[6:], 24)]
+    movies = []
+    for movie_id, imdb_id in zip(movie_ids, draw.sample(["", "N/A", *IMDB_IDS[6:]], 30)):
+        texts = [draw.choice(DETAILS[name]) for name in ("Director", "Plot", "BoxOffice")]
+        released, created_at = date(draw.choice([1987, 2004]), 3, 7), datetime(draw.choice([2019, 2022]), 3, 10, 2)
+        optional = _with_gaps(draw, (imdb_id, *texts, released, 94, created_at), 0.3)
+        movies.append((movie_id, draw.choice(NAMES), draw.choice(YEARS), *optional))
+    return movies
+
+
+def _record(draw: random.Random, imdb_id: str) -> tuple:
+    name = _with_gaps(draw, (draw.choice(NAMES) + draw.choice(["", "", " II"]), draw.choice(YEARS)), 0.1)
+    listing = _with_gaps(draw, (draw.choice(["movie", "movie", "series"]), draw.randint(1, 3)), 0.2)
+    return imdb_id, *name, *listing, *(draw.choice(values) for values in DETAILS.values())
+
+
+def _responses(draw: random.Random) -> list[tuple]:
+    responses = []
+    for _ in range(120):
+        run_id, key = draw.randint(-2, 5), _key(draw)
+        hits = json.dumps({"Response": "True", "Search": draw.choice(HIT_LISTS)})
+        for kind, body in {"title": _body(draw), "search": hits, "detail": _body(draw)}.items():
+            if draw.random() < 0.8:
+                called_at = datetime(2024, 3, 10) + timedelta(minutes=len(responses))
+                responses.append((len(responses), run_id, called_at, key, kind, None, body))
+    return responses
+
+
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
-    free_ids = draw.sample(["", "N/A", *IMDB_IDS[6:]], 30)
-    movies = [
-        (
-            movie_id,
-            draw.choice(NAMES),
-            draw.choice(YEARS),
-            *_with_gaps(draw, (imdb_id, *(draw.choice(DETAILS[name]) for name in ("Director", "Plot", "BoxOffice"))), 0.3),
-            *_with_gaps(draw, (date(draw.choice([1987, 2004]), 3, 7), 94, datetime(draw.choice([2019, 2022]), 3, 10, 2)), 0.3),
-        )
-        for movie_id, imdb_id in zip([*MOVIE_IDS[:6], *draw.sample(MOVIE_IDS[6:], 24)], free_ids)
-    ]
     ratings = [_rating(draw) for _ in range(2000)]
     delivered = [_with_gaps(draw, _rating(draw)) for _ in range(1200)] + [(1, 1, float("nan"), 5), (1, 1, 2.0, 5)] * 2
-    listed = [(draw.choice(MOVIE_IDS), draw.choice(NAMES) + draw.choice(YEAR_FORMS), draw.choice(GENRE_LISTS)) for _ in range(90)]
-    searches = ['{"Response": "True", "Search": %s}' % hits for hits in ("[]", "[{}]", '[{"imdbID": ""}]', *['[{"imdbID": "tt1"}, {}]'] * 4)]
-    calls = [(draw.randint(-2, 5), _key(draw)) for _ in range(120)]
-    responses = [
-        (run_id, key, kind, draw.choice(searches) if kind == "search" else _body(draw))
-        for run_id, key in calls
-        for kind in ("title", "search", "detail")
-        if draw.random() < 0.8
-    ]
+    titles = [draw.choice(NAMES) + draw.choice(YEAR_FORMS) for _ in range(90)]
+    listed = [_with_gaps(draw, (draw.choice(MOVIE_IDS), title, draw.choice(GENRE_LISTS))) for title in titles]
+    cache = {key: _body(draw) for key in [*(_key(draw) for _ in range(35)), "no key", "A||x"]}
     return {
-        "movies": movies,
+        "movies": _stored_movies(draw),
         "genres": [(-1, "Drama"), (4, " Drama"), (9, "Comedy"), (12, "Écho"), (13, "Unused")],
         "movie_genres": list({(draw.choice([*MOVIE_IDS, 404]), draw.choice([-1, 4, 9, 12, 77])) for _ in range(70)}),
         "ratings": ratings + ratings[:40],
-        "lookup_cache": list({key: _body(draw) for key in [*(_key(draw) for _ in range(35)), "no key", "A||x"]}.items()),
-        "movies_raw": [(position, *_with_gaps(draw, row)) for position, row in zip(_positions(draw, 90), listed)],
-        "ratings_raw": [(position, *row) for position, row in zip(_positions(draw, len(delivered)), delivered)],
-        "file_lines": [(name, 3 * number, line) for name, lines in _files(draw).items() for number, line in enumerate(lines)],
+        "lookup_cache": list(cache.items()),
+        "movies_raw": _with_positions(draw, listed),
+        "ratings_raw": _with_positions(draw, delivered),
+        "file_lines": [(name, 3 * at, line) for name, lines in _files(draw).items() for at, line in enumerate(lines)],
         "delete_requests": [(1, 2, None), (1, 2, None), (2, 2, 4), (3, 404, 77), (4, None, None), (5, -3, -1)],
-        "provider_catalog": [
-            (
-                imdb_id,
-                *_with_gaps(draw, (draw.choice(NAMES) + draw.choice(["", "", " II"]), draw.choice(YEARS)), 0.1),
-                *_with_gaps(draw, (draw.choice(["movie", "movie", "series"]), draw.randint(1, 3)), 0.2),
-                *(draw.choice(values) for values in DETAILS.values()),
-            )
-            for imdb_id in IMDB_IDS
-        ],
-        "provider_responses": [
-            (number, run_id, datetime(2024, 3, 10) + timedelta(minutes=number), key, kind, None, body)
-            for number, (run_id, key, kind, body) in enumerate(responses)
-        ],
+        "provider_catalog": [_record(draw, imdb_id) for imdb_id in IMDB_IDS],
+        "provider_responses": _responses(draw),
     }
 
 

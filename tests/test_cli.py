@@ -25,7 +25,7 @@ def test_from_files_to_reports(spark, run, table, tmp_path):
         {
             "movies.csv": "movieId,title,genres\n1,Cached (1990),War\n2,Later (1991),War\n",
             "ratings.csv": "userId,movieId,rating,timestamp\n1,1,4,5\n1,2,3,5\n",
-            "cache.json": json.dumps({"Cached||1990": {"Response": "True", "imdbID": "tt1", "Director": "Vell"}}, indent=2),
+            "cache.json": json.dumps({"Cached||1990": {"imdbID": "tt1", "Director": "Vell"}}, indent=2),
         },
     )
     table("provider_catalog", ("tt2", "Later", 1991, "movie", 1, "Vell")).write.parquet(str(tmp_path / "catalog"))
@@ -48,7 +48,8 @@ def test_from_files_to_reports(spark, run, table, tmp_path):
 
 def test_a_job_that_cannot_start_says_why(run, monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
-    for arguments, reason in [(["--offline"], "no store"), (["--provider-url", "https://provider.invalid"], API_KEY_VARIABLE)]:
+    cases = [(["--offline"], "no store"), (["--provider-url", "https://provider.invalid"], API_KEY_VARIABLE)]
+    for arguments, reason in cases:
         status, output = run("backfill", *arguments)
         assert status == 2
         assert reason in output

@@ -77,7 +77,8 @@ def test_without_a_fetcher_every_key_is_skipped(table):
 
 def test_tasks_and_columns_agree_on_statuses(table):
     bodies = [OK, *BROKEN_BODIES, *map(failed, ERRORS), '{"Response": "True", "a": NaN}', '{"Error": ["limit"]}']
-    answers = fetch_until_halt(table(REQUESTS, *[(n, 1, "k", body) for n, body in enumerate(bodies)]), replay_fetcher, 0)
+    requests = table(REQUESTS, *[(queue, 1, "k", body) for queue, body in enumerate(bodies)])
+    answers = fetch_until_halt(requests, replay_fetcher, pause=0)
     assert rows_of(answers, "queue", "status") == rows_of(with_status(answers), "queue", "status")
 
 
@@ -90,13 +91,13 @@ def test_the_search_fallback_and_its_failures(store_with, table, call_log):
     }
 
     def fetcher(request):
-        return script[request["title"]][request["call_kind"]] or f'{{"Response":"True","imdbID":"{request["imdb_id"]}"}}'
+        return script[request["title"]][request["call_kind"]] or found(request["imdb_id"])
 
     store = store_with()
     update_cache(store, named_lookups(table, script), LiveProvider(call_log.noting(fetcher), 10_000))
     assert dict(rows_of(store["lookup_cache"])) == {
         "direct": OK,
-        "searched": '{"Response":"True","imdbID":"tt7"}',
+        "searched": found("tt7"),
         "hitless": MISSING,
         "detailless": MISSING,
     }
@@ -136,7 +137,8 @@ def test_timeouts_and_exceptions_are_saved_without_their_text(store_with, table)
         raise ConnectionError("https://provider.invalid/?apikey=made-up-key")
 
     store = store_with()
-    update_cache(store, named_lookups(table, ["slow", "down"]), LiveProvider(fetcher, 1000, timeout=0.3), BACKFILL_POLICY)
+    provider = LiveProvider(fetcher, 1000, timeout=0.3)
+    update_cache(store, named_lookups(table, ["slow", "down"]), provider, BACKFILL_POLICY)
     assert rows_of(store["lookup_cache"]) == [
         ("down", '{"Response":"False","Error":"ConnectionError"}'),
         ("slow", '{"Response":"False","Error":"TimeoutError"}'),

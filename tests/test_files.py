@@ -73,7 +73,8 @@ def test_laid_out_lines_are_read_back_unchanged(spark, table, tmp_path, as_if_la
 def test_cache_files_decode_like_a_whole_file_parser(spark, tmp_path, as_if_large):
     answers = {f'K{number} "é" {{,\\||None': {"Plot": "]},", "List": [{"a": [1, 2]}, {}]} for number in range(150)}
     answers |= {"null": None, "text": 'a "b"', "number": 5, "list": [1, 2], "empty": {}}
-    layouts = [{"indent": 2}, {"indent": "\t", "ensure_ascii": False}, {"indent": 0}, {}, {"separators": ("\n,", ":\n")}]
+    odd_breaks = {"separators": ("\n,", ":\n")}
+    layouts = [{"indent": 2}, {"indent": "\t", "ensure_ascii": False}, {"indent": 0}, {}, odd_breaks]
     for number, layout in enumerate(layouts):
         own = {f"{number}{key}": answer for key, answer in answers.items()}
         write_files(tmp_path, {f"cache/{number}.json": json.dumps(own, **layout) + "\n \n"})

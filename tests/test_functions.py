@@ -103,14 +103,17 @@ def test_only_exact_placeholders_are_missing(check):
 
 
 def test_dollars(check):
-    check(answers.dollars, {"$1,250,000": 1_250_000, "$0": 0, **dict.fromkeys(["€5", "$1.5", "$", "$" + "9" * 13, None])})
+    others = ["€5", "$1.5", "$", "$" + "9" * 13, None]
+    check(answers.dollars, {"$1,250,000": 1_250_000, "$0": 0} | dict.fromkeys(others))
 
 
 def test_only_one_whole_object_is_an_answer(check):
     # Broken replies, made up for the test.
-    broken = ["", "null", "5", "[]", "[{}]", "{} x", "{},{}", "{}]", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', None]
+    broken = ["", "{} x", "{},{}", "{}]", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', None]
+    no_objects = ["null", "5", "[]", "[{}]"]
     whole = ["{}", ' {"Search": 5, "Error": {"a": []}}\n']
-    check(lambda body: answers.decode_answer(body).isNotNull(), dict.fromkeys(broken, False) | dict.fromkeys(whole, True))
+    expected = dict.fromkeys(broken + no_objects, False) | dict.fromkeys(whole, True)
+    check(lambda body: answers.decode_answer(body).isNotNull(), expected)
 
 
 def test_statuses_and_halts(check):
@@ -134,8 +137,10 @@ def test_statuses_and_halts(check):
 
 
 def test_numbers_in_cells(check):
-    check(numbers.as_integer, {"-7": -7, "+07": 7, str(2**63 - 1): 2**63 - 1, **dict.fromkeys([str(2**63), "1.0", "1L", ""])})
-    check(numbers.as_decimal_number, {".5": 0.5, "-1": -1.0, "4.": 4.0, **dict.fromkeys(["NaN", "Infinity", "4d", "3,5", "."])})
+    integers, others = {"-7": -7, "+07": 7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "1.0", "1L", ""]
+    check(numbers.as_integer, integers | dict.fromkeys(others))
+    decimals, others = {".5": 0.5, "-1": -1.0, "4.": 4.0}, ["NaN", "Infinity", "4d", "3,5", "."]
+    check(numbers.as_decimal_number, decimals | dict.fromkeys(others))
 
 
 @pytest.mark.parametrize(

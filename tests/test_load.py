@@ -161,7 +161,7 @@ def test_missing_files_fail_before_any_write(spark, files, tmp_path):
 
 
 def test_a_bad_row_is_refused_by_a_strict_load_and_set_aside_by_another(spark, files, tmp_path):
-    write_files(tmp_path, {"movies/a.csv": "movieId,title\n1,A\n2,\n", "ratings/a.csv": "userId,movieId,rating\n1,1,4\n"})
+    write_files(tmp_path, {"movies/a.csv": "movieId,title\n1,A\n2,", "ratings/a.csv": "userId,movieId,rating\n1,1,4"})
     store = Store(spark, tmp_path / "store")
     with pytest.raises(DeliveryRefused) as refusal:
         load_files(store, files, strict=True)

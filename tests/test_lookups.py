@@ -21,7 +21,8 @@ def lookups(table, *pairs):
 
 def test_title_match_takes_the_first_listed_record_of_the_year(table):
     wanted = lookups(table, ("Öl Bay", 1999), ("Öl Bay", 0), ("öl BAY", None), ("Öl Bay", 2000), ("Ol Bay", None))
-    assert rows_of(match_by_title(wanted, table("provider_catalog", *CATALOG)), "lookup_key", "imdb_id", "num_matches") == [
+    matches = match_by_title(wanted, table("provider_catalog", *CATALOG))
+    assert rows_of(matches, "lookup_key", "imdb_id", "num_matches") == [
         ("Ol Bay||None", None, 0),
         ("Öl Bay||0", "tt4", 4),
         ("Öl Bay||1999", "tt2", 3),
@@ -32,7 +33,8 @@ def test_title_match_takes_the_first_listed_record_of_the_year(table):
 
 def test_search_needs_every_word_in_a_movie(table):
     wanted = lookups(table, ("bay  ÖL bay", 2000), ("Öl", None), ("Bay", 1999), ("Öl Pier", None), (" ", None))
-    assert rows_of(match_by_search(wanted, table("provider_catalog", *CATALOG)), "lookup_key", "imdb_id", "num_hits") == [
+    matches = match_by_search(wanted, table("provider_catalog", *CATALOG))
+    assert rows_of(matches, "lookup_key", "imdb_id", "num_hits") == [
         (" ||None", None, 0),
         ("Bay||1999", "tt3", 1),
         ("bay  ÖL bay||2000", "tt5", 1),

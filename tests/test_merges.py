@@ -38,7 +38,7 @@ def test_upsert_overwrites_titles_but_never_erases_metadata(table):
 
 def test_an_imdb_id_goes_to_its_holder_or_else_the_first_claimant(table):
     stored = table("movies", (1, "A", None, "held"), (2, "B", None, "own"), (3, "C", None, "given_up"))
-    claimed = [(2, "held"), (1, "held"), (3, "fresh"), (4, "given_up"), (7, "free"), (6, "free"), (5, "free"), (7, "other")]
+    claimed = zip([2, 1, 3, 4, 7, 6, 5, 7], ["held", "held", "fresh", "given_up", "free", "free", "free", "other"])
     listings = table(LISTINGS, *[(at, movie, "T", None, imdb_id, "D") for at, (movie, imdb_id) in enumerate(claimed)])
     outcomes = movies.claim_outcomes(stored, movies.listing_claims(listings))
     assert rows_of(outcomes) == [

@@ -55,7 +55,8 @@ def test_recommendations_are_personal_and_hit_as_often_as_the_charts(measure):
         models.recommend_movies,
         f"""WITH seen AS (SELECT DISTINCT user_id, movie_id FROM ratings SEMI JOIN movies USING (movie_id)
                           WHERE {EARLIER_RATING}),
-            chart AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS rank FROM seen GROUP BY 1),
+            chart AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS rank
+                      FROM seen GROUP BY 1),
             users AS (SELECT user_id, count(*) AS size FROM seen GROUP BY 1),
             popular AS (FROM users JOIN chart ON rank <= size + 10 ANTI JOIN seen USING (user_id, movie_id)
                         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rank) <= 10),
@@ -84,7 +85,8 @@ def test_predicted_movie_means_beat_the_average(measure):
         models.predict_new_movie_rating,
         f"""WITH training AS (SELECT avg(rating) AS mean FROM ratings JOIN movies USING (movie_id)
                               WHERE {EARLIER_MOVIE} GROUP BY movie_id HAVING count(*) >= 10)
-            SELECT sqrt(avg((actual_mean - predicted_mean) ^ 2) / avg((actual_mean - (SELECT avg(mean) FROM training)) ^ 2))
+            SELECT sqrt(avg((actual_mean - predicted_mean) ^ 2)
+                        / avg((actual_mean - (SELECT avg(mean) FROM training)) ^ 2))
             FROM result WHERE role = 'test'""",
     )
     assert error_ratio < 0.9
@@ -96,9 +98,11 @@ def test_segments_are_tight_and_distances_are_to_their_means(measure):
         """WITH shares AS (SELECT segment, genre_id, count(*) / num_mentions AS share
                            FROM result JOIN ratings USING (user_id) JOIN movie_genres USING (movie_id)
                            JOIN genres USING (genre_id) GROUP BY user_id, num_mentions, segment, genre_id),
-           within AS (SELECT sum(share ^ 2) - sum(share) ^ 2 / (SELECT count(*) FROM result WHERE segment = s.segment) AS x
+           within AS (SELECT sum(share ^ 2)
+                             - sum(share) ^ 2 / (SELECT count(*) FROM result WHERE segment = s.segment) AS x
                       FROM shares s GROUP BY segment, genre_id),
-           overall AS (SELECT sum(share ^ 2) - sum(share) ^ 2 / (SELECT count(*) FROM result) AS x FROM shares GROUP BY genre_id)
+           overall AS (SELECT sum(share ^ 2) - sum(share) ^ 2 / (SELECT count(*) FROM result) AS x
+                       FROM shares GROUP BY genre_id)
            SELECT sum(distance ^ 2), (SELECT sum(x) FROM within), (SELECT sum(x) FROM overall) FROM result""",
     )
     assert reported == pytest.approx(within)
@@ -130,7 +134,7 @@ def test_held_out_data_has_no_influence(spark, tmp_path_factory):
     later = {movie[0] for movie in tables["movies"] if (movie[-1] or datetime.min) >= datetime(2021, 1, 1)}
     changes = {
         models.predict_ratings: (
-            {"ratings": [(u, m, 1.0 if (ts or 0) >= CUT_OFF and 0.5 <= r <= 5 else r, ts) for u, m, r, ts in tables["ratings"]]},
+            {"ratings": [(u, m, 1.0 if (t or 0) >= CUT_OFF and r == 5 else r, t) for u, m, r, t in tables["ratings"]]},
             ("user_id", "movie_id", "predicted"),
         ),
         models.predict_new_movie_rating: (

@@ -57,7 +57,8 @@ def test_cube_subtotals_count_a_rating_once(table):
 
 def test_a_failing_report_is_recorded_and_the_others_are_written(spark, store_with, tmp_path):
     store = store_with(movies=[(1, "A", 1999, None, "D")], ratings=[(1, 1, 4.0, 1)])
-    wanted = {"broken": Report(lambda inputs: inputs.store.sql("SELECT nothing FROM movies"), "title"), **STANDARD_REPORTS}
+    broken = Report(lambda inputs: inputs.store.sql("SELECT nothing FROM movies"), "title")
+    wanted = {"broken": broken, **STANDARD_REPORTS}
     run = run_reports(store, str(tmp_path), wanted)
     assert rows_of(run.overview) == [("ratings_by_year", 1, "1999", 4.0, 1), ("top_director", 1, "D", None, 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "top_director"))) == [(1, "D", 1)]

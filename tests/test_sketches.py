@@ -25,13 +25,14 @@ def test_audience_sizes_are_within_five_percent(spark, folder):
             FROM (FROM ratings WHERE {PLAUSIBLE_TIME}) JOIN movie_genres USING (movie_id) JOIN genres USING (genre_id)
             GROUP BY CUBE (genre, rating_year)"""
     )
-    estimates = {(genre, year): raters for genre, year, raters in analytics.approx_audience_sizes(spark, folder).collect()}
+    estimates = {row[:2]: row.approx_raters for row in analytics.approx_audience_sizes(spark, folder).collect()}
     assert estimates == pytest.approx({(genre, year): raters for genre, year, raters in exact.fetchall()}, rel=0.05)
 
 
 def test_quantiles_are_values_at_nearly_the_right_rank(spark, folder):
+    ratings = database(folder).view("ratings")
     values = {
-        f"{who}_{name}": sorted(value for (value,) in database(folder).sql(f"SELECT {sql} FROM ratings GROUP BY {who}_id").fetchall())
+        f"{who}_{name}": sorted(value for (value,) in ratings.aggregate(sql, f"{who}_id").fetchall())
         for who in ("user", "movie")
         for name, sql in (("count", "count(*)"), ("mean", "sum(rating) / count(*)"))
     }
