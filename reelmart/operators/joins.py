@@ -26,10 +26,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself would plan a join to `rows`. For a table it follows from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -84,10 +87,14 @@ class SkewedTable:
         # At most four buckets per shuffle partition can be hot, whatever the data.
         return self._with_bucket(rows).join(F.broadcast(self._hot_buckets), _BUCKET, "left").fillna(1, [_SLICES])
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self._rows)
+
     @cached_property
     def _hot_buckets(self) -> DataFrame | None:
         """The number of slices for each hot bucket; None if there is none or one task can take all rows."""
-        if fits_broadcast(self._rows):
+        if self._is_small:
             return None
         spark = self._rows.sparkSession
         sizes = dict(self._with_bucket(self._rows).groupBy(_BUCKET).count().collect())
@@ -114,9 +121,9 @@ class RejoinedTable(SkewedTable):
             self._partitioned.unpersist()
 
     def _shuffled_join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-        if self._partitioned is None:
+        if self._partitioned is None and not self._is_small:
             self._partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).persist()
-        return self._partitioned.join(other.hint("shuffle_hash"), keys, how)
+        return (rows if self._is_small else self._partitioned).join(other.hint("shuffle_hash"), keys, how)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -124,13 +131,26 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how:
     return SkewedTable(rows, keys).join(other, how)
 
 
+def _key_filter(large: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys of `wanted` as a broadcast, if they are few enough and `large` is worth filtering."""
+    if fits_broadcast(large) or not fits_broadcast(wanted.select(keys)):
+        return None
+    return F.broadcast(wanted.select(keys).distinct())
+
+
 def narrowed(large: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """At least those rows of `large` whose key is in `wanted`.
 
     Spark cannot broadcast the kept side of an outer or anti join, so a small batch checked against a huge
     table would shuffle the whole table. Where the batch is small enough, this cuts the table down in its scan.
     """
-    wanted = wanted.select(_names(keys))
-    if fits_broadcast(large) or not fits_broadcast(wanted):
-        return large
-    return large.join(F.broadcast(wanted), _names(keys), "left_semi")
+    few = _key_filter(large, wanted, _names(keys))
+    return large if few is None else large.join(few, _names(keys), "left_semi").select(large.columns)
+
+
+def split_off(large: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `narrowed` rows, and the rest, which a merge can copy over without a shuffle."""
+    few = _key_filter(large, wanted, _names(keys))
+    if few is None:
+        return large, large.limit(0)
+    return tuple(large.join(few, _names(keys), how).select(large.columns) for how in ("left_semi", "left_anti"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.genres import joined_genres
 from reelmart.operators.genres import named_links
-from reelmart.operators.joins import narrowed, skew_join
+from reelmart.operators.joins import narrowed, skew_join, split_off
 from reelmart.operators.listings import genre_mentions
 from reelmart.schemas import DETAILS, METADATA
 
@@ -96,7 +96,8 @@ def upsert(movies: DataFrame, listings: DataFrame, created_at: datetime | None =
     if "imdb_id" in listings.columns:
         incoming = incoming.join(granted_ids(movies, listing_claims(listings)), "movie_id", "left")
     fields = [name for name in incoming.columns if name != "movie_id"]
-    merged = movies.withColumn("stored", F.lit(True)).join(
+    touched, untouched = split_off(movies, listings, "movie_id")
+    merged = touched.withColumn("stored", F.lit(True)).join(
         incoming.select("movie_id", F.struct(*fields).alias("new")), "movie_id", "full"
     )
 
@@ -111,7 +112,7 @@ def upsert(movies: DataFrame, listings: DataFrame, created_at: datetime | None =
     )
     stamp = F.lit((created_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
     values |= {"created_at": F.when(is_new, stamp).otherwise(F.col("created_at")), "action": action}
-    return merged.withColumns(values).select(*movies.columns, "action")
+    return merged.withColumns(values).select(*movies.columns, "action").union(untouched.select("*", F.lit("kept")))
 
 
 def patch(movies: DataFrame, patches: DataFrame, key: str = "movie_id") -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import has_rating
-from reelmart.operators.joins import narrowed, skew_join
+from reelmart.operators.joins import estimated_bytes, fits_broadcast, narrowed, skew_join
 from reelmart.operators.ordering import numbered
 from reelmart.schemas import RATING_KEY, RATINGS_RAW
+from reelmart.scratch import materialize
 
 _UNTIMED_IDENTITY = ("user_id", "movie_id", "rating")
+# A store this many times the size of a delivery is worth one more pass over the delivery.
+_MUCH_LARGER = 4
 
 
 def of_known_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -30,11 +33,10 @@ def new_ratings(stored: DataFrame, raw: DataFrame, movies: DataFrame, *, reload:
     """
     usable = usable_ratings(raw).select(RATINGS_RAW.names)
     timed = usable.where("rating_ts IS NOT NULL")
-    stored_keys = narrowed(stored.select(*RATING_KEY).where("rating_ts IS NOT NULL"), timed, RATING_KEY)
     # One aggregation finds both the first version and whether the key is stored. Unlike an anti join it needs
     # no sort, and copies of one key on either side are merged before the shuffle.
     absent = (
-        timed.unionByName(stored_keys, allowMissingColumns=True)
+        timed.unionByName(_rival_keys(stored, timed), allowMissingColumns=True)
         .groupBy(*RATING_KEY)
         .agg(
             F.min("src_pos").alias("src_pos"),
@@ -51,6 +53,19 @@ def new_ratings(stored: DataFrame, raw: DataFrame, movies: DataFrame, *, reload:
     return of_known_movies(untimed.unionByName(absent), movies)
 
 
+def _rival_keys(stored: DataFrame, timed: DataFrame) -> DataFrame:
+    """At least those stored keys that `timed` has too, found without a shuffle of the store.
+
+    A small delivery filters the store by its keys. A large one has too many of those, but it spans few
+    minutes of the store's history, however many rows it has; so it filters by its minutes.
+    """
+    keys, delivered = (rows.select(*RATING_KEY) for rows in (stored.where("rating_ts IS NOT NULL"), timed))
+    if fits_broadcast(delivered) or estimated_bytes(keys) < _MUCH_LARGER * estimated_bytes(delivered):
+        return narrowed(keys, delivered, RATING_KEY)
+    minute = F.expr("rating_ts DIV 60 AS minute")
+    return narrowed(keys.select("*", minute), materialize(delivered.select(minute).distinct()), "minute").drop("minute")
+
+
 def _surplus_copies(untimed: DataFrame, stored: DataFrame) -> DataFrame:
     stored_copies = stored.groupBy(*_UNTIMED_IDENTITY).agg(F.count("*").alias("stored_copies"))
     copies = numbered(untimed, ["src_pos"], "copy_no", within=_UNTIMED_IDENTITY)

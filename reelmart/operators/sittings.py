@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import split_off
+
 SITTINGS = "user_id bigint, start_ts bigint, end_ts bigint, num_events bigint"
 
 
@@ -19,12 +21,14 @@ def add_to_sittings(sittings: DataFrame, events: DataFrame, gap_seconds: int) ->
     )
     in_time = Window.partitionBy("user_id").orderBy("start_ts")
     pause = F.col("start_ts") - F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    touched, untouched = split_off(sittings, events, "user_id")
     return (
-        sittings.unionByName(spans)
+        touched.unionByName(spans)
         .withColumn("opens", pause > gap_seconds)
         .withColumn("sitting", F.count_if("opens").over(in_time))
         .groupBy("user_id", "sitting")
         .agg(F.min("start_ts"), F.max("end_ts"), F.sum("num_events"))
         .drop("sitting")
         .toDF(*sittings.columns)
+        .union(untouched)
     )

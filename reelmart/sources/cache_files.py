@@ -3,6 +3,7 @@
 Such a file may be too long for one task. A JSON string cannot span lines, so counting the brackets
 outside strings gives the nesting depth at the end of every line. A file is cut wherever a line ends in a
 comma at depth one, and the pieces, which in an indented file are single entries, are decoded apart.
+A file without such line ends is a single piece.
 """
 
 from dataclasses import dataclass

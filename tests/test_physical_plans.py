@@ -1,12 +1,16 @@
 """Properties of the physical plans that matter only at scale, and that no result would show."""
 
 import re
+from datetime import datetime
 
 import pytest
 
+from reelmart.operators.listings import accepted_listings
+from reelmart.operators.movies import upsert
 from reelmart.operators.ratings import new_ratings
 from reelmart.queries import analytics, cleaning, lookups, reports
 from reelmart.sources.dataset import Dataset
+from tests.building import rows_of
 
 
 @pytest.fixture
@@ -65,9 +69,25 @@ def test_cleaning_stays_in_the_jvm_and_parses_an_answer_once(spark, data_dir, pl
     assert plan.count("from_json") <= 1
 
 
-def test_a_small_delivery_does_not_shuffle_a_large_store(spark, data_root, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
-    large, small = (Dataset(session, str(data_root / name)) for name in ("sf0.1", "sf0.001"))
-    above = operators_above(plan_of(new_ratings(large["ratings"], small["ratings_raw"], small["movies"])), "ratings")
-    assert above.index("BroadcastHashJoin") < above.index("Exchange")
+@pytest.mark.parametrize(("threshold", "filtered_by"), [("100k", "user_id"), ("10k", "minute")])
+def test_a_delivery_does_not_shuffle_a_much_larger_store(spark, data_root, plan_of, threshold, filtered_by):
+    def added(session):
+        large, small = (Dataset(session, str(data_root / name)) for name in ("sf0.1", "sf0.001"))
+        return new_ratings(large["ratings"].union(small["ratings"]), small["ratings_raw"], small["movies"])
+
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    in_scan = rf"BroadcastHashJoin\nLeft keys.*\nRight keys \[\d\]: \[{filtered_by}#.*\nJoin type: LeftSemi"
+    assert re.search(in_scan, plan_of(added(tight)))
+    assert rows_of(added(tight)) == rows_of(added(spark))
+
+
+def test_a_small_batch_is_merged_without_shuffling_all_movies(spark, data_root, plan_of):
+    def merged(session):
+        large, small = (Dataset(session, str(data_root / name)) for name in ("sf0.1", "sf0.001"))
+        return upsert(large["movies"], accepted_listings(small["movies_raw"]), datetime(2025, 1, 1))
+
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert "BroadcastHashJoin LeftAnti" in plan_of(merged(tight))
+    assert rows_of(merged(tight)) == rows_of(merged(spark))
