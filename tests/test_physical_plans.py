@@ -9,6 +9,7 @@ from reelmart.operators.listings import accepted_listings
 from reelmart.operators.movies import upsert
 from reelmart.operators.ratings import new_ratings
 from reelmart.queries import analytics, cleaning, lookups, reports
+from reelmart.scratch import materialize
 from reelmart.sources.dataset import Dataset
 from tests.building import rows_of
 
@@ -69,14 +70,16 @@ def test_cleaning_stays_in_the_jvm_and_parses_an_answer_once(spark, data_dir, pl
     assert plan.count("from_json") <= 1
 
 
-@pytest.mark.parametrize(("threshold", "filtered_by"), [("100k", "user_id"), ("10k", "minute")])
-def test_a_delivery_does_not_shuffle_a_much_larger_store(spark, data_root, plan_of, threshold, filtered_by):
+@pytest.mark.parametrize(("new_rows", "filtered_by"), [(100, "user_id"), (25_000, "minute")])
+def test_a_delivery_does_not_shuffle_a_much_larger_store(spark, data_root, plan_of, new_rows, filtered_by):
     def added(session):
-        large, small = (Dataset(session, str(data_root / name)) for name in ("sf0.1", "sf0.001"))
-        return new_ratings(large["ratings"].union(small["ratings"]), small["ratings_raw"], small["movies"])
+        data = Dataset(session, str(data_root / "sf0.1"))
+        sent_again = data["ratings"].where("rating_ts % 1000 = 0").selectExpr("xxhash64(*) AS src_pos", "*")
+        one_hour = session.range(new_rows).selectExpr("id", "id", "17L", "4.0D", "1800000000 + id % 3600")
+        return new_ratings(data["ratings"], materialize(sent_again.union(one_hour).coalesce(1)), data["movies"])
 
     tight = spark.newSession()
-    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
     in_scan = rf"BroadcastHashJoin\nLeft keys.*\nRight keys \[\d\]: \[{filtered_by}#.*\nJoin type: LeftSemi"
     assert re.search(in_scan, plan_of(added(tight)))
     assert rows_of(added(tight)) == rows_of(added(spark))
