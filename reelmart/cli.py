@@ -38,7 +38,7 @@ def _provider(spark: SparkSession, args: argparse.Namespace) -> Provider | None:
 
 
 def _load(store: Store, args: argparse.Namespace) -> int:
-    files = DeliveredFiles(store.spark, args.movies, args.ratings, args.cache)
+    files = DeliveredFiles(args.movies, args.ratings, args.cache)
     options = {name: getattr(args, name) for name in ("strict", "limit", "reload", "retry_failed", "run_id")}
     try:
         _show(load_files(store, files, _provider(store.spark, args), **options), vertical=True)
@@ -104,7 +104,7 @@ def _add_lookup_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--provider-url", help=f"ask this web API, with the key in {API_KEY_VARIABLE}")
     command.add_argument("--calls-per-second", type=float, help="the whole cluster's rate of calls to the web API")
     command.add_argument("--retry-failed", action="store_true", help="ask again after skips and passing failures")
-    command.add_argument("--run-id", help="the run's name, under which a stopped run is resumed")
+    command.add_argument("--run-id", help="the run's name; a stopped load or --all backfill is resumed under it")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -53,6 +53,7 @@ def _buckets(spellings: DataFrame, years: Column, bands: int, band_size: int) ->
     spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
     return (
         spread.select("spelling", _band_keys(F.col("pieces"), bands, band_size).alias("keys"), years.alias("years"))
+        # A plain explode makes Spark compute the keys once more, only to check that there are any.
         .withColumn("key", F.explode_outer("keys"))
         .withColumn("year", F.explode("years"))
         .select("spelling", F.xxhash64("key", "year").alias("bucket"))

@@ -68,7 +68,7 @@ class SkewedTable:
             return self._rows.join(F.broadcast(other), self._keys, how)
         if self._hot_buckets is None:
             return self._shuffled_join(self._rows, other, self._keys, how)
-        # No randomness, so a retried task sends each row the same way. The partition parts equal rows.
+        # No randomness, so a retried task sends each row the same way. The partition id tells copies apart.
         plain = [column.name for column in self._rows.schema if isinstance(column.dataType, AtomicType)]
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), _SLICES)
         salted = self._with_slices(self._rows).select(*self._rows.columns, salt.alias(_SALT))

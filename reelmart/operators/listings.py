@@ -7,8 +7,7 @@ from reelmart.functions.genres import split_genres
 from reelmart.functions.titles import listed_name, listed_year, lookup_key
 from reelmart.operators.ordering import top_k
 
-# The SQL condition for a row that can be loaded.
-LOADABLE = "movie_id IS NOT NULL AND title IS NOT NULL"
+_LOADABLE = "movie_id IS NOT NULL AND title IS NOT NULL"
 
 
 def first_listings(raw: DataFrame, limit: int | None) -> DataFrame:
@@ -21,7 +20,7 @@ def first_listings(raw: DataFrame, limit: int | None) -> DataFrame:
 def rejected_listings(raw: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, with the `reason`."""
     reason = F.when(F.col("movie_id").isNull(), "no_id").otherwise("no_title")
-    return raw.where(f"NOT ({LOADABLE})").withColumn("reason", reason)
+    return raw.where(f"NOT ({_LOADABLE})").withColumn("reason", reason)
 
 
 def with_lookup_key(movies: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def split_titles(raw: DataFrame) -> DataFrame:
 
 def accepted_listings(raw: DataFrame) -> DataFrame:
     """The rows that can be loaded, with their titles split."""
-    return split_titles(raw.where(LOADABLE))
+    return split_titles(raw.where(_LOADABLE))
 
 
 def distinct_lookups(listings: DataFrame) -> DataFrame:
@@ -53,4 +52,4 @@ def genre_mentions(listings: DataFrame) -> DataFrame:
 
 def known_movie_ids(movies: DataFrame, raw: DataFrame) -> DataFrame:
     """The ids that a rating may refer to once the file is loaded: the stored ones and the file's."""
-    return movies.select("movie_id").union(raw.where(LOADABLE).select("movie_id")).distinct()
+    return movies.select("movie_id").union(raw.where(_LOADABLE).select("movie_id")).distinct()

@@ -26,6 +26,12 @@ def counted(rows: DataFrame, **conditions: str) -> DataFrame:
     return totals.unpivot([], list(conditions), "measure", "value")
 
 
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """One row (`measure`, `value`) with the number of rows of each named table."""
+    tagged = reduce(DataFrame.union, [rows.select(F.lit(name).alias("origin")) for name, rows in tables.items()])
+    return counted(tagged, **{name: f"origin = '{name}'" for name in tables})
+
+
 def record_counts(change: Change, run_id: str, *counts: DataFrame) -> None:
     """Save counts in the same step as the rows that they describe."""
     change.append(RUN_COUNTS, with_run_id(reduce(DataFrame.union, counts), run_id).coalesce(1))

@@ -1,7 +1,7 @@
 """Loading a delivery from its files, with an optional gate that refuses a delivery with bad rows."""
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,13 @@ from reelmart.plans.load import Delivery, load
 from reelmart.plans.lookups import import_cache
 from reelmart.schemas import no_rows
 from reelmart.scratch import materialize
+from reelmart.session import side_by_side
 from reelmart.sources.cache_files import read_cache_files
 from reelmart.sources.csv_files import read_movie_files, read_rating_files
 from reelmart.sources.providers import Provider
 from reelmart.sources.store import Store
 from reelmart.sources.text_files import list_files
 
-_FINDINGS = """kind string, file_name string, data_rows bigint, bad_rows bigint, first_bad_row bigint,
-    first_problem string"""
-
 
 class DeliveryRefused(Exception):
     """The gate turned a delivery down; `findings` says where its bad rows are."""
@@ -30,53 +28,54 @@ class DeliveryRefused(Exception):
         self.findings = findings
 
 
-@dataclass
+@dataclass(frozen=True)
 class DeliveredFiles:
-    """Where a delivery lies. Each path is a file or a folder of files, and is read at most once."""
+    """Where a delivery lies. Each path is a file or a folder of files."""
 
-    spark: SparkSession
     movies: str
     ratings: str
     cache: str | None = None
 
-    @cached_property
-    def movie_rows(self) -> DataFrame:
-        return materialize(read_movie_files(self.spark, self.movies))
 
-    @cached_property
-    def rating_rows(self) -> DataFrame:
-        return materialize(read_rating_files(self.spark, self.ratings))
+def _read_rows(spark: SparkSession, files: DeliveredFiles) -> dict[str, DataFrame]:
+    """The rows under each of the two CSV paths that exists, parsed once."""
+    readers = {files.movies: read_movie_files, files.ratings: read_rating_files}
+
+    def read(path: str) -> DataFrame:
+        return materialize(readers[path](spark, path))
 
+    present = [path for path in readers if SharedPath(spark, path).exists()]
+    return dict(zip(present, side_by_side(spark, *[partial(read, path) for path in present])))
 
-def _file_findings(kind: str, names: DataFrame, rows: DataFrame) -> DataFrame:
-    sizes = rows.groupBy("file_name").agg(F.count("*").alias("data_rows"))
-    faults = (
-        rows.where("problem IS NOT NULL")
-        .groupBy("file_name")
+
+def _findings(spark: SparkSession, rows_by_path: dict[str, DataFrame]) -> DataFrame:
+    # Each file also gets a row without a number, so that one with no data rows is not overlooked.
+    lines = no_rows(spark, "path string, file_name string, row_no bigint, problem string")
+    for path, rows in rows_by_path.items():
+        for part in (rows.select("file_name", "row_no", "problem"), list_files(spark, path)):
+            lines = lines.unionByName(part.withColumn("path", F.lit(path)), allowMissingColumns=True)
+    is_bad = F.col("problem").isNotNull()
+    findings = materialize(
+        lines.groupBy("path", "file_name", "problem")
+        .agg(F.count("row_no").alias("rows"), F.min(F.when(is_bad, F.col("row_no"))).alias("first_bad_row"))
+        .groupBy("path", "file_name")
         .agg(
-            F.count("*").alias("bad_rows"),
-            F.min("row_no").alias("first_bad_row"),
-            F.min_by("problem", "row_no").alias("first_problem"),
+            F.sum("rows").alias("data_rows"),
+            F.sum(F.when(is_bad, F.col("rows")).otherwise(0)).alias("bad_rows"),
+            F.min("first_bad_row").alias("first_bad_row"),
+            F.min_by("problem", "first_bad_row").alias("first_problem"),
         )
     )
-    listed = names.withColumn("kind", F.lit(kind)).join(sizes, "file_name", "left").join(faults, "file_name", "left")
-    return listed.fillna(0, ["data_rows", "bad_rows"])
+    verdict = findings.selectExpr("count(DISTINCT path) = 2 AND sum(bad_rows) = 0")
+    return findings.drop("path").withColumn("load_allowed", verdict.scalar())
 
 
-def validate(files: DeliveredFiles) -> DataFrame:
+def validate(spark: SparkSession, files: DeliveredFiles) -> DataFrame:
     """One row of findings per movie and rating file. No store is touched.
 
     `load_allowed` is the verdict on the whole delivery: both kinds of file are there and no row is bad.
     """
-    spark = files.spark
-    parts = [no_rows(spark, _FINDINGS)]
-    if SharedPath(spark, files.movies).exists():
-        parts.append(_file_findings("movies", list_files(spark, files.movies), files.movie_rows))
-    if SharedPath(spark, files.ratings).exists():
-        parts.append(_file_findings("ratings", list_files(spark, files.ratings), files.rating_rows))
-    findings = materialize(reduce(DataFrame.unionByName, parts))
-    verdict = findings.selectExpr("count(DISTINCT kind) = 2 AND sum(bad_rows) = 0")
-    return findings.drop("kind").withColumn("load_allowed", verdict.scalar())
+    return _findings(spark, _read_rows(spark, files))
 
 
 def load_files(
@@ -93,20 +92,24 @@ def load_files(
     Rows with a problem go to the `rejected_lines` table, or with `strict` raise `DeliveryRefused`. That,
     like the `FileNotFoundError` for missing movie or rating files, comes before any write to the store.
     """
+    spark = store.spark
     for path in (files.movies, files.ratings):
-        if list_files(files.spark, path).isEmpty():
+        if list_files(spark, path).isEmpty():
             raise FileNotFoundError(f"there is no file in {path}")
+    rows_by_path, cache = side_by_side(
+        spark, lambda: _read_rows(spark, files), lambda: read_cache_files(spark, files.cache) if files.cache else None
+    )
     if strict:
-        findings = validate(files)
+        findings = _findings(spark, rows_by_path)
         if not findings.first()["load_allowed"]:
             raise DeliveryRefused(findings)
-    movies, ratings = files.movie_rows, files.rating_rows
 
+    movies, ratings = rows_by_path[files.movies], rows_by_path[files.ratings]
     run_id = run_id or new_run_id()
     step = f"load/{run_id}/files"
     if not store.set_up().steps_done(step):
-        if files.cache:
-            import_cache(store, read_cache_files(files.spark, files.cache))
+        if cache:
+            import_cache(store, cache)
         rows = movies.unionByName(ratings, allowMissingColumns=True)
         rejected = rows.where("problem IS NOT NULL").select("file_name", "row_no", "problem", "bad_line")
         with store.change(step) as change:

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import partial, reduce
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,20 +13,26 @@ from reelmart.analytics import reports
 from reelmart.plans.totals import movie_totals
 from reelmart.schemas import no_rows
 from reelmart.scratch import materialize, scratch_scope, write_and_read
+from reelmart.session import side_by_side
 from reelmart.sources.store import Store
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass
 class ReportInputs:
     """What reports read. The ratings are reduced to totals once, by the first report that needs them."""
 
-    store: Store
+    def __init__(self, store: Store):
+        self.store = store
+        self._totals: DataFrame | None = None
+        self._lock = Lock()
 
-    @cached_property
+    @property
     def totals(self) -> DataFrame:
-        return materialize(movie_totals(self.store))
+        with self._lock:
+            if self._totals is None:
+                self._totals = materialize(movie_totals(self.store))
+            return self._totals
 
 
 @dataclass(frozen=True)
@@ -69,14 +76,19 @@ def run_reports(store: Store, folder: str, wanted: Mapping[str, Report] = STANDA
     """
     spark = store.spark
     inputs = ReportInputs(Store.open(spark, store.folder))
-    written, errors = {}, {}
+    errors = {}
+
+    def write(name: str) -> DataFrame | None:
+        try:
+            return write_and_read(wanted[name].compute(inputs), f"{folder}/{name}")
+        except Exception as error:
+            _log.error("report %s failed: %s", name, error)
+            errors[name] = str(error)
+            return None
+
     with scratch_scope(spark):
-        for name, report in wanted.items():
-            try:
-                written[name] = write_and_read(report.compute(inputs), f"{folder}/{name}")
-            except Exception as error:
-                _log.error("report %s failed: %s", name, error)
-                errors[name] = str(error)
+        results = side_by_side(spark, *[partial(write, name) for name in wanted])
+    written = {name: rows for name, rows in zip(wanted, results) if name not in errors}
 
     status = pa.table({"report": list(wanted), "error": pa.array(map(errors.get, wanted), pa.string())})
     spark.createDataFrame(status).coalesce(1).write.parquet(f"{folder}/status")

@@ -28,7 +28,7 @@ def read_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the gate before a strict load: each file's bad rows, and whether the load may go on."""
     folder = Dataset(spark, data_dir).unpack_files("movies", "ratings")
-    return validate(DeliveredFiles(spark, f"{folder}/movies", f"{folder}/ratings"))
+    return validate(spark, DeliveredFiles(f"{folder}/movies", f"{folder}/ratings"))
 
 
 def import_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:

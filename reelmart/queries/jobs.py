@@ -41,7 +41,7 @@ def load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder = data.unpack_files("movies", "ratings", "cache")
     store = Store(spark, scratch_path(spark, "store"))
-    files = DeliveredFiles(spark, f"{folder}/movies", f"{folder}/ratings", f"{folder}/cache")
+    files = DeliveredFiles(f"{folder}/movies", f"{folder}/ratings", f"{folder}/cache")
     load_files(store, files, _provider(data), loaded_at=LOADED_AT)
     return (
         store["movies"]

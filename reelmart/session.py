@@ -1,7 +1,11 @@
-"""A Spark session for the command line and for tests. The library itself works with any session."""
+"""Building a Spark session for the command line and the tests, and running jobs in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -37,3 +41,14 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent jobs at the same time, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still end before its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        # Each thread takes along the caller's job group and scratch scope.
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

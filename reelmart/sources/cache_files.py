@@ -39,7 +39,7 @@ def read_cache_files(spark: SparkSession, path: str) -> CacheFiles:
         return CacheFiles(answers, answers.select("file_name"))
 
     pieces = materialize(_decoded_pieces(TextFiles(spark, path).lines()))
-    # A whole file has a sound last piece, and no piece between two commas is empty.
+    # In a whole file every piece decodes, the last one is not cut, and only a lone piece may be empty.
     is_sound = F.expr("entries IS NOT NULL AND (size(entries) > 0 OR (piece = 0 AND NOT cut))")
     undecodable = (
         pieces.groupBy("file_name")

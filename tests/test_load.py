@@ -147,14 +147,14 @@ def test_saved_totals_count_a_delivery_once(store_with, table):
 
 
 @pytest.fixture
-def files(spark, tmp_path):
-    return DeliveredFiles(spark, *(str(tmp_path / name) for name in ("movies", "ratings", "cache")))
+def files(tmp_path):
+    return DeliveredFiles(*(str(tmp_path / name) for name in ("movies", "ratings", "cache")))
 
 
 def test_missing_files_fail_before_any_write(spark, files, tmp_path):
     write_files(tmp_path, {"movies/a.csv": "movieId,title\n1,A\n"})
     (tmp_path / "ratings").mkdir()
-    assert rows_of(validate(files)) == [("movies/a.csv", 1, 0, None, None, False)]
+    assert rows_of(validate(spark, files)) == [("movies/a.csv", 1, 0, None, None, False)]
     with pytest.raises(FileNotFoundError):
         load_files(Store(spark, tmp_path / "store"), files)
     assert not (tmp_path / "store").exists()
