@@ -18,7 +18,7 @@ def _audiences(values: DataFrame, min_raters: int) -> DataFrame:
 
 
 def _cosines(values: DataFrame, audiences: DataFrame, wanted: Wanted) -> DataFrame:
-    unit_vectors = skew_join(values, audiences, "movie_id").selectExpr("user_id", "movie_id", "value / length AS value")
+    unit_vectors = skew_join(values, audiences, "movie_id").withColumn("value", F.expr("value / length")).drop("length")
     return co_rating_products(materialize(unit_vectors), wanted)
 
 

@@ -5,6 +5,7 @@ import os
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.integrity import count_violations
@@ -154,6 +155,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         return args.job(Store(SparkSession.getActiveSession() or build_session(), args.store), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"reelmart: {error}", file=sys.stderr)
         return 2

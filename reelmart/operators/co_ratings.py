@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import shuffle_partitions, skew_join
 from reelmart.scratch import materialize
 
+_TILE = ("row_block", "column_block")
 _PAIRS = "movie_id bigint, other_id bigint, shared_raters bigint, dot double"
 _PRODUCTS_AT_ONCE = 250_000
 # A tile is split once it is this many times as large as planned.
@@ -38,12 +39,14 @@ class Wanted:
 def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000_000) -> DataFrame:
     """(`movie_id`, `other_id`, `shared_raters`, `dot`) with the lower id first.
 
-    `values` has one row (`user_id`, `movie_id`, `value`) per pair, with a value other than 0, and is read
-    several times. A tile that much-rated movies make far larger than `tile_rows` is split by user, and Spark
-    adds up its parts.
+    `values` has one row (`user_id`, `movie_id`, `value`, `raters`) per pair and is read several times. No
+    value is 0, and `raters` is the movie's number of rows. A movie that would fill a block has one to itself.
+    The tile of two such movies may be far larger than `tile_rows`; it is split by user and added up by Spark.
     """
-    blocks = _block_count(values, tile_rows)
-    cells = values.withColumn("block", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"))
+    own_block = F.xxhash64("movie_id")
+    shared_block = F.pmod(own_block, F.lit(_block_count(values, tile_rows)))
+    block = F.when(F.col("raters") > tile_rows / 2, own_block).otherwise(shared_block)
+    cells = values.select("user_id", "movie_id", "value", block.alias("block"))
     # A user's lists hold each block at most once, however active the user is.
     reach = (
         cells.groupBy("user_id", "block")
@@ -56,21 +59,25 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
         .withColumn("partner", F.explode("blocks"))
         .where("partner <> block OR array_contains(repeated, block)")
         .selectExpr(
-            f"least(block, partner) * {blocks}L + greatest(block, partner) AS tile",
-            "block - partner AS side",
-            *values.columns,
+            "least(block, partner) AS row_block",
+            "greatest(block, partner) AS column_block",
+            "int(block > partner) - int(block < partner) AS side",
+            "user_id",
+            "movie_id",
+            "value",
         )
     )
-    parts = routed.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
+    parts = routed.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
 
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_part = key[1].is_valid
-        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if is_part else wanted)
+        # A part's sums are not final, so it cannot tell which pairs matter.
+        *_, part = key
+        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if part.is_valid else wanted)
 
     return (
-        skew_join(routed, materialize(parts), "tile", "left")
+        skew_join(routed, materialize(parts), _TILE, "left")
         .selectExpr(*routed.columns, "pmod(xxhash64(user_id), parts) AS part")
-        .groupBy("tile", "part")
+        .groupBy(*_TILE, "part")
         .applyInArrow(multiply, _PAIRS)
         .groupBy("movie_id", "other_id")
         .agg(F.sum("shared_raters").alias("shared_raters"), F.sum("dot").alias("dot"))

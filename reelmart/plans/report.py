@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelmart.analytics import reports
+from reelmart.paths import SharedPath
 from reelmart.plans.totals import movie_totals
 from reelmart.schemas import no_rows
 from reelmart.scratch import materialize, scratch_scope, write_and_read
@@ -72,10 +73,13 @@ class ReportRun:
 def run_reports(store: Store, folder: str, wanted: Mapping[str, Report] = STANDARD_REPORTS) -> ReportRun:
     """Write each report to its own new folder under `folder`, and how each went to `folder/status`.
 
-    A failing report does not stop the others. Raises `FileNotFoundError` if the store is missing.
+    A failing report does not stop the others. Raises `FileNotFoundError` if the store is missing, and
+    `FileExistsError` if `folder` is not empty.
     """
     spark = store.spark
     inputs = ReportInputs(Store.open(spark, store.folder))
+    if SharedPath(spark, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
     errors = {}
 
     def write(name: str) -> DataFrame | None:

@@ -44,6 +44,8 @@ def test_from_files_to_reports(spark, run, table, tmp_path):
         status, output = run(*arguments)
         assert status == 0
         assert expected in output
+    assert run("report", "--out", "{}/reports") == (2, f"reelmart: {tmp_path}/reports is not empty")
+    assert run("sql", "SELECT nothing FROM movies")[0] == 2
 
 
 def test_a_job_that_cannot_start_says_why(run, monkeypatch):

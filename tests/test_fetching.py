@@ -174,3 +174,15 @@ def test_http_fetcher_sends_the_query_and_reads_refusals(call, expected):
     fetcher = HttpFetcher("https://provider.invalid/", "made-up-key", open_url=refuse)
     assert fetcher({"title": "A & É", **call}) == QUOTA
     assert "made-up-key" not in repr(fetcher)
+
+
+def test_a_halt_signal_is_seen_by_others_and_harmless_where_it_cannot_be_given(tmp_path):
+    one, other = (fetching.HaltSignal(f"file:{tmp_path}/halt 100%") for _ in range(2))
+    assert not other.is_given()
+    one.give()
+    assert other.is_given()
+
+    unreachable = fetching.HaltSignal("unknown://cluster/halt")
+    with pytest.warns(UserWarning):
+        unreachable.give()
+    assert not unreachable.is_given()

@@ -15,7 +15,7 @@ from reelmart.queries.analytics import approx_title_matches
 from reelmart.sources.dataset import Dataset
 from tests.building import rows_of
 
-VALUES = "user_id bigint, movie_id bigint, value double"
+VALUES = "user_id bigint, movie_id bigint, value double, raters bigint"
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(table):
@@ -53,7 +53,8 @@ def all_pairs(matrix, min_shared):
 
 
 def as_rows(table, matrix):
-    return table(VALUES, *[(user, movie, matrix[user, movie]) for user, movie in np.argwhere(matrix)])
+    raters = np.count_nonzero(matrix, axis=0)
+    return table(VALUES, *[(user, movie, matrix[user, movie], raters[movie]) for user, movie in np.argwhere(matrix)])
 
 
 @pytest.mark.parametrize(("min_shared", "tile_rows"), [(1, 10**6), (4, 10**6), (4, 12)])

@@ -9,6 +9,7 @@ from reelmart.paths import SharedPath
 from reelmart.plans.maintenance import compact
 from reelmart.schemas import STORE_TABLES
 from reelmart.scratch import materialize, scratch_scope, shared_folder
+from reelmart.session import side_by_side
 from reelmart.sources.store import Store
 from tests.building import rows_of
 
@@ -106,6 +107,15 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_jobs_side_by_side_share_the_callers_scope_and_raise_their_errors(spark):
+    with scratch_scope(spark):
+        number, rows = side_by_side(spark, lambda: 1, lambda: materialize(spark.range(3)))
+        written = SharedPath(spark, rows.inputFiles()[0])
+    assert (number, written.exists()) == (1, False)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
