@@ -94,7 +94,7 @@ def _compact(store: Store, args: argparse.Namespace) -> int:
 
 
 def _export(store: Store, args: argparse.Namespace) -> int:
-    export_store(store, Database(args.url, connections=args.connections))
+    export_store(store, Database(args.url, writers=args.writers))
     return 0
 
 
@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, "copy the four tables to a relational database")
     export.add_argument("--url", required=True, help="the database's JDBC address")
-    export.add_argument("--connections", type=int, default=Database.connections)
+    export.add_argument("--writers", type=int, default=Database.writers, help="connections that write at once")
     return parser
 
 

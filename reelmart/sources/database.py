@@ -13,15 +13,16 @@ URL_SETTING = "spark.reelmart.export.url"
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, with its login in `properties` and the number of connections that it can take."""
+    """A JDBC address, with its login in `properties` and how many tasks may write to and read from it at once."""
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    writers: int = 8
+    readers: int = 8
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the content of `table`. An absent table is created; a present one keeps its definition."""
-        writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
+        writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.writers)
         writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
 
     def count(self, spark: SparkSession, table: str) -> int:
@@ -30,11 +31,11 @@ class Database:
         return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """The whole of `table`, read over all connections at once.
+        """The whole of `table`, fetched by all readers at once.
 
         Rows are dealt out by all their integer columns together, so one much-used id is no burden on one task.
         """
-        count = self.connections
+        count = self.readers
         numbers = [column.name for column in schema if column.dataType == LongType()]
         lot = " + ".join(f'MOD(COALESCE("{name}", 0), {count})' for name in numbers)
         shares = [f"ABS(MOD({lot}, {count})) = {share}" for share in range(count)]
@@ -54,4 +55,5 @@ def configured_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {URL_SETTING} to the JDBC address of the target database")
     # The embedded engine would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database("jdbc:derby:memory:reelmart;create=true")
+    # Its writers queue for a table's last page, and two of them are slower than one.
+    return Database("jdbc:derby:memory:reelmart;create=true", writers=1)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.analytics.id_audit import audit_provider_ids
 from reelmart.models.genre_suggestions import learn_genre_evidence, suggest_genres
 from reelmart.models.movie_means import predict_movie_means
 from reelmart.models.provider_matching import propose_records
@@ -112,7 +113,8 @@ def test_segments_are_tight_and_distances_are_to_their_means(measure):
 def test_hidden_matches_are_recovered_and_absent_films_are_left_alone(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     movies, catalog = data["movies"], data["provider_catalog"]
-    hidden = movies.where("pmod(hash(title), 4) = 0").join(catalog, "imdb_id", "left_semi")
+    # Some stored ids name another film altogether, and so cannot serve as the truth.
+    hidden = audit_provider_ids(movies.where("pmod(hash(title), 4) = 0"), catalog).where("verdict = 'confirmed'")
     truth = hidden.selectExpr("movie_id", "imdb_id AS true_id", "pmod(hash(imdb_id), 3) = 0 AS withdrawn")
     proposals = propose_records(
         movies.withColumn("imdb_id", F.expr("if(pmod(hash(title), 4) = 0, NULL, imdb_id)")),
@@ -124,9 +126,9 @@ def test_hidden_matches_are_recovered_and_absent_films_are_left_alone(spark, dat
         "count_if(imdb_id = true_id) / count(imdb_id)",
         "count_if(withdrawn AND imdb_id IS NOT NULL) / count_if(withdrawn)",
     ).first()
-    assert recall > 0.8
-    assert precision > 0.85
-    assert invented < 0.15
+    assert recall > 0.9
+    assert precision > 0.9
+    assert invented < 0.1
 
 
 def test_held_out_data_has_no_influence(spark, tmp_path_factory):
