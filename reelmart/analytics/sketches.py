@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import has_plausible_time, rating_day
 from reelmart.operators.joins import skew_join
 
-# 2**14 HyperLogLog registers give a standard error of 0.8 percent in 16 KiB.
-_HLL_PRECISION = 14
-_QUANTILE_ACCURACY = 10_000
+# 2**13 HyperLogLog registers give a standard error of about 1 percent in 8 KiB.
+_HLL_PRECISION = 13
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 2_500
 # Summaries are merged in this many groups first, so that no task gets one from every partition.
 _MERGE_GROUPS = 128
 

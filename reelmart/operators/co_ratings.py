@@ -43,9 +43,36 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
     value is 0, and `raters` is the movie's number of rows. A movie that would fill a block has one to itself.
     The tile of two such movies may be far larger than `tile_rows`; it is split by user and added up by Spark.
     """
+    blocks = _block_count(values, tile_rows)
+    routed = _routed_to_tiles(values, blocks, tile_rows)
+    parts = routed.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
+    # Tiles are few and large, so they are dealt out to tasks in turn. Hashing would give some task several.
+    tasks = min(blocks * (blocks + 1) // 2, 4 * shuffle_partitions(values.sparkSession))
+    low, high = (f"pmod({name}, {blocks})" for name in _TILE)
+    task = F.expr(f"int(({high} * ({high} + 1) DIV 2 + {low} + coalesce(part, 0)) % {tasks})")
+
+    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A part's sums are not final, so it cannot tell which pairs matter.
+        *_, part = key
+        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if part.is_valid else wanted)
+
+    return (
+        skew_join(routed, materialize(parts), _TILE, "left")
+        .selectExpr(*routed.columns, "pmod(xxhash64(user_id), parts) AS part")
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", *_TILE, "part")
+        .applyInArrow(multiply, _PAIRS)
+        .groupBy("movie_id", "other_id")
+        .agg(F.sum("shared_raters").alias("shared_raters"), F.sum("dot").alias("dot"))
+        .where(F.col("shared_raters") >= wanted.min_shared)
+    )
+
+
+def _routed_to_tiles(values: DataFrame, blocks: int, tile_rows: int) -> DataFrame:
+    """Each rating once per tile that needs it. `side` is -1 in the tile's rows, 1 in its columns and 0 in both."""
     own_block = F.xxhash64("movie_id")
-    shared_block = F.pmod(own_block, F.lit(_block_count(values, tile_rows)))
-    block = F.when(F.col("raters") > tile_rows / 2, own_block).otherwise(shared_block)
+    block = F.when(F.col("raters") > tile_rows / 2, own_block).otherwise(F.pmod(own_block, F.lit(blocks)))
     cells = values.select("user_id", "movie_id", "value", block.alias("block"))
     # A user's lists hold each block at most once, however active the user is.
     reach = (
@@ -54,7 +81,7 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
         .groupBy("user_id")
         .agg(F.collect_list("block").alias("blocks"), F.expr("collect_list(if(count > 1, block, NULL)) AS repeated"))
     )
-    routed = (
+    return (
         skew_join(cells, materialize(reach), "user_id")
         .withColumn("partner", F.explode("blocks"))
         .where("partner <> block OR array_contains(repeated, block)")
@@ -67,22 +94,6 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
             "value",
         )
     )
-    parts = routed.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
-
-    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A part's sums are not final, so it cannot tell which pairs matter.
-        *_, part = key
-        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if part.is_valid else wanted)
-
-    return (
-        skew_join(routed, materialize(parts), _TILE, "left")
-        .selectExpr(*routed.columns, "pmod(xxhash64(user_id), parts) AS part")
-        .groupBy(*_TILE, "part")
-        .applyInArrow(multiply, _PAIRS)
-        .groupBy("movie_id", "other_id")
-        .agg(F.sum("shared_raters").alias("shared_raters"), F.sum("dot").alias("dot"))
-        .where(F.col("shared_raters") >= wanted.min_shared)
-    )
 
 
 def _block_count(values: DataFrame, tile_rows: int) -> int:

@@ -1,6 +1,7 @@
 """The backfill: look up incomplete movies, most-rated first, and patch their metadata.
 
 Every movie that a run handles gets a row in the store's `backfill_log`, saved together with its patch.
+A quota or key error from the provider ends a run after its next save.
 """
 
 from dataclasses import dataclass
@@ -64,16 +65,20 @@ class _Round:
         self._holders = run.store["movies"].select("movie_id", "imdb_id")
         self._cache_before = run.store[CACHE]
 
-    def enrich(self, candidates: DataFrame) -> None:
-        """Look up some of the batch and save their answers, and then their patches and log rows."""
+    def enrich(self, candidates: DataFrame) -> bool:
+        """Look up some of the batch and save their answers, and then their patches and log rows.
+
+        Returns whether the provider may be asked again.
+        """
         store = self._run.store
         keyed = with_lookup_key(candidates)
         lookups = keyed.groupBy("lookup_key", "title", "title_year").agg(F.min("place").alias("priority"))
-        update_cache(store, lookups, self._provider, BACKFILL_POLICY, retry_failed=self._retry_failed)
+        answers = update_cache(store, lookups, self._provider, BACKFILL_POLICY, retry_failed=self._retry_failed)
         with store.change(_job(self._run), self._number) as change:
             log = change.append(BACKFILL_LOG, self._log_rows(keyed, store[CACHE]))
             change.replace("movies", patch(store["movies"], log))
         self._holders = self._holders.union(log.select("movie_id", "imdb_id"))
+        return answers.where("source = 'halted'").isEmpty()
 
     def _log_rows(self, keyed: DataFrame, cache: DataFrame) -> DataFrame:
         hits = cached_keys(self._cache_before, keyed).withColumn("hit", F.lit(True))
@@ -134,7 +139,8 @@ def backfill(
         candidates = materialize(top_k(waiting, most_rated_first(), batch))
         size = candidates.count()
         for first in range(1, size + 1, save_every):
-            only_round.enrich(_places(candidates, first, save_every))
+            if not only_round.enrich(_places(candidates, first, save_every)):
+                break
         if size:
             _record_counts(run, waiting)
     return run
@@ -180,6 +186,7 @@ def backfill_all(
         while first <= size:
             batch = first_batch * 2**number
             number += 1
-            _Round(run, number, provider, retry_failed).enrich(_places(queue, first, batch))
+            if not _Round(run, number, provider, retry_failed).enrich(_places(queue, first, batch)):
+                break
             first += batch
     return run

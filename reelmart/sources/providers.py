@@ -81,7 +81,8 @@ class CatalogProvider:
 class LiveProvider:
     """Answers through a fetcher, under one call rate and one halt for the whole cluster.
 
-    Without `calls_per_second`, the job's own pause sets the rate. `source` is `live` or `skipped`.
+    Without `calls_per_second`, the job's own pause sets the rate. `source` is `live`, `halted` for the quota
+    or key error that ended the calls, or `skipped` for the keys after it.
     """
 
     fetcher: Fetcher
@@ -98,7 +99,7 @@ class LiveProvider:
             .when(decode_answer(F.col("payload")).isNull(), failure)
             .otherwise(F.col("payload"))
         )
-        source = F.when(F.col("fetched"), "live").otherwise("skipped")
+        source = F.when(F.col("halts"), "halted").when(F.col("fetched"), "live").otherwise("skipped")
         for batch in fetch_under_quota(lookups, self.fetcher, policy, self.tasks, self.timeout):
             yield batch.select("lookup_key", payload.alias("payload"), source.alias("source"))
 

@@ -13,7 +13,11 @@ from reelmart.streaming.sink import StoreSink
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The stream of rows in the files that appear anywhere under `folder`."""
+    """The stream of rows in the files that appear anywhere under `folder`.
+
+    Files must be moved there complete. Between batches their arrival decides which row is the first or the
+    last, and within a batch `src_pos` does.
+    """
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 

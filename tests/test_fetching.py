@@ -70,6 +70,13 @@ def test_a_halt_stops_only_its_own_queue(table, call_log, monkeypatch, wave):
     assert per_queue == [f"title:{key}" for key in ("1.1", "1.2", "1.3", "9.1", "9.2", "9.3", "9.4", "9.5")]
 
 
+def test_a_queue_pauses_between_its_calls(table, call_log):
+    requests = table(REQUESTS, *[(1, place, "k", OK) for place in range(1, 12)])
+    fetch_until_halt(requests, call_log.noting(replay_fetcher))
+    times = call_log.times()
+    assert times[-1] - times[0] > 0.9 * 10 * LOAD_POLICY.pause
+
+
 def test_without_a_fetcher_every_key_is_skipped(table):
     answers = fetch_until_halt(table(REQUESTS, (1, 1, "a", OK), (1, 2, "b", OK)))
     assert rows_of(answers, "fetched", "status", "payload") == [(False, "skipped", None)] * 2
