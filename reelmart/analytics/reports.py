@@ -21,6 +21,7 @@ def best_rated_first() -> list[Column]:
 
 
 def most_rated_first() -> list[Column]:
+    """The order in which a backfill takes its movies."""
     return [F.desc("num_ratings"), F.asc("movie_id")]
 
 

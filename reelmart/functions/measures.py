@@ -37,14 +37,17 @@ def has_rating() -> Column:
 
 
 def is_on_scale() -> Column:
+    """Whether a rating lies on the scale. A load does not check this."""
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
 
 
 def clip_to_scale(value: Column) -> Column:
+    """The nearest value on the rating scale."""
     return F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), value))
 
 
 def has_plausible_time() -> Column:
+    """Whether `rating_ts` can be believed as epoch seconds."""
     return F.col("rating_ts").between(FIRST_PLAUSIBLE_TS, LAST_PLAUSIBLE_TS)
 
 

@@ -14,7 +14,9 @@ _ITERATIONS_PER_PLAN = 5
 
 @dataclass(frozen=True)
 class Offsets:
-    mean: float
+    """A fitted model; `mean` is None if there were no ratings."""
+
+    mean: float | None
     movies: DataFrame
     """(`movie_id`, `offset`)"""
     users: DataFrame

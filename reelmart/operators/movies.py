@@ -23,6 +23,16 @@ def last_known(column: str, order: str) -> Column:
     return F.expr(f"max_by({column}, if({column} IS NULL, NULL, {order}))").alias(column)
 
 
+def any_value(columns: Sequence[str]) -> Column:
+    """Whether any of the columns is not null."""
+    return F.expr(" OR ".join(f"{column} IS NOT NULL" for column in columns))
+
+
+def _null_if_empty(rows: DataFrame, column: str) -> Column:
+    is_text = (column, "string") in rows.dtypes
+    return F.expr(f"nullif({column}, '') AS {column}") if is_text else F.col(column)
+
+
 def _differs(before: Sequence[str], after: dict[str, Column]) -> Column:
     return ~F.struct(*before).eqNullSafe(F.struct(*[after[name].alias(name) for name in before]))
 
@@ -72,9 +82,7 @@ def claim_outcomes(movies: DataFrame, claims: DataFrame) -> DataFrame:
     """Per claim, who got the id and why, and the `imdb_id` that the claimant is left with."""
     won = F.col("winner_id") == F.col("movie_id")
     held = F.col("held")
-    outcome = (
-        F.when(won & held, "confirmed").when(won, "won").when(held, "lost_to_owner").otherwise("lost_to_claim")
-    )
+    outcome = F.when(won & held, "confirmed").when(won, "won").when(held, "lost_to_owner").otherwise("lost_to_claim")
     with_stored = claims.join(movies.select("movie_id", "imdb_id"), "movie_id", "left")
     return skew_join(with_stored, claim_winners(movies, claims), "claimed_id").select(
         "movie_id",
@@ -121,7 +129,7 @@ def patch(movies: DataFrame, patches: DataFrame, key: str = "movie_id") -> DataF
     A patch never inserts a movie and never erases a value: null and empty text leave the stored one.
     """
     fields = [name for name in METADATA if name in patches.columns and name != key]
-    cleaned = F.struct(*[present(patches, name) for name in fields]).alias("new")
+    cleaned = F.struct(*[_null_if_empty(patches, name) for name in fields]).alias("new")
     updates = patches.select(key, cleaned)
     if key == "movie_id":
         merged = movies.join(updates, key, "left")
@@ -140,16 +148,6 @@ def patch(movies: DataFrame, patches: DataFrame, key: str = "movie_id") -> DataF
     return merged.withColumns({**values, "outcome": outcome}).select(*movies.columns, "outcome")
 
 
-def present(rows: DataFrame, column: str) -> Column:
-    """A column of `rows`, with null for empty text."""
-    is_text = (column, "string") in rows.dtypes
-    return F.expr(f"nullif({column}, '') AS {column}") if is_text else F.col(column)
-
-
-def any_value(columns: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def change_preview(movies: DataFrame, links: DataFrame, genres: DataFrame, listings: DataFrame) -> DataFrame:
     """The movies that are `new` in a file, `unlisted` by it or `changed`, without writing anything.
 

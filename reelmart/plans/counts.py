@@ -17,6 +17,7 @@ def new_run_id() -> str:
 
 
 def with_run_id(rows: DataFrame, run_id: str) -> DataFrame:
+    """Mark rows with the run that wrote them."""
     return rows.select(F.lit(run_id).alias("run_id"), "*")
 
 

@@ -62,6 +62,8 @@ STANDARD_REPORTS = {
 
 @dataclass(frozen=True)
 class ReportRun:
+    """What the report job delivered."""
+
     written: dict[str, DataFrame]
     """Each report that succeeded, as read from its folder."""
     errors: dict[str, str]

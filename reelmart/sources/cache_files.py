@@ -26,6 +26,8 @@ _NOT_A_STRING = r"(?s)^(?:\{.*\}|\[.*\]|true|false|-?[0-9][0-9.eE+-]*)\z"
 
 @dataclass(frozen=True)
 class CacheFiles:
+    """What a set of cache files holds."""
+
     answers: DataFrame
     """One row (`lookup_key`, `file_name`, `payload`) per key; the last entry of the last file wins."""
     undecodable: DataFrame

@@ -21,6 +21,8 @@ SKIPPED_PAYLOAD = failure_payload("Provider not asked: skipped")
 
 
 class Provider(Protocol):
+    """Whatever a load or a backfill can ask for metadata."""
+
     def answer(self, lookups: DataFrame, policy: LookupPolicy) -> Iterator[DataFrame]:
         """Give each distinct lookup (`lookup_key`, `title`, `title_year`) one row, failure or not.
 
@@ -30,6 +32,7 @@ class Provider(Protocol):
 
 
 def same_answer(lookups: DataFrame, payload: str, source: str) -> DataFrame:
+    """One fixed answer for each of the lookups."""
     return lookups.select("lookup_key", F.lit(payload).alias("payload"), F.lit(source).alias("source"))
 
 

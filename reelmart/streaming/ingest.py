@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.operators.joins import skew_join
+from reelmart.operators.joins import sized, skew_join
 from reelmart.operators.listings import accepted_listings, with_lookup_key
 from reelmart.operators.movies import last_known, patch, upsert
 from reelmart.operators.responses import answered_metadata
@@ -50,7 +50,7 @@ def patch_movies(responses: DataFrame, sink: StoreSink) -> StreamingQuery:
     def save(answers: DataFrame, change: Change) -> None:
         movies = store["movies"]
         patches = skew_join(with_lookup_key(movies).select("movie_id", "lookup_key"), answers, "lookup_key")
-        change.replace("movies", patch(movies, patches))
+        change.replace("movies", patch(movies, sized(patches)))
         untouched = reply_counts(store).join(answers, "lookup_key", "left_anti")
         change.replace(REPLY_COUNTS, untouched.union(answers.select(untouched.columns)))
 

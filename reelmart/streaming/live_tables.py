@@ -55,6 +55,7 @@ def track_top_movies(
 
 
 def leaderboard(store: Store) -> DataFrame:
+    """The leaderboard as of the last batch."""
     columns = "place int, movie_id bigint, title string, avg_rating double, num_ratings bigint"
     return store.saved_or_empty(LEADERBOARD, columns)
 
@@ -76,6 +77,7 @@ def _genre_day_totals(store: Store) -> DataFrame:
 
 
 def genre_days(store: Store) -> DataFrame:
+    """The count and mean of ratings per genre and day as of the last batch."""
     return _genre_day_totals(store).select("genre", "rating_day", "num_ratings", rounded_mean().alias("avg_rating"))
 
 
@@ -94,4 +96,5 @@ def track_sittings(ratings: DataFrame, sink: StoreSink, gap_seconds: int = 1800)
 
 
 def sittings(store: Store) -> DataFrame:
+    """All sittings as of the last batch."""
     return store.saved_or_empty(RATING_SITTINGS, SITTINGS)

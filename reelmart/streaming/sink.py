@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.scratch import scratch_path, scratch_scope, write_and_read
+from reelmart.session import runs_on_one_machine
 from reelmart.sources.store import Change, Store
 
 # State that never expires would outgrow the heap, where Spark keeps it by default.
@@ -20,11 +21,15 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Spark never merges state partitions, and its default of 200 databases swamps a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -66,5 +71,5 @@ class StoreSink:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(save_once)
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{self.name}")
