@@ -88,4 +88,5 @@ def similar_titles(
     )
     alike = pairs.where(F.col("similarity") >= threshold)
     matches = skew_join(records.selectExpr("imdb_id", "spelling AS record"), alike, "record")
+    # Copies of a movie's title are salted here; adaptive execution splits the copies of a record's title.
     return skew_join(asked.select("movie_id", "spelling"), matches, "spelling").drop("spelling", "record")

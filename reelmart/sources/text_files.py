@@ -60,7 +60,7 @@ class TextFiles:
 
     Spark tells a line's order only within the split of the file that one task reads. So the lines are
     saved once with that order, and a table with one row per split says where each split starts. The lines
-    themselves are never sorted or shuffled.
+    are only joined to that table, so no task has to see a whole file.
     """
 
     def __init__(self, spark: SparkSession, path: str):
