@@ -1,17 +1,33 @@
 """Which delivered ratings enter the store, and why the others do not."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import has_rating
-from reelmart.operators.joins import estimated_bytes, fits_broadcast, narrowed, skew_join
+from reelmart.operators.joins import fits_broadcast, narrowed, shuffle_partitions, skew_join
 from reelmart.operators.ordering import numbered
 from reelmart.schemas import RATING_KEY, RATINGS_RAW
 from reelmart.scratch import materialize
+from reelmart.session import setting
+
+# The key in the order by which stored ratings are bucketed and sorted. With the movie first, file statistics let
+# a query about one movie skip most rows.
+BUCKET_KEY = ["movie_id", "user_id", "rating_ts"]
 
 _UNTIMED_IDENTITY = ("user_id", "movie_id", "rating")
-# A store this many times the size of a delivery is worth one more pass over the delivery.
-_MUCH_LARGER = 4
+
+
+@dataclass(frozen=True)
+class RatingFates:
+    """Every delivered row, as `added` to the store or `left_out` with the first `reason` that applies.
+
+    The reasons are `unknown_movie`, `no_user`, `no_rating` and `duplicate`.
+    """
+
+    added: DataFrame
+    left_out: DataFrame
 
 
 def of_known_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -24,69 +40,70 @@ def usable_ratings(raw: DataFrame) -> DataFrame:
     return raw.where("user_id IS NOT NULL AND movie_id IS NOT NULL").where(has_rating())
 
 
-def new_ratings(stored: DataFrame, raw: DataFrame, movies: DataFrame, *, reload: bool = False) -> DataFrame:
-    """The usable rows of `raw` that belong to `movies` and that `stored` lacks.
+def judge_ratings(
+    stored: DataFrame, raw: DataFrame, movies: DataFrame, *, reload: bool = False, buckets: int | None = None
+) -> RatingFates:
+    """Add the usable rows of `raw` that belong to `movies` and that `stored` lacks, and leave out the others.
 
     A rating is known by its user, movie and time, and its first version stands. Rows without a time have
     no such key, so all of them are new. With `reload`, for a file that may have been loaded before, only
     those of their copies are new that go beyond the copies already stored.
+
+    The delivery is shuffled once, by key. If `stored` lies in `buckets` by `BUCKET_KEY`, it is only read.
     """
-    usable = usable_ratings(raw).select(RATINGS_RAW.names)
-    timed = usable.where("rating_ts IS NOT NULL")
-    # One aggregation finds both the first version and whether the key is stored. Unlike an anti join it needs
-    # no sort, and copies of one key on either side are merged before the shuffle.
-    absent = (
-        timed.unionByName(_rival_keys(stored, timed), allowMissingColumns=True)
-        .groupBy(*RATING_KEY)
-        .agg(
-            F.min("src_pos").alias("src_pos"),
-            F.min_by("rating", "src_pos").alias("rating"),
-            F.bool_or(F.isnull("src_pos")).alias("is_stored"),
-        )
-        .where("NOT is_stored")
-        .drop("is_stored")
+    checked = _with_reason(raw.select(RATINGS_RAW.names), movies)
+    timed, untimed = (checked.where(f"reason IS NULL AND rating_ts IS {test}") for test in ("NOT NULL", "NULL"))
+    if reload:
+        untimed = _without_stored_copies(untimed, stored.where("rating_ts IS NULL"))
+    fates = (
+        _first_versions(timed, narrowed(stored.select(BUCKET_KEY), raw, BUCKET_KEY))
+        .unionByName(untimed.hint("rebalance", *BUCKET_KEY), allowMissingColumns=True)
+        .unionByName(checked.where("reason IS NOT NULL"), allowMissingColumns=True)
+    )
+    spark = raw.sparkSession
+    with setting(spark, "spark.sql.shuffle.partitions", buckets or shuffle_partitions(spark)):
+        fates = materialize(fates)
+
+    # Later versions of a key were merged away before the shuffle, so that no task gets all copies of a hot one.
+    # They are picked from the delivery by the keys that it repeats, which are few as a rule.
+    repeated = materialize(fates.where("versions > 1").selectExpr(*BUCKET_KEY, "src_pos AS first_pos"))
+    later = skew_join(timed, repeated, BUCKET_KEY).where("src_pos > first_pos")
+    left_out = fates.where("reason IS NOT NULL").select(*RATINGS_RAW.names, "reason")
+    return RatingFates(
+        fates.where("reason IS NULL").select(RATINGS_RAW.names),
+        left_out.union(later.selectExpr(*RATINGS_RAW.names, "'duplicate'")),
     )
 
-    untimed = usable.where("rating_ts IS NULL")
-    if reload:
-        untimed = _surplus_copies(untimed, stored.where("rating_ts IS NULL"))
-    return of_known_movies(untimed.unionByName(absent), movies)
 
+def _with_reason(raw: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the `reason` for which a row is left out whatever else is stored or delivered; null if there is none."""
+    listed, is_unknown = movies.selectExpr("movie_id", "true AS is_listed"), F.isnull("is_listed")
+    if not fits_broadcast(listed):
+        # Even of a large catalog, the ids that a delivery has and the catalog lacks are mostly few enough to broadcast.
+        unknown = raw.select("movie_id").distinct().join(listed, "movie_id", "left_anti")
+        listed = materialize(unknown.withColumn("is_listed", F.lit(True)))
+        is_unknown = F.isnull("movie_id") | F.isnotnull("is_listed")
+    reason = F.when(is_unknown, "unknown_movie").when(F.isnull("user_id"), "no_user").when(~has_rating(), "no_rating")
+    checked = skew_join(raw, listed, "movie_id", "left").select(*raw.columns, reason.alias("reason"))
+    return checked if fits_broadcast(listed) else materialize(checked)
 
-def _rival_keys(stored: DataFrame, timed: DataFrame) -> DataFrame:
-    """At least those stored keys that `timed` has too, found without a shuffle of the store.
 
-    A small delivery filters the store by its keys. A large one has too many of those, but it spans few
-    minutes of the store's history, however many rows it has; so it filters by its minutes.
-    """
-    keys, delivered = (rows.select(*RATING_KEY) for rows in (stored.where("rating_ts IS NOT NULL"), timed))
-    if fits_broadcast(delivered) or estimated_bytes(keys) < _MUCH_LARGER * estimated_bytes(delivered):
-        return narrowed(keys, delivered, RATING_KEY)
-    minute = F.expr("rating_ts DIV 60 AS minute")
-    return narrowed(keys.select("*", minute), materialize(delivered.select(minute).distinct()), "minute").drop("minute")
+def _first_versions(timed: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The first row of each key with its number of `versions`, as a duplicate if the key is stored."""
+    firsts = timed.groupBy(BUCKET_KEY).agg(
+        F.min("src_pos").alias("src_pos"), F.min_by("rating", "src_pos").alias("rating"), F.count("*").alias("versions")
+    )
+    met = firsts.join(stored_keys.withColumn("is_stored", F.lit(True)), BUCKET_KEY, "left").dropDuplicates(BUCKET_KEY)
+    return met.withColumn("reason", F.when(F.col("is_stored"), "duplicate")).drop("is_stored")
 
 
-def _surplus_copies(untimed: DataFrame, stored: DataFrame) -> DataFrame:
-    stored_copies = stored.groupBy(*_UNTIMED_IDENTITY).agg(F.count("*").alias("stored_copies"))
+def _without_stored_copies(untimed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark as duplicates as many of each row's first copies as are stored."""
+    rivals = narrowed(stored, untimed, _UNTIMED_IDENTITY)
+    stored_copies = rivals.groupBy(*_UNTIMED_IDENTITY).agg(F.count("*").alias("stored_copies"))
     copies = numbered(untimed, ["src_pos"], "copy_no", within=_UNTIMED_IDENTITY)
     compared = skew_join(copies, stored_copies, _UNTIMED_IDENTITY, "left")
-    return compared.where("copy_no > coalesce(stored_copies, 0)").select(untimed.columns)
-
-
-def left_out_ratings(raw: DataFrame, added: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows of `raw` that are not in `added`, with the first `reason` that applies.
-
-    The reasons are `unknown_movie`, `no_user`, `no_rating` and `duplicate`.
-    """
-    left_out = raw.select(RATINGS_RAW.names).join(added.select("src_pos"), "src_pos", "left_anti")
-    reason = (
-        F.when(F.col("known").isNull(), "unknown_movie")
-        .when(F.col("user_id").isNull(), "no_user")
-        .when(~has_rating(), "no_rating")
-        .otherwise("duplicate")
-    )
-    flagged = skew_join(left_out, movies.selectExpr("movie_id", "true AS known"), "movie_id", "left")
-    return flagged.select(*RATINGS_RAW.names, reason.alias("reason"))
+    return compared.selectExpr(*RATINGS_RAW.names, "if(copy_no <= stored_copies, 'duplicate', NULL) AS reason")
 
 
 def explain_duplicates(left_out: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame
 
+from reelmart.sources.buckets import Buckets
 from reelmart.sources.store import Change, Store
 
 
@@ -23,12 +24,12 @@ class _StoppingStore(Store):
         self._part_way = part_way
         self._written = False
 
-    def write_folder(self, name: str, folder: str, rows: DataFrame) -> DataFrame:
+    def write_folder(self, name: str, folder: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         self._written |= name == self._table
         if self._written and self._part_way:
-            super().write_folder(name, folder, rows.sample(0.5, seed=0))
+            super().write_folder(name, folder, rows.sample(0.5, seed=0), buckets)
             raise Stopped(f"stopped while {name} was being written")
-        return super().write_folder(name, folder, rows)
+        return super().write_folder(name, folder, rows, buckets)
 
     @contextmanager
     def change(self, job: str | None = None, step: int = 1) -> Iterator[Change]:

@@ -75,11 +75,11 @@ class ReportRun:
 def run_reports(store: Store, folder: str, wanted: Mapping[str, Report] = STANDARD_REPORTS) -> ReportRun:
     """Write each report to its own new folder under `folder`, and how each went to `folder/status`.
 
-    A failing report does not stop the others. Raises `FileNotFoundError` if the store is missing, and
-    `FileExistsError` if `folder` is not empty.
+    All read one version of the store, and a failing report does not stop the others. Raises `FileNotFoundError`
+    if the store is missing, and `FileExistsError` if `folder` is not empty.
     """
     spark = store.spark
-    inputs = ReportInputs(Store.open(spark, store.folder))
+    inputs = ReportInputs(store.snapshot())
     if SharedPath(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     errors = {}

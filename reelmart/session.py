@@ -1,7 +1,8 @@
 """Building a Spark session for the command line and the tests, and running jobs in any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -43,6 +44,20 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent jobs at the same time, so that a small one does not leave the cluster idle.
 

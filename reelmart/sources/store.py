@@ -2,7 +2,8 @@
 
 Parquet can be neither updated nor safely overwritten while it is read. So every write goes to a new
 folder, and a small numbered file under `_versions/` then lists the folders that make up each table.
-Readers see all of a step or none of it, and a stopped job can tell from the same file how far it got.
+A table shows all of a step or none of it, a `snapshot` does so for all tables together, and a stopped job
+can tell from the same file how far it got.
 A store takes one writer at a time and any number of readers.
 """
 
@@ -10,18 +11,27 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.joins import estimated_bytes
 from reelmart.paths import SharedPath
 from reelmart.schemas import CORE_TABLES, STORE_TABLES, no_rows, require_columns
-from reelmart.scratch import write_and_read
+from reelmart.sources.buckets import Buckets, fitting_bucket_count
+from reelmart.sources.user_sql import answer_statement
 
 _VERSIONS = "_versions"
+_UPDATE_NO = "_update_no"
+# So many folders of updates are merged into one, or into the table if they have a quarter of its size.
+_MOST_UPDATES, _FOLDING_SHARE = 16, 1 / 4
+# A table is bucketed anew once it should have this many times its buckets.
+_OUTGROWN = 4
 
 
 class Store:
@@ -52,29 +62,28 @@ class Store:
             self._publish(1, {"tables": tables, "progress": {}})
         return self
 
+    def snapshot(self) -> Store:
+        """A read-only handle that stays at the present version, whatever is written later."""
+        return _Snapshot(self.spark, self.folder, self._listing())
+
     def __contains__(self, name: str) -> bool:
         return name in self._listing()["tables"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._listing()["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        paths = [table["adopted"]] if "adopted" in table else []
-        paths += [f"{self.folder}/{name}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return _Table(self, name, self._listing()["tables"][name]).rows()
 
     def saved_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that a job keeps for itself, which has no rows before that job's first write."""
         return self[name] if name in self else no_rows(self.spark, schema)
 
     def sql(self, statement: str) -> DataFrame:
-        """Answer a query over `movies`, `genres`, `movie_genres` and `ratings`.
+        """Answer a read-only statement over one version of `movies`, `genres`, `movie_genres` and `ratings`."""
 
-        The statement becomes the body of a WITH clause. That leaves no view behind in the session, and
-        Spark refuses anything that is not a query.
-        """
-        tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in CORE_TABLES)
-        body = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {tables} (\n{body}\n)", **{name: self[name] for name in CORE_TABLES})
+        def tables(session: SparkSession) -> dict[str, DataFrame]:
+            snapshot = _Snapshot(session, self.folder, self._listing())
+            return {name: snapshot[name] for name in CORE_TABLES}
+
+        return answer_statement(self.spark, statement, tables)
 
     def steps_done(self, job: str) -> int:
         """The last step that `job` has saved, 0 if none."""
@@ -93,9 +102,14 @@ class Store:
             listing["progress"][job] = step
         self._publish(next_version, listing)
 
-    def write_folder(self, name: str, folder: str, rows: DataFrame) -> DataFrame:
+    def write_folder(self, name: str, folder: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Write rows for table `name` to a folder that no version lists yet, and read them back."""
-        return write_and_read(rows, f"{self.folder}/{name}/{folder}", self.spark)
+        path = f"{self.folder}/{name}/{folder}"
+        if buckets:
+            buckets.write(rows, path)
+        else:
+            rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped writes. They may be removed while no job uses the store."""
@@ -103,7 +117,7 @@ class Store:
             f"{self.folder}/{name}/{folder}"
             for name, table in self._listing()["tables"].items()
             for folder in (self.folder / name).names()
-            if folder not in table["folders"]
+            if folder not in table["folders"] + table.get("updates", [])
         ]
 
     def _version_file(self, version: int) -> SharedPath:
@@ -123,6 +137,54 @@ class Store:
         self._version_file(version).write_new_text(json.dumps(listing))
 
 
+class _Snapshot(Store):
+    def __init__(self, spark: SparkSession, folder: SharedPath, listing: dict):
+        self.spark = spark
+        self.folder = folder
+        self._pinned = listing
+
+    def _listing(self) -> dict:
+        return self._pinned
+
+    def change(self, job: str | None = None, step: int = 1) -> Iterator[Change]:
+        raise ValueError("a snapshot cannot be changed")
+
+
+class _Table:
+    """A table as its `entry` in a version lists it: base rows, and updates that replace them by key."""
+
+    def __init__(self, store: Store, name: str, entry: dict):
+        self._spark = store.spark
+        self._entry = entry
+        self.location = f"{store.folder}/{name}"
+        self.schema = StructType.fromJson(entry["schema"])
+        self.buckets = Buckets(**entry["buckets"]) if "buckets" in entry else None
+
+    def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
+
+    def base(self) -> DataFrame:
+        adopted = [self._entry["adopted"]] if "adopted" in self._entry else []
+        return self._read(self.schema, adopted + [f"{self.location}/{folder}" for folder in self._entry["folders"]])
+
+    def _updates(self) -> DataFrame:
+        numbered = StructType([*self.schema]).add(_UPDATE_NO, "integer")
+        return self._read(numbered, [f"{self.location}/{folder}" for folder in self._entry["updates"]])
+
+    def latest_updates(self) -> DataFrame:
+        updates = self._updates()
+        if len(self._entry["updates"]) > 1:
+            age = F.rank().over(Window.partitionBy(self._entry["update_key"]).orderBy(F.desc(_UPDATE_NO)))
+            updates = updates.withColumn(_UPDATE_NO, age).where(F.col(_UPDATE_NO) == 1)
+        return updates.drop(_UPDATE_NO)
+
+    def rows(self) -> DataFrame:
+        if not self._entry.get("updates"):
+            return self.base()
+        key = self._entry["update_key"]
+        return self.latest_updates().unionByName(self.base().join(self._updates().select(key), key, "left_anti"))
+
+
 class Change:
     """The writes of one step. Each returns its rows as read back, so that nothing is computed twice.
 
@@ -135,16 +197,62 @@ class Change:
         self._tables = tables
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without touching its stored files."""
-        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
-        require_columns(rows, StructType.fromJson(table["schema"]), f"rows for {name}")
-        folder = uuid.uuid4().hex
-        written = self._store.write_folder(name, folder, rows)
-        table["folders"].append(folder)
-        return written
+        """Add `rows` to a table without touching its stored files. Their keys must not have been updated before."""
+        return self._write(name, "folders", rows)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make `rows` the whole content of a table. They may be derived from its present content."""
-        if name in self._tables:
-            self._tables[name] = {"schema": self._tables[name]["schema"], "folders": []}
+        self._tables[name] = {"schema": self._entry(name, rows)["schema"], "folders": []}
+        if buckets:
+            self._tables[name]["buckets"] = asdict(buckets)
+            rows = rows.repartition(buckets.count, *buckets.key)
         return self.append(name, rows)
+
+    def update(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Put `rows` in the place of all rows with their `key`, which is never null, and write only them."""
+        if self._entry(name, rows).setdefault("update_key", key) != key or self._table(name).buckets:
+            raise ValueError(f"{name} cannot be updated by {key}")
+        updates = self._tables[name].setdefault("updates", [])
+        written = self._write(name, "updates", rows.withColumn(_UPDATE_NO, F.lit(len(updates))))
+        if len(updates) >= _MOST_UPDATES:
+            table = self._table(name)
+            latest = table.latest_updates()
+            if estimated_bytes(latest) >= _FOLDING_SHARE * estimated_bytes(table.base()):
+                self.compact(name)
+            else:
+                updates.clear()
+                self.update(name, latest, key)
+        return written.drop(_UPDATE_NO)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table, with its updates folded in, as files of even size."""
+        table = self._table(name)
+        self.replace(name, table.rows() if table.buckets else table.rows().hint("rebalance"), table.buckets)
+
+    def in_buckets(self, name: str, key: Sequence[str]) -> tuple[DataFrame, int]:
+        """A table as Spark can join it on `key` without a shuffle, and its number of buckets.
+
+        A table that is not yet laid out so, or has outgrown its buckets, is rewritten first. Appends keep the layout.
+        """
+        table = self._table(name)
+        fitting = Buckets(list(key), fitting_bucket_count(table.base()))
+        if not table.buckets or table.buckets.key != fitting.key or fitting.count >= _OUTGROWN * table.buckets.count:
+            self.replace(name, table.rows(), fitting)
+            table = self._table(name)
+        rows = table.buckets.read(self._store.spark, table.schema, table.location, self._tables[name]["folders"])
+        return rows, table.buckets.count
+
+    def _entry(self, name: str, first_rows: DataFrame) -> dict:
+        return self._tables.setdefault(name, {"schema": first_rows.schema.jsonValue(), "folders": []})
+
+    def _table(self, name: str) -> _Table:
+        return _Table(self._store, name, self._tables[name])
+
+    def _write(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        entry = self._entry(name, rows)
+        table = self._table(name)
+        require_columns(rows, table.schema, f"rows for {name}")
+        folder = uuid.uuid4().hex
+        written = self._store.write_folder(name, folder, rows, table.buckets)
+        entry[kind].append(folder)
+        return written

@@ -92,9 +92,9 @@ def test_the_first_version_of_a_rating_stands_and_every_other_row_is_explained(t
         (10, None, 2, None, 300),
         (11, 1, None, 4.0, 300),
     )
-    added = ratings.new_ratings(stored, raw, known)
-    assert rows_of(added) == [(4, 1, 1, 3.0, 200), (7, 1, 1, 4.0, None), (8, 1, 1, 4.0, None)]
-    audit = ratings.explain_duplicates(ratings.left_out_ratings(raw, added, known), stored, added)
+    fates = ratings.judge_ratings(stored, raw, known)
+    assert rows_of(fates.added) == [(4, 1, 1, 3.0, 200), (7, 1, 1, 4.0, None), (8, 1, 1, 4.0, None)]
+    audit = ratings.explain_duplicates(fates.left_out, stored, fates.added)
     assert rows_of(audit, "src_pos", "reason", "kept_rating", "differs") == [
         (1, "already_stored", 4.0, True),
         (2, "no_rating", None, None),
@@ -111,7 +111,7 @@ def test_the_first_version_of_a_rating_stands_and_every_other_row_is_explained(t
 def test_a_reload_adds_only_surplus_untimed_copies(table, stored_copies, added_copies):
     stored = table("ratings", (1, 1, 2.0, None), *[(1, 1, 4.0, None)] * stored_copies)
     raw = table("ratings_raw", (1, 1, 1, 4.0, None), (2, 1, 1, 4.0, None))
-    assert ratings.new_ratings(stored, raw, table("movies", (1, "A")), reload=True).count() == added_copies
+    assert ratings.judge_ratings(stored, raw, table("movies", (1, "A")), reload=True).added.count() == added_copies
 
 
 def test_a_limit_takes_the_first_rows_of_the_file(table):

@@ -1,4 +1,5 @@
 from reelmart.analytics.id_audit import audit_provider_ids
+from reelmart.plans.load import save_genres
 from reelmart.plans.repairs import merge_genre_variants, prune_stale_links, repair_rating_times
 from reelmart.plans.totals import movie_totals, start_movie_totals
 from tests.building import rows_of
@@ -46,3 +47,13 @@ def test_provider_ids_are_checked_by_title_and_year(table):
         (2, "other_year"),
         (3, "dropped"),
     ]
+
+
+def test_a_merged_name_still_counts_as_listed_and_is_not_made_again(store_with, table):
+    store = store_with(genres=[(1, "drama"), (2, "Drama")], movie_genres=[(1, 1), (2, 2), (3, 2)])
+    merge_genre_variants(store)
+    listings = table("movies_raw", (1, 1, "T", "drama"), (2, 4, "T", "drama"))
+    assert prune_stale_links(store, listings).count() == 0
+    with store.change() as change:
+        genres, links = save_genres(store, change, listings)
+    assert (genres.count(), rows_of(links)) == (0, [(4, 2)])

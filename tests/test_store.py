@@ -98,6 +98,72 @@ def test_sql_refuses_anything_but_a_query(store_with, statement):
         store_with().sql(statement)
 
 
+@pytest.mark.parametrize(
+    ("statement", "first_cell"),
+    [
+        ("DESCRIBE movies", "movie_id"),
+        ("SHOW COLUMNS IN genres", "genre_id"),
+        ("EXPLAIN SELECT * FROM movies", "== Physical Plan =="),
+        ("SELECT count(*) FROM movies; -- note", "0"),
+    ],
+)
+def test_sql_accepts_any_read_only_statement(store_with, statement, first_cell):
+    assert str(store_with().sql(statement).first()[0]).startswith(first_cell)
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "WITH g AS (SELECT 2L, 'x') INSERT INTO genres SELECT * FROM g",
+        "FROM genres INSERT INTO genres SELECT *",
+        "EXPLAIN EXECUTE IMMEDIATE 'INSERT INTO genres SELECT * FROM genres'",
+    ],
+)
+def test_sql_refuses_a_write_that_starts_like_a_query(store_with, statement):
+    store = store_with(genres=[(1, "Drama")])
+    with pytest.raises((ParseException, ValueError)):
+        store.sql(statement)
+    assert store["genres"].count() == 1
+
+
+def test_a_snapshot_stays_at_its_version(store_with, table):
+    store = store_with(genres=[(1, "Drama")])
+    snapshot = store.snapshot()
+    with store.change() as change:
+        change.append("genres", table("genres", (2, "War")))
+    assert (snapshot["genres"].count(), store["genres"].count()) == (1, 2)
+    with pytest.raises(ValueError):
+        snapshot.change()
+
+
+@pytest.mark.parametrize("others", [0, 30_000])
+def test_updates_replace_rows_by_key_and_do_not_pile_up(store_with, table, monkeypatch, others):
+    monkeypatch.setattr("reelmart.sources.store._MOST_UPDATES", 3)
+    store = store_with(genres=[(1, "A"), (2, "B"), *[(-n, str(n)) for n in range(1, others + 1)]])
+    expected = {1: "A", 2: "B"}
+    for genre_id, genre in [(1, "a"), (1, "aa"), (3, "c"), (1, "aaa")]:
+        with store.change() as change:
+            change.update("genres", table("genres", (genre_id, genre)), "genre_id")
+        expected[genre_id] = genre
+        assert rows_of(store["genres"].where("genre_id > 0")) == list(expected.items())
+    assert len({name.rpartition("/")[0] for name in store["genres"].inputFiles()}) <= 3
+    compact(store, "genres")
+    assert rows_of(store["genres"].where("genre_id > 0")) == list(expected.items())
+
+
+def test_buckets_survive_appends_and_compaction_and_leave_no_catalog_entry(spark, table, tmp_path):
+    store, tables = Store(spark, tmp_path / "it's 100% new").set_up(), spark.catalog.listTables()
+    for user in (1, 2):
+        with store.change() as change:
+            assert change.in_buckets("ratings", ["user_id"])[0].count() == user - 1
+            change.append("ratings", table("ratings", (user, 1, 4.0, 5)))
+    compact(store, "ratings")
+    files = store["ratings"].inputFiles()
+    with store.change() as change:
+        assert rows_of(change.in_buckets("ratings", ["user_id"])[0].where("user_id = 2")) == [(2, 1, 4.0, 5)]
+    assert (store["ratings"].inputFiles(), spark.catalog.listTables()) == (files, tables)
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
