@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import MIDDLE_RATING, clip_to_scale
 from reelmart.models.offsets import fit_offsets
-from reelmart.operators.joins import skew_join
+from reelmart.operators.joins import SkewedTable
 from reelmart.scratch import materialize
 
-_PAIR = ["user_id", "movie_id"]
-
 
 class RatingModel:
     """The overall mean, plus offsets for the movie and the user, plus the user's taste for the movie's genres.
 
-    Every part is a damped average and so is 0 for an unseen user or movie. All parts are tables that are
-    fitted and applied by joins; none has to fit on one machine.
+    Every part is a damped average and so is 0 for an unseen user or movie. The model is a table of movies and
+    one of users, each row with at most an entry per genre. They are applied by two joins, and neither has to fit
+    on one machine.
     """
 
     def __init__(
@@ -23,29 +22,26 @@ class RatingModel:
     ):
         offsets = fit_offsets(ratings, iterations, damping)
         self._mean = MIDDLE_RATING if offsets.mean is None else offsets.mean
-        self._movies = offsets.movies.withColumnRenamed("offset", "movie_offset")
-        self._users = materialize(offsets.users).withColumnRenamed("offset", "user_offset")
-        self._links = links.select("movie_id", "genre_id")
+        genres = links.dropna().groupBy("movie_id").agg(F.collect_set("genre_id").alias("genres"))
+        self._movies = materialize(offsets.movies.toDF("movie_id", "movie_offset").join(genres, "movie_id", "full"))
+        user_offsets = materialize(offsets.users).toDF("user_id", "user_offset")
 
-        surprises = self._with_baseline(ratings).selectExpr(*_PAIR, "rating - baseline AS surprise")
-        taste = F.sum("surprise") / (F.count("*") + taste_damping)
-        self._tastes = materialize(
-            skew_join(surprises, self._links, "movie_id").groupBy("user_id", "genre_id").agg(taste.alias("taste"))
+        surprises = self._with_baseline(ratings, user_offsets).selectExpr(
+            "user_id", "explode(genres) AS genre_id", "rating - baseline AS surprise"
         )
+        taste = F.sum("surprise") / (F.count("*") + taste_damping)
+        by_genre = F.map_from_entries(F.collect_list(F.struct("genre_id", "taste"))).alias("tastes")
+        tastes = surprises.groupBy("user_id", "genre_id").agg(taste.alias("taste")).groupBy("user_id").agg(by_genre)
+        self._users = materialize(user_offsets.join(tastes, "user_id", "left"))
 
-    def _with_baseline(self, rows: DataFrame) -> DataFrame:
-        joined = skew_join(skew_join(rows, self._movies, "movie_id", "left"), self._users, "user_id", "left")
-        baseline = self._mean + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset")
-        return joined.select(*rows.columns, baseline.alias("baseline"))
+    def _with_baseline(self, rows: DataFrame, users: DataFrame) -> DataFrame:
+        """Join on what is known of each row's movie and user. Both counts of hot keys are made on `rows`."""
+        with_movies = SkewedTable(rows, "movie_id").join(self._movies, "left")
+        joined = SkewedTable(rows, "user_id").carried_to(with_movies).join(users, "left")
+        return joined.withColumn("baseline", self._mean + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, always on the rating scale, to rows with a `user_id` and a `movie_id`."""
-        pairs = materialize(rows.select(_PAIR).distinct())
-        leanings = (
-            skew_join(skew_join(pairs, self._links, "movie_id"), self._tastes, ["user_id", "genre_id"], "left")
-            .groupBy(_PAIR)
-            .agg(F.avg(F.zeroifnull("taste")).alias("leaning"))
-        )
-        predicted = clip_to_scale(F.col("baseline") + F.zeroifnull("leaning"))
-        scored = self._with_baseline(skew_join(rows, leanings, _PAIR, "left"))
-        return scored.select(*rows.columns, predicted.alias("predicted"))
+        leaning = F.expr("aggregate(genres, 0D, (total, genre) -> total + zeroifnull(tastes[genre])) / size(genres)")
+        predicted = clip_to_scale(F.col("baseline") + F.zeroifnull(leaning))
+        return self._with_baseline(rows, self._users).select(*rows.columns, predicted.alias("predicted"))

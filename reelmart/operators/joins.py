@@ -5,6 +5,7 @@ Nothing here broadcasts a table without first checking its size against
 """
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
@@ -20,6 +21,7 @@ _BUCKET, _SLICES, _SALT = "_bucket", "_slices", "_salt"
 # Measured in average shuffle partitions: the size of a bucket if no key is hot, the size from which a bucket
 # counts as hot, and the size of the slices that it is then cut into.
 _EVEN_BUCKET, _HOT_BUCKET, _SLICE = 1 / 32, 1 / 4, 1 / 16
+_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Join|Aggregate|Window|MapIn|FlatMap|ArrowEval)", re.MULTILINE)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -55,11 +57,21 @@ class SkewedTable:
     Adaptive execution splits a skewed partition only when both sides come straight from a shuffle, which
     is not so for a join to an aggregate. So keys are hashed into buckets, one map-side count finds the
     heavy buckets, and only those are salted. The other side grows by about half of their share of the rows.
+
+    The count is made on a plain scan. Rows that come from a join or an aggregate are written first, so that they
+    are not computed twice, unless the count of the table that they stem from is passed on with `carried_to`.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         self._rows = rows
         self._keys = _names(keys)
+        self._counted = self
+
+    def carried_to(self, derived: DataFrame) -> "SkewedTable":
+        """The same hot keys for rows that stem from these and have their keys about as often."""
+        table = SkewedTable(derived, self._keys)
+        table._counted = self._counted
+        return table
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as `rows.join(other, keys, how)`."""
@@ -67,7 +79,7 @@ class SkewedTable:
             raise ValueError(f"a {how} join would repeat the unmatched rows of the salted side")
         if fits_broadcast(other):
             return self._rows.join(F.broadcast(other), self._keys, how)
-        if self._hot_buckets is None:
+        if self._counted._hot_buckets is None:
             return self._shuffled_join(self._rows, other, self._keys, how)
         # No randomness, so a retried task sends each row the same way. The partition id tells copies apart.
         plain = [column.name for column in self._rows.schema if isinstance(column.dataType, AtomicType)]
@@ -86,7 +98,8 @@ class SkewedTable:
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         # At most four buckets per shuffle partition can be hot, whatever the data.
-        return self._with_bucket(rows).join(F.broadcast(self._hot_buckets), _BUCKET, "left").fillna(1, [_SLICES])
+        hot_buckets = F.broadcast(self._counted._hot_buckets)
+        return self._with_bucket(rows).join(hot_buckets, _BUCKET, "left").fillna(1, [_SLICES])
 
     @cached_property
     def _is_small(self) -> bool:
@@ -97,6 +110,8 @@ class SkewedTable:
         """The number of slices for each hot bucket; None if there is none or one task can take all rows."""
         if self._is_small:
             return None
+        if _COSTLY_STEP.search(self._rows._jdf.queryExecution().optimizedPlan().treeString()):
+            self._rows = materialize(self._rows)
         spark = self._rows.sparkSession
         sizes = dict(self._with_bucket(self._rows).groupBy(_BUCKET).count().collect())
         partition = sum(sizes.values()) / shuffle_partitions(spark)
@@ -108,8 +123,8 @@ class SkewedTable:
 class RejoinedTable(SkewedTable):
     """A `SkewedTable` that an iteration joins again and again, for use in a `with` block.
 
-    Its rows are shuffled only once and then cached in their partitions; Spark rebuilds any that an executor
-    takes with it. They are never sorted, so a partition of the other side must fit in memory.
+    Its rows are shuffled and sorted only once and then cached in their partitions; Spark rebuilds any that an
+    executor takes with it. Each join is then a merge, for which no partition has to fit in memory.
     """
 
     _partitioned: DataFrame | None = None
@@ -123,8 +138,9 @@ class RejoinedTable(SkewedTable):
 
     def _shuffled_join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
         if self._partitioned is None and not self._is_small:
-            self._partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).persist()
-        return (rows if self._is_small else self._partitioned).join(other.hint("shuffle_hash"), keys, how)
+            partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+            self._partitioned = partitioned.sortWithinPartitions(*keys).persist()
+        return (rows if self._is_small else self._partitioned).join(other, keys, how)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

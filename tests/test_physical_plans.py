@@ -4,14 +4,18 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelmart.operators.joins import skew_join
 from reelmart.operators.listings import accepted_listings
 from reelmart.operators.movies import upsert
-from reelmart.operators.ratings import new_ratings
+from reelmart.plans.load import load_ratings
 from reelmart.queries import analytics, cleaning, lookups, reports
 from reelmart.scratch import materialize
 from reelmart.sources.dataset import Dataset
+from reelmart.sources.store import Store
 from tests.building import rows_of
+from tests.measuring import shuffled_records
 
 
 @pytest.fixture
@@ -70,19 +74,34 @@ def test_cleaning_stays_in_the_jvm_and_parses_an_answer_once(spark, data_dir, pl
     assert plan.count("from_json") <= 1
 
 
-@pytest.mark.parametrize(("new_rows", "filtered_by"), [(100, "user_id"), (25_000, "minute")])
-def test_a_delivery_does_not_shuffle_a_much_larger_store(spark, data_root, plan_of, new_rows, filtered_by):
-    def added(session):
-        data = Dataset(session, str(data_root / "sf0.1"))
-        sent_again = data["ratings"].where("rating_ts % 1000 = 0").selectExpr("xxhash64(*) AS src_pos", "*")
-        one_hour = session.range(new_rows).selectExpr("id", "id", "17L", "4.0D", "1800000000 + id % 3600")
-        return new_ratings(data["ratings"], materialize(sent_again.union(one_hour).coalesce(1)), data["movies"])
+@pytest.mark.parametrize(("broadcast_bytes", "most_per_row"), [("-1", 3.3), ("2k", 1.1)])
+def test_a_load_shuffles_its_delivery_and_not_the_store(spark, tmp_path, broadcast_bytes, most_per_row):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
 
-    tight = spark.newSession()
-    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
-    in_scan = rf"BroadcastHashJoin\nLeft keys.*\nRight keys \[\d\]: \[{filtered_by}#.*\nJoin type: LeftSemi"
-    assert re.search(in_scan, plan_of(added(tight)))
-    assert rows_of(added(tight)) == rows_of(added(spark))
+    def ratings(numbers):
+        columns = ["id AS src_pos", "id AS user_id", "id % 7001 AS movie_id", "4.0D AS rating", "id * 600 AS rating_ts"]
+        return materialize(numbers.selectExpr(*columns))
+
+    def shuffled_by_second_load(stored):
+        store, movies = Store(session, tmp_path / str(stored)).set_up(), session.range(7001).toDF("movie_id")
+        load_ratings(store, ratings(session.range(stored)), "first", movies=movies)
+        # Half of the delivery was sent before, at times all over the store's history.
+        delivery = ratings(session.range(0, 2 * stored, stored // 10_000))
+        records = shuffled_records(session, lambda: load_ratings(store, delivery, "second", movies=movies))
+        assert store["ratings"].count() == stored + 10_000
+        # Finding the unknown movies shuffles the catalog's ids and each task's distinct ones.
+        return records - 7001 - delivery.select(F.spark_partition_id(), "movie_id").distinct().count()
+
+    small, large = shuffled_by_second_load(20_000), shuffled_by_second_load(400_000)
+    assert small == pytest.approx(large, rel=0.05)
+    assert large < most_per_row * 20_000
+
+
+def test_hot_keys_are_never_counted_by_running_an_aggregate_twice(spark, as_if_large):
+    rows, other = spark.range(50_000).selectExpr("id % 3 AS k", "id").distinct(), spark.range(3).toDF("k")
+    once_for_each_step = 2 * 50_000
+    assert shuffled_records(spark, lambda: skew_join(rows, other, "k").toArrow()) < 1.1 * once_for_each_step
 
 
 def test_a_small_batch_is_merged_without_shuffling_all_movies(spark, data_root, plan_of):
