@@ -55,15 +55,19 @@ def top_matches(
     if k < 1:
         raise ValueError(f"cannot return {k} matches")
     queries, candidates = settle(_usable(queries).distinct()), settle(_usable(candidates))
-    batches, shards = max(math.ceil(queries.count() / batch_size), 1), max(math.ceil(candidates.count() / shard_size), 1)
+    batches, shards = queries.count() // batch_size + 1, candidates.count() // shard_size + 1
     # A row's place in its written table is stable and tells even equal rows apart.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     asked = queries.select(
-        "*", F.xxhash64("vector").alias("version"), F.pmod(place, F.lit(batches)).alias("batch"), _each_of(shards, "shard")
+        "*",
+        F.xxhash64("vector").alias("version"),
+        F.pmod(place, F.lit(batches)).alias("batch"),
+        _each_of(shards, "shard"),
     )
     offered = candidates.select("*", _each_of(batches, "batch"), F.pmod(place, F.lit(shards)).alias("shard"))
     search = partial(_search_shard, k=k, skip_own_id=skip_own_id, block_size=block_size)
-    found = map_group_pairs(asked, offered, ["batch", "shard"], search, "query_id long, version long, vec_id long, score long")
+    schema = "query_id long, version long, vec_id long, score long"
+    found = map_group_pairs(asked, offered, ["batch", "shard"], search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -132,4 +136,5 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool,
     query_ids = queries["vec_id"].to_numpy()
     ids, scores = zip(*(index.search(query, k, own if skip_own_id else None) for own, query in zip(query_ids, vectors)))
     counts = list(map(len, ids))
-    return query_ids.repeat(counts), queries["version"].to_numpy().repeat(counts), np.concatenate(ids), np.concatenate(scores)
+    versions = queries["version"].to_numpy()
+    return query_ids.repeat(counts), versions.repeat(counts), np.concatenate(ids), np.concatenate(scores)

@@ -65,7 +65,7 @@ class MergeRules:
     def __init__(self, rules: list[tuple[int, int, int]]):
         self.left, self.right, self.merged = np.array(rules, np.int64).reshape(-1, 3).T
         made_by = dict(zip(self.merged.tolist(), range(len(rules))))
-        if any(max(made_by.get(left, -1), made_by.get(right, -1)) > rank for rank, (left, right, _) in enumerate(rules)):
+        if any(made_by.get(part, -1) > rank for rank, rule in enumerate(rules) for part in rule[:2]):
             raise ValueError("a merge must come after the merges that make its parts")
         pairs = self.left << 32 | self.right
         order = np.argsort(pairs)
@@ -153,7 +153,8 @@ class BpeCodec:
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._rules = MergeRules([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges])
 
-        front = Tokenizer.from_str(json.dumps(config | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        without_tokens = config | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        front = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
         self._added_letters = {token: chr(_FIRST_SPARE_LETTER + place) for place, token in enumerate(added)}
@@ -171,7 +172,8 @@ class BpeCodec:
         spellings = [b""] * (max((vocabulary | added).values()) + 2)
         for token, token_id in (vocabulary | added).items():
             as_bytes = config["decoder"] and set(token) <= _BYTE_OF_LETTER.keys()
-            spellings[token_id] = bytes(map(_BYTE_OF_LETTER.get, token)) if as_bytes else (token + self._separator).encode()
+            spelling = map(_BYTE_OF_LETTER.get, token) if as_bytes else (token + self._separator).encode()
+            spellings[token_id] = bytes(spelling)
         self._spellings = pa.array(spellings, pa.large_binary())
         self._chunks = ChunkEncoder(config, self._encode_chunks)
 

@@ -59,10 +59,11 @@ class Mixture:
         """The mix in training order: `shard`, `slot`, `source`, and the block's `tokens` and `doc_ids`."""
         piece = F.struct("shard", "slot", "offset", "first_word", "n_words")
         wanted = self.pieces.groupBy("key", "member").agg(F.collect_list(piece).alias("pieces"))
-        cut = self._with_records(wanted).selectExpr("key", f"inline({_cut_pieces('piece.shard, piece.slot, piece.offset')})")
+        with_tokens = _cut_pieces("piece.shard, piece.slot, piece.offset")
+        cut = self._with_records(wanted).selectExpr("key", f"inline({with_tokens})")
         parts = F.array_sort(F.collect_list(F.struct("offset", "key.row.doc_id", "tokens")))
         gathered = cut.groupBy("shard", "slot", "key.source").agg(parts.alias("parts"))
-        return gathered.selectExpr("shard", "slot", "source", "flatten(parts.tokens) AS tokens", "parts.doc_id AS doc_ids")
+        return gathered.selectExpr("*", "flatten(parts.tokens) AS tokens", "parts.doc_id AS doc_ids").drop("parts")
 
     def documents(self) -> DataFrame:
         """The mix as rows of `docs`: each document once for every epoch that takes any of it.
@@ -89,7 +90,8 @@ def _cut_pieces(fields: str) -> str:
     """SQL for the `tokens` of each of a record's `pieces`, beside the given fields. The text is split only once."""
     return f"""transform(
         array(regexp_extract_all(record.text, r'{WORD_PATTERN}', 0)),
-        words -> transform(pieces, piece -> struct({fields}, slice(words, piece.first_word + 1, piece.n_words) AS tokens))
+        words -> transform(
+            pieces, piece -> struct({fields}, slice(words, piece.first_word + 1, piece.n_words) AS tokens))
     )[0]"""
 
 
@@ -118,13 +120,16 @@ def mix_sources(
     sources = settle(_with_quotas(_targets(sized, weight, budget, max_epochs), block_words))
     numbered = skew_join(sized, sources.select("origin", "source_no", "source_size", "target"), "origin")
     ends = with_running_sum(in_chunks(numbered, ["source_no", "key.row"]), "end", F.col("size"), ["source_no"])
-    members = ends.selectExpr(f"{SEQ} AS member", "key", "size", "source_no", "source_size", "target", "end - size AS start")
+    members = ends.selectExpr(
+        f"{SEQ} AS member", "key", "size", "source_no", "source_size", "target", "end - size AS start"
+    )
     members = settle(members)
     slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, seed)
     pieces = slots.join(_packed(members, block_words), ["source_no", "block"]).where("offset < slot_words")
     pieces = pieces.withColumn("n_words", F.expr("int(least(n_words, slot_words - offset))"))
     columns = ["shard", "slot", "offset", "epoch", "block", "member", "key", "size", "first_word", "n_words"]
-    return Mixture(docs, sources.select("source", "source_size", "weight", "target"), members, settle(pieces.select(columns)))
+    summary = sources.select("source", "source_size", "weight", "target")
+    return Mixture(docs, summary, members, settle(pieces.select(columns)))
 
 
 def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -> DataFrame:
@@ -133,7 +138,7 @@ def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -
     Sources reach their caps in order of cap per weight. Supposing that all before a source are capped gives a
     level that is never too high and right for one source, so the greatest of these is the true level.
     """
-    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).withColumn("source", F.col("origin.source"))
+    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).select("*", "origin.source")
     numbered = totals.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
     cap = F.col("source_size") * float(max_epochs)
     weighted = numbered.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
@@ -141,7 +146,8 @@ def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -
     everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     capped = F.zeroifnull(F.sum(cap).over(by_room.rowsBetween(Window.unboundedPreceding, -1)))
     sharing = F.sum("weight").over(by_room.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    levels = weighted.withColumn("level", F.try_divide(float(budget) * F.sum("source_size").over(everything) - capped, sharing))
+    total = float(budget) * F.sum("source_size").over(everything)
+    levels = weighted.withColumn("level", F.try_divide(total - capped, sharing))
     return levels.withColumn("target", F.least(cap, F.zeroifnull(F.max("level").over(everything)) * F.col("weight")))
 
 
@@ -195,7 +201,9 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     """One row per slot, with the `block` that it takes and how many of its words. A short last block stays last."""
     spans = skew_join(counts, sources.select("source_no", "source_size", "wanted", "blocks"), "source_no")
     draws = spans.repartition("shard").selectExpr("*", "explode(sequence(first_draw, next_draw - 1)) AS draw")
-    draws = draws.selectExpr("*", "draw div blocks AS epoch", "draw % blocks AS turn", f"source_size div {block_words} AS full")
+    draws = draws.selectExpr(
+        "*", "draw div blocks AS epoch", "draw % blocks AS turn", f"source_size div {block_words} AS full"
+    )
     shuffled = permuted(F.col("turn"), F.col("full"), F.xxhash64(F.lit(seed), "source_no", "epoch"))
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "draw"), "source_no", "draw")
     return draws.select(

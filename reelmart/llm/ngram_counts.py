@@ -19,13 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import compress, decompress, from_binary, from_lists, offsets_of, run_offsets, to_binary, to_lists
+from reelmart.llm.arrays import (
+    compress,
+    decompress,
+    from_binary,
+    from_lists,
+    offsets_of,
+    run_offsets,
+    to_binary,
+    to_lists,
+)
 from reelmart.llm.tables import MEGABYTE, Columns, map_batches, map_group_pairs, map_groups, settle
 from reelmart.llm.words import Words, chain_hashes, hash_strings
 from reelmart.operators.joins import shuffle_partitions
 
 _BLOCKS = """documents array<struct<doc_id: long, n_tokens: long, trains: boolean, is_deleted: boolean>>,
     vocabulary binary, tokens binary"""
+_QUESTIONS = "bucket long, block long, ngrams binary, small binary, large binary"
+_ANSWERS = "bucket long, block long, small binary, large binary, distinct long"
 # Counts below this take one byte in the column `small`. The few others stand in `large`, in the same order.
 _LARGE = 255
 # No word holds a space, so these two cannot be mistaken for words.
@@ -99,8 +110,8 @@ class CountedCorpus:
 
     def _answers(self, length: int, buckets: int) -> DataFrame:
         ask = partial(_ask, length=length, buckets=buckets)
-        questions = map_batches(self._blocks, ask, "bucket long, block long, ngrams binary, small binary, large binary", 1)
-        answers = map_groups(questions, ["bucket"], _answer, "bucket long, block long, small binary, large binary, distinct long")
+        questions = map_batches(self._blocks, ask, _QUESTIONS, max_bytes=1)
+        answers = map_groups(questions, ["bucket"], _answer, _ANSWERS)
         return answers.withColumn("length", F.lit(length))
 
     def map_blocks(self, compute: Callable[[Block, Iterator[tuple]], Columns], schema: str) -> DataFrame:
@@ -121,7 +132,8 @@ class CountedCorpus:
 def _tokenize(batch: pa.RecordBatch) -> Columns:
     words = Words(pc.ascii_lower(batch["text"]))
     vocabulary, tokens = words.vocabulary()
-    fields = {"doc_id": batch["doc_id"], "n_tokens": words.counts + 1, "trains": batch["trains"], "is_deleted": batch["is_deleted"]}
+    fields = {"doc_id": batch["doc_id"], "n_tokens": words.counts + 1}
+    fields |= {flag: batch[flag] for flag in ("trains", "is_deleted")}
     return (
         to_lists(pa.StructArray.from_arrays(fields.values(), fields), np.array([0, batch.num_rows])),
         [np.append(hash_strings(vocabulary), _END).tobytes()],

@@ -59,7 +59,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), decoded=True)
-    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +103,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the corpus, and a unigram baseline."""
     scored = score_documents(read_table(spark, data_dir, "documents"), trains=~is_held_out(10), order=3)
     train_tokens = f"{scored.totals.tokens}L AS train_tokens"
-    return scored.scores.selectExpr("doc_id", "NOT trains AS held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scored.scores.selectExpr(
+        "doc_id", "NOT trains AS held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )

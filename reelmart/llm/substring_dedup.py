@@ -56,6 +56,7 @@ _PAGE_WORDS = 2048
 _PASSAGE_WINDOWS = 400
 _SLICE_BYTES = 4 * MEGABYTE
 _MOST_SHARDS_BROADCAST = 1000
+_AUTOMATA = "shard long, n_bytes long, automaton array<binary>"
 _SPANS = "doc_id long, text_key long, start int, stop int"
 
 
@@ -98,7 +99,7 @@ def _cut(docs: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
     pairs = settle(possible_repeats(texts, min_words, sizes.max_variants))
     passages = settle(_passages(texts, pairs, min_words, sizes.shard_words))
     build = partial(_build_automaton, window=min_words)
-    automata = map_groups(passages.where("is_reference"), ["shard"], build, "shard long, n_bytes long, automaton array<binary>")
+    automata = map_groups(passages.where("is_reference"), ["shard"], build, _AUTOMATA)
     spans = _matched_spans(passages.where("NOT is_reference"), settle(automata), min_words, sizes.broadcast_bytes)
     lists = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = "n_words long, n_removed long, spans array<struct<start: int, stop: int>>, text string"
@@ -108,7 +109,8 @@ def _cut(docs: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
 
 def _passages(texts: DataFrame, pairs: DataFrame, window: int, shard_words: int) -> DataFrame:
     """The words that go into each `shard` (`is_reference`), and those that are matched against it."""
-    paged = pairs.withColumn("page", F.expr(f"xxhash64(earlier.doc_id, earlier.text_key, earlier.start div {_PAGE_WORDS})"))
+    page = f"xxhash64(earlier.doc_id, earlier.text_key, earlier.start div {_PAGE_WORDS})"
+    paged = pairs.withColumn("page", F.expr(page))
     at_most = F.expr("least(max(earlier.stop) - min(earlier.start), sum(earlier.stop - earlier.start)) AS words")
     words = paged.groupBy("page").agg(at_most).agg(F.zeroifnull(F.sum("words"))).first()[0]
     routed = paged.withColumn("shard", F.pmod("page", F.lit(max(math.ceil(words / shard_words), 1))))
@@ -150,7 +152,8 @@ def _matched_spans(passages: DataFrame, automata: DataFrame, window: int, broadc
     shards = settle(automata.select("shard", "n_bytes").join(traffic, "shard"))
     busiest = shards.orderBy(F.desc("traffic"), "shard").limit(_MOST_SHARDS_BROADCAST).collect()
     totals = accumulate(shard.n_bytes for shard in busiest)
-    is_broadcast = F.col("shard").isin([shard.shard for shard, total in zip(busiest, totals) if total <= broadcast_bytes])
+    fitting = [shard.shard for shard, total in zip(busiest, totals) if total <= broadcast_bytes]
+    is_broadcast = F.col("shard").isin(fitting)
 
     chosen = automata.where(is_broadcast).select("shard", "automaton").collect()
     shared = passages.sparkSession.sparkContext.broadcast(dict(chosen))
@@ -177,7 +180,8 @@ def _match(passages: pa.RecordBatch | pa.Table, packed_automaton: Callable[[int]
         automaton = SuffixAutomaton.unpacked(packed_automaton(int(shards[own.start])))
         words = Words(passages["words"][own])
         lengths, states = automaton.matching_statistics(words)
-        ends = np.flatnonzero((lengths >= window) & (automaton.first_doc[states] < doc_ids[own].repeat(words.counts))) + 1
+        is_earlier = automaton.first_doc[states] < doc_ids[own].repeat(words.counts)
+        ends = np.flatnonzero((lengths >= window) & is_earlier) + 1
         starts, stops = merge_overlaps(ends - window, ends)
         rows = np.searchsorted(words.offsets, starts, "right") - 1
         shift = first_words[own][rows] - words.offsets[rows]

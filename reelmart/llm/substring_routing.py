@@ -43,7 +43,8 @@ def possible_repeats(docs: DataFrame, window: int, max_variants: int) -> DataFra
     firsts = settle(skew_join(kinds, crowded, "anchor", "left").selectExpr("anchor", "earlier AS place", "count"))
     calm = firsts.where("count IS NULL")
     single_windows = partial(_single_windows, window=window)
-    windows = settle(map_places(docs, firsts.where("count IS NOT NULL").select("place.*"), single_windows, f"content long, {_PLACE}"))
+    to_split = firsts.where("count IS NOT NULL").select("place.*")
+    windows = settle(map_places(docs, to_split, single_windows, f"content long, {_PLACE}"))
     first_windows = windows.groupBy("content").agg(F.min("place").alias("earlier"), F.count("*").alias("copies"))
 
     pairs = [
@@ -55,7 +56,9 @@ def possible_repeats(docs: DataFrame, window: int, max_variants: int) -> DataFra
     return copies.union(variants).union(split).where("earlier.doc_id < place.doc_id")
 
 
-def map_places(docs: DataFrame, places: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_places(
+    docs: DataFrame, places: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Run `compute` on the documents that `places` names, with the other columns of its rows as a list `places`."""
     keys = ["doc_id", "text_key"]
     lists = places.groupBy(keys).agg(F.collect_list(F.struct(places.drop(*keys).columns)).alias("places"))
@@ -90,7 +93,8 @@ def _segments(batch: pa.RecordBatch, window: int) -> Columns:
     offsets = split_rows(run_offsets(anchors, text_of), window)
     contents = reduce_rows(np.add, window_hashes(hashes, window)[starts], offsets)
     first = offsets[:-1]
-    places = _places(batch, text_of[first], starts[first] - words.offsets[text_of[first]], np.diff(offsets) + window - 1)
+    rows = text_of[first]
+    places = _places(batch, rows, starts[first] - words.offsets[rows], np.diff(offsets) + window - 1)
     return anchors[first].view(np.int64), contents.view(np.int64), places
 
 

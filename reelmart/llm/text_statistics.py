@@ -36,7 +36,8 @@ def text_statistics(texts: pa.Array) -> list[np.ndarray]:
         count_true(kind[words.data], words.byte_offsets) for kind in (_SYMBOL, _CAPITAL, _NON_LETTER)
     )
     word_chars = np.diff(words.byte_offsets) - uncounted
-    return [words.counts, word_chars, symbols, lines - distinct_lines, _repeated_words(words), lines, capitals, non_letters]
+    dup_lines = lines - distinct_lines
+    return [words.counts, word_chars, symbols, dup_lines, _repeated_words(words), lines, capitals, non_letters]
 
 
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -27,16 +27,19 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import from_binary, offsets_of, split_rows, to_binary
 from reelmart.llm.files import locate
 from reelmart.llm.huffman import CanonicalCode, code_lengths
-from reelmart.llm.tables import MEGABYTE, Columns, map_batches, setting, settle
+from reelmart.llm.tables import MEGABYTE, Columns, map_batches, settle
 from reelmart.operators.joins import shuffle_partitions
 from reelmart.operators.ordering import in_chunks, with_running_sum
 from reelmart.paths import SharedPath
 from reelmart.scratch import scratch_path, scratch_scope
+from reelmart.session import setting
 
 _MAGIC = b"HUFTOK01"
 _HEADER = "<8s4q"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("lacks_id", "?"), ("n_tokens", "<i8")])
-_MANIFEST = "file string, n_docs long, n_tokens long, n_bytes long, start long"
+_CODED = "doc_id long, n_tokens long, checkpoints binary, stream binary"
+_SHARDS = "file string, n_docs long, n_tokens long, n_bytes long"
+_MANIFEST = f"{_SHARDS}, start long"
 _IDS_PER_DECODING = 1 << 20
 
 
@@ -64,9 +67,7 @@ def write_token_files(
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("stream"), F.col("n_tokens"), F.col("origin")]
         ordered = coded.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
         write = partial(_write_shard, folder=str(target), lengths=lengths, block_ids=block_ids)
-        shards = map_batches(
-            ordered.sortWithinPartitions(*order), write, "file string, n_docs long, n_tokens long, n_bytes long", shard_bytes
-        )
+        shards = map_batches(ordered.sortWithinPartitions(*order), write, _SHARDS, shard_bytes)
         with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(1 << 20)):
             shards = settle(shards.withColumn("place", F.monotonically_increasing_id()))
         ends = with_running_sum(in_chunks(shards, ["place"]), "end", F.col("n_tokens"))
@@ -91,7 +92,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield from TokenShard(pa.BufferReader(content)).batches(entry["start"])
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{location}/manifest")
-    return manifest.repartition(shuffle_partitions(spark)).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return manifest.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
 
 
 class TokenShard:
@@ -112,7 +114,7 @@ class TokenShard:
         """The shard's ids from `start` up to `stop`. Only the blocks that hold them are read and decoded."""
         if not 0 <= start <= stop <= self.offsets[-1]:
             raise IndexError(f"the shard has {self.offsets[-1]} ids")
-        first, after = np.searchsorted(self._block_offsets, start, "right") - 1, np.searchsorted(self._block_offsets, stop)
+        first, after = self._block_offsets.searchsorted(start, "right") - 1, self._block_offsets.searchsorted(stop)
         blocks, checkpoints = self._block_offsets[first : after + 1], self._checkpoints[first : after + 1]
         first_byte = int(checkpoints[0]) // 8
         self._file.seek(self._stream_start + first_byte)
@@ -137,7 +139,9 @@ class TokenShard:
             first = after
 
 
-def _coded_documents(encoded: DataFrame, id_type: str, max_code_bits: int, block_ids: int) -> tuple[DataFrame, np.ndarray]:
+def _coded_documents(
+    encoded: DataFrame, id_type: str, max_code_bits: int, block_ids: int
+) -> tuple[DataFrame, np.ndarray]:
     """Every document coded on its own, so that the sort moves only coded bytes, and the code's lengths."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -149,7 +153,8 @@ def _coded_documents(encoded: DataFrame, id_type: str, max_code_bits: int, block
         stream, byte_offsets, bits = code.encode(ids, offsets)
         blocks = -(-np.diff(offsets) // block_ids)
         checkpoints = bits[split_rows(offsets, block_ids)[:-1]] - np.repeat(8 * byte_offsets[:-1], blocks)
-        return batch["doc_id"], np.diff(offsets), to_binary(checkpoints, offsets_of(blocks)), to_binary(stream, byte_offsets)
+        packed = to_binary(checkpoints, offsets_of(blocks)), to_binary(stream, byte_offsets)
+        return batch["doc_id"], np.diff(offsets), *packed
 
     path = scratch_path(encoded.sparkSession, "coded")
     with scratch_scope(encoded.sparkSession):
@@ -160,7 +165,8 @@ def _coded_documents(encoded: DataFrame, id_type: str, max_code_bits: int, block
         counts = np.zeros(used.max(initial=0) + 1, np.int64)
         counts[used] = uses
         code = CanonicalCode(code_lengths(counts, max_code_bits))
-        coded = map_batches(plain, code_batch, "doc_id long, n_tokens long, checkpoints binary, stream binary", MEGABYTE // 4)
+        # Small batches stay in the processor's cache through the many passes of the coder.
+        coded = map_batches(plain, code_batch, _CODED, MEGABYTE // 4)
         return settle(coded, path), code.lengths
 
 

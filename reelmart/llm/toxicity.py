@@ -81,7 +81,7 @@ def train_toxicity_model(
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The sample is chosen on keys alone, so that no other text is shuffled."""
     texts = docs.select("doc_id", text_key(), "text").where("text IS NOT NULL")
-    marks = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    marks = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
     labelled = texts.drop("text").distinct().join(marks, "doc_id").groupBy("text_key")
     sample = labelled.agg((F.avg("toxic") >= 0.5).cast("int").alias("label")).orderBy("text_key").limit(max_examples)
     return (
@@ -115,7 +115,8 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float) -> dict[int, dict[s
     )
     terms = _terms(examples).groupBy("term").agg(F.expr(f"array({counts}) AS counts"))
     weighted = terms.where(f"counts[{_ALL_FOLDS}].toxic >= 2").selectExpr("term", "inline(counts)").where("toxic >= 2")
-    weighted = weighted.selectExpr("*", "(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / texts) + 1)) / (texts + 4) AS weight")
+    lower_bound = "(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / texts) + 1)) / (texts + 4)"
+    weighted = weighted.withColumn("weight", F.expr(lower_bound))
     candidates = settle(weighted.where(F.col("weight") > toxic_share + (1 - toxic_share) / 5))
 
     is_stem = F.col("term").endswith("-")

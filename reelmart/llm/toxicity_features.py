@@ -73,11 +73,13 @@ def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
     words, data = terms.words, terms.words.data
     listed, weights = pa.array(list(lexicon), pa.large_string()), np.array([*lexicon.values(), 0.0])
     word_weights, stem_weights = (
-        weights[pc.index_in(forms, listed).fill_null(-1).to_numpy()][terms.places] for forms in (terms.plain, terms.stems)
+        weights[pc.index_in(forms, listed).fill_null(-1).to_numpy()][terms.places]
+        for forms in (terms.plain, terms.stems)
     )
     is_second_person = terms.per_word(pc.is_in(terms.plain, pa.array(_SECOND_PERSON, pa.large_string())))
     is_stretched = np.zeros(len(data) + 2, bool)
-    is_stretched[2:-2] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & ((data[2:] | 0x20) - np.uint8(ord("a")) < 26)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_stretched[2:-2] = is_letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     is_stretched[words.byte_offsets] = is_stretched[words.byte_offsets + 1] = False
 
     def word_rate(flags: np.ndarray) -> np.ndarray:

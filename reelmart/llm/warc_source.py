@@ -97,7 +97,9 @@ def _header_test(predicate: api.Filter) -> Callable[[dict], bool | None] | None:
     if isinstance(predicate, api.EqualNullSafe):
         return lambda row: row[name] == predicate.value
     compare = _COMPARISONS.get(type(predicate))
-    return compare and (lambda row: None if None in (row[name], predicate.value) else compare(row[name], predicate.value))
+    if not compare:
+        return None
+    return lambda row: None if None in (row[name], predicate.value) else compare(row[name], predicate.value)
 
 
 class WarcReader(api.DataSourceReader):

@@ -34,10 +34,12 @@ def archive_pages(
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "digest"))))
     large = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    groups = large.groupBy("digest").agg(F.min(F.struct("page_id", "record_id", "url")).alias("first"), F.max("page_id").alias("last"))
+    first = F.min(F.struct("page_id", "record_id", "url")).alias("first")
+    groups = large.groupBy("digest").agg(first, F.max("page_id").alias("last"))
     originals = settle(groups.where("first.page_id < last").drop("last"))
 
     def if_revisit(value: Column | str) -> Column:
@@ -71,7 +73,7 @@ def _record_id(identity: Column) -> Column:
 
 
 def read_pages(spark: SparkSession, folder: str, content: Column | None = None) -> DataFrame:
-    """Per archived page: `page_id`, `url`, `record_type`, `refers_to` (for a revisit, its response's page) and `content`.
+    """Per page: `page_id`, `url`, `record_type`, `refers_to` (for a revisit, its response's page) and `content`.
 
     `content` is computed from the `payload` of responses, by default the html, and a revisit gets that of its
     response: null if the folder lacks it. Other kinds of record are skipped.
@@ -89,4 +91,5 @@ def read_pages(spark: SparkSession, folder: str, content: Column | None = None)
     responses = pages.where("record_type = 'response'")
     held = responses.selectExpr("holder", "page_id AS refers_to", "content").dropDuplicates(["holder"])
     revisits = skew_join(pages.where("record_type = 'revisit'").drop("content"), held, "holder", "left")
-    return revisits.unionByName(responses, allowMissingColumns=True).select("page_id", "url", "record_type", "refers_to", "content")
+    both = revisits.unionByName(responses, allowMissingColumns=True)
+    return both.select("page_id", "url", "record_type", "refers_to", "content")

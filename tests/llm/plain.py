@@ -4,6 +4,7 @@ import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterable
 
 import xxhash
 
@@ -94,3 +95,8 @@ def ngrams(text: str | None, order: int) -> list[tuple]:
     """Each token of a text with the tokens before it. An end mark follows the words, and start marks precede."""
     tokens = [" start"] * (order - 1) + lower_words(text) + [" end"]
     return [tuple(tokens[start : start + order]) for start in range(len(tokens) - order + 1)]
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
