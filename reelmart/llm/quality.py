@@ -19,8 +19,8 @@ FEATURES = {
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_non_letters / word_chars))": 0.06,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.16,
-    "asin(sqrt(n_repeat_words / n_words))": 0.14,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.22,
+    "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
 
 
