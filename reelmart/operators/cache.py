@@ -43,8 +43,3 @@ def probe(listings: DataFrame, cache: DataFrame) -> DataFrame:
     return keys.join(statuses, "lookup_key", "left").selectExpr(
         "lookup_key", "num_movies", "status IS NOT NULL AS cached", "status"
     )
-
-
-def replace_answers(cache: DataFrame, answers: DataFrame) -> DataFrame:
-    """The cache with `answers` added, in place of any entries under the same keys."""
-    return cache.join(answers, "lookup_key", "left_anti").unionByName(answers.select(cache.columns))

@@ -1,6 +1,6 @@
 """Changes to the movies table: upserts, patches, and the rule that an `imdb_id` has one holder.
 
-Every function takes the present table and returns the next one; the jobs do the writing.
+Every function takes the present table and returns rows of the next one; the jobs do the writing.
 """
 
 from collections.abc import Sequence
@@ -148,6 +148,11 @@ def patch(movies: DataFrame, patches: DataFrame, key: str = "movie_id") -> DataF
     return merged.withColumns({**values, "outcome": outcome}).select(*movies.columns, "outcome")
 
 
+def patched_movies(movies: DataFrame, patches: DataFrame) -> DataFrame:
+    """Only the rows that a `patch` by `movie_id` changes."""
+    return patch(narrowed(movies, patches, "movie_id"), patches).where("outcome = 'changed'")
+
+
 def change_preview(movies: DataFrame, links: DataFrame, genres: DataFrame, listings: DataFrame) -> DataFrame:
     """The movies that are `new` in a file, `unlisted` by it or `changed`, without writing anything.
 

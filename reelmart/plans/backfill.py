@@ -1,7 +1,8 @@
 """The backfill: look up incomplete movies, most-rated first, and patch their metadata.
 
 Every movie that a run handles gets a row in the store's `backfill_log`, saved together with its patch.
-A quota or key error from the provider ends a run after its next save.
+A quota or key error from the provider ends a run after its next save. The movies whose keys it left unasked are
+neither cached nor logged, so the next run takes them up.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from reelmart.functions.measures import INCOMPLETE
 from reelmart.operators.cache import cached_keys, with_metadata
 from reelmart.operators.joins import skew_join
 from reelmart.operators.listings import with_lookup_key
-from reelmart.operators.movies import any_value, granted_ids, patch
+from reelmart.operators.movies import any_value, granted_ids, patched_movies
 from reelmart.operators.ordering import numbered, top_k
 from reelmart.plans.counts import counted, new_run_id, record_counts, run_counts
 from reelmart.plans.lookups import CACHE, update_cache
@@ -74,11 +75,19 @@ class _Round:
         keyed = with_lookup_key(candidates)
         lookups = keyed.groupBy("lookup_key", "title", "title_year").agg(F.min("place").alias("priority"))
         answers = update_cache(store, lookups, self._provider, BACKFILL_POLICY, retry_failed=self._retry_failed)
+        may_go_on = answers.where("source = 'halted'").isEmpty()
+        if not may_go_on:
+            keyed = skew_join(keyed, self._settled_keys(keyed, answers), "lookup_key", "left_semi")
         with store.change(_job(self._run), self._number) as change:
             log = change.append(BACKFILL_LOG, self._log_rows(keyed, store[CACHE]))
-            change.replace("movies", patch(store["movies"], log))
+            change.update("movies", patched_movies(store["movies"], log), "movie_id")
         self._holders = self._holders.union(log.select("movie_id", "imdb_id"))
-        return answers.where("source = 'halted'").isEmpty()
+        return may_go_on
+
+    def _settled_keys(self, keyed: DataFrame, answers: DataFrame) -> DataFrame:
+        """The keys that were just answered or needed no call."""
+        needless = cached_keys(self._run.store[CACHE], keyed, retry_failed=self._retry_failed)
+        return needless.union(answers.select("lookup_key"))
 
     def _log_rows(self, keyed: DataFrame, cache: DataFrame) -> DataFrame:
         hits = cached_keys(self._cache_before, keyed).withColumn("hit", F.lit(True))

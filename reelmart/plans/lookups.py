@@ -1,6 +1,7 @@
 """Jobs that fill and mend the store's lookup cache."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 from itertools import chain
 
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.titles import key_title, key_year
-from reelmart.operators.cache import cached_keys, passing_failures, replace_answers
+from reelmart.operators.cache import cached_keys, passing_failures
+from reelmart.operators.listings import accepted_listings, distinct_lookups
 from reelmart.operators.responses import logged_answers
 from reelmart.scratch import materialize
 from reelmart.sources.cache_files import CacheFiles
-from reelmart.sources.fetching import LOAD_POLICY, LookupPolicy
-from reelmart.sources.providers import NOT_FOUND_PAYLOAD, OfflineProvider, Provider, same_answer
+from reelmart.sources.fetching import LOAD_POLICY, Fetcher, LookupPolicy
+from reelmart.sources.providers import NOT_FOUND_PAYLOAD, LiveProvider, OfflineProvider, Provider, same_answer
 from reelmart.sources.store import Store
 
 CACHE = "lookup_cache"
@@ -24,11 +26,7 @@ def _save_answers(store: Store, batches: Iterable[DataFrame], *, replacing: bool
     saved = []
     for batch in batches:
         with store.change() as change:
-            if replacing:
-                saved.append(materialize(batch))
-                change.replace(CACHE, replace_answers(store[CACHE], saved[-1]))
-            else:
-                saved.append(change.append(CACHE, batch))
+            saved.append(change.update(CACHE, batch, "lookup_key") if replacing else change.append(CACHE, batch))
     return reduce(DataFrame.unionByName, saved)
 
 
@@ -55,6 +53,16 @@ def update_cache(
     return _save_answers(store, (provider or OfflineProvider()).answer(due, policy), replacing=retrying)
 
 
+def fetch_uncached(store: Store, listed: DataFrame, fetcher: Fetcher, **limits: float) -> DataFrame:
+    """Ask the live provider for every uncached key of a movie file ahead of its load, and return the answers.
+
+    `limits` are the call rate, tasks and timeout of a `LiveProvider`. Keys behind a halt stay uncached, so running
+    this again, as on the next day's quota, goes on where it stopped.
+    """
+    lookups = distinct_lookups(accepted_listings(listed))
+    return update_cache(store, lookups, LiveProvider(fetcher, **limits), replace(LOAD_POLICY, marks_unasked=False))
+
+
 def retry_failed_lookups(store: Store, provider: Provider) -> DataFrame:
     """Ask again for every key whose cached answer is a skip, a quota error or another passing failure.
 

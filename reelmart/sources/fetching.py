@@ -48,15 +48,19 @@ _MAX_WAVE_KEYS = 50_000
 
 @dataclass(frozen=True)
 class LookupPolicy:
-    """How a job asks: whether a failed title is searched for, the seconds between calls, and what halts it."""
+    """How a job asks: whether a failed title is searched for, the seconds between calls, and what halts it.
+
+    With `marks_unasked`, the keys behind a halt are answered as skipped; without, they stay open for the next run.
+    """
 
     search: bool
     pause: float
     halt_phrases: tuple[str, ...] = ("limit", "invalid api key")
+    marks_unasked: bool = True
 
 
 LOAD_POLICY = LookupPolicy(search=True, pause=0.12)
-BACKFILL_POLICY = LookupPolicy(search=False, pause=0.15, halt_phrases=BACKFILL_HALT_PHRASES)
+BACKFILL_POLICY = LookupPolicy(search=False, pause=0.15, halt_phrases=BACKFILL_HALT_PHRASES, marks_unasked=False)
 
 
 @dataclass
@@ -106,21 +110,22 @@ class HaltSignal:
         self._uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
 
     @cached_property
-    def _marker(self) -> tuple[fs.FileSystem | None, str]:
-        try:
-            return fs.FileSystem.from_uri(self._uri)
-        except (pa.ArrowException, OSError) as error:
-            warnings.warn(f"tasks cannot signal a halt to one another: {error}", stacklevel=1)
-            return None, self._uri
+    def _marker(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self._uri)
 
     def give(self) -> None:
-        system, path = self._marker
-        if system:
-            system.open_output_stream(path).close()
+        self._on_marker(lambda system, path: system.open_output_stream(path).close())
 
     def is_given(self) -> bool:
-        system, path = self._marker
-        return bool(system) and system.get_file_info(path).type != fs.FileType.NotFound
+        return bool(self._on_marker(lambda system, path: system.get_file_info(path).is_file))
+
+    def _on_marker(self, action: Callable[[fs.FileSystem, str], bool | None]) -> bool | None:
+        """A failure only warns, since a failed task would repeat the calls that it has already paid for."""
+        try:
+            return action(*self._marker)
+        except (pa.ArrowException, OSError) as error:
+            warnings.warn(f"tasks cannot signal a halt to one another: {error}", stacklevel=1)
+            return None
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ class Provider(Protocol):
         """Give each distinct lookup (`lookup_key`, `title`, `title_year`) one row, failure or not.
 
         The rows have `lookup_key`, `payload` and `source`. They come in one or more batches, and the caller
-        saves each before it takes the next.
+        saves each before it takes the next. Keys behind a halt are left out if the policy says so.
         """
 
 
@@ -104,7 +104,8 @@ class LiveProvider:
         )
         source = F.when(F.col("halts"), "halted").when(F.col("fetched"), "live").otherwise("skipped")
         for batch in fetch_under_quota(lookups, self.fetcher, policy, self.tasks, self.timeout):
-            yield batch.select("lookup_key", payload.alias("payload"), source.alias("source"))
+            answered = batch if policy.marks_unasked else batch.where("fetched")
+            yield answered.select("lookup_key", payload.alias("payload"), source.alias("source"))
 
 
 @dataclass(frozen=True)

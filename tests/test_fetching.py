@@ -193,3 +193,5 @@ def test_a_halt_signal_is_seen_by_others_and_harmless_where_it_cannot_be_given(t
     with pytest.warns(UserWarning):
         unreachable.give()
     assert not unreachable.is_given()
+    with pytest.warns(UserWarning):
+        fetching.HaltSignal(f"file:{tmp_path}/no folder/halt").give()
