@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import split_off
+from reelmart.operators.joins import narrowed
 
 SITTINGS = "user_id bigint, start_ts bigint, end_ts bigint, num_events bigint"
 
 
 def add_to_sittings(sittings: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sittings after new `events` (`user_id`, `rating_ts`), which may be of any age.
+    """All sittings of the users who have new `events` (`user_id`, `rating_ts`), which may be of any age.
 
     Events in one slot of `gap_seconds` always share a sitting, so they are first summed up per slot. The
     window over a user then sees at most two rows per slot of the calendar, even for a bulk rater.
@@ -21,7 +21,7 @@ def add_to_sittings(sittings: DataFrame, events: DataFrame, gap_seconds: int) ->
     )
     in_time = Window.partitionBy("user_id").orderBy("start_ts")
     pause = F.col("start_ts") - F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    touched, untouched = split_off(sittings, events, "user_id")
+    touched = narrowed(sittings, events, "user_id").join(events.select("user_id").distinct(), "user_id", "left_semi")
     return (
         touched.unionByName(spans)
         .withColumn("opens", pause > gap_seconds)
@@ -30,5 +30,4 @@ def add_to_sittings(sittings: DataFrame, events: DataFrame, gap_seconds: int) ->
         .agg(F.min("start_ts"), F.max("end_ts"), F.sum("num_events"))
         .drop("sitting")
         .toDF(*sittings.columns)
-        .union(untouched)
     )

@@ -1,4 +1,7 @@
-"""Streams that keep the store's own tables current, by the same rules as the batch load."""
+"""Streams that keep the store's own tables current, by the same rules as the batch load.
+
+A batch writes only the rows that it adds or changes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import sized, skew_join
 from reelmart.operators.listings import accepted_listings, with_lookup_key
-from reelmart.operators.movies import last_known, patch, upsert
+from reelmart.operators.movies import last_known, patched_movies, upsert
 from reelmart.operators.responses import answered_metadata
 from reelmart.plans.load import save_genres, save_ratings
 from reelmart.schemas import DETAILS
@@ -30,7 +33,8 @@ def upsert_movies(listed: DataFrame, sink: StoreSink) -> StreamingQuery:
     store = sink.store
 
     def save(listings: DataFrame, change: Change) -> None:
-        change.replace("movies", upsert(store["movies"], listings))
+        changed = upsert(store["movies"], listings).where("action IN ('inserted', 'updated')")
+        change.update("movies", changed, "movie_id")
         save_genres(store, change, listings)
 
     return sink.start(accepted_listings(listed), save)
@@ -50,9 +54,8 @@ def patch_movies(responses: DataFrame, sink: StoreSink) -> StreamingQuery:
     def save(answers: DataFrame, change: Change) -> None:
         movies = store["movies"]
         patches = skew_join(with_lookup_key(movies).select("movie_id", "lookup_key"), answers, "lookup_key")
-        change.replace("movies", patch(movies, sized(patches)))
-        untouched = reply_counts(store).join(answers, "lookup_key", "left_anti")
-        change.replace(REPLY_COUNTS, untouched.union(answers.select(untouched.columns)))
+        change.update("movies", patched_movies(movies, sized(patches)), "movie_id")
+        change.update(REPLY_COUNTS, answers.select("lookup_key", "num_replies"), "lookup_key")
 
     return sink.start(newest, save, mode="update")
 

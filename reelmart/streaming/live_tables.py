@@ -47,9 +47,11 @@ def track_top_movies(
 
     def save(batch: DataFrame, change: Change) -> None:
         more = rating_totals(batch, "movie_id")
-        totals = add_totals(store.saved_or_empty(LEADERBOARD_TOTALS, more.schema), more, "movie_id")
-        saved = change.replace(LEADERBOARD_TOTALS, totals)
-        change.replace(LEADERBOARD, top_movies(store["movies"], saved, min_ratings, k))
+        before = store.saved_or_empty(LEADERBOARD_TOTALS, more.schema)
+        raised = add_totals(before.join(more, "movie_id", "left_semi"), more, "movie_id")
+        saved = change.update(LEADERBOARD_TOTALS, raised, "movie_id")
+        totals = saved.union(before.join(saved, "movie_id", "left_anti"))
+        change.replace(LEADERBOARD, top_movies(store["movies"], totals, min_ratings, k))
 
     return sink.start(_first_versions(ratings), save, mode="update")
 
@@ -90,7 +92,7 @@ def track_sittings(ratings: DataFrame, sink: StoreSink, gap_seconds: int = 1800)
     events = ratings.where(has_plausible_time()).select(*RATING_KEY).dropna().dropDuplicates()
 
     def save(batch: DataFrame, change: Change) -> None:
-        change.replace(RATING_SITTINGS, add_to_sittings(sittings(store), batch, gap_seconds))
+        change.update(RATING_SITTINGS, add_to_sittings(sittings(store), batch, gap_seconds), "user_id")
 
     return sink.start(events, save)
 

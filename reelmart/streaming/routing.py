@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelmart.functions.measures import SECONDS_PER_DAY, has_plausible_time, rating_month
-from reelmart.operators.joins import SkewedTable
+from reelmart.operators.joins import SkewedTable, skew_join
 from reelmart.operators.listings import accepted_listings
 from reelmart.operators.ordering import in_chunks, with_running_max
 from reelmart.operators.ratings import usable_ratings
@@ -15,17 +15,18 @@ from reelmart.scratch import materialize
 from reelmart.sources.store import Change, Store
 from reelmart.streaming.sink import StoreSink
 
-ARRIVED, RELEASED, WAITING = "arrived_movies", "released_ratings", "waiting_ratings"
+ARRIVED, RELEASED, HELD, HOLDS = "arrived_movies", "released_ratings", "held_ratings", "rating_holds"
 ON_TIME, LATE, CLOCK = "on_time_ratings", "late_ratings", "rating_clock"
 
 _DELAYED_RATINGS = StructType([*RATINGS_RAW, StructField("delay_seconds", LongType())])
+_HELD_RATINGS = StructType([*RATINGS_RAW, StructField("batch_no", LongType())])
 
 
 def hold_early_ratings(ratings: DataFrame, listed: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Release each rating once, as soon as its movie is stored or has arrived; until then it waits.
 
-    The waiting ratings are a table. A join of the two streams would keep every rating in its state for
-    good, and all of one movie's in one task.
+    Early ratings are appended to a table, and another notes per movie the first batch whose ratings still wait.
+    A join of the two streams would keep every rating in its state for good, and all of one movie's in one task.
     """
     store = sink.store
     movie_ids = accepted_listings(listed).select("movie_id")
@@ -36,14 +37,27 @@ def hold_early_ratings(ratings: DataFrame, listed: DataFrame, sink: StoreSink) -
         known = store["movies"].select("movie_id").union(_arrived_movies(store))
         unseen = batch.where("user_id IS NULL").select("movie_id").distinct().join(known, "movie_id", "left_anti")
         known = known.union(change.append(ARRIVED, unseen))
-        held = store.saved_or_empty(WAITING, RATINGS_RAW).unionByName(batch.where("user_id IS NOT NULL"))
-        pending = SkewedTable(held, "movie_id")
-        change.append(RELEASED, pending.join(known, "left_semi").select(held.columns))
-        change.replace(WAITING, pending.join(known, "left_anti").select(held.columns))
+        rated = SkewedTable(batch.where("user_id IS NOT NULL"), "movie_id")
+        batch_no = F.lit(store.steps_done(sink.job)).cast("long")
+        early = change.append(HELD, rated.join(known, "left_anti").withColumn("batch_no", batch_no))
+        holds = _open_holds(store)
+        ended = materialize(holds.join(known, "movie_id", "left_semi"))
+        begun = early.select("movie_id").distinct().join(holds, "movie_id", "left_anti").withColumn("since", batch_no)
+        change.append(RELEASED, _held_for(store, ended).unionByName(rated.join(known, "left_semi")))
+        change.update(HOLDS, begun.unionByName(ended.select("movie_id"), allowMissingColumns=True), "movie_id")
 
     return sink.start(arrivals, save)
 
 
+def _open_holds(store: Store) -> DataFrame:
+    return store.saved_or_empty(HOLDS, "movie_id bigint, since bigint").where("since IS NOT NULL")
+
+
+def _held_for(store: Store, holds: DataFrame) -> DataFrame:
+    held = skew_join(store.saved_or_empty(HELD, _HELD_RATINGS), holds, "movie_id")
+    return held.where("batch_no >= since").select(RATINGS_RAW.names)
+
+
 def _arrived_movies(store: Store) -> DataFrame:
     return store.saved_or_empty(ARRIVED, "movie_id bigint")
 
@@ -51,7 +65,7 @@ def _arrived_movies(store: Store) -> DataFrame:
 def holding_summary(store: Store) -> DataFrame:
     """Per rated movie: whether it is `stored`, has `arrived` or is `missing`, and its ratings by fate."""
     released = store.saved_or_empty(RELEASED, RATINGS_RAW).selectExpr("movie_id", "false AS waits")
-    waiting = store.saved_or_empty(WAITING, RATINGS_RAW).selectExpr("movie_id", "true AS waits")
+    waiting = _held_for(store, _open_holds(store)).selectExpr("movie_id", "true AS waits")
     states = (
         store["movies"].selectExpr("movie_id", "true AS stored")
         .union(_arrived_movies(store).selectExpr("movie_id", "false"))

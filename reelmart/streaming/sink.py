@@ -49,6 +49,11 @@ class StoreSink:
     name: str
     every: str | None = None
 
+    @property
+    def job(self) -> str:
+        """The name under which the store counts the saved batches."""
+        return f"stream/{self.name}"
+
     def start(
         self, stream: DataFrame, save: Callable[[DataFrame, Change], object], mode: str = "append"
     ) -> StreamingQuery:
@@ -56,7 +61,7 @@ class StoreSink:
 
         After a failure Spark offers the last batch again; one that had been saved is then passed over.
         """
-        store, job = self.store, f"stream/{self.name}"
+        store, job = self.store, self.job
 
         def save_once(batch: DataFrame, batch_id: int) -> None:
             saved = store.steps_done(job)
