@@ -1,4 +1,4 @@
-"""Movies that the same people rate. Both measures are exact, and every user counts, however active."""
+"""Movies that the same people rate. All values are exact, and every user counts, however active."""
 
 import math
 
@@ -10,6 +10,12 @@ from reelmart.operators.co_ratings import Wanted, co_rating_products
 from reelmart.operators.joins import skew_join
 from reelmart.scratch import materialize
 
+# A pair at the least overlap shares this many MinHash buckets on average, and none with a chance of about 0.5%.
+_EXPECTED_BUCKETS = 6
+# Pairs whose estimated overlap is more than so many standard errors too low are not counted out.
+_STANDARD_ERRORS = 3
+_CROWDED_BUCKET = 32
+
 
 def _audiences(values: DataFrame, min_raters: int) -> DataFrame:
     """Per movie with enough `raters`, their number and the `length` of the movie's vector."""
@@ -37,13 +43,17 @@ def similar_movies(
     return both_ways.select("movie_id", place, "other_id", "shared_raters", "similarity").where(F.col("place") <= k)
 
 
-def shared_audiences(ratings: DataFrame, *, min_raters: int = 20, min_overlap: float = 0.25) -> DataFrame:
-    """The pairs of movies whose common raters make up at least `min_overlap` of the raters of either."""
-    values = materialize(ratings.select("user_id", "movie_id").distinct()).withColumn("value", F.lit(1.0))
-    audiences = materialize(_audiences(values, min_raters))
+def _memberships(ratings: DataFrame) -> DataFrame:
+    return materialize(ratings.select("user_id", "movie_id").distinct()).withColumn("value", F.lit(1.0))
+
+
+def _shared_by_product(members: DataFrame, audiences: DataFrame, min_raters: int, min_overlap: float) -> DataFrame:
     # An overlap of J means that the cosine of the two audiences is at least 2J / (1 + J).
     min_cosine = 2 * min_overlap / (1 + min_overlap)
-    pairs = _cosines(values, audiences, Wanted(max(1, math.floor(min_cosine * min_raters)), min_cosine))
+    return _cosines(members, audiences, Wanted(max(1, math.floor(min_cosine * min_raters)), min_cosine)).drop("dot")
+
+
+def _overlapping(pairs: DataFrame, audiences: DataFrame, min_overlap: float) -> DataFrame:
     sizes = audiences.select("movie_id", "raters")
     return (
         pairs.join(sizes, "movie_id")
@@ -52,3 +62,61 @@ def shared_audiences(ratings: DataFrame, *, min_raters: int = 20, min_overlap: f
         .select("movie_id", "other_id", "shared_raters", "overlap")
         .where(F.col("overlap") >= min_overlap)
     )
+
+
+def shared_audiences(ratings: DataFrame, *, min_raters: int = 20, min_overlap: float = 0.25) -> DataFrame:
+    """All pairs of movies whose common raters make up at least `min_overlap` of the raters of either."""
+    members = _memberships(ratings)
+    audiences = materialize(_audiences(members, min_raters))
+    return _overlapping(_shared_by_product(members, audiences, min_raters, min_overlap), audiences, min_overlap)
+
+
+def likely_shared_audiences(ratings: DataFrame, *, min_raters: int = 20, min_overlap: float = 0.25) -> DataFrame:
+    """About 99% of the `shared_audiences`, with exact values, at a cost that does not grow with users' activity.
+
+    Each movie's audience is sketched by MinHash, and every two neighbouring hashes name a bucket. Movies that share
+    a bucket, are near enough in size and agree in enough hashes have their common raters counted. A crowded bucket
+    is not paired up: its movies go through the exact matrix product.
+    """
+    if not 0.1 <= min_overlap <= 1:
+        raise ValueError("sketches suit overlaps of 0.1 or more; use shared_audiences")
+    hashes = math.ceil(_EXPECTED_BUCKETS / min_overlap**2)
+    members = _memberships(ratings)
+    minima = ", ".join(f"min(xxhash64({number}, user_id))" for number in range(hashes))
+    sketches = members.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr(f"array({minima}) AS sketch"))
+    sketches = materialize(sketches.where(F.col("raters") >= min_raters))
+
+    names = f"explode(transform(sketch, (least, at) -> xxhash64(least, sketch[(at + 1) % {hashes}]))) AS bucket"
+    entries = sketches.selectExpr("movie_id", names)
+    entries = materialize(skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    is_crowded = F.col("count") > _CROWDED_BUCKET
+    pairs = _shared_by_counting(members, _promising_pairs(entries.where(~is_crowded), sketches, hashes, min_overlap))
+    if not entries.where(is_crowded).isEmpty():
+        crowd = sketches.join(entries.where(is_crowded), "movie_id", "left_semi")
+        crowd = materialize(crowd.selectExpr("movie_id", "raters", "sqrt(raters) AS length"))
+        pairs = pairs.union(_shared_by_product(members, crowd, min_raters, min_overlap)).distinct()
+    return _overlapping(pairs, sketches, min_overlap)
+
+
+def _promising_pairs(entries: DataFrame, sketches: DataFrame, hashes: int, min_overlap: float) -> DataFrame:
+    """(`movie_id`, `other_id`) with the smaller audience first."""
+    others = entries.selectExpr("bucket", "movie_id AS other_id")
+    neighbours = entries.join(others, "bucket").where("movie_id < other_id")
+    least_agreement = hashes * min_overlap - _STANDARD_ERRORS * math.sqrt(hashes * min_overlap * (1 - min_overlap))
+    return (
+        neighbours.select("movie_id", "other_id")
+        .distinct()
+        .join(sketches, "movie_id")
+        .join(sketches.toDF("other_id", "other_raters", "other_sketch"), "other_id")
+        .where(f"least(raters, other_raters) / greatest(raters, other_raters) >= {min_overlap}")
+        .where(f"size(array_intersect(sketch, other_sketch)) >= {least_agreement}")
+        .selectExpr("if(raters <= other_raters, array(movie_id, other_id), array(other_id, movie_id)) AS pair")
+        .selectExpr("pair[0] AS movie_id", "pair[1] AS other_id")
+    )
+
+
+def _shared_by_counting(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    raters = skew_join(members.drop("value"), materialize(pairs), "movie_id")
+    common = raters.join(members.selectExpr("user_id", "movie_id AS other_id"), ["user_id", "other_id"])
+    ordered = common.selectExpr("least(movie_id, other_id) AS movie_id", "greatest(movie_id, other_id) AS other_id")
+    return ordered.groupBy(ordered.columns).agg(F.count("*").alias("shared_raters"))

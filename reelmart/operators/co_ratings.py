@@ -20,6 +20,7 @@ from reelmart.scratch import materialize
 
 _TILE = ("row_block", "column_block")
 _PAIRS = "movie_id bigint, other_id bigint, shared_raters bigint, dot double"
+_CELL = np.dtype([("row", np.int64), ("column", np.int64), ("shared", np.int64), ("dot", np.float64)])
 _PRODUCTS_AT_ONCE = 250_000
 # A tile is split once it is this many times as large as planned.
 _OVERSIZE = 4
@@ -29,11 +30,15 @@ _SLACK = 1e-8
 
 @dataclass(frozen=True)
 class Wanted:
-    """The pairs that a caller needs. More may be returned, but none with fewer than `min_shared` raters."""
+    """The pairs that a caller needs. More may be returned, but none with fewer than `min_shared` raters.
+
+    With `lowest_ids_win`, of a movie's pairs with equal dot products only those with the lowest ids are needed.
+    """
 
     min_shared: int = 1
     min_dot: float = -math.inf
     best_per_movie: int | None = None
+    lowest_ids_win: bool = False
 
 
 def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000_000) -> DataFrame:
@@ -41,7 +46,7 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
 
     `values` has one row (`user_id`, `movie_id`, `value`, `raters`) per pair and is read several times. No
     value is 0, and `raters` is the movie's number of rows. A movie that would fill a block has one to itself.
-    The tile of two such movies may be far larger than `tile_rows`; it is split by user and added up by Spark.
+    A tile that turns out far larger than `tile_rows` is split.
     """
     blocks = _block_count(values, tile_rows)
     routed = _routed_to_tiles(values, blocks, tile_rows)
@@ -49,19 +54,18 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
     # Tiles are few and large, so they are dealt out to tasks in turn. Hashing would give some task several.
     tasks = min(blocks * (blocks + 1) // 2, 4 * shuffle_partitions(values.sparkSession))
     low, high = (f"pmod({name}, {blocks})" for name in _TILE)
-    task = F.expr(f"int(({high} * ({high} + 1) DIV 2 + {low} + coalesce(part, 0)) % {tasks})")
+    task = F.expr(f"int(({high} * ({high} + 1) DIV 2 + {low} + part) % {tasks})")
 
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A part's sums are not final, so it cannot tell which pairs matter.
-        *_, part = key
-        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if part.is_valid else wanted)
+        # Sums over some of the users cannot tell which pairs matter.
+        *_, by_user = key
+        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if by_user.as_py() else wanted)
 
     return (
-        skew_join(routed, materialize(parts), _TILE, "left")
-        .selectExpr(*routed.columns, "pmod(xxhash64(user_id), parts) AS part")
+        _in_parts(skew_join(routed, materialize(parts), _TILE, "left"), blocks)
         .withColumn("task", task)
         .repartitionById(tasks, "task")
-        .groupBy("task", *_TILE, "part")
+        .groupBy("task", *_TILE, "part", "by_user")
         .applyInArrow(multiply, _PAIRS)
         .groupBy("movie_id", "other_id")
         .agg(F.sum("shared_raters").alias("shared_raters"), F.sum("dot").alias("dot"))
@@ -96,6 +100,27 @@ def _routed_to_tiles(values: DataFrame, blocks: int, tile_rows: int) -> DataFram
     )
 
 
+def _in_parts(routed: DataFrame, blocks: int) -> DataFrame:
+    """Give each rating the `part`, or parts, of its tile that need it.
+
+    A tile of two ordinary blocks is cut by movie on both sides, like the whole product, so that its sums stay final
+    and a very active user is spread. A tile with a lone movie on one side is cut `by_user`, and Spark adds up the
+    parts; each of them has at most one pair per movie.
+    """
+    has_lone_movie = f"row_block < 0 OR column_block >= {blocks}"
+    by_user = F.expr(f"parts IS NOT NULL AND ({has_lone_movie})")
+    sized = routed.withColumn("by_user", by_user).fillna(1, ["parts"])
+    paired = sized.selectExpr(
+        "*",
+        "pmod(xxhash64(movie_id, parts), parts) AS own",
+        "explode(sequence(0L, if(by_user, 0, parts - 1))) AS other",
+    )
+    sided = paired.withColumn("side", F.expr("if(side = 0, int(own > other) - int(own < other), side)"))
+    by_movie = "if(side > 0, other * parts + own, own * parts + other)"
+    part = f"if(by_user, pmod(xxhash64(user_id), parts), {by_movie})"
+    return sided.withColumn("part", F.expr(part)).drop("parts", "own", "other")
+
+
 def _block_count(values: DataFrame, tile_rows: int) -> int:
     """The fewest blocks that keep an average tile within `tile_rows` and give every task a tile.
 
@@ -136,18 +161,38 @@ def _multiply_tile(tile: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
     vectors = [(rows.vector_of(user), columns.vector_of(user)) for user in dominant]
     in_columns[dominant] = 0
 
-    within_one_block = not side.any()
-    batches = _summed_products(rows, columns, first_in_columns[rows.users], in_columns[rows.users])
-    for row, column, shared, dot in batches:
-        for row_vector, column_vector in vectors:
-            product = row_vector[row] * column_vector[column]
-            shared, dot = shared + (product != 0), dot + product
-        keep = (shared >= wanted.min_shared) & (dot >= wanted.min_dot - _SLACK)
-        kept = np.flatnonzero(keep & (row < column) if within_one_block else keep)
-        if k := wanted.best_per_movie:
-            kept = kept[_among_best(row[kept], dot[kept], k) | _among_best(column[kept], dot[kept], k)]
-        lower, higher = np.sort([rows.movie_ids[row[kept]], columns.movie_ids[column[kept]]], axis=0)
-        yield pa.record_batch({"movie_id": lower, "other_id": higher, "shared_raters": shared[kept], "dot": dot[kept]})
+    def qualifying() -> Iterator[np.ndarray]:
+        batches = _summed_products(rows, columns, first_in_columns[rows.users], in_columns[rows.users])
+        for row, column, shared, dot in batches:
+            for row_vector, column_vector in vectors:
+                product = row_vector[row] * column_vector[column]
+                shared, dot = shared + (product != 0), dot + product
+            keep = (shared >= wanted.min_shared) & (dot >= wanted.min_dot - _SLACK) & (has_two_blocks | (row < column))
+            yield np.rec.fromarrays([row[keep], column[keep], shared[keep], dot[keep]], dtype=_CELL)
+
+    has_two_blocks = side.any()
+    for cells in _best_cells(qualifying(), len(columns.movie_ids), wanted) if wanted.best_per_movie else qualifying():
+        lower, higher = np.sort([rows.movie_ids[cells["row"]], columns.movie_ids[cells["column"]]], axis=0)
+        values = {"movie_id": lower, "other_id": higher, "shared_raters": cells["shared"], "dot": cells["dot"]}
+        yield pa.record_batch(values)
+
+
+def _best_cells(batches: Iterator[np.ndarray], columns: int, wanted: Wanted) -> Iterator[np.ndarray]:
+    """The cells that are among the best of their row or of their column, each once.
+
+    A batch has whole rows, so their best leave at once. The best of the columns are carried through the tile.
+    """
+    leaders, has_left = np.empty(0, _CELL), np.empty(0, bool)
+    to_beat = np.full(columns, -np.inf)
+    for cells in batches:
+        best_of_row = _among_best(cells["row"], cells["column"], cells["dot"], wanted)[0]
+        yield cells[best_of_row]
+        enters = cells["dot"] >= to_beat[cells["column"]]
+        leaders, has_left = np.concatenate([leaders, cells[enters]]), np.concatenate([has_left, best_of_row[enters]])
+        stays, cut_offs = _among_best(leaders["column"], leaders["row"], leaders["dot"], wanted)
+        to_beat[leaders["column"]] = cut_offs
+        leaders, has_left = leaders[stays], has_left[stays]
+    yield leaders[~has_left]
 
 
 def _summed_products(
@@ -170,8 +215,13 @@ def _summed_products(
             yield row, column, counts, np.bincount(slots, rows.values[left] * columns.values[right])
 
 
-def _among_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Which entries score no less than the `k`-th best of their group."""
-    order = np.lexsort((-scores, groups))
+def _among_best(groups: np.ndarray, others: np.ndarray, scores: np.ndarray, wanted: Wanted) -> tuple[np.ndarray, ...]:
+    """Which entries may be among the best of their group, and for each the least score that still may be."""
+    k, order = wanted.best_per_movie, np.lexsort((others, -scores, groups))
     first, end = (np.searchsorted(groups[order], groups, side) for side in ("left", "right"))
-    return scores >= scores[order][np.minimum(first + k, end) - 1] - _SLACK
+    cut_offs = np.where(end - first >= k, scores[order][np.minimum(first + k, end) - 1] - _SLACK, -np.inf)
+    is_best = scores >= cut_offs
+    if wanted.lowest_ids_win:
+        later, earlier = order[k:], order[:-k]
+        is_best[later[(groups[later] == groups[earlier]) & (scores[later] == scores[earlier])]] = False
+    return is_best, cut_offs

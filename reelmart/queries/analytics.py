@@ -87,6 +87,11 @@ def shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.shared_audiences(Dataset(spark, data_dir)["ratings"])
 
 
+def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all of `shared_audiences`, found through sketches, for rating histories too large for the exact way."""
+    return similarity.likely_shared_audiences(Dataset(spark, data_dir)["ratings"])
+
+
 def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stored and delivered movie ids that may be one film."""
     data = Dataset(spark, data_dir)

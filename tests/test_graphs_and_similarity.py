@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from reelmart.analytics.similarity import likely_shared_audiences
 from reelmart.operators import co_ratings
 from reelmart.operators.co_ratings import Wanted, co_rating_products
 from reelmart.operators.fuzzy_titles import similar_titles
@@ -79,6 +80,41 @@ def test_cutting_inside_tiles_keeps_every_movies_best_with_their_ties(table, mat
         assert {pair for pair in own if pair[3] >= second_best} <= set(kept)
 
 
+@pytest.mark.parametrize("equal_values", [False, True])
+def test_a_dense_tile_gives_about_k_pairs_per_movie(table, monkeypatch, equal_values):
+    monkeypatch.setattr(co_ratings, "_PRODUCTS_AT_ONCE", 50)
+    monkeypatch.setattr(co_ratings, "_block_count", lambda values, tile_rows: 1)
+    matrix = np.ones((6, 200)) if equal_values else 1 + np.random.default_rng(0).random((6, 200))
+    pairs = co_rating_products(as_rows(table, matrix), Wanted(best_per_movie=2, lowest_ids_win=True))
+    assert 200 <= pairs.count() <= 2 * 2 * 200
+
+
+def test_a_split_tile_keeps_the_best_pairs_and_not_all(table, monkeypatch):
+    monkeypatch.setattr(co_ratings, "_block_count", lambda values, tile_rows: 2)
+    matrix = np.random.default_rng(0).integers(1, 1000, (5, 200)).astype(float)
+    everything = all_pairs(matrix, 1)
+    kept = set(rows_of(co_rating_products(as_rows(table, matrix), Wanted(best_per_movie=1), tile_rows=100)))
+    best = {max((pair for pair in everything if movie in pair[:2]), key=lambda pair: pair[3]) for movie in range(200)}
+    assert best <= kept <= set(everything)
+    assert len(kept) < len(everything) / 4
+
+
+@pytest.mark.parametrize("fans_of_everything", [0, 12])
+def test_sketches_find_nearly_all_shared_audiences_and_none_wrongly(table, fans_of_everything):
+    draw = random.Random(0)
+    everyone = set(range(-fans_of_everything, 0))
+    audiences = {n: everyone | {n // 3 * 100 + user for user in draw.sample(range(55), 24)} for n in range(240)}
+    expected = {
+        (a, b, len(ours & theirs), overlap)
+        for (a, ours), (b, theirs) in combinations(audiences.items(), 2)
+        if (overlap := len(ours & theirs) / len(ours | theirs)) >= 0.25
+    }
+    ratings = table("ratings", *[(user, movie, 3.0) for movie, users in audiences.items() for user in users])
+    pairs = rows_of(likely_shared_audiences(ratings))
+    assert set(pairs) <= expected
+    assert len(pairs) == len(set(pairs)) >= 0.95 * len(expected) > 50
+
+
 def alike_by_brute_force(movies, records):
     def pieces(title):
         padded = [f" {word.lower()} " for word in re.findall(r"[^\W_]+", title or "")]
