@@ -131,6 +131,13 @@ def test_hidden_matches_are_recovered_and_absent_films_are_left_alone(spark, dat
     assert invented < 0.1
 
 
+@pytest.mark.parametrize("title", ["Silent Harbor Lights Redux", "Silent Hrbr Lights"])
+def test_one_extra_or_badly_misspelt_word_does_not_hide_a_record(table, title):
+    catalog = table("provider_catalog", ("tt1", "Silent Harbor Lights", 1999, "movie", 1))
+    proposals = propose_records(table("movies", (1, title, 1999)), table("lookup_cache"), catalog)
+    assert rows_of(proposals, "imdb_id") == [("tt1",)]
+
+
 def test_held_out_data_has_no_influence(spark, tmp_path_factory):
     tables = odd_tables(seed=3)
     later = {movie[0] for movie in tables["movies"] if (movie[-1] or datetime.min) >= datetime(2021, 1, 1)}
