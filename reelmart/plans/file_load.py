@@ -30,11 +30,12 @@ class DeliveryRefused(Exception):
 
 @dataclass(frozen=True)
 class DeliveredFiles:
-    """Where a delivery lies. Each path is a file or a folder of files."""
+    """Where a delivery lies, each path a file or a folder of files, and whether its quoted cells may span lines."""
 
     movies: str
     ratings: str
     cache: str | None = None
+    multiline: bool = False
 
 
 def _read_rows(spark: SparkSession, files: DeliveredFiles) -> dict[str, DataFrame]:
@@ -42,7 +43,7 @@ def _read_rows(spark: SparkSession, files: DeliveredFiles) -> dict[str, DataFram
     readers = {files.movies: read_movie_files, files.ratings: read_rating_files}
 
     def read(path: str) -> DataFrame:
-        return materialize(readers[path](spark, path))
+        return materialize(readers[path](spark, path, multiline=files.multiline))
 
     present = [path for path in readers if SharedPath(spark, path).exists()]
     return dict(zip(present, side_by_side(spark, *[partial(read, path) for path in present])))

@@ -17,11 +17,10 @@ from reelmart.operators.ordering import with_running_sum
 from reelmart.paths import SharedPath
 from reelmart.schemas import no_rows
 from reelmart.scratch import materialize
-from reelmart.sources.text_files import TextFiles
+from reelmart.sources.text_files import TextFiles, list_files
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Spark hands over a JSON string without its quotes, and any other value as JSON text.
-_NOT_A_STRING = r"(?s)^(?:\{.*\}|\[.*\]|true|false|-?[0-9][0-9.eE+-]*)\z"
+_ENTRIES = "map<string, string>"
 
 
 @dataclass(frozen=True)
@@ -43,29 +42,30 @@ def read_cache_files(spark: SparkSession, path: str) -> CacheFiles:
     pieces = materialize(_decoded_pieces(TextFiles(spark, path).lines()))
     # In a whole file every piece decodes, the last one is not cut, and only a lone piece may be empty.
     is_sound = F.expr("entries IS NOT NULL AND (size(entries) > 0 OR (piece = 0 AND NOT cut))")
-    undecodable = (
-        pieces.groupBy("file_name")
-        .agg((F.bool_and(is_sound) & ~F.bool_and("cut")).alias("whole"))
-        .where("NOT whole")
-        .select("file_name")
-    )
+    verdicts = pieces.groupBy("file_name").agg((F.bool_and(is_sound) & ~F.bool_and("cut")).alias("whole"))
+    undecodable = materialize(list_files(spark, path).join(verdicts.where("whole"), "file_name", "left_anti"))
     value = F.col("entry.value")
     answers = (
         skew_join(pieces, undecodable, "file_name", "left_anti")
-        .select("file_name", "piece", F.posexplode("entries"))
+        .select("file_name", "piece", "outlines", F.posexplode("entries"))
+        .withColumn("is_string", F.expr("outlines[pos] = ''"))
         .groupBy(F.col("key").alias("lookup_key"))
-        .agg(F.max(F.struct("file_name", "piece", "pos", "value")).alias("entry"))
+        .agg(F.max(F.struct("file_name", "piece", "pos", "value", "is_string")).alias("entry"))
         .select(
             "lookup_key",
             "entry.file_name",
-            F.when(value.rlike(_NOT_A_STRING), value).otherwise(F.to_json(value.cast("variant"))).alias("payload"),
+            F.when(F.col("entry.is_string"), F.to_json(value.cast("variant"))).otherwise(value).alias("payload"),
         )
     )
     return CacheFiles(answers, undecodable)
 
 
 def _decoded_pieces(lines: DataFrame) -> DataFrame:
-    """Per `piece` of a file, from 0: whether it was `cut` from what follows, and its `entries` if it decodes."""
+    """Per `piece` of a file, from 0: whether it was `cut` from what follows, and its `entries` if it decodes.
+
+    Spark hands over a JSON string without its quotes, and any other value as JSON text. The `outlines` are the
+    values with all strings emptied, so that only a value that is itself a string has an empty one.
+    """
     syntax = F.regexp_replace("line", _JSON_STRING, "")
     opened = F.length(F.translate(syntax, "]}", "")) - F.length(F.translate(syntax, "[{", ""))
     nested = with_running_sum(lines.withColumn("opened", opened), "depth", F.col("opened"), ["file_name"])
@@ -86,6 +86,8 @@ def _decoded_pieces(lines: DataFrame) -> DataFrame:
         with_running_sum(skew_join(marked, unbalanced, "file_name", "left_anti"), "cuts", cuts, ["file_name"])
         .groupBy("file_name", (F.col("cuts") - cuts).alias("piece"))
         .agg(F.array_join(in_order["line"], "\n").alias("text"), F.bool_or("cut").alias("cut"))
-        .select("file_name", "piece", "cut", parse_object(as_object, "map<string, string>").alias("entries"))
+        .withColumn("entries", parse_object(as_object, _ENTRIES))
+        .withColumn("outlines", F.map_values(F.from_json(F.regexp_replace(as_object, _JSON_STRING, '""'), _ENTRIES)))
+        .drop("text")
         .unionByName(unbalanced, allowMissingColumns=True)
     )

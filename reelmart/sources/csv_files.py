@@ -3,6 +3,8 @@
 Spark's CSV reader binds all files to one header and cannot tell an empty extra cell from none. Deliveries
 mix headers, so lines are read as text and each is bound by the header of its own file. A row that cannot
 be loaded is kept with its `problem`, and never fails the read.
+
+Each line is one record, unless `multiline` lets quoted cells span lines. Files are split over tasks either way.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import as_decimal_number, as_integer
 from reelmart.operators.joins import skew_join
+from reelmart.operators.ordering import with_running_max, with_running_sum
 from reelmart.scratch import materialize
 from reelmart.sources.text_files import TextFiles
 
@@ -21,6 +24,7 @@ RATING_HEADER = (("userId", "movieId", "rating"), ("timestamp",))
 
 _BYTE_ORDER_MARK = "\ufeff"
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*),'
+_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def _cells(line: Column) -> Column:
@@ -35,12 +39,38 @@ def _text(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
 
 
-def _read_cells(spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str]) -> DataFrame:
-    """One row per data line, with a column `NAME_text` per header name and any `problem` of its layout."""
-    files = TextFiles(spark, path)
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join verbatim lines into records, which keep the columns of lines; `line_no` then counts records.
+
+    Whether a line ends inside quotes may depend on how it began. Either both beginnings lead to the same end,
+    or the line keeps or flips the state. So the state after a line follows from the last line of the first kind
+    and the flips since, which running totals give without a pass through the file in order.
+    """
+    opens = F.col("line").rlike(_ENDS_IN_QUOTES)
+    stays_open = F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES)
+    counted = with_running_sum(lines, "flips", (opens & ~stays_open).cast("int"), ["file_name"])
+    fixed = F.when(opens == stays_open, 2 * F.col("line_no") + (opens.cast("int") + F.col("flips")) % 2)
+    anchored = with_running_max(materialize(counted), "last_fixed", fixed, ["file_name"])
+    marked = anchored.withColumn("ends", 1 - (F.zeroifnull("last_fixed") + F.col("flips")) % 2)
+    marked = materialize(marked.where(r"ends = 0 OR line NOT IN ('', '\r')"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("src_pos", "line")))["line"], "\n")
+    return (
+        with_running_sum(marked, "ended", F.col("ends"), ["file_name"])
+        .groupBy("file_name", (F.col("ended") - F.col("ends")).alias("line_no"))
+        .agg(F.rtrim(text, F.lit("\r")).alias("line"), F.min("src_pos").alias("src_pos"))
+    )
+
+
+def _read_cells(
+    spark: SparkSession, path: str, multiline: bool, required: Sequence[str], optional: Sequence[str]
+) -> DataFrame:
+    """One row per record, with a column `NAME_text` per header name and any `problem` of its layout."""
+    files = TextFiles(spark, path, verbatim=multiline)
+    records = materialize(_whole_records(files.lines())) if multiline else files.lines()
+    headers = records.where("line_no = 0") if multiline else files.first_lines()
     wanted = [*required, *optional]
     header = F.transform(_cells(F.regexp_replace("line", f"^{_BYTE_ORDER_MARK}", "")), _text)
-    layouts = files.first_lines().withColumn("header", header).selectExpr(
+    layouts = headers.withColumn("header", header).selectExpr(
         "file_name",
         "array_size(header) AS width",
         *[f"CAST(array_position(header, '{name}') - 1 AS int) AS {name}_at" for name in wanted],
@@ -49,7 +79,7 @@ def _read_cells(spark: SparkSession, path: str, required: Sequence[str], optiona
         F.array_size("cells") > F.col("width"), "extra_cells"
     )
     return (
-        skew_join(files.lines().where("line_no > 0"), materialize(layouts), "file_name")
+        skew_join(records.where("line_no > 0"), materialize(layouts), "file_name")
         .withColumn("cells", _cells(F.col("line")))
         .select(
             "src_pos",
@@ -80,7 +110,7 @@ def _typed_rows(cells: DataFrame, values: Mapping[str, Column], problems: Mappin
     )
 
 
-def read_movie_files(spark: SparkSession, path: str) -> DataFrame:
+def read_movie_files(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The rows of the movie file or folder at `path`; raises `FileNotFoundError` if it is missing.
 
     `problem` is `missing_column`, `extra_cells`, `bad_id` or `no_title`, and `bad_line` is then the text.
@@ -91,10 +121,10 @@ def read_movie_files(spark: SparkSession, path: str) -> DataFrame:
         "genres": F.col("genres_text"),
     }
     problems = {"bad_id": "movie_id IS NULL", "no_title": "title IS NULL"}
-    return _typed_rows(_read_cells(spark, path, *MOVIE_HEADER), values, problems)
+    return _typed_rows(_read_cells(spark, path, multiline, *MOVIE_HEADER), values, problems)
 
 
-def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
+def read_rating_files(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The rows of the rating file or folder at `path`; raises `FileNotFoundError` if it is missing.
 
     `problem` is `missing_column`, `extra_cells`, `bad_id`, `bad_rating` or `bad_time`, and `bad_line` is
@@ -111,4 +141,4 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
         "bad_rating": "rating IS NULL AND rating_text <> 'NaN'",
         "bad_time": "rating_ts IS NULL AND timestamp_text IS NOT NULL",
     }
-    return _typed_rows(_read_cells(spark, path, *RATING_HEADER), values, problems)
+    return _typed_rows(_read_cells(spark, path, multiline, *RATING_HEADER), values, problems)

@@ -61,16 +61,19 @@ class TextFiles:
     Spark tells a line's order only within the split of the file that one task reads. So the lines are
     saved once with that order, and a table with one row per split says where each split starts. The lines
     are only joined to that table, so no task has to see a whole file.
+
+    With `verbatim`, empty lines and the carriage return at a line's end are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, verbatim: bool = False):
         source = SharedPath(spark, path).required()
         text = spark.read.text(str(source), lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("offset"),
-            F.rtrim("value", F.lit("\r")).alias("line"),
+            (F.col("value") if verbatim else F.rtrim("value", F.lit("\r"))).alias("line"),
         )
-        self._lines = materialize(text.where("line <> ''").withColumn(SEQ, F.monotonically_increasing_id()))
+        text = text if verbatim else text.where("line <> ''")
+        self._lines = materialize(text.withColumn(SEQ, F.monotonically_increasing_id()))
 
         splits = self._lines.groupBy("uri", "offset").agg(F.count("*").alias("size"), F.min(SEQ).alias("start"))
         in_delivery = Window.orderBy("file_name", "uri", "offset")

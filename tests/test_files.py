@@ -1,6 +1,9 @@
 """Reading delivered files. All broken lines and files here are made up for the tests."""
 
+import csv
+import io
 import json
+import random
 
 import pytest
 
@@ -73,6 +76,7 @@ def test_laid_out_lines_are_read_back_unchanged(spark, table, tmp_path, as_if_la
 def test_cache_files_decode_like_a_whole_file_parser(spark, tmp_path, as_if_large):
     answers = {f'K{number} "é" {{,\\||None': {"Plot": "]},", "List": [{"a": [1, 2]}, {}]} for number in range(150)}
     answers |= {"null": None, "text": 'a "b"', "number": 5, "list": [1, 2], "empty": {}}
+    answers |= {"digits": "123", "bracketed": "[gateway timeout]", "quoted": '{"Response": "True"}', "blank": ""}
     odd_breaks = {"separators": ("\n,", ":\n")}
     layouts = [{"indent": 2}, {"indent": "\t", "ensure_ascii": False}, {"indent": 0}, {}, odd_breaks]
     for number, layout in enumerate(layouts):
@@ -86,6 +90,7 @@ def test_cache_files_decode_like_a_whole_file_parser(spark, tmp_path, as_if_larg
 
 def test_the_last_entry_of_the_last_sound_cache_file_wins(spark, tmp_path):
     broken = {
+        "cache/blank.json": "\n\n",
         "cache/comma.json": '{\n"k": {"v": 0},\n}',
         "cache/cut.json": '{\n"k": {"v": 0},\n"j": {',
         "cache/gap.json": '{\n"k": {"v": 0},\n,\n"j": {}\n}',
@@ -107,3 +112,21 @@ def test_the_last_entry_of_the_last_sound_cache_file_wins(spark, tmp_path):
 
 def test_a_missing_cache_is_empty(spark, tmp_path):
     assert read_cache_files(spark, str(tmp_path / "cache")).answers.count() == 0
+
+
+def test_cells_that_span_lines_and_splits_are_read_like_a_whole_file_parser(spark, tmp_path, as_if_large):
+    draw = random.Random(0)
+    cells = ["plain", '5" disk', '"a,b"', '"a\n\nb"', '"\n"', '"""\n"",x"', '"1,x\r\n2,y"', '"' + "long\n" * 1500 + '"']
+    texts = {
+        f"movies/{name}.csv": "movieId,title,genres\n"
+        + "".join(f"{n},{draw.choice(cells)},{draw.choice(cells[:-1])}{end}" for n in range(40))
+        for name, end in [("a", "\n"), ("b", "\r\n\r\n")]
+    }
+    write_files(tmp_path, texts | {"ratings.csv": 'note,userId,movieId,rating\n"a\nb",1,2,3\n'})
+    parsed = [row for text in texts.values() for row in list(csv.reader(io.StringIO(text, newline="")))[1:] if row]
+    records = read_movie_files(spark, str(tmp_path / "movies"), multiline=True)
+    rows = rows_of(records, "src_pos", "movie_id", "title", "genres")
+    assert [[str(cell) for cell in row[1:]] for row in rows] == parsed
+    for multiline, problems in [(True, [(None,)]), (False, [(None,), ("bad_id",)])]:
+        ratings = read_rating_files(spark, str(tmp_path / "ratings.csv"), multiline=multiline)
+        assert rows_of(ratings, "problem") == problems
