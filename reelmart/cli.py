@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.operators.integrity import count_violations
 from reelmart.plans import maintenance
 from reelmart.plans.backfill import DEFAULT_BATCH, backfill, backfill_all
+from reelmart.plans.catalog_database import import_store, sync_store
+from reelmart.plans.constrained_export import export_with_constraints
 from reelmart.plans.export import export_store
 from reelmart.plans.file_load import DeliveredFiles, DeliveryRefused, load_files
 from reelmart.plans.report import run_reports
@@ -21,11 +23,18 @@ from reelmart.sources.providers import CatalogProvider, HttpFetcher, LiveProvide
 from reelmart.sources.store import Store
 
 API_KEY_VARIABLE = "REELMART_API_KEY"
-_SHOWN_ROWS = 200
 
 
-def _show(rows: DataFrame, *, vertical: bool = False) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False, vertical=vertical)
+def _show(rows: DataFrame) -> None:
+    """Print every row, cells apart by tabs. One partition at a time passes through this process."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("NULL" if cell is None else cell for cell in row), sep="\t")
+
+
+def _show_counts(counts: DataFrame) -> None:
+    for name, value in counts.first().asDict().items():
+        print(f"{name:<20}{value:>15}")
 
 
 def _provider(spark: SparkSession, args: argparse.Namespace) -> Provider | None:
@@ -39,10 +48,10 @@ def _provider(spark: SparkSession, args: argparse.Namespace) -> Provider | None:
 
 
 def _load(store: Store, args: argparse.Namespace) -> int:
-    files = DeliveredFiles(args.movies, args.ratings, args.cache)
+    files = DeliveredFiles(args.movies, args.ratings, args.cache, args.multiline)
     options = {name: getattr(args, name) for name in ("strict", "limit", "reload", "retry_failed", "run_id")}
     try:
-        _show(load_files(store, files, _provider(store.spark, args), **options), vertical=True)
+        _show_counts(load_files(store, files, _provider(store.spark, args), **options))
     except DeliveryRefused as refusal:
         _show(refusal.findings.where("bad_rows > 0").orderBy("file_name"))
         return 1
@@ -54,7 +63,7 @@ def _backfill(store: Store, args: argparse.Namespace) -> int:
     if args.all:
         _show(backfill_all(store, first_batch=args.batch, **options).log().groupBy("outcome").count())
     else:
-        _show(backfill(store, batch=args.batch, **options).counts(), vertical=True)
+        _show_counts(backfill(store, batch=args.batch, **options).counts())
     return 0
 
 
@@ -76,7 +85,8 @@ def _sql(store: Store, args: argparse.Namespace) -> int:
 
 
 def _check(store: Store, args: argparse.Namespace) -> int:
-    broken = count_violations({name: store[name] for name in CORE_TABLES}).where("violations > 0").collect()
+    snapshot = store.snapshot()
+    broken = count_violations({name: snapshot[name] for name in CORE_TABLES}).where("violations > 0").collect()
     for table, rule, violations in broken:
         print(f"{table}: {violations} violations of {rule}")
     return 1 if broken else 0
@@ -94,10 +104,33 @@ def _compact(store: Store, args: argparse.Namespace) -> int:
 
 
 def _export(store: Store, args: argparse.Namespace) -> int:
-    export_store(store, Database(args.url, writers=args.writers))
+    if args.constraints:
+        _show(export_with_constraints(store, _database(args)).orderBy("table_name", "rule"))
+    else:
+        export_store(store, _database(args))
     return 0
 
 
+def _import(store: Store, args: argparse.Namespace) -> int:
+    import_store(store, _database(args))
+    return 0
+
+
+def _sync(store: Store, args: argparse.Namespace) -> int:
+    _show(sync_store(store, _database(args)))
+    return 0
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database(args.url, writers=args.writers, readers=args.readers)
+
+
+def _add_database_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--url", required=True, help="the database's JDBC address")
+    command.add_argument("--writers", type=int, default=Database.writers, help="connections that write at once")
+    command.add_argument("--readers", type=int, default=Database.readers, help="connections that read at once")
+
+
 def _add_lookup_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--offline", action="store_true", help="use cached answers only")
@@ -125,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--limit", type=int, help="load only the first so many movie rows")
     load.add_argument("--strict", action="store_true", help="refuse the whole delivery if any row is bad")
     load.add_argument("--reload", action="store_true", help="do not double untimed ratings that were loaded before")
+    load.add_argument("--multiline", action="store_true", help="let quoted cells span lines")
     _add_lookup_options(load)
 
     fill = command("backfill", _backfill, "look up and patch the most-rated incomplete movies")
@@ -137,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "answer a query over movies, genres, movie_genres and ratings")
     sql.add_argument("statement")
-    sql.add_argument("--out", help=f"write all rows to this new folder instead of showing the first {_SHOWN_ROWS}")
+    sql.add_argument("--out", help="write the rows to this new folder instead of printing them")
 
     command("check", _check, "count violations of the null, key and parent rules")
     command("purge", _purge, "remove ratings and links that have no parent")
@@ -145,8 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("tables", nargs="+")
 
     export = command("export", _export, "copy the four tables to a relational database")
-    export.add_argument("--url", required=True, help="the database's JDBC address")
-    export.add_argument("--writers", type=int, default=Database.writers, help="connections that write at once")
+    export.add_argument("--constraints", action="store_true", help="enforce keys, and set offending rows aside")
+    _add_database_options(export)
+    _add_database_options(command("import", _import, "start a new store from an existing catalog database"))
+    _add_database_options(command("sync", _sync, "write what has changed back to a catalog database"))
     return parser
 
 

@@ -28,6 +28,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark may not merge afterwards: the session's setting, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself would plan a join to `rows`. For a table it follows from its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -25,7 +25,7 @@ _INCOMPLETE = "(director IS NULL OR imdb_id IS NULL)"
 _NEW_LINKS = "new_links AS (SELECT movie_id, genre FROM mentions EXCEPT FROM named_links)"
 _GENRES_ADDED = "(SELECT count(DISTINCT genre) FROM mentions ANTI JOIN genres USING (genre))"
 _AFTER_MOVIES = (NAMED_LINKS, _NEW_LINKS, added_ratings(KNOWN_MOVIES))
-_LOAD = (listings(), MATCHES, resolved(), upserted("resolved"), *_AFTER_MOVIES)
+LOAD = (listings(), MATCHES, resolved(), upserted("resolved"), *_AFTER_MOVIES)
 
 
 def _backfill(run: str, movies: str, cached: str, batch: int, ratings: str = "ratings", eligible: str = "true") -> str:
@@ -95,7 +95,7 @@ FROM upserted u""",
 )
 
 LOAD_INCREMENTAL = query(
-    *_LOAD,
+    *LOAD,
     "all_links AS (SELECT movie_id FROM movie_genres UNION ALL SELECT movie_id FROM new_links)",
     "all_ratings AS (SELECT movie_id FROM ratings UNION ALL SELECT movie_id FROM added)",
     select="""
@@ -136,7 +136,7 @@ FROM ratings_raw GROUP BY movie_id""",
 )
 
 LOAD_RESTART = query(
-    *_LOAD,
+    *LOAD,
     f"""
 growth (table_name, rows_before, rows_added, nulls_after) AS (
     SELECT 'movies', count(*), (SELECT count(*) FROM incoming ANTI JOIN movies USING (movie_id)),
@@ -188,7 +188,7 @@ BACKFILL_ROUNDS = query(
 )
 
 LOAD_BACKFILL_REPORT = query(
-    *_LOAD,
+    *LOAD,
     _known_answers(),
     "all_answers AS (FROM cached UNION ALL BY NAME FROM resolved WHERE source <> 'cache')",
     "all_ratings AS (FROM ratings UNION ALL SELECT * EXCLUDE (src_pos) FROM added)",

@@ -1,7 +1,8 @@
 """The results of `upkeep` in DuckDB SQL."""
 
-from reelmart.queries.common_sql import GENRE_LIST, NAMED_LINKS, SPACE, listings, query
-from reelmart.schemas import CORE_TABLES
+from reelmart.queries.analytics_sql import DUPLICATE_MOVIE_CLUSTERS
+from reelmart.queries.common_sql import GENRE_LIST, NAMED_LINKS, SPACE, each, listings, query
+from reelmart.schemas import CORE_TABLES, METADATA
 
 
 def _rows(table: str, rule: str, condition: str) -> str:
@@ -126,3 +127,56 @@ EXPORT_STORE_TO_DATABASE = "\nUNION ALL ".join(
     for table, schema in CORE_TABLES.items()
     for name in schema.names
 )
+
+MERGE_DUPLICATE_MOVIES = f"""
+WITH members AS MATERIALIZED (
+    SELECT *, min(movie_id) OVER (PARTITION BY cluster_id) AS survivor
+    FROM ({DUPLICATE_MOVIE_CLUSTERS}) JOIN movies USING (movie_id)),
+moved AS MATERIALIZED (
+    SELECT survivor, rating, rating_ts IS NULL
+           OR row_number() OVER (PARTITION BY survivor, user_id, rating_ts ORDER BY movie_id, rating) = 1 AS stays
+    FROM ratings JOIN members USING (movie_id)),
+survivors AS (
+    SELECT survivor AS movie_id,
+           string_agg(m.movie_id, '|' ORDER BY m.movie_id) FILTER (WHERE m.movie_id <> survivor) AS merged_ids,
+           {each("any_value({0} ORDER BY m.movie_id) AS {0}", METADATA)}
+    FROM members m GROUP BY survivor HAVING count(*) > 1)
+SELECT *,
+       (SELECT count(DISTINCT genre_id) FROM movie_genres JOIN members USING (movie_id)
+        WHERE survivor = s.movie_id) AS num_links,
+       (SELECT count(*) FROM moved WHERE survivor = s.movie_id AND stays) AS num_ratings,
+       (SELECT coalesce(sum(rating), 0) FROM moved WHERE survivor = s.movie_id AND stays) AS rating_sum,
+       (SELECT count(*) FROM moved WHERE survivor = s.movie_id AND NOT stays) AS ratings_dropped
+FROM survivors s"""
+
+# The ids of movies and genres are taken to be filled and unique here, as a store keeps them.
+EXPORT_WITH_CONSTRAINTS = """
+WITH judged (table_name, rule) AS MATERIALIZED (
+    SELECT 'movies', if(imdb_id IS NOT NULL AND row_number() OVER (PARTITION BY imdb_id) > 1, 'unique', NULL)
+    FROM movies
+    UNION ALL
+    SELECT 'genres', if(row_number() OVER (PARTITION BY genre) > 1, 'unique', NULL) FROM genres
+    UNION ALL
+    SELECT 'movie_genres',
+           CASE WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'movie_reference'
+                WHEN genre_id NOT IN (SELECT min(genre_id) FROM genres GROUP BY genre) THEN 'genre_reference'
+                WHEN row_number() OVER (PARTITION BY movie_id, genre_id) > 1 THEN 'primary_key' END
+    FROM movie_genres
+    UNION ALL
+    SELECT 'ratings',
+           CASE WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR isnan(rating) THEN 'not_null'
+                WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'movie_reference'
+                WHEN rating_ts IS NOT NULL AND row_number() OVER (PARTITION BY user_id, movie_id, rating_ts) > 1
+                     THEN 'primary_key' END
+    FROM ratings),
+rules (table_name, rule) AS (
+    FROM unnest(['movies', 'genres', 'movie_genres', 'ratings']) t, unnest(['not_null', 'primary_key']) r
+    UNION ALL
+    VALUES ('movies', 'unique'), ('genres', 'unique'), ('movie_genres', 'movie_reference'),
+           ('movie_genres', 'genre_reference'), ('ratings', 'movie_reference'))
+SELECT *,
+       (SELECT count(*) FROM judged WHERE table_name = r.table_name AND rule = r.rule) AS rows_affected,
+       (SELECT count(*) FROM judged
+        WHERE table_name = r.table_name AND (rule IS NULL OR table_name = 'movies')) AS table_rows,
+       true AS enforced
+FROM rules r"""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.operators.joins import estimated_bytes
+from reelmart.operators.joins import estimated_bytes, planned_partitions
 
 _BUCKET_BYTES = 256 << 20
 
@@ -29,9 +29,8 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 def fitting_bucket_count(rows: DataFrame) -> int:
     """As many buckets as the session's shuffles have partitions, or more if the table needs them."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(max(partitions, estimated_bytes(rows) // _BUCKET_BYTES), most)
+    return min(max(planned_partitions(spark), estimated_bytes(rows) // _BUCKET_BYTES), most)
 
 
 @dataclass(frozen=True)
@@ -52,5 +51,5 @@ class Buckets:
         with _catalog_entry(spark) as name:
             layout = f"CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
             location = f"{parent}/{{{','.join(folders)}}}".replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{location}'")
             return spark.table(name)

@@ -1,14 +1,32 @@
-"""A relational database as a target for tables, over JDBC."""
+"""A relational database over JDBC. Rows move in Spark's tasks; only statements are sent from here."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from reelmart.session import runs_on_one_machine
 
 URL_SETTING = "spark.reelmart.export.url"
+CATALOG_URL_SETTING = "spark.reelmart.catalog.url"
+
+_EMBEDDED = "jdbc:derby:memory:"
+_ROWS_PER_READER = 100_000
+# The class of standard SQL states for a row that breaks a constraint.
+_CONSTRAINT_VIOLATION = "23"
+
+
+class ExportMismatch(Exception):
+    """A table in the database does not have the rows that were sent."""
+
+
+class RowRefused(Exception):
+    """The database refused a statement because a row would break one of its constraints."""
 
 
 @dataclass(frozen=True)
@@ -20,40 +38,124 @@ class Database:
     writers: int = 8
     readers: int = 8
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the content of `table`. An absent table is created; a present one keeps its definition."""
-        writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.writers)
-        writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+    def write(self, table: str, rows: DataFrame, attempts: int = 2) -> None:
+        """Make `rows` the content of `table`. An absent table is created; a present one keeps its definition.
+
+        An executor that is lost just after its commit makes Spark insert its rows again. So the table is
+        counted once it is written, and sent anew if the count is off.
+        """
+        expected = rows.count()
+        writer = rows.repartition(self.writers).write.options(truncate=True, batchsize=10_000)
+        for _ in range(attempts):
+            writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+            if (arrived := self.count(rows.sparkSession, table)) == expected:
+                return
+        raise ExportMismatch(f"{table} has {arrived} rows in the database instead of {expected}")
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The number of rows in `table`, counted by the database."""
-        counted = f"(SELECT COUNT(*) AS num_rows FROM {table}) counted"
-        return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+        with self._connection(spark) as connection:
+            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            counted.next()
+            return counted.getLong(1)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._connection(spark) as connection, suppress(Py4JJavaError):
+            connection.createStatement().execute(self._dialect(spark).getTableExistsQuery(table))
+            return True
+        return False
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """The whole of `table`, fetched by all readers at once.
+        """The whole of `table`, fetched by as many readers at once as its size is worth.
 
         Rows are dealt out by all their integer columns together, so one much-used id is no burden on one task.
         """
-        count = self.readers
-        numbers = [column.name for column in schema if column.dataType == LongType()]
-        lot = " + ".join(f'MOD(COALESCE("{name}", 0), {count})' for name in numbers)
-        shares = [f"ABS(MOD({lot}, {count})) = {share}" for share in range(count)]
-        reader = spark.read.option("preferTimestampNTZ", True)
+        count = min(self.readers, self.count(spark, table) // _ROWS_PER_READER + 1)
+        numbers = self.quoted(spark, [column.name for column in schema if column.dataType == LongType()])
+        lot = " + ".join(f"MOD(COALESCE({name}, 0), {count})" for name in numbers)
+        shares = [f"ABS(MOD({lot}, {count})) = {share}" for share in range(count)] if count > 1 else None
+        reader = spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
         return reader.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
 
+    def quoted(self, spark: SparkSession, columns: Sequence[str]) -> list[str]:
+        return list(map(self._dialect(spark).quoteIdentifier, columns))
+
+    def type_name(self, spark: SparkSession, data_type: DataType) -> str:
+        """What this database calls the column type that Spark would choose for `data_type`."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        own_type = spark._jsparkSession.parseDataType(data_type.json())
+        return jdbc.getJdbcType(own_type, self._dialect(spark)).databaseTypeDefinition()
+
+    @contextmanager
+    def transaction(self, spark: SparkSession, *, keep: bool = True) -> Iterator[Callable[[str], int]]:
+        """A function that runs statements. They take effect together when the block ends well, and only with `keep`."""
+        with self._connection(spark) as connection:
+
+            def execute(statement: str) -> int:
+                try:
+                    return connection.createStatement().executeUpdate(statement)
+                except Py4JJavaError as error:
+                    if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATION):
+                        raise RowRefused(error.java_exception.getMessage()) from None
+                    raise
+
+            yield execute
+            if keep:
+                connection.commit()
+
+    @contextmanager
+    def staged(self, rows: DataFrame, indexed_by: Sequence[str] = ()) -> Iterator[str]:
+        """The name of a new table that holds `rows` for the length of a block, so that statements can use them."""
+        spark, table = rows.sparkSession, f"staged_{uuid.uuid4().hex[:16]}"
+        try:
+            self.write(table, rows)
+            if indexed_by:
+                with self.transaction(spark) as execute:
+                    execute(f"CREATE INDEX {table}_key ON {table} ({', '.join(self.quoted(spark, indexed_by))})")
+            yield table
+        finally:
+            if self.has_table(spark, table):
+                with self.transaction(spark) as execute:
+                    execute(f"DROP TABLE {table}")
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection made the way that Spark's tasks make theirs. What is not committed is rolled back."""
+        login = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        try:
+            options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "any", login)
+            connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        except Py4JJavaError as error:
+            raise ConnectionError("the database is missing or cannot be reached") from error
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database that the session names in `spark.reelmart.export.url`.
+@contextmanager
+def configured_database(spark: SparkSession, setting: str = URL_SETTING) -> Iterator[Database]:
+    """The database whose address the session has under `setting`.
 
-    A one-machine session without that setting gets an embedded database in memory. It opens no port, is
-    seen only by this process and ends with it.
+    A one-machine session without that setting gets a new embedded database in memory, for the length of the
+    block. It opens no port and is seen only by this process.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+    if url := spark.conf.get(setting, None):
+        yield Database(url)
+        return
     if not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {URL_SETTING} to the JDBC address of the target database")
+        raise RuntimeError(f"set {setting} to the JDBC address of the database")
     # The embedded engine would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    # Its writers queue for a table's last page, and two of them are slower than one.
-    return Database("jdbc:derby:memory:reelmart;create=true", writers=1)
+    address = f"{_EMBEDDED}reelmart-{uuid.uuid4().hex}"
+    try:
+        yield Database(f"{address};create=true")
+    finally:
+        # The engine answers even a successful drop with an error.
+        with suppress(ConnectionError), Database(f"{address};drop=true").transaction(spark):
+            pass

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from reelmart.plans.maintenance import save_tables
 from reelmart.schemas import INPUT_TABLES, STORE_TABLES
 from reelmart.session import local_session
+from reelmart.sources.database import Database, configured_database
 from reelmart.sources.store import Store
 from tests.building import AS_IF_LARGE, arrow_table
 
@@ -23,6 +24,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets `sf0.001`, `sf0.01` and `sf0.1`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,3 +66,10 @@ def store_with(spark: SparkSession, table: Callable[..., DataFrame], tmp_path_fa
         return store
 
     return build
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    """An empty embedded database."""
+    with configured_database(spark) as embedded:
+        yield embedded

@@ -3,7 +3,6 @@ import json
 import pytest
 
 from reelmart.cli import API_KEY_VARIABLE, main
-from reelmart.sources.database import configured_database
 from tests.building import write_files
 
 
@@ -19,7 +18,7 @@ def run(spark, tmp_path, capsys):
     return command
 
 
-def test_from_files_to_reports(spark, run, table, tmp_path):
+def test_from_files_to_reports(run, table, database, tmp_path):
     write_files(
         tmp_path,
         {
@@ -35,10 +34,11 @@ def test_from_files_to_reports(spark, run, table, tmp_path):
         (["backfill", "--catalog", "{}/catalog", "--retry-failed"], "enriched 1"),
         (["report", "--out", "{}/reports"], "1 Vell 2"),
         (["sql", "SELECT sum(rating) FROM ratings"], "7.0"),
+        (["sql", "SELECT id FROM range(1000) ORDER BY id"], "id " + " ".join(map(str, range(1000)))),
         (["check"], ""),
         (["purge"], ""),
         (["compact", "ratings"], "store/ratings/"),
-        (["export", "--url", configured_database(spark).url], ""),
+        (["export", "--url", database.url], ""),
     ]
     for arguments, expected in steps:
         status, output = run(*arguments)
@@ -55,3 +55,11 @@ def test_a_job_that_cannot_start_says_why(run, monkeypatch):
         status, output = run("backfill", *arguments)
         assert status == 2
         assert reason in output
+
+
+def test_a_refused_delivery_names_every_bad_file(run, tmp_path):
+    names = [f"movies/{number:03}.csv" for number in range(210)]
+    write_files(tmp_path, dict.fromkeys(names, "movieId,title\nx,A\n") | {"ratings.csv": "userId,movieId,rating\n"})
+    status, output = run("load", "--movies", "{}/movies", "--ratings", "{}/ratings.csv", "--strict", "--offline")
+    assert status == 1
+    assert all(name in output for name in names)
