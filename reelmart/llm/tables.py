@@ -112,7 +112,8 @@ def map_columns(
         parts = _slices(pa.RecordBatch.from_struct_array(values), max_bytes)
         return pa.concat_arrays([make(compute(*part.columns)).to_struct_array() for part in parts])
 
-    return F.arrow_udf(run, StructType.fromDDL(schema))(F.struct(*columns))
+    # Marked so that Spark never computes it a second time, as it would for a filter on the result.
+    return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(F.struct(*columns))
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

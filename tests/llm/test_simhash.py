@@ -8,9 +8,9 @@ from tests.llm.corpus import odd_documents, prose
 
 @pytest.fixture(scope="module")
 def rows():
-    """Odd rows, and a text that drifts word by word, so that groups form as chains."""
-    words = prose("drifting", 600).split()
-    return odd_documents() + [(1000 - start, " ".join(words[start : start + 400])) for start in range(0, 200, 2)]
+    """Odd rows, and a text that drifts by a few words at a time, so that groups form as chains."""
+    words = prose("drifting", 1000).split()
+    return odd_documents() + [(1000 - start, " ".join(words[start : start + 400])) for start in range(0, 600, 6)]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"tile_size": 3, "lane_size": 4}])
