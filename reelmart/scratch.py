@@ -25,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    temporary = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "reelmart")
+    temporary.remove_at_exit()
+    context.setCheckpointDir(str(temporary))
     return context.getCheckpointDir()
 
 

@@ -1,9 +1,8 @@
 """Lookup caches kept as JSON files, each one object from lookup keys to answers.
 
-Such a file may be too long for one task. A JSON string cannot span lines, so counting the brackets
-outside strings gives the nesting depth at the end of every line. A file is cut wherever a line ends in a
-comma at depth one, and the pieces, which in an indented file are single entries, are decoded apart.
-A file without such line ends is a single piece.
+Such a file may be too long for one task, and may be a single line. So it is read in stretches that end at a
+comma. Counting the quotes tells which of them end inside a string, and counting the brackets outside strings
+gives the nesting depth. A file is cut at every comma of depth one, and its entries are decoded apart.
 """
 
 from dataclasses import dataclass
@@ -39,7 +38,7 @@ def read_cache_files(spark: SparkSession, path: str) -> CacheFiles:
         answers = no_rows(spark, "lookup_key string, file_name string, payload string")
         return CacheFiles(answers, answers.select("file_name"))
 
-    pieces = materialize(_decoded_pieces(TextFiles(spark, path).lines()))
+    pieces = materialize(_decoded_pieces(TextFiles(spark, path, verbatim=True, separator=",").lines()))
     # In a whole file every piece decodes, the last one is not cut, and only a lone piece may be empty.
     is_sound = F.expr("entries IS NOT NULL AND (size(entries) > 0 OR (piece = 0 AND NOT cut))")
     verdicts = pieces.groupBy("file_name").agg((F.bool_and(is_sound) & ~F.bool_and("cut")).alias("whole"))
@@ -60,17 +59,21 @@ def read_cache_files(spark: SparkSession, path: str) -> CacheFiles:
     return CacheFiles(answers, undecodable)
 
 
-def _decoded_pieces(lines: DataFrame) -> DataFrame:
+def _decoded_pieces(stretches: DataFrame) -> DataFrame:
     """Per `piece` of a file, from 0: whether it was `cut` from what follows, and its `entries` if it decodes.
 
     Spark hands over a JSON string without its quotes, and any other value as JSON text. The `outlines` are the
     values with all strings emptied, so that only a value that is itself a string has an empty one.
     """
-    syntax = F.regexp_replace("line", _JSON_STRING, "")
+    text = stretches.withColumn("line", F.expr("if(is_last, line, line || ',')"))
+    quotes = F.regexp_count(F.regexp_replace("line", r"\\.", ""), F.lit('"'))
+    quoted = materialize(with_running_sum(text.withColumn("own", quotes), "quotes", F.col("own"), ["file_name"]))
+    # With a quote added on each side that lies in a string, a stretch has only whole strings.
+    completed = F.expr("""repeat('"', (quotes - own) % 2) || line || repeat('"', quotes % 2)""")
+    syntax = F.regexp_replace(completed, _JSON_STRING, "")
     opened = F.length(F.translate(syntax, "]}", "")) - F.length(F.translate(syntax, "[{", ""))
-    nested = with_running_sum(lines.withColumn("opened", opened), "depth", F.col("opened"), ["file_name"])
-    cut = (F.col("depth") == 1) & F.rtrim("line", F.lit(" \t")).endswith(",")
-    marked = materialize(nested.withColumn("cut", cut))
+    nested = with_running_sum(quoted.withColumn("opened", opened), "depth", F.col("opened"), ["file_name"])
+    marked = materialize(nested.withColumn("cut", F.expr("depth = 1 AND quotes % 2 = 0 AND NOT is_last")))
 
     # A file that has lost a bracket, or is other text, offers no cuts. It is turned down without being gathered.
     outside = F.count_if((F.col("depth") <= 0) & F.col("line").rlike(r"\S"))
@@ -80,12 +83,12 @@ def _decoded_pieces(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     as_object = F.concat(
         F.expr("if(piece > 0, '{', '')"),
-        F.when(F.col("cut"), F.regexp_replace("text", r",[ \t]*\z", "}")).otherwise(F.col("text")),
+        F.when(F.col("cut"), F.regexp_replace("text", r",\z", "}")).otherwise(F.col("text")),
     )
     return (
         with_running_sum(skew_join(marked, unbalanced, "file_name", "left_anti"), "cuts", cuts, ["file_name"])
         .groupBy("file_name", (F.col("cuts") - cuts).alias("piece"))
-        .agg(F.array_join(in_order["line"], "\n").alias("text"), F.bool_or("cut").alias("cut"))
+        .agg(F.array_join(in_order["line"], "").alias("text"), F.bool_or("cut").alias("cut"))
         .withColumn("entries", parse_object(as_object, _ENTRIES))
         .withColumn("outlines", F.map_values(F.from_json(F.regexp_replace(as_object, _JSON_STRING, '""'), _ENTRIES)))
         .drop("text")

@@ -62,12 +62,12 @@ class TextFiles:
     saved once with that order, and a table with one row per split says where each split starts. The lines
     are only joined to that table, so no task has to see a whole file.
 
-    With `verbatim`, empty lines and the carriage return at a line's end are kept.
+    With `verbatim`, empty lines and the carriage return at a line's end are kept. A line ends at `separator`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, verbatim: bool = False):
+    def __init__(self, spark: SparkSession, path: str, *, verbatim: bool = False, separator: str = "\n"):
         source = SharedPath(spark, path).required()
-        text = spark.read.text(str(source), lineSep="\n", recursiveFileLookup=True).select(
+        text = spark.read.text(str(source), lineSep=separator, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("offset"),
             (F.col("value") if verbatim else F.rtrim("value", F.lit("\r"))).alias("line"),
@@ -84,17 +84,22 @@ class TextFiles:
                     CHUNK: F.row_number().over(in_delivery),
                     "before_in_delivery": F.sum("size").over(in_delivery) - F.col("size"),
                     "before_in_file": F.sum("size").over(in_file) - F.col("size"),
+                    "ends_part": ~F.lead("uri").over(in_file).eqNullSafe(F.col("uri")),
                 }
             )
         )
 
     def lines(self) -> DataFrame:
-        """A chunked table of `file_name` and `line`, with `line_no` in the file and `src_pos` overall, from 0."""
+        """A chunked table of `file_name` and `line`, with `line_no` in the file and `src_pos` overall, from 0.
+
+        `is_last` marks the last line of a plain file or of a part, after which no separator need follow.
+        """
         return self._lines.join(self._splits, ["uri", "offset"]).selectExpr(
             "file_name",
             "line",
             f"before_in_file + {SEQ} - start AS line_no",
             f"before_in_delivery + {SEQ} - start AS src_pos",
+            f"ends_part AND {SEQ} - start = size - 1 AS is_last",
             CHUNK,
             SEQ,
         )

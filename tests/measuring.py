@@ -16,4 +16,5 @@ def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # Spark soon forgets the stages that it skipped.
+    return sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
