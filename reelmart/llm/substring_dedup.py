@@ -44,6 +44,7 @@ from reelmart.llm.tables import (
     map_group_pairs,
     map_groups,
     settle,
+    settle_in_buckets,
     text_key,
     with_new_text,
 )
@@ -77,25 +78,21 @@ def find_repeated_spans(docs: DataFrame, min_words: int = 50, sizes: Sizes = Siz
     is left alone and is no one's source. `spans` are maximal, from word `start` up to `stop`, counted from 0.
     What is left keeps its white space, and a null text stays null.
     """
-    return _cut(docs, min_words, sizes).select("doc_id", "cut.*")
+    return _cut(docs.select("doc_id", "text"), min_words, sizes).select("doc_id", "cut.*")
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = 50, sizes: Sizes = Sizes()) -> DataFrame:
     """`docs` with the texts that `find_repeated_spans` leaves. A document that loses all its words goes."""
-    # The filter reads a written table, or Spark would cut every text once for it and once for the result.
-    cut = _cut(docs, min_words, sizes).select(
-        F.col("record").withField("text", F.when(F.col("cut.n_removed") == 0, F.col("record.text"))).alias("record"),
-        F.when(F.col("cut.n_removed") > 0, F.col("cut")).alias("cut"),
-    )
-    left = settle(cut).where("cut IS NULL OR cut.n_removed < cut.n_words")
-    return with_new_text(left, F.coalesce("cut.text", "record.text"))
+    left = _cut(docs, min_words, sizes).where("cut.n_removed = 0 OR cut.n_removed < cut.n_words")
+    return with_new_text(left, F.col("cut.text"))
 
 
 def _cut(docs: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeated span needs at least one word")
-    keyed = docs.select(F.col("doc_id").cast("long"), text_key(), "text", as_record(docs))
-    texts = keyed.drop("record").where("doc_id IS NOT NULL")
+    keyed = docs.select(F.col("doc_id").cast("long"), text_key(), as_record(docs))
+    keyed = settle_in_buckets(keyed, ["doc_id", "text_key"])
+    texts = keyed.select("doc_id", "text_key", "record.text").where("doc_id IS NOT NULL")
     pairs = settle(possible_repeats(texts, min_words, sizes.max_variants))
     passages = settle(_passages(texts, pairs, min_words, sizes.shard_words))
     build = partial(_build_automaton, window=min_words)

@@ -11,8 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmart.llm.arrays import offsets_of, row_slices, run_offsets, whole
+from reelmart.operators.joins import planned_partitions
 from reelmart.scratch import scratch_path
 from reelmart.session import setting
+from reelmart.sources.buckets import Buckets
 
 MEGABYTE = 1 << 20
 
@@ -38,6 +40,15 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle_in_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `settle`, for a table that several steps join on `key`. It is shuffled now, and in none of those joins."""
+    spark = rows.sparkSession
+    buckets, folder = Buckets(key, planned_partitions(spark)), scratch_path(spark, "corpus")
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
+        buckets.write(rows.repartition(buckets.count, *key), f"{folder}/rows", **_SCRATCH_OPTIONS)
+    return buckets.read(spark, rows.schema, folder, ["rows"])
+
+
 def text_key() -> Column:
     """With `doc_id`, this tells apart rows that share an id but not their text."""
     return F.xxhash64("text").alias("text_key")
