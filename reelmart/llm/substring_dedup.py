@@ -49,7 +49,7 @@ from reelmart.llm.tables import (
     with_new_text,
 )
 from reelmart.llm.words import Words
-from reelmart.operators.joins import skew_join
+from reelmart.operators.joins import planned_partitions, skew_join
 
 # A document is dealt to shards in pages of so many words, so that a very long one cannot overfill a shard.
 _PAGE_WORDS = 2048
@@ -96,7 +96,9 @@ def _cut(docs: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
     pairs = settle(possible_repeats(texts, min_words, sizes.max_variants))
     passages = settle(_passages(texts, pairs, min_words, sizes.shard_words))
     build = partial(_build_automaton, window=min_words)
-    automata = map_groups(passages.where("is_reference"), ["shard"], build, _AUTOMATA)
+    # Shards are small in bytes and slow to build, so Spark must not merge their partitions by size.
+    references = passages.where("is_reference").repartition(planned_partitions(docs.sparkSession), "shard")
+    automata = map_groups(references, ["shard"], build, _AUTOMATA)
     spans = _matched_spans(passages.where("NOT is_reference"), settle(automata), min_words, sizes.broadcast_bytes)
     lists = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = "n_words long, n_removed long, spans array<struct<start: int, stop: int>>, text string"
