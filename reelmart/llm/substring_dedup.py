@@ -66,7 +66,7 @@ class Sizes:
     """How the work is cut up. No value changes the result."""
 
     shard_words: int = 150_000
-    broadcast_bytes: int = 64 * MEGABYTE
+    broadcast_bytes: int = 16 * MEGABYTE
     max_variants: int = 8
 
 
