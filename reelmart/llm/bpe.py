@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from reelmart.llm.arrays import from_binary, offsets_of, ranges, row_slices, run_offsets, to_binary
 from reelmart.llm.tables import Columns, map_batches
-from reelmart.llm.tokenizing import ENCODED, TEXT_BYTES_PER_BATCH, ChunkEncoder, once_per_worker, preparation_steps
+from reelmart.llm.tokenizing import ENCODED, ChunkEncoder, once_per_worker, preparation_steps
 
 # A byte-level vocabulary spells these bytes as the characters of the same number, and the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,7 +46,7 @@ def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataF
         return [*columns, codec().decode(ids, offsets)] if decoded else columns
 
     schema = f"{ENCODED}, decoded string" if decoded else ENCODED
-    return map_batches(docs.select("doc_id", "text"), run, schema, TEXT_BYTES_PER_BATCH)
+    return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

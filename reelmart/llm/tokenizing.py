@@ -21,7 +21,6 @@ from reelmart.llm.arrays import from_binary, offsets_of, to_binary
 from reelmart.llm.tables import MEGABYTE, Columns, map_batches
 
 ENCODED = "doc_id long, n_tokens long, ids binary"
-TEXT_BYTES_PER_BATCH = 8 * MEGABYTE
 
 _CACHE_BYTES = 48 * MEGABYTE
 # The steps of a tokenizer file that are known never to look across the borders that `_chunk_borders` draws.
@@ -160,4 +159,4 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, id
             raise ValueError(f"id {ids.max()} does not fit {id_bytes} bytes")
         return batch["doc_id"], np.diff(offsets), to_binary(ids.astype(f"<u{id_bytes}"), offsets)
 
-    return map_batches(docs.select("doc_id", "text"), encode, ENCODED, TEXT_BYTES_PER_BATCH)
+    return map_batches(docs.select("doc_id", "text"), encode, ENCODED, 8 * MEGABYTE)
