@@ -8,8 +8,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  Words",
-    "no break em　wide\x1csep   \u0085x   y \x00",
-    "ÀÉÎ straße ΟΔΟΣ İi é ́ 中文 🎬\n\nIt's we'LL 1234 ½ !?\r\n\n  end.  ",
+    "no\u00a0break\u2003em\u3000wide\x1csep \u00a0 \u0085x  \u2028y \x00",
+    "ÀÉÎ straße ΟΔΟΣ İi e\u0301 \u0301 中文 🎬\n\nIt's we'LL 1234 ½ !?\r\n\n  end.  ",
     "a<|endoftext|> b <|startoftext|><|endoftext|>\n<|ENDOFTEXT|>",
     "a" * 301 + " " + "ab" * 200 + " " + "!" * 77 + " " * 40 + "\n" * 9,
     "la " * 3000,

@@ -15,7 +15,7 @@ from tests.building import rows_of
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, odd_documents
 
-FRAGMENTS = st.sampled_from([*" \n a'.!1́Σ", "  ", "The", "'s", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\u00a0a'.!1\u0301Σ", "  ", "The", "'s", "<|endoftext|>"])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=30).map("".join)
 
 

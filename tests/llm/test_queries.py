@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import duckdb
 import numpy as np
@@ -57,6 +57,16 @@ def test_token_file_round_trip(spark, data_dir, texts):
     assert rows_of(queries.token_file_round_trip(spark, data_dir)) == list(expected)
 
 
+def test_source_mix(spark, data_dir, texts):
+    usage = queries.source_mix(spark, data_dir).toPandas().sort_values("doc_id")
+    assert list(usage["size"]) == [len(plain.words(text)) for text in texts.values()]
+    assert all(usage["taken"] <= 2 * usage["size"])
+    sources = usage.groupby("source")[["size", "taken"]].sum()
+    weights = dict(zip(sources.index, cycle([3, 1, 2])))
+    targets = plain.mix_targets(dict(sources["size"]), weights, 1.5 * usage["size"].sum(), 2)
+    assert dict(sources["taken"]) == pytest.approx(targets, abs=0.5)
+
+
 def test_quality_outliers_agree_with_the_labels(spark, data_dir, sql):
     kept = dict(rows_of(queries.quality_outliers(spark, data_dir).where("NOT base_failed"), "doc_id", "kept"))
     for label in (0, 1):

@@ -90,6 +90,14 @@ def test_pages_come_back_and_equal_large_payloads_are_stored_once(spark, table,
     assert sum(gzip.decompress(file.read_bytes()).count(LARGE.encode()) for file in tmp_path.iterdir()) == 3
 
 
+def test_a_payload_that_most_pages_have_is_revisited_from_many_tasks(spark, tmp_path, as_if_large):
+    pages = spark.range(600).selectExpr("id AS page_id", "'u' AS url", "repeat(if(id < 500, 0, id), 100) AS html")
+    archive_pages(pages, str(tmp_path))
+    assert max(gzip.decompress(file.read_bytes()).count(b"Type: revisit") for file in tmp_path.iterdir()) < 250
+    expected = [(page_id, 0 if 0 < page_id < 500 else None, html) for page_id, _, html in pages.collect()]
+    assert rows_of(read_pages(spark, str(tmp_path)), "page_id", "refers_to", "content") == expected
+
+
 def test_no_pages(spark, table, tmp_path):
     archive_pages(table(PAGES), str(tmp_path / "new"))
     assert read_pages(spark, str(tmp_path / "new")).count() == 0
