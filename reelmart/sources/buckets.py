@@ -51,5 +51,6 @@ class Buckets:
         with _catalog_entry(spark) as name:
             layout = f"CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
             location = f"{parent}/{{{','.join(folders)}}}".replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{location}'")
+            columns = schema.toNullable().toDDL()
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
             return spark.table(name)
