@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.tables import as_record, row_key, settle, with_new_text
 from reelmart.llm.words import WORD_PATTERN
-from reelmart.operators.joins import skew_join
+from reelmart.operators.joins import planned_partitions, skew_join
 from reelmart.operators.ordering import SEQ, in_chunks, with_running_sum
 
 _SHUFFLE_ROUNDS = 32
@@ -200,7 +200,9 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     """One row per slot, with the `block` that it takes and how many of its words. A short last block stays last."""
     spans = skew_join(counts, sources.select("source_no", "source_size", "wanted", "blocks"), "source_no")
-    draws = spans.repartition("shard").selectExpr("*", "explode(sequence(first_draw, next_draw - 1)) AS draw")
+    # A few counts turn into many slots, so Spark must not merge their partitions by size.
+    by_shard = spans.repartition(planned_partitions(counts.sparkSession), "shard")
+    draws = by_shard.selectExpr("*", "explode(sequence(first_draw, next_draw - 1)) AS draw")
     draws = draws.selectExpr(
         "*", "draw div blocks AS epoch", "draw % blocks AS turn", f"source_size div {block_words} AS full"
     )
