@@ -28,7 +28,7 @@ from reelmart.llm.arrays import (
     split_rows,
     to_binary,
 )
-from reelmart.llm.tables import Columns, as_record, map_batches, row_key, settle
+from reelmart.llm.tables import ROW_KEY, Columns, as_record, map_batches, row_key, settle
 from reelmart.llm.words import Words
 from reelmart.operators.graph import connected_components
 from reelmart.operators.joins import skew_join
@@ -69,7 +69,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int, l
     prints = map_batches(
         docs.select(row_key().alias("key"), "text"),
         lambda batch: (batch["key"], fingerprints(batch["text"], shingle_words).view(np.int64)),
-        "key struct<lacks_id: boolean, doc_id: long, text_key: long>, fingerprint long",
+        f"key {ROW_KEY}, fingerprint long",
     )
     prints = settle(prints)
     distinct = settle(prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies")))

@@ -17,6 +17,7 @@ from reelmart.session import setting
 from reelmart.sources.buckets import Buckets
 
 MEGABYTE = 1 << 20
+ROW_KEY = "struct<lacks_id: boolean, doc_id: long, text_key: long>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, whose size is checked from the first row on, bound the memory that rows of megabytes take.
@@ -55,8 +56,12 @@ def text_key() -> Column:
 
 
 def row_key() -> Column:
-    """Id and text of a document as one value that is never null. It sorts by id, with null ids last."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), F.col("doc_id").cast("long").alias("doc_id"), text_key())
+    """Id and text of a document as one value that is never null. It sorts by id, with null ids last.
+
+    Its fields are declared nullable, as they are once written. A join to written keys would otherwise cast it, and
+    shuffle rows again that already lie by key.
+    """
+    return F.struct(F.isnull("doc_id"), "doc_id", text_key()).cast(ROW_KEY)
 
 
 def as_record(rows: DataFrame) -> Column:

@@ -4,6 +4,7 @@ from reelmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.building import rows_of
 from tests.llm import plain
 from tests.llm.corpus import odd_documents, prose
+from tests.llm.plans import text_shuffles
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     stay = [(1, None), (3, text), (3, prose("namesake", 80)), (None, prose("nameless", 80))]
     docs = documents(*stay, (2, ""), (3, text), (4, text.upper()), (None, text))
     assert rows_of(drop_near_duplicates(docs)) == rows_of(documents(*stay))
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(documents, as_if_large):
+    assert text_shuffles(drop_near_duplicates(documents((1, "a b c"), (2, "a b c")))) == 1
