@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.tables import as_record, row_key, settle, with_new_text
+from reelmart.llm.tables import ROW_KEY, as_record, row_key, settle, with_new_text
 from reelmart.llm.words import WORD_PATTERN
 from reelmart.operators.joins import planned_partitions, skew_join
 from reelmart.operators.ordering import SEQ, in_chunks, with_running_sum
@@ -83,7 +83,8 @@ class Mixture:
 
 
 def _key() -> Column:
-    return F.struct(F.col("source").cast("string").alias("source"), row_key().alias("row")).alias("key")
+    """A document's source and `row_key`, likewise of the type that it has once written."""
+    return F.struct("source", row_key()).cast(f"struct<source: string, row: {ROW_KEY}>").alias("key")
 
 
 def _cut_pieces(fields: str) -> str:

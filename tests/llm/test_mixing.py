@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.mixing import mix_sources, named_weights, permuted, repeating_weights
 from tests.building import rows_of
 from tests.llm import plain
+from tests.llm.plans import text_shuffles
 
 # Every word names its document and its place there.
 ROWS = [
@@ -56,6 +57,10 @@ def test_blocks_documents_and_usage_show_the_same_words(mixture):
         assert first_shard[source] == pytest.approx(100 * count / len(blocks), abs=15)
 
 
+def test_the_mix_as_documents_shuffles_the_texts_once(mixture, as_if_large):
+    assert text_shuffles(mixture.documents()) == 1
+
+
 def test_the_mix_does_not_depend_on_the_order_of_the_input(documents, mixture):
     assert rows_of(mix(documents(*reversed(ROWS)).repartition(3)).blocks(), "shard", "slot", "tokens") == rows_of(
         mixture.blocks(), "shard", "slot", "tokens"
