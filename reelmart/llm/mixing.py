@@ -126,7 +126,9 @@ def mix_sources(
     )
     members = settle(members)
     slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, seed)
-    pieces = slots.join(_packed(members, block_words), ["source_no", "block"]).where("offset < slot_words")
+    # Spark's size estimates overlook that both sides are exploded, so it must broadcast neither.
+    pieces = slots.hint("merge").join(_packed(members, block_words), ["source_no", "block"])
+    pieces = pieces.where("offset < slot_words")
     pieces = pieces.withColumn("n_words", F.expr("int(least(n_words, slot_words - offset))"))
     columns = ["shard", "slot", "offset", "epoch", "block", "member", "key", "size", "first_word", "n_words"]
     summary = sources.select("source", "source_size", "weight", "target")
