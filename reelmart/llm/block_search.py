@@ -5,7 +5,8 @@ extremes of every term. For a query, the summed term maxima bound the best score
 takes the minimum instead. Blocks are scored through their forward index in descending order of that bound,
 until it falls below the k-th best score so far.
 
-Every batch of queries meets every shard in a group of bounded size, and the shards' best k are then merged.
+Every batch of queries meets every shard in a group of bounded size, and the shards' best k are then merged. A shard
+is shuffled once per batch, so there are only as many batches as memory and the cluster's cores call for.
 """
 
 import math
@@ -24,6 +25,9 @@ _MAX_SQUARED_LENGTH = 9.2e18
 # Bounds are summed in floating point and widened by this share of their terms, far more than any rounding error.
 _ROUNDING = 1e-9
 _MAX_BLOCKS_PER_STEP = 256
+# Rows are dealt in runs, about so many to a shard or batch. Neighbours that are alike then still share a block.
+_RUNS_PER_PART = 256
+_GROUPS_PER_CORE = 2
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -43,7 +47,7 @@ def top_matches(
     skip_own_id: bool = False,
     block_size: int = 8,
     shard_size: int = 16_384,
-    batch_size: int = 256,
+    batch_size: int = 16_384,
 ) -> DataFrame:
     """The `k` highest inner products of each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -55,16 +59,13 @@ def top_matches(
     if k < 1:
         raise ValueError(f"cannot return {k} matches")
     queries, candidates = settle(_usable(queries).distinct()), settle(_usable(candidates))
-    batches, shards = queries.count() // batch_size + 1, candidates.count() // shard_size + 1
-    # A row's place in its written table is stable and tells even equal rows apart.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    n_queries, n_candidates = queries.count(), candidates.count()
+    shards, cores = n_candidates // shard_size + 1, queries.sparkSession.sparkContext.defaultParallelism
+    batches = max(n_queries // batch_size + 1, min(math.ceil(_GROUPS_PER_CORE * cores / shards), n_queries))
     asked = queries.select(
-        "*",
-        F.xxhash64("vector").alias("version"),
-        F.pmod(place, F.lit(batches)).alias("batch"),
-        _each_of(shards, "shard"),
+        "*", F.xxhash64("vector").alias("version"), _one_of(batches, n_queries, "batch"), _each_of(shards, "shard")
     )
-    offered = candidates.select("*", _each_of(batches, "batch"), F.pmod(place, F.lit(shards)).alias("shard"))
+    offered = candidates.select("*", _each_of(batches, "batch"), _one_of(shards, n_candidates, "shard"))
     search = partial(_search_shard, k=k, skip_own_id=skip_own_id, block_size=block_size)
     schema = "query_id long, version long, vec_id long, score long"
     found = map_group_pairs(asked, offered, ["batch", "shard"], search, schema)
@@ -78,6 +79,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
 
 
+def _one_of(count: int, rows: int, name: str) -> Column:
+    """Deal a written table's `rows` to `count` parts by their place, which is stable and tells equal rows apart."""
+    run = F.expr(f"_metadata.row_index div {rows // (count * _RUNS_PER_PART) + 1}")
+    return F.pmod(F.xxhash64("_metadata.file_name", run), F.lit(count)).alias(name)
+
+
 def _each_of(count: int, name: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))).alias(name)
 

@@ -17,6 +17,14 @@ def test_many_shards_and_batches_give_the_exact_ranking_with_ties(table):
     assert rows_of(found) == plain.best_matches(queries, vectors, 5, skip_own_id=True)
 
 
+def test_shards_dealt_in_runs_are_exact_when_a_third_of_the_rows_share_an_id(table):
+    drawn = np.random.default_rng(1).integers(-9, 10, (1500, 3)).tolist()
+    vectors = [(max(place, 500), vector) for place, vector in enumerate(drawn)]
+    queries = vectors[500::100]
+    found = top_matches(table(VECTORS, *queries), table(VECTORS, *vectors), 5, skip_own_id=True, shard_size=600)
+    assert rows_of(found) == plain.best_matches(queries, vectors, 5, skip_own_id=True)
+
+
 def test_fewer_candidates_than_k_and_none(table):
     one, nothing = table(VECTORS, (1, [])), table(VECTORS)
     assert rows_of(top_matches(one, one, 5)) == [(1, 1, 1, 0)]
