@@ -38,7 +38,7 @@ def results(request, spark, data_dir, tmp_path_factory) -> Iterator[Results]:
             session.conf.set(name, value)
         return query(session, data_dir).toArrow()
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.originalname == "test_result"}
+    selected = {item.callspec.params["name"] for item in request.session.items if item.function is test_result}
     with ThreadPoolExecutor(6) as pool:
         started = {name: pool.submit(run, query) for name, query in QUERIES.items() if name in selected}
         yield Results(data_dir, request.param == "empty", started)
