@@ -29,10 +29,11 @@ def possible_repeats(docs: DataFrame, window: int, max_variants: int) -> DataFra
 
     Every window that also occurs under a lower id lies in a `place` whose `earlier` one holds it too.
 
-    - A segment that equals an earlier one is paired with the first of its kind, however many copies there are.
-    - The first segments of the up to `max_variants` kinds under one anchor are paired with those before them.
-    - An anchor with more kinds, such as boilerplate in ever new surroundings, is split: each of its windows
-      becomes a segment of its own. So no anchor gathers a large group, and none is dropped.
+    - A segment that a lower id has too is paired with the first of its kind, however many copies there are.
+    - Any other segment, however often its own id has it, is paired with the first of each of the up to
+      `max_variants` kinds under its anchor.
+    - An anchor with more kinds, such as boilerplate in ever new surroundings, is split: each window of those other
+      segments becomes a segment of its own. So no anchor gathers a large group, and none is dropped.
     """
     segments = settle(map_batches(docs, partial(_segments, window=window), f"anchor long, content long, {_PLACE}"))
     spread = segments.groupBy("anchor").agg((F.min("place.doc_id") < F.max("place.doc_id")).alias("is_shared"))
@@ -40,16 +41,18 @@ def possible_repeats(docs: DataFrame, window: int, max_variants: int) -> DataFra
     kinds = settle(shared.groupBy("content", "anchor").agg(F.min("place").alias("earlier")))
 
     crowded = kinds.groupBy("anchor").count().where(F.col("count") > max_variants)
-    firsts = settle(skew_join(kinds, crowded, "anchor", "left").selectExpr("anchor", "earlier AS place", "count"))
-    calm = firsts.where("count IS NULL")
+    firsts = settle(skew_join(kinds, crowded, "anchor", "left"))
+    with_first = settle(skew_join(shared.drop("anchor"), firsts, "content"))
+    in_first_doc = with_first.where("place.doc_id = earlier.doc_id")
+    calm = in_first_doc.where("count IS NULL").select("anchor", "place")
     single_windows = partial(_single_windows, window=window)
-    to_split = firsts.where("count IS NOT NULL").select("place.*")
+    to_split = in_first_doc.where("count IS NOT NULL").select("place.*")
     windows = settle(map_places(docs, to_split, single_windows, f"content long, {_PLACE}"))
     first_windows = windows.groupBy("content").agg(F.min("place").alias("earlier"), F.count("*").alias("copies"))
 
     pairs = [
-        skew_join(shared.drop("anchor"), kinds.drop("anchor"), "content"),
-        calm.join(calm.selectExpr("anchor", "place AS earlier"), "anchor"),
+        with_first,
+        skew_join(calm, firsts.where("count IS NULL").select("anchor", "earlier"), "anchor"),
         skew_join(windows, first_windows.where("copies > 1"), "content"),
     ]
     copies, variants, split = (each.select("place", "earlier") for each in pairs)

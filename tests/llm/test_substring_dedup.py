@@ -56,6 +56,16 @@ def test_exactly_the_words_in_repeated_windows_go(documents, rows, window, sizes
     assert plain.in_order((*row[:-1], plain.words(row.text)) for row in found) == plain.in_order(expected)
 
 
+@pytest.mark.parametrize("sizes", [Sizes(), Sizes(max_variants=1)], ids=["whole segments", "single windows"])
+def test_a_stretch_goes_as_often_as_a_later_id_has_it(documents, sizes):
+    block, other = prose("block", 50), prose("other block", 50)
+    wrapped, other_wrapped = (f"{prose('before', 40)} {each} {prose('after', 40)}" for each in (block, other))
+    rows = [(1, "la " * 60), (2, "la " * 700), (3, block), (4, f"{wrapped} {wrapped}")]
+    rows += [(5, other), (6, f"{other_wrapped} one"), (6, f"{other_wrapped} two")]
+    found = find_repeated_spans(documents(*rows), 50, sizes)
+    assert rows_of(found, "doc_id", "n_removed") == [(1, 0), (2, 700), (3, 0), (4, 100), (5, 0), (6, 50), (6, 50)]
+
+
 def test_the_rest_keeps_its_layout_and_its_columns(documents):
     untouched = [(1, " a b c\n"), (4, None), (5, " "), (6, "x y z x y z"), (None, "a b c")]
     cut = remove_repeated_spans(documents(*untouched, (2, "Top\n\na  b\tc\nend. "), (3, "a b c")), min_words=3)
