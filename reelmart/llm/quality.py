@@ -4,10 +4,10 @@ A document's statistics are transformed into a vector that is roughly normal in
 robust mean and covariance, which junk does not pull along, and the Mahalanobis distance from them decides.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
+from reelmart.llm.robust_covariance import chi_square_quantile, narrowed_squared_distance, robust_estimates
 from reelmart.llm.tables import map_batches, settle
 from reelmart.llm.text_statistics import STATISTICS, text_statistics
 from reelmart.operators.joins import skew_join
@@ -22,6 +22,10 @@ FEATURES = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.22,
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
+# The last two resolutions let one repeated line pass in a text of up to so many lines and words. Beyond that they
+# shrink as the chance spread of a share does, but only to half, because long prose repeats phrases by nature.
+_SHORT_TEXT = {"n_lines": 5, "n_words": 200}
+_LEAST_SCALE = 0.5
 
 
 def judge_quality(
@@ -36,7 +40,8 @@ def judge_quality(
 
     A document with fewer than `min_words` words (a null text has none) or more than `max_repeat_percent` repeated
     words fails outright. It has no distance and shapes no estimate. Any other is kept unless it lies outside the
-    ellipsoid that holds the share `confidence` of a normal distribution.
+    ellipsoid that holds the share `confidence` of a normal distribution. The longer a document is, the smaller the
+    share of repeated lines and words that it may have beyond what its cohort has.
 
     `judged_by` names its cohort: "source" for its language and source, or, if fewer than `min_cohort` documents
     share those, "language" and then "corpus". In a corpus that is smaller still, nothing counts as an outlier.
@@ -58,7 +63,7 @@ def judge_quality(
     choices = choices.selectExpr("source", "posexplode(array(source, language, corpus)) AS (level, cohort)")
     narrowest = F.min_by(F.struct("level", "center", "whitening"), "level").alias("estimate")
     chosen = choices.join(estimates, "cohort").groupBy("source").agg(narrowest).select("source", "estimate.*")
-    judged = skew_join(rows, settle(chosen), "source", "left").withColumn("squared", squared_distance(len(FEATURES)))
+    judged = skew_join(rows, settle(chosen), "source", "left").withColumn("squared", _squared_distance())
     return judged.selectExpr(
         "doc_id",
         *STATISTICS,
@@ -67,3 +72,12 @@ def judge_quality(
         "sqrt(squared) AS distance",
         "if(base_failed, NULL, get(array('source', 'language', 'corpus'), level)) AS judged_by",
     )
+
+
+def _squared_distance() -> Column:
+    """From the cohort's estimate, with the resolutions of repetition that suit the document's length."""
+    cuts = [
+        resolution**2 * (1 - F.expr(f"greatest({short} / greatest({count}, {short}), {_LEAST_SCALE**2})"))
+        for (count, short), resolution in zip(_SHORT_TEXT.items(), list(FEATURES.values())[-2:])
+    ]
+    return narrowed_squared_distance(len(FEATURES), *cuts)

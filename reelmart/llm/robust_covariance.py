@@ -43,11 +43,30 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of a row's `vector` from the estimate that is joined to it."""
+    return sum(component**2 for component in _whitened(dimensions))
+
+
+def narrowed_squared_distance(dimensions: int, first_cut: Column, second_cut: Column) -> Column:
+    """The `squared_distance` once a row's own cuts are taken off the variances of the last two components.
+
+    Each cut must be less than the square of its component's resolution. As the whitening is triangular, only the
+    last two whitened components change their covariance, so only they are whitened again.
+    """
+    *others, x, y = _whitened(dimensions)
+    last = dimensions**2 - 1
+    xx, yx, yy = (F.col("whitening")[at] for at in (last - dimensions - 1, last - 1, last))
+    x_variance, y_variance = 1 - xx**2 * first_cut, 1 - yx**2 * first_cut - yy**2 * second_cut
+    slope = -xx * yx * first_cut / x_variance
+    narrowed = x**2 / x_variance + (y - slope * x) ** 2 / (y_variance - slope**2 * x_variance)
+    return sum((component**2 for component in others), narrowed)
+
+
+def _whitened(dimensions: int) -> list[Column]:
     rows = (
         " + ".join(f"whitening[{i * dimensions + j}] * (vector[{j}] - center[{j}])" for j in range(i + 1))
         for i in range(dimensions)
     )
-    return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
+    return [F.expr(row) for row in rows]
 
 
 def robust_estimates(

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm.quality import judge_quality
-from reelmart.llm.robust_covariance import chi_square_quantile, robust_estimates
+from reelmart.llm.robust_covariance import chi_square_quantile, narrowed_squared_distance, robust_estimates
 from tests.building import rows_of
 from tests.llm import plain
 from tests.llm.corpus import odd_documents, prose
@@ -30,6 +31,23 @@ def test_a_document_is_judged_among_its_own_kind(documents):
     assert widened == {200: "language", 201: "corpus"}
 
 
+def test_heavy_repetition_in_a_long_text_is_rejected_but_not_one_line_in_a_short_one(documents):
+    # The texts and their repeated lines are made up for the test.
+    line = f"\n{prose('line', 12)}"
+    repetitive = [(100, prose(100, 72) + line * 2), (101, prose(101, 1080) + line * 21), (102, prose(102, 5000))]
+    judged = judge_quality(documents(*[(n, prose(n, 100)) for n in range(45)], *repetitive))
+    assert rows_of(judged.where("NOT kept"), "doc_id", "base_failed") == [(101, False)]
+
+
+def test_a_narrowed_distance_is_that_under_the_narrowed_covariance(table):
+    covariance, vector = np.array([[2, 0.5, 0.3], [0.5, 1.5, 0.6], [0.3, 0.6, 1]]), np.array([1.0, -2, 3])
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).ravel().tolist()
+    schema = "vector array<double>, center array<double>, whitening array<double>"
+    rows = table(schema, (vector.tolist(), [0.0] * 3, whitening))
+    found = rows.select(narrowed_squared_distance(3, F.lit(0.4), F.lit(0.2))).first()[0]
+    assert found == pytest.approx(vector @ np.linalg.solve(covariance - np.diag([0, 0.4, 0.2]), vector))
+
+
 def test_estimates_ignore_a_third_of_outliers_and_find_the_correlation(table):
     draw = np.random.default_rng(0)
     covariance = np.array([[1, 0.9], [0.9, 1]])
