@@ -138,6 +138,15 @@ def test_one_extra_or_badly_misspelt_word_does_not_hide_a_record(table, title):
     assert rows_of(proposals, "imdb_id") == [("tt1",)]
 
 
+def test_a_common_word_leads_to_the_record_of_a_two_word_title(table):
+    others = [(f"tt{n}", f"Ribbon Tale {n}", 1999, "movie", n) for n in range(3, 153)]
+    misleading = ("tt2", "Redux of Old Times", 1999, "movie", 2)
+    catalog = table("provider_catalog", ("tt1", "Ribbon", 1999, "movie", 1), misleading, *others)
+    movies = table("movies", (1, "Ribbon Uncut", 1999), (2, "Ribbon Redux", 1999))
+    proposals = propose_records(movies, table("lookup_cache"), catalog)
+    assert rows_of(proposals, "movie_id", "imdb_id") == [(1, "tt1"), (2, "tt1")]
+
+
 def test_held_out_data_has_no_influence(spark, tmp_path_factory):
     tables = odd_tables(seed=3)
     later = {movie[0] for movie in tables["movies"] if (movie[-1] or datetime.min) >= datetime(2021, 1, 1)}
