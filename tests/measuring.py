@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
-def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -17,4 +17,16 @@ def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
-    return sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [records.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def most_records_shuffled_to_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
+    records = spark.sparkContext._jsc.sc().statusStore()
+    readers = [stage for stage in _stages(spark, work) if stage.shuffleReadRecords()]
+    stages = [records.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()) for stage in readers]
+    metrics = [tasks.apply(at).taskMetrics() for tasks in stages for at in range(tasks.size())]
+    return max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined())
