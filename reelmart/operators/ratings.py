@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import has_rating
-from reelmart.operators.joins import fits_broadcast, narrowed, shuffle_partitions, skew_join
+from reelmart.operators.joins import bounded_tasks, fits_broadcast, narrowed, shuffle_partitions, skew_join
 from reelmart.operators.ordering import numbered
 from reelmart.schemas import RATING_KEY, RATINGS_RAW
 from reelmart.scratch import materialize
@@ -122,11 +122,14 @@ def explain_duplicates(left_out: DataFrame, stored: DataFrame, added: DataFrame)
         .groupBy(*RATING_KEY)
         .agg(F.min("rating").alias("kept_rating"), F.bool_or("was_stored").alias("was_stored"))
     )
-    # Only a reload leaves out an untimed row, and only for an equal stored one.
-    explained = skew_join(duplicates, kept, RATING_KEY, "left").selectExpr(
-        *RATINGS_RAW.names,
-        "if(was_stored IS FALSE, 'repeat_in_file', 'already_stored') AS reason",
-        "coalesce(kept_rating, rating) AS kept_rating",
-        "coalesce(rating <> kept_rating, false) AS differs",
-    )
+    with bounded_tasks(stored.sparkSession, versions.count()):
+        # Only a reload leaves out an untimed row, and only for an equal stored one.
+        explained = materialize(
+            skew_join(duplicates, kept, RATING_KEY, "left").selectExpr(
+                *RATINGS_RAW.names,
+                "if(was_stored IS FALSE, 'repeat_in_file', 'already_stored') AS reason",
+                "coalesce(kept_rating, rating) AS kept_rating",
+                "coalesce(rating <> kept_rating, false) AS differs",
+            )
+        )
     return explained.unionByName(left_out.where(~is_duplicate), allowMissingColumns=True)

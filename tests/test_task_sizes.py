@@ -3,6 +3,7 @@
 import pytest
 
 from reelmart.operators import joins
+from reelmart.operators.ratings import explain_duplicates
 from reelmart.plans.load import load_ratings
 from reelmart.scratch import materialize
 from reelmart.sources.store import Store
@@ -37,3 +38,11 @@ def test_a_large_delivery_to_a_small_store_is_spread(session, ratings, tmp_path,
     assert store["ratings"].count() == 6 * TASK_ROWS
     assert session.conf.get("spark.sql.shuffle.partitions") == "1"
     assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_explaining_many_duplicates_is_spread(session, ratings):
+    def explain():
+        audit = explain_duplicates(ratings.selectExpr("*", "'duplicate' AS reason"), ratings, ratings.limit(0))
+        assert audit.where("reason = 'already_stored' AND NOT differs").count() == 6 * TASK_ROWS
+
+    assert most_records_shuffled_to_a_task(session, explain) < 2.5 * TASK_ROWS
