@@ -152,6 +152,20 @@ def test_timeouts_and_exceptions_are_saved_without_their_text(store_with, table)
     ]
 
 
+def test_hanging_calls_do_not_hold_up_the_keys_behind_them(store_with, table, call_log):
+    def fetcher(request):
+        if request["title"].startswith("hanging") and request["call_kind"] == "title":
+            time.sleep(3)
+        return HIT if request["call_kind"] == "search" else found(request.get("imdb_id", "tt1"))
+
+    hanging = [f"hanging{number}" for number in range(5)]
+    provider = LiveProvider(call_log.noting(fetcher), 1000, tasks=1, timeout=2)
+    answers = update_cache(store_with(), named_lookups(table, [*hanging, "quick"]), provider)
+    assert dict(rows_of(answers, "lookup_key", "payload")) == dict.fromkeys(hanging, found("tt7")) | {"quick": OK}
+    assert call_log.calls()[:6] == [f"title:{name}" for name in [*hanging, "quick"]]
+    assert len(call_log.calls()) == 5 * 3 + 1
+
+
 def test_a_stopped_fetch_keeps_its_saved_waves(store_with, table, call_log, monkeypatch):
     monkeypatch.setattr(fetching, "_MAX_WAVE_KEYS", 2)
     store, wanted = store_with(), named_lookups(table, "abcdef")
