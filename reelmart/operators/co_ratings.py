@@ -2,8 +2,8 @@
 
 Joining the ratings to themselves would make a row for every two movies of every user, and one very active
 user would swamp the job. Instead, movies are hashed into as few blocks as memory allows, and each two blocks
-form a tile. A rating is shuffled only to the tiles in which its user has another rating. A task sums up one
-tile in batches of bounded size and hands back just the pairs that can matter.
+form a tile. A rating is shuffled only to the tiles in which its user has another rating, in compressed
+packets. A task sums up one tile in batches of bounded size and hands back just the pairs that can matter.
 """
 
 import math
@@ -19,9 +19,13 @@ from reelmart.operators.joins import shuffle_partitions, skew_join
 from reelmart.scratch import materialize
 
 _TILE = ("row_block", "column_block")
+_ADDRESS = ["task", *_TILE, "part", "by_user"]
+_RATING = np.dtype([("user_id", np.int64), ("movie_id", np.int64), ("value", np.float64), ("side", np.int8)])
+_PACKETS = "task int, row_block bigint, column_block bigint, part bigint, by_user boolean, size bigint, packet binary"
 _PAIRS = "movie_id bigint, other_id bigint, shared_raters bigint, dot double"
 _CELL = np.dtype([("row", np.int64), ("column", np.int64), ("shared", np.int64), ("dot", np.float64)])
 _PRODUCTS_AT_ONCE = 250_000
+_PACKED_AT_ONCE = 500_000
 # A tile is split once it is this many times as large as planned.
 _OVERSIZE = 4
 # Pairs this close to a cut-off are kept, so that rounding in the caller can still decide either way.
@@ -50,22 +54,26 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
     """
     blocks = _block_count(values, tile_rows)
     routed = _routed_to_tiles(values, blocks, tile_rows)
-    parts = routed.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
+    tiles = materialize(routed.groupBy(*_TILE).count())
+    parts = tiles.select(*_TILE, F.ceil(F.col("count") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
     # Tiles are few and large, so they are dealt out to tasks in turn. Hashing would give some task several.
-    tasks = min(blocks * (blocks + 1) // 2, 4 * shuffle_partitions(values.sparkSession))
+    needed = math.ceil((tiles.agg(F.sum("count")).first()[0] or 0) / (_OVERSIZE * tile_rows))
+    tasks = min(blocks * (blocks + 1) // 2, max(needed, 4 * shuffle_partitions(values.sparkSession)))
     low, high = (f"pmod({name}, {blocks})" for name in _TILE)
     task = F.expr(f"int(({high} * ({high} + 1) DIV 2 + {low} + part) % {tasks})")
 
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sums over some of the users cannot tell which pairs matter.
         *_, by_user = key
-        return _multiply_tile(pa.Table.from_batches(batches), Wanted() if by_user.as_py() else wanted)
+        return _multiply_tile(batches, Wanted() if by_user.as_py() else wanted)
 
     return (
         _in_parts(skew_join(routed, materialize(parts), _TILE, "left"), blocks)
         .withColumn("task", task)
+        .withColumns({name: F.col(name).cast("bigint") for name in ("user_id", "movie_id")})
+        .mapInArrow(_in_packets, _PACKETS)
         .repartitionById(tasks, "task")
-        .groupBy("task", *_TILE, "part", "by_user")
+        .groupBy(_ADDRESS)
         .applyInArrow(multiply, _PAIRS)
         .groupBy("movie_id", "other_id")
         .agg(F.sum("shared_raters").alias("shared_raters"), F.sum("dot").alias("dot"))
@@ -132,25 +140,77 @@ def _block_count(values: DataFrame, tile_rows: int) -> int:
     return max(math.ceil(needed), math.isqrt(2 * shuffle_partitions(values.sparkSession)))
 
 
+def _in_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather a bounded number of routed ratings at a time, and give one row for all that have the same address."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _PACKED_AT_ONCE:
+            yield _packed(held)
+            held, size = [], 0
+    if size:
+        yield _packed(held)
+
+
+def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    routed = pa.Table.from_batches(batches)
+    routed = routed.append_column("row", pa.array(np.arange(len(routed))))
+    groups = routed.group_by(_ADDRESS, use_threads=False).aggregate([("row", "list")])
+    users, movies, values, sides = (routed[name].to_numpy().astype(_RATING[name], copy=False) for name in _RATING.names)
+    sizes, packets = [], []
+    for group in groups["row_list"]:
+        rows = group.values.to_numpy()
+        rows = rows[np.argsort(users[rows])]
+        # Users go as steps, and the ids byte by byte, so that their many zeros lie together.
+        ids = np.column_stack([np.diff(users[rows], prepend=0), movies[rows]]).view(np.uint8).T
+        plain = ids.tobytes() + values[rows].tobytes() + sides[rows].tobytes()
+        sizes.append(len(rows))
+        packets.append(pa.compress(plain, "zstd", asbytes=True))
+    addresses = {name: groups[name].combine_chunks() for name in _ADDRESS}
+    return pa.record_batch({**addresses, "size": sizes, "packet": packets})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The ratings in a tile's packets."""
+    packets = [packet for batch in batches for packet in zip(batch["size"].to_pylist(), batch["packet"].to_pylist())]
+    tile, start = np.empty(sum(size for size, _ in packets), _RATING), 0
+    for size, packet in packets:
+        plain = np.frombuffer(pa.decompress(packet, size * _RATING.itemsize, "zstd", asbytes=True), np.uint8)
+        ids, values, sides = np.split(plain, [size * _RATING.fields[name][1] for name in ("value", "side")])
+        steps, movies = ids.reshape(-1, size).T.copy().view(np.int64).T
+        for name, column in zip(_RATING.names, (steps.cumsum(), movies, values.view(np.float64), sides.view(np.int8))):
+            tile[name][start : start + size] = column
+        start += size
+    return tile
+
+
 class _Side:
-    """The ratings of one block of a tile, sorted by `order`, with their movies numbered from 0."""
+    """The `chosen` ratings of a tile, which are one block, sorted by `order`, with their movies numbered from 0."""
 
-    def __init__(self, ratings: pa.Table, order: str):
-        ratings = ratings.take(np.argsort(ratings[order].to_numpy()))
-        self.users = ratings["user"].to_numpy()
-        self.values = ratings["value"].to_numpy()
-        self.movie_ids, self.movies = np.unique(ratings["movie_id"].to_numpy(), return_inverse=True)
+    def __init__(self, tile: np.ndarray, chosen: np.ndarray, order: str):
+        rows = np.flatnonzero(chosen)[np.argsort(tile[order][chosen])]
+        self.users = tile["user_id"][rows].astype(np.int32)
+        self.values = tile["value"][rows]
+        self.movie_ids, self.movies = np.unique(tile["movie_id"][rows], return_inverse=True)
 
     def vector_of(self, user: int) -> np.ndarray:
         own = self.users == user
         return np.bincount(self.movies[own], self.values[own], len(self.movie_ids))
 
 
-def _multiply_tile(tile: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
-    user_ids, users = np.unique(tile["user_id"].to_numpy(), return_inverse=True)
-    tile, side = tile.append_column("user", pa.array(users)), tile["side"].to_numpy()
-    rows, columns = _Side(tile.filter(side <= 0), "movie_id"), _Side(tile.filter(side >= 0), "user")
-    in_rows, in_columns = (np.bincount(part.users, minlength=len(user_ids)) for part in (rows, columns))
+def _sides(tile: np.ndarray) -> tuple[_Side, _Side, int, bool]:
+    """A tile's rows and columns with their users numbered from 0, the number of users, and whether the sides differ."""
+    user_ids, tile["user_id"] = np.unique(tile["user_id"], return_inverse=True)
+    side = tile["side"]
+    return _Side(tile, side <= 0, "movie_id"), _Side(tile, side >= 0, "user_id"), len(user_ids), side.any()
+
+
+def _multiply_tile(packets: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    # The worker may have packed before, and Arrow would keep that memory.
+    pa.default_memory_pool().release_unused()
+    rows, columns, users, has_two_blocks = _sides(_unpacked(packets))
+    in_rows, in_columns = (np.bincount(part.users, minlength=users) for part in (rows, columns))
     first_in_columns = np.cumsum(in_columns) - in_columns
 
     # Fewer than `min_shared` users cannot make a pair on their own. So that many dominant users need not be
@@ -170,7 +230,6 @@ def _multiply_tile(tile: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
             keep = (shared >= wanted.min_shared) & (dot >= wanted.min_dot - _SLACK) & (has_two_blocks | (row < column))
             yield np.rec.fromarrays([row[keep], column[keep], shared[keep], dot[keep]], dtype=_CELL)
 
-    has_two_blocks = side.any()
     for cells in _best_cells(qualifying(), len(columns.movie_ids), wanted) if wanted.best_per_movie else qualifying():
         lower, higher = np.sort([rows.movie_ids[cells["row"]], columns.movie_ids[cells["column"]]], axis=0)
         values = {"movie_id": lower, "other_id": higher, "shared_raters": cells["shared"], "dot": cells["dot"]}

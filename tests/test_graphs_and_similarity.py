@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmart.analytics.similarity import likely_shared_audiences
@@ -99,6 +101,23 @@ def test_a_split_tile_keeps_the_best_pairs_and_not_all(table, monkeypatch):
     assert len(kept) < len(everything) / 4
 
 
+def test_a_tile_travels_and_is_held_in_few_bytes_per_rating():
+    size, draw = 200_000, np.random.default_rng(0)
+    users, movies = draw.integers(50_000, size=size), draw.integers(500, size=size)
+    users[:2] = movies[:2] = -(2**63), 2**63 - 1
+    ratings = np.rec.fromarrays([users, movies, movies / 7, movies % 2 * 2 - 1], dtype=co_ratings._RATING)
+    columns = {name: ratings[name].copy() for name in ratings.dtype.names}
+    routed = pa.table(dict.fromkeys(co_ratings._ADDRESS, np.zeros(size, int)) | columns)
+    packets = list(co_ratings._in_packets(routed.to_batches(10_000)))
+    assert sum(batch.nbytes for batch in packets) < 8 * size
+    assert sorted(co_ratings._unpacked(packets).tolist()) == sorted(ratings.tolist())
+    tracemalloc.start()
+    co_ratings._sides(co_ratings._unpacked(packets))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * size
+
+
 @pytest.mark.parametrize("fans_of_everything", [0, 12])
 def test_sketches_find_nearly_all_shared_audiences_and_none_wrongly(table, fans_of_everything):
     draw = random.Random(0)
