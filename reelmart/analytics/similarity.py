@@ -48,9 +48,11 @@ def _memberships(ratings: DataFrame) -> DataFrame:
 
 
 def _shared_by_product(members: DataFrame, audiences: DataFrame, min_raters: int, min_overlap: float) -> DataFrame:
-    # An overlap of J means that the cosine of the two audiences is at least 2J / (1 + J).
+    # An overlap of J means that the cosine of the two audiences is at least 2J / (1 + J), and that the smaller
+    # one has at least J times the size of the larger.
     min_cosine = 2 * min_overlap / (1 + min_overlap)
-    return _cosines(members, audiences, Wanted(max(1, math.floor(min_cosine * min_raters)), min_cosine)).drop("dot")
+    wanted = Wanted(max(1, math.floor(min_cosine * min_raters)), min_cosine, min_size_ratio=min_overlap)
+    return _cosines(members, audiences, wanted).drop("dot")
 
 
 def _overlapping(pairs: DataFrame, audiences: DataFrame, min_overlap: float) -> DataFrame:

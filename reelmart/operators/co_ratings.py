@@ -30,6 +30,7 @@ _PACKED_AT_ONCE = 500_000
 _OVERSIZE = 4
 # Pairs this close to a cut-off are kept, so that rounding in the caller can still decide either way.
 _SLACK = 1e-8
+_SIZE_LEVELS = 8
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,15 @@ class Wanted:
     """The pairs that a caller needs. More may be returned, but none with fewer than `min_shared` raters.
 
     With `lowest_ids_win`, of a movie's pairs with equal dot products only those with the lowest ids are needed.
+    A pair is not needed if one movie has less than `min_size_ratio` of the other's raters. Should it be returned
+    all the same, its sums may lack some users.
     """
 
     min_shared: int = 1
     min_dot: float = -math.inf
     best_per_movie: int | None = None
     lowest_ids_win: bool = False
+    min_size_ratio: float = 0
 
 
 def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000_000) -> DataFrame:
@@ -53,7 +57,7 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
     A tile that turns out far larger than `tile_rows` is split.
     """
     blocks = _block_count(values, tile_rows)
-    routed = _routed_to_tiles(values, blocks, tile_rows)
+    routed = _routed_to_tiles(values, blocks, tile_rows, wanted.min_size_ratio)
     tiles = materialize(routed.groupBy(*_TILE).count())
     parts = tiles.select(*_TILE, F.ceil(F.col("count") / tile_rows).alias("parts")).where(f"parts > {_OVERSIZE}")
     # Tiles are few and large, so they are dealt out to tasks in turn. Hashing would give some task several.
@@ -81,22 +85,26 @@ def co_rating_products(values: DataFrame, wanted: Wanted, tile_rows: int = 2_000
     )
 
 
-def _routed_to_tiles(values: DataFrame, blocks: int, tile_rows: int) -> DataFrame:
+def _routed_to_tiles(values: DataFrame, blocks: int, tile_rows: int, min_size_ratio: float) -> DataFrame:
     """Each rating once per tile that needs it. `side` is -1 in the tile's rows, 1 in its columns and 0 in both."""
     own_block = F.xxhash64("movie_id")
     block = F.when(F.col("raters") > tile_rows / 2, own_block).otherwise(F.pmod(own_block, F.lit(blocks)))
-    cells = values.select("user_id", "movie_id", "value", block.alias("block"))
-    # A user's lists hold each block at most once, however active the user is.
+    # Sizes are compared as levels on a log scale, on which the least ratio spans just under `_SIZE_LEVELS`.
+    levels_per_log = _SIZE_LEVELS / (_SLACK - math.log(min(min_size_ratio, 1))) if min_size_ratio > 0 else 0
+    level = F.floor(F.log("raters") * levels_per_log)
+    cells = values.select("user_id", "movie_id", "value", block.alias("block"), level.alias("level"))
+    # A user's list holds each block at most once, however active the user is.
     reach = (
-        cells.groupBy("user_id", "block")
-        .count()
+        cells.groupBy("user_id", F.col("block").alias("partner"))
+        .agg(F.expr("count(*) > 1 AS repeated"), F.min("level").alias("lowest"), F.max("level").alias("highest"))
         .groupBy("user_id")
-        .agg(F.collect_list("block").alias("blocks"), F.expr("collect_list(if(count > 1, block, NULL)) AS repeated"))
+        .agg(F.collect_list(F.struct("partner", "repeated", "lowest", "highest")).alias("partners"))
     )
     return (
         skew_join(cells, materialize(reach), "user_id")
-        .withColumn("partner", F.explode("blocks"))
-        .where("partner <> block OR array_contains(repeated, block)")
+        .select(*cells.columns, F.inline("partners"))
+        .where("partner <> block OR repeated")
+        .where(f"level BETWEEN lowest - {_SIZE_LEVELS} AND highest + {_SIZE_LEVELS}")
         .selectExpr(
             "least(block, partner) AS row_block",
             "greatest(block, partner) AS column_block",

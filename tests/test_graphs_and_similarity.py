@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmart.analytics.similarity import likely_shared_audiences
+from reelmart.analytics.similarity import likely_shared_audiences, shared_audiences
 from reelmart.operators import co_ratings
 from reelmart.operators.co_ratings import Wanted, co_rating_products
 from reelmart.operators.fuzzy_titles import similar_titles
@@ -118,6 +118,14 @@ def test_a_tile_travels_and_is_held_in_few_bytes_per_rating():
     assert peak < 100 * size
 
 
+def test_audiences_of_very_different_sizes_never_meet_but_those_on_the_limit_do(table):
+    sizes = [20, 80, 2000]
+    matrix = (np.arange(max(sizes))[:, None] < sizes).astype(float)
+    routed = co_ratings._routed_to_tiles(as_rows(table, matrix), 1000, 10**6, min_size_ratio=0.25)
+    assert rows_of(routed.groupBy("movie_id").count()) == [(0, 20), (1, 20)]
+    assert rows_of(shared_audiences(as_rows(table, matrix))) == [(0, 1, 20, 0.25)]
+
+
 @pytest.mark.parametrize("fans_of_everything", [0, 12])
 def test_sketches_find_nearly_all_shared_audiences_and_none_wrongly(table, fans_of_everything):
     draw = random.Random(0)
