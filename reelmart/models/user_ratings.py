@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import MIDDLE_RATING, clip_to_scale
 from reelmart.models.offsets import fit_offsets
-from reelmart.operators.joins import SkewedTable
+from reelmart.operators.joins import SkewedTable, bounded_tasks
 from reelmart.scratch import materialize
 
 
@@ -20,6 +20,10 @@ class RatingModel:
     def __init__(
         self, ratings: DataFrame, links: DataFrame, iterations: int = 3, damping: float = 2, taste_damping: float = 5
     ):
+        with bounded_tasks(ratings.sparkSession, ratings.count()):
+            self._fit(ratings, links, iterations, damping, taste_damping)
+
+    def _fit(self, ratings: DataFrame, links: DataFrame, iterations: int, damping: float, taste_damping: float) -> None:
         offsets = fit_offsets(ratings, iterations, damping)
         self._mean = MIDDLE_RATING if offsets.mean is None else offsets.mean
         genres = links.dropna().groupBy("movie_id").agg(F.collect_set("genre_id").alias("genres"))

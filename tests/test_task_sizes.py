@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmart.models.user_ratings import RatingModel
 from reelmart.operators import joins
 from reelmart.operators.ratings import explain_duplicates
 from reelmart.plans.load import load_ratings
@@ -46,3 +47,8 @@ def test_explaining_many_duplicates_is_spread(session, ratings):
         assert audit.where("reason = 'already_stored' AND NOT differs").count() == 6 * TASK_ROWS
 
     assert most_records_shuffled_to_a_task(session, explain) < 2.5 * TASK_ROWS
+
+
+def test_fitting_a_rating_model_is_spread(session, ratings):
+    links = session.range(7).selectExpr("id AS movie_id", "id % 2 AS genre_id")
+    assert most_records_shuffled_to_a_task(session, lambda: RatingModel(ratings, links)) < 2.5 * TASK_ROWS
