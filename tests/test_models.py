@@ -16,6 +16,7 @@ from reelmart.models.recommendations import recommend
 from reelmart.models.segments import taste_segments
 from reelmart.models.user_ratings import RatingModel
 from reelmart.queries import models
+from reelmart.session import setting
 from reelmart.sources.dataset import Dataset
 from tests.building import rows_of
 from tests.comparing import database
@@ -196,14 +197,16 @@ def test_recommendations_equal_scoring_every_movie(table, as_if_large):
 
 
 def test_offers_are_ranked_where_they_are_made(spark, table):
-    users, k = 1000, 60
-    history = table("user_id bigint, movie_id bigint", *[(user, user % 200) for user in range(users)])
-    links = table("movie_genres", *[(movie, movie % 2) for movie in range(200)])
+    users, k = 4000, 60
+    history = table("user_id bigint, movie_id bigint", *[(user, user) for user in range(users)])
+    links = table("movie_genres", *[(movie, movie % 2) for movie in range(users)])
 
     def recommend_all():
         assert len(recommend(history, links, k).toArrow()) == users * k
 
-    assert shuffled_records(spark, recommend_all) < users * k / 2
+    # The whole shelves are too large to broadcast, and their tops are not.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        assert shuffled_records(spark, recommend_all) < users * k / 2
 
 
 def test_very_active_users_get_the_same_movies_when_served_apart(table, monkeypatch):
