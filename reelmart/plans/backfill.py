@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from reelmart.analytics.reports import backlog, most_rated_first
 from reelmart.functions.measures import INCOMPLETE
 from reelmart.operators.cache import cached_keys, with_metadata
-from reelmart.operators.joins import skew_join
+from reelmart.operators.joins import bounded_tasks, narrow_rows, skew_join
 from reelmart.operators.listings import with_lookup_key
 from reelmart.operators.movies import any_value, granted_ids, patched_movies
 from reelmart.operators.ordering import numbered, top_k
 from reelmart.plans.counts import counted, new_run_id, record_counts, run_counts
 from reelmart.plans.lookups import CACHE, update_cache
-from reelmart.plans.totals import movie_totals
+from reelmart.plans.totals import movie_totals, totals_source
 from reelmart.schemas import METADATA
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.fetching import BACKFILL_POLICY
@@ -113,6 +113,10 @@ def _job(run: BackfillRun) -> str:
     return f"backfill/{run.run_id}"
 
 
+def _input_size(store: Store) -> int:
+    return narrow_rows(store["movies"], store[CACHE], totals_source(store))
+
+
 def _places(queue: DataFrame, first: int, count: int) -> DataFrame:
     return queue.where(F.col("place").between(first, first + count - 1))
 
@@ -143,7 +147,7 @@ def backfill(
     if store.steps_done(_job(run)):
         raise ValueError(f"the run id {run.run_id} has been used before")
     only_round = _Round(run, 1, None if offline else provider, retry_failed)
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), bounded_tasks(store.spark, _input_size(store)):
         waiting = materialize(backlog(store["movies"], movie_totals(store)))
         candidates = materialize(top_k(waiting, most_rated_first(), batch))
         size = candidates.count()
@@ -187,7 +191,7 @@ def backfill_all(
         raise ValueError(f"the first batch must be positive, got {first_batch}")
     run = BackfillRun(store, run_id or new_run_id())
     number = store.steps_done(_job(run))
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), bounded_tasks(store.spark, _input_size(store)):
         # A patch touches only a movie that has had its turn, so the order of the others is settled once.
         untried = backlog(store["movies"], movie_totals(store)).join(run.log(), "movie_id", "left_anti")
         queue = materialize(numbered(untried, most_rated_first(), "place"))

@@ -2,16 +2,21 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 from threading import Lock
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from reelmart.analytics import reports
+from reelmart.operators.joins import bounded_tasks, narrow_rows
 from reelmart.paths import SharedPath
-from reelmart.plans.totals import movie_totals
+from reelmart.plans.totals import movie_totals, totals_source
 from reelmart.schemas import no_rows
 from reelmart.scratch import materialize, scratch_scope, write_and_read
 from reelmart.session import side_by_side
@@ -35,6 +40,14 @@ class ReportInputs:
                 self._totals = materialize(movie_totals(self.store))
             return self._totals
 
+    def size(self) -> int:
+        """In narrow rows. A table that cannot be read is left out, so that it fails only the reports that need it."""
+        size = 0
+        for table in (itemgetter("movies"), itemgetter("movie_genres"), totals_source):
+            with suppress(PySparkException, Py4JJavaError):
+                size += narrow_rows(table(self.store))
+        return size
+
 
 @dataclass(frozen=True)
 class Report:
@@ -92,7 +105,7 @@ def run_reports(store: Store, folder: str, wanted: Mapping[str, Report] = STANDA
             errors[name] = str(error)
             return None
 
-    with scratch_scope(spark):
+    with scratch_scope(spark), bounded_tasks(spark, inputs.size()):
         results = side_by_side(spark, *[partial(write, name) for name in wanted])
     written = {name: rows for name, rows in zip(wanted, results) if name not in errors}
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.genres import genre_lists
+from reelmart.operators.joins import bounded_tasks, narrow_rows
 from reelmart.operators.listings import accepted_listings, first_listings
 from reelmart.plans.backfill import BackfillRun, backfill, backfill_all
 from reelmart.plans.drills import stop_after_saving, stop_while_writing
@@ -15,7 +16,7 @@ from reelmart.plans.report import run_reports
 from reelmart.plans.totals import movie_totals
 from reelmart.queries.merges import LOADED_AT
 from reelmart.schemas import METADATA, STORE_TABLES
-from reelmart.scratch import scratch_path
+from reelmart.scratch import materialize, scratch_path
 from reelmart.sources.dataset import Dataset
 from reelmart.sources.providers import CatalogProvider
 from reelmart.sources.store import Store
@@ -57,12 +58,13 @@ def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     delivery, provider, store = _delivery(data), _provider(data), data.working_store(*STORE_TABLES)
     load(store, delivery, provider, loaded_at=LOADED_AT)
-    return (
-        store["movies"]
-        .join(_rows_per_movie(store["movie_genres"], "num_links"), "movie_id", "left")
-        .join(_rows_per_movie(store["ratings"], "num_ratings"), "movie_id", "left")
-        .fillna(0, ["num_links", "num_ratings"])
-    )
+    movies, links, ratings = store["movies"], store["movie_genres"], store["ratings"]
+    with bounded_tasks(spark, narrow_rows(movies, links, ratings)):
+        return materialize(
+            movies.join(_rows_per_movie(links, "num_links"), "movie_id", "left")
+            .join(_rows_per_movie(ratings, "num_ratings"), "movie_id", "left")
+            .fillna(0, ["num_links", "num_ratings"])
+        )
 
 
 def load_offline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +86,13 @@ def load_first_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     fates = delivery.ratings.selectExpr("movie_id", "1 AS read", "1 AS inserted").union(
         store["rejected_ratings"].selectExpr("movie_id", "0", "-1")
     )
-    return (
-        fates.groupBy("movie_id")
-        .agg(F.sum("read").alias("ratings_read"), F.sum("inserted").alias("ratings_inserted"))
-        .join(states.selectExpr("movie_id", "if(loaded, 'loaded', 'stored') AS state"), "movie_id", "left")
-        .selectExpr("movie_id", "coalesce(state, 'unknown') AS state", "ratings_read", "ratings_inserted")
-    )
+    with bounded_tasks(spark, narrow_rows(fates, store["movies"].select("movie_id"))):
+        return materialize(
+            fates.groupBy("movie_id")
+            .agg(F.sum("read").alias("ratings_read"), F.sum("inserted").alias("ratings_inserted"))
+            .join(states.selectExpr("movie_id", "if(loaded, 'loaded', 'stored') AS state"), "movie_id", "left")
+            .selectExpr("movie_id", "coalesce(state, 'unknown') AS state", "ratings_read", "ratings_inserted")
+        )
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

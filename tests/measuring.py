@@ -24,9 +24,18 @@ def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
 
 
-def most_records_shuffled_to_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
+def _task_metrics(spark: SparkSession, stages: list) -> list:
     records = spark.sparkContext._jsc.sc().statusStore()
+    lists = [records.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()) for stage in stages]
+    metrics = [tasks.apply(at).taskMetrics() for tasks in lists for at in range(tasks.size())]
+    return [task.get() for task in metrics if task.isDefined()]
+
+
+def most_records_shuffled_to_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
     readers = [stage for stage in _stages(spark, work) if stage.shuffleReadRecords()]
-    stages = [records.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()) for stage in readers]
-    metrics = [tasks.apply(at).taskMetrics() for tasks in stages for at in range(tasks.size())]
-    return max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined())
+    return max(task.shuffleReadMetrics().recordsRead() for task in _task_metrics(spark, readers))
+
+
+def most_records_shuffled_by_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
+    writers = [stage for stage in _stages(spark, work) if stage.shuffleWriteRecords()]
+    return max(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, writers))

@@ -67,6 +67,16 @@ def test_a_failing_report_is_recorded_and_the_others_are_written(spark, store_wi
     assert status == dict.fromkeys(STANDARD_REPORTS)
 
 
+def test_an_unreadable_table_fails_only_the_reports_that_need_it(spark, table, tmp_path):
+    table("movies", (1, "A", 1999, None, "D")).write.parquet(str(tmp_path / "movies"))
+    # A broken file, made up for the test.
+    (tmp_path / "ratings").write_text("this is not Parquet")
+    adopted = {name: str(tmp_path / name) for name in ("movies", "ratings")}
+    run = run_reports(Store(spark, tmp_path / "store").set_up(adopted), str(tmp_path / "reports"))
+    assert rows_of(run.overview) == [("top_director", 1, "D", None, 1)]
+    assert set(run.errors) == {"top_movie", "top_genres", "ratings_by_year"}
+
+
 def test_reports_need_a_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_reports(Store(spark, tmp_path / "store"), str(tmp_path / "reports"))

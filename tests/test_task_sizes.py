@@ -1,4 +1,4 @@
-"""More ratings make more tasks and not larger ones, however few partitions the session asks for."""
+"""More rows make more tasks and not larger ones, however few partitions the session asks for."""
 
 import pytest
 
@@ -6,9 +6,10 @@ from reelmart.models.user_ratings import RatingModel
 from reelmart.operators import joins
 from reelmart.operators.ratings import explain_duplicates
 from reelmart.plans.load import load_ratings
+from reelmart.queries import jobs, merges
 from reelmart.scratch import materialize
 from reelmart.sources.store import Store
-from tests.measuring import most_records_shuffled_to_a_task
+from tests.measuring import most_records_shuffled_by_a_task, most_records_shuffled_to_a_task
 
 TASK_ROWS = 1000
 
@@ -28,6 +29,42 @@ def ratings(session):
     return materialize(session.range(6 * TASK_ROWS).selectExpr(*columns))
 
 
+@pytest.fixture
+def dataset(spark, tmp_path):
+    """`dataset(movies, records)`: a folder with so many stored and listed movies, and records of the provider.
+
+    Every twentieth movie is incomplete. Each has a stored rating and, unless fewer are `delivered`, a new one.
+    """
+
+    def build(movies, records=0, delivered=None):
+        film, rating = ["id AS movie_id", "'Film ' || id AS title"], ["id AS user_id", "id AS movie_id", "4D AS rating"]
+        record = ["'tt' || id AS imdb_id", "'Film ' || id || ' Uncut' AS title", "'movie' AS kind", "'D' AS director"]
+        tables = {
+            "movies": (movies, [*film, "'tt' || id AS imdb_id", "if(id % 20 = 0, NULL, 'D') AS director"]),
+            "movies_raw": (movies, ["id AS src_pos", *film, "'Drama' AS genres"]),
+            "genres": (1, ["1L AS genre_id", "'Drama' AS genre"]),
+            "movie_genres": (movies, ["id AS movie_id", "1L AS genre_id"]),
+            "ratings": (movies, [*rating, "1L AS rating_ts"]),
+            "ratings_raw": (delivered or movies, ["id AS src_pos", *rating, "2L AS rating_ts"]),
+            "lookup_cache": (0, ["'' AS lookup_key", "'' AS payload"]),
+            "provider_catalog": (records, record),
+        }
+        for name, (size, columns) in tables.items():
+            spark.range(size).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return build
+
+
+def spread_result(session, query, data_dir):
+    """The rows of a query, for which no task may have been given much more than its share."""
+    rows = []
+    most = most_records_shuffled_to_a_task(session, lambda: rows.extend(query(session, data_dir).collect()))
+    assert most < 1.5 * TASK_ROWS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+    return rows
+
+
 @pytest.mark.parametrize("reload", [False, True])
 def test_a_large_delivery_to_a_small_store_is_spread(session, ratings, tmp_path, reload):
     store, movies = Store(session, tmp_path).set_up(), session.range(7).toDF("movie_id")
@@ -52,3 +89,60 @@ def test_explaining_many_duplicates_is_spread(session, ratings):
 def test_fitting_a_rating_model_is_spread(session, ratings):
     links = session.range(7).selectExpr("id AS movie_id", "id % 2 AS genre_id")
     assert most_records_shuffled_to_a_task(session, lambda: RatingModel(ratings, links)) < 2.5 * TASK_ROWS
+
+
+def test_putting_stored_ratings_in_buckets_is_spread(session, ratings, tmp_path, monkeypatch):
+    monkeypatch.setitem(joins._TASK_BYTES, "spark.sql.files.maxPartitionBytes", 16 << 10)
+    ratings.write.parquet(str(tmp_path / "flat"))
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    store = Store(session, tmp_path / "store").set_up(adopt={"ratings": str(tmp_path / "flat")})
+
+    def load():
+        load_ratings(store, ratings.where("src_pos = 0"), "first", movies=session.range(7).toDF("movie_id"))
+
+    assert most_records_shuffled_by_a_task(session, load) < 1.5 * TASK_ROWS
+    assert store["ratings"].count() == 6 * TASK_ROWS
+
+
+def test_checking_few_ratings_against_many_movies_is_spread(session, dataset):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    added = spread_result(session, merges.append_ratings, dataset(3 * TASK_ROWS, delivered=5))
+    assert sorted(rating.src_pos for rating in added) == [0, 1, 2, 3, 4]
+
+
+def test_merging_many_movies_is_spread(session, dataset):
+    [counts] = spread_result(session, jobs.load_offline, dataset(TASK_ROWS))
+    assert counts.movies_updated == counts.keys_skipped == counts.ratings_inserted == TASK_ROWS
+
+
+def test_searching_a_large_catalog_is_spread(session, dataset):
+    movies = spread_result(session, jobs.load_incremental, dataset(20, records=2 * TASK_ROWS))
+    assert [movie.director for movie in movies] == ["D"] * 20
+
+
+def test_listing_many_loaded_movies_is_spread(session, dataset):
+    movies = spread_result(session, jobs.load_incremental, dataset(2 * TASK_ROWS))
+    assert [(movie.num_links, movie.num_ratings) for movie in movies] == [(1, 2)] * 2 * TASK_ROWS
+
+
+def test_a_backfill_and_reports_on_many_movies_are_spread(session, dataset):
+    lines = spread_result(session, jobs.load_backfill_report, dataset(2 * TASK_ROWS))
+    assert ("top_genres", 1, "Drama", 4.0, 4 * TASK_ROWS) in lines
+
+
+def test_a_stopped_and_resumed_load_is_spread(session, dataset):
+    sizes = spread_result(session, jobs.load_restart, dataset(TASK_ROWS, records=TASK_ROWS))
+    assert ("movies", TASK_ROWS, TASK_ROWS, 0) in sizes
+    assert ("ratings", TASK_ROWS, 2 * TASK_ROWS, 0) in sizes
+
+
+def test_keeping_the_totals_of_many_movies_is_spread(session, dataset):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    totals = spread_result(session, merges.refresh_movie_stats, dataset(2 * TASK_ROWS))
+    assert [(movie.num_added, movie.rating_sum) for movie in totals] == [(1, 8.0)] * 2 * TASK_ROWS
+
+
+def test_summing_up_a_trial_load_of_many_ratings_is_spread(session, dataset):
+    movies = spread_result(session, jobs.load_first_movies, dataset(2 * TASK_ROWS))
+    assert [(movie.ratings_read, movie.ratings_inserted) for movie in movies] == [(1, 1)] * 2 * TASK_ROWS
+    assert sum(movie.state == "loaded" for movie in movies) == jobs.TRIAL_MOVIES
