@@ -39,3 +39,9 @@ def most_records_shuffled_to_a_task(spark: SparkSession, work: Callable[[], obje
 def most_records_shuffled_by_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
     writers = [stage for stage in _stages(spark, work) if stage.shuffleWriteRecords()]
     return max(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, writers))
+
+
+def most_groups_made_by_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most records that a task shuffled after holding them in memory, as against passing them straight on."""
+    writers = [stage for stage in _stages(spark, work) if stage.shuffleWriteRecords() and stage.peakExecutionMemory()]
+    return max(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, writers))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import skew_join
 from reelmart.operators.listings import accepted_listings
 from reelmart.operators.movies import upsert
+from reelmart.operators.ratings import BUCKET_KEY, _first_versions
 from reelmart.plans.load import load_ratings
 from reelmart.queries import analytics, cleaning, lookups, reports
 from reelmart.scratch import materialize
@@ -98,6 +99,15 @@ def test_a_load_shuffles_its_delivery_and_not_the_store(spark, tmp_path, broadca
     assert large < most_per_row * 20_000
 
 
+def test_a_delivery_is_grouped_once_however_often_its_keys_are_stored(table, plan_of, as_if_large):
+    stored = table("ratings", (1, 1, 3.0, 10), (1, 1, 3.0, 10), (1, 1, 4.0, 10), (2, 1, 3.0, None))
+    delivered = table("ratings_raw", (1, 1, 1, 5.0, 10), (2, 2, 1, 2.0, 10), (3, 2, 1, 1.0, 10))
+    firsts = _first_versions(delivered, stored.select(BUCKET_KEY))
+    before_and_after_the_shuffle = 2
+    assert plan_of(firsts).count(") HashAggregate") == before_and_after_the_shuffle
+    assert rows_of(firsts, "src_pos", "rating", "versions", "reason") == [(1, 5.0, 1, "duplicate"), (2, 2.0, 2, None)]
+
+
 def test_hot_keys_are_never_counted_by_running_an_aggregate_twice(spark, as_if_large):
     rows, other = spark.range(50_000).selectExpr("id % 3 AS k", "id").distinct(), spark.range(3).toDF("k")
     once_for_each_step = 2 * 50_000

@@ -1,5 +1,6 @@
 """More rows make more tasks and not larger ones, however few partitions the session asks for."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart.models.user_ratings import RatingModel
@@ -9,7 +10,8 @@ from reelmart.plans.load import load_ratings
 from reelmart.queries import jobs, merges
 from reelmart.scratch import materialize
 from reelmart.sources.store import Store
-from tests.measuring import most_records_shuffled_by_a_task, most_records_shuffled_to_a_task
+from tests.building import rows_of
+from tests.measuring import most_groups_made_by_a_task, most_records_shuffled_by_a_task, most_records_shuffled_to_a_task
 
 TASK_ROWS = 1000
 
@@ -78,6 +80,19 @@ def test_a_large_delivery_to_a_small_store_is_spread(session, ratings, tmp_path,
     assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+@pytest.mark.parametrize("row_group", [TASK_ROWS // 5, 6 * TASK_ROWS])
+def test_a_delivery_in_one_small_file_is_spread(session, ratings, tmp_path, row_group):
+    pq.write_table(ratings.toArrow(), tmp_path / "delivery", row_group_size=row_group)
+    delivery = session.read.parquet(str(tmp_path / "delivery"))
+    store, movies = Store(session, tmp_path / "store").set_up(), session.range(7).toDF("movie_id")
+
+    def load():
+        load_ratings(store, delivery, "first", movies=movies)
+
+    assert most_groups_made_by_a_task(session, load) < 1.5 * TASK_ROWS
+    assert rows_of(store["ratings"]) == rows_of(ratings, *store["ratings"].columns)
+
+
 def test_explaining_many_duplicates_is_spread(session, ratings):
     def explain():
         audit = explain_duplicates(ratings.selectExpr("*", "'duplicate' AS reason"), ratings, ratings.limit(0))
