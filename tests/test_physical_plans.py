@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators.genres import new_links
 from reelmart.operators.joins import skew_join
 from reelmart.operators.listings import accepted_listings
 from reelmart.operators.movies import upsert
@@ -123,3 +124,11 @@ def test_a_small_batch_is_merged_without_shuffling_all_movies(spark, data_root,
     tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     assert "BroadcastHashJoin LeftAnti" in plan_of(merged(tight))
     assert rows_of(merged(tight)) == rows_of(merged(spark))
+
+
+def test_no_task_holds_all_stored_links(table, plan_of):
+    genres, links = table("genres", (1, "Drama")), materialize(table("movie_genres", (1, 1), (3, 1)))
+    mentions = table("movie_id bigint, genre string", (1, "Drama"), (2, "Drama"), (2, "Drama"))
+    added = new_links(genres, links, mentions)
+    assert "SortMergeJoin LeftAnti" in plan_of(added)
+    assert rows_of(added) == [(2, 1)]
