@@ -161,3 +161,14 @@ def test_summing_up_a_trial_load_of_many_ratings_is_spread(session, dataset):
     movies = spread_result(session, jobs.load_first_movies, dataset(2 * TASK_ROWS))
     assert [(movie.ratings_read, movie.ratings_inserted) for movie in movies] == [(1, 1)] * 2 * TASK_ROWS
     assert sum(movie.state == "loaded" for movie in movies) == jobs.TRIAL_MOVIES
+
+
+def test_a_large_delivery_after_a_small_one_is_spread(session, ratings, tmp_path):
+    store, movies = Store(session, tmp_path).set_up(), session.range(7).toDF("movie_id")
+    load_ratings(store, ratings.where(f"src_pos < {2 * TASK_ROWS}"), "small", movies=movies)
+
+    def load():
+        load_ratings(store, ratings.where(f"src_pos >= {TASK_ROWS}"), "large", movies=movies)
+
+    assert most_records_shuffled_to_a_task(session, load) < 1.5 * TASK_ROWS
+    assert rows_of(store["ratings"]) == rows_of(ratings, *store["ratings"].columns)
