@@ -5,6 +5,7 @@ import pytest
 
 from reelmart.models.user_ratings import RatingModel
 from reelmart.operators import joins
+from reelmart.operators.matching import match_by_search
 from reelmart.operators.ratings import explain_duplicates
 from reelmart.plans.load import load_ratings
 from reelmart.queries import jobs, merges
@@ -172,3 +173,13 @@ def test_a_large_delivery_after_a_small_one_is_spread(session, ratings, tmp_path
 
     assert most_records_shuffled_to_a_task(session, load) < 1.5 * TASK_ROWS
     assert rows_of(store["ratings"]) == rows_of(ratings, *store["ratings"].columns)
+
+
+def test_searching_among_long_titles_is_spread(session):
+    title = "concat_ws(' ', transform(sequence(1, 12), word -> id || '-' || word)) AS title"
+    record = ["'tt' || id AS imdb_id", title, "2000 AS release_year", "'movie' AS kind", "1 AS search_rank"]
+    catalog = materialize(session.range(100).selectExpr(*record))
+    lookups = session.range(100).selectExpr("'tt' || id AS lookup_key", title, "2000 AS title_year")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    hits = spread_result(session, lambda *_: match_by_search(lookups, catalog), None)
+    assert [(hit.imdb_id == hit.lookup_key, hit.num_hits) for hit in hits] == [(True, 1)] * 100
