@@ -2,14 +2,18 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.models.user_ratings import RatingModel
 from reelmart.operators import joins
 from reelmart.operators.matching import match_by_search
 from reelmart.operators.ratings import explain_duplicates
-from reelmart.plans.load import load_ratings
+from reelmart.plans.drills import stop_after_saving
+from reelmart.plans.load import Delivery, load_ratings
 from reelmart.queries import jobs, merges
 from reelmart.scratch import materialize
+from reelmart.sources.dataset import Dataset
+from reelmart.sources.providers import CatalogProvider
 from reelmart.sources.store import Store
 from tests.building import rows_of
 from tests.measuring import most_groups_made_by_a_task, most_records_shuffled_by_a_task, most_records_shuffled_to_a_task
@@ -183,3 +187,19 @@ def test_searching_among_long_titles_is_spread(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     hits = spread_result(session, lambda *_: match_by_search(lookups, catalog), None)
     assert [(hit.imdb_id == hit.lookup_key, hit.num_hits) for hit in hits] == [(True, 1)] * 100
+
+
+def test_a_stopped_load_spreads_its_search_and_keeps_the_answers(session, dataset):
+    data = Dataset(session, dataset(5, records=100))
+    longer = F.expr("concat_ws(' ', title, transform(sequence(1, 9), word -> imdb_id || '-' || word))")
+    provider = CatalogProvider(data["provider_catalog"].withColumns({"title": longer, "release_year": F.lit(2000)}))
+    store, delivery = data.working_store("movies"), Delivery(data["movies_raw"], data["ratings_raw"])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def stopped_load():
+        with stop_after_saving(store, "lookup_cache") as first_try:
+            jobs.load(first_try, delivery, provider)
+
+    assert most_records_shuffled_to_a_task(session, stopped_load) < 1.5 * TASK_ROWS
+    answers = store["lookup_cache"].selectExpr("get_json_object(payload, '$.imdbID') AS imdb_id")
+    assert rows_of(answers) == [(f"tt{number}",) for number in range(5)]
