@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import has_rating
-from reelmart.operators.joins import bounded_tasks, fits_broadcast, narrowed, shuffle_partitions, skew_join
+from reelmart.operators.joins import bounded_tasks, fits_broadcast, narrowed, shuffle_partitions, skew_join, tasks_for
 from reelmart.operators.ordering import numbered
 from reelmart.schemas import RATING_KEY, RATINGS_RAW
 from reelmart.scratch import materialize
@@ -80,9 +80,12 @@ def judge_ratings(
 def _with_reason(raw: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the `reason` for which a row is left out whatever else is stored or delivered; null if there is none."""
     listed, is_unknown = movies.selectExpr("movie_id", "true AS is_listed"), F.isnull("is_listed")
-    if not fits_broadcast(listed):
+    # Ids take far less room in a file than in the hash table that each task would hold, so their number counts too.
+    if not fits_broadcast(listed) or tasks_for(listed.count()) > 1:
         # Even of a large catalog, the ids that a delivery has and the catalog lacks are mostly few enough to broadcast.
-        unknown = raw.select("movie_id").distinct().join(listed, "movie_id", "left_anti")
+        # They are found by grouping, since Spark would broadcast the catalog for an anti join all the same.
+        ids = raw.selectExpr("movie_id", "false AS is_listed").union(listed)
+        unknown = ids.groupBy("movie_id").agg(F.bool_or("is_listed").alias("is_listed")).where("NOT is_listed")
         listed = materialize(unknown.withColumn("is_listed", F.lit(True)))
         is_unknown = F.isnull("movie_id") | F.isnotnull("is_listed")
     reason = F.when(is_unknown, "unknown_movie").when(F.isnull("user_id"), "no_user").when(~has_rating(), "no_rating")

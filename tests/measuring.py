@@ -45,3 +45,27 @@ def most_groups_made_by_a_task(spark: SparkSession, work: Callable[[], object])
     """The most records that a task shuffled after holding them in memory, as against passing them straight on."""
     writers = [stage for stage in _stages(spark, work) if stage.shuffleWriteRecords() and stage.peakExecutionMemory()]
     return max(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, writers))
+
+
+def most_rows_broadcast(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows of the largest table that was sent to all tasks."""
+    records = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return records.executionsList().last().executionId() + 1 if records.executionsCount() else 0
+
+    first = next_execution()
+    work()
+    sizes = [
+        pair._2()
+        for execution in range(first, next_execution())
+        for node in listed(records.planGraph(execution).allNodes().toList())
+        if node.name() == "BroadcastExchange"
+        for metric in listed(node.metrics().toList())
+        if metric.name() == "number of output rows"
+        for pair in listed(records.executionMetrics(execution).toList())
+        if pair._1() == metric.accumulatorId()
+    ]
+    return max(int(size.replace(",", "")) for size in sizes)

@@ -16,7 +16,12 @@ from reelmart.sources.dataset import Dataset
 from reelmart.sources.providers import CatalogProvider
 from reelmart.sources.store import Store
 from tests.building import rows_of
-from tests.measuring import most_groups_made_by_a_task, most_records_shuffled_by_a_task, most_records_shuffled_to_a_task
+from tests.measuring import (
+    most_groups_made_by_a_task,
+    most_records_shuffled_by_a_task,
+    most_records_shuffled_to_a_task,
+    most_rows_broadcast,
+)
 
 TASK_ROWS = 1000
 
@@ -203,3 +208,14 @@ def test_a_stopped_load_spreads_its_search_and_keeps_the_answers(session, datase
     assert most_records_shuffled_to_a_task(session, stopped_load) < 1.5 * TASK_ROWS
     answers = store["lookup_cache"].selectExpr("get_json_object(payload, '$.imdbID') AS imdb_id")
     assert rows_of(answers) == [(f"tt{number}",) for number in range(5)]
+
+
+def test_no_task_holds_the_ids_of_many_known_movies(session, ratings, tmp_path):
+    store, movies = Store(session, tmp_path).set_up(), materialize(session.range(2, 3 * TASK_ROWS).toDF("movie_id"))
+
+    def load():
+        load_ratings(store, ratings.where("src_pos < 5"), "first", movies=movies)
+
+    assert most_rows_broadcast(session, load) <= TASK_ROWS
+    assert rows_of(store["ratings"], "movie_id") == [(2,), (3,), (4,)]
+    assert rows_of(store["rejected_ratings"], "movie_id", "reason") == [(0, "unknown_movie"), (1, "unknown_movie")]
