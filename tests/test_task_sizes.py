@@ -219,3 +219,20 @@ def test_no_task_holds_the_ids_of_many_known_movies(session, ratings, tmp_path):
     assert most_rows_broadcast(session, load) <= TASK_ROWS
     assert rows_of(store["ratings"], "movie_id") == [(2,), (3,), (4,)]
     assert rows_of(store["rejected_ratings"], "movie_id", "reason") == [(0, "unknown_movie"), (1, "unknown_movie")]
+
+
+def test_no_task_gets_all_stored_movies_or_all_ratings_of_one(session, ratings, tmp_path):
+    store = Store(session, tmp_path).set_up()
+    with store.change() as change:
+        movies = session.range(8 * TASK_ROWS).toDF("movie_id")
+        change.append("movies", store["movies"].unionByName(movies, allowMissingColumns=True))
+    delivery = ratings.withColumn("movie_id", F.expr("CASE src_pos WHEN 0 THEN NULL WHEN 1 THEN -1L ELSE 3L END"))
+    shuffled = []
+
+    def load():
+        shuffled.append(most_records_shuffled_to_a_task(session, lambda: load_ratings(store, delivery, "first")))
+
+    assert most_rows_broadcast(session, load) < 8 * TASK_ROWS
+    assert shuffled[0] < 1.5 * TASK_ROWS
+    assert store["ratings"].count() == 6 * TASK_ROWS - 2
+    assert rows_of(store["rejected_ratings"], "src_pos", "reason") == [(0, "unknown_movie"), (1, "unknown_movie")]
