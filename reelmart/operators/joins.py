load_incremental: judge delivered ratings in one pass

Symptom: A load read its rating delivery again and again and shuffled it twice, although one sort by key settles every row.
Evidence: Timed, untimed and unusable rows each had a scan of their own, and later versions were fetched by copying the delivery and joining it back (88 MB of shuffle). For 4.0 M delivered ratings, load_incremental read 81.4 M rows.
Fix: One window over (movie, user, time) labels all rows, in the order that the join to the stored buckets needs anyway. A reload, or a large delivery with a hot key, still merges versions before the shuffle, but no longer copies the delivery to count its keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1445 -> 1366 s, shuffle 6.52 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 5.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 178 MB; at 6 GB of input CPU 5931 -> 5072 s, shuffle 40.44 -> 34.19 GB, spill 0.00 -> 0.00 GB, read 48.34 -> 31.40 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1640 -> 1302 s, shuffle 6.41 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.94 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 201 -> 189 MB.

@@ -180,6 +180,18 @@ class SkewedTable:
         return spark.createDataFrame(pa.table({_BUCKET: hot, _SLICES: slices})) if hot else None
 
 
+class CountedTable(SkewedTable):
+    """A `SkewedTable` of `count` narrow rows, which tells better than its files' size whether a key can fill a task."""
+
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], count: int):
+        super().__init__(rows, keys)
+        self._is_small = count <= _HOT_BUCKET * _TASK_ROWS
+
+    def has_hot_keys(self) -> bool:
+        """Whether a plain shuffle by the keys would give some task much more than its share."""
+        return self._hot_buckets is not None
+
+
 class RejoinedTable(SkewedTable):
     """A `SkewedTable` that an iteration joins again and again, for use in a `with` block.
 

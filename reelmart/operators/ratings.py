@@ -4,11 +4,19 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import has_rating
-from reelmart.operators.joins import bounded_tasks, fits_broadcast, narrowed, shuffle_partitions, skew_join, tasks_for
+from reelmart.operators.joins import (
+    CountedTable,
+    bounded_tasks,
+    fits_broadcast,
+    narrowed,
+    shuffle_partitions,
+    skew_join,
+    tasks_for,
+)
 from reelmart.operators.ordering import numbered
 from reelmart.schemas import RATING_KEY, RATINGS_RAW
 from reelmart.scratch import materialize
@@ -43,7 +51,13 @@ def usable_ratings(raw: DataFrame) -> DataFrame:
 
 
 def judge_ratings(
-    stored: DataFrame, raw: DataFrame, movies: DataFrame, *, reload: bool = False, buckets: int | None = None
+    stored: DataFrame,
+    raw: DataFrame,
+    movies: DataFrame,
+    *,
+    reload: bool = False,
+    buckets: int | None = None,
+    delivered: int | None = None,
 ) -> RatingFates:
     """Add the usable rows of `raw` that belong to `movies` and that `stored` lacks, and leave out the others.
 
@@ -52,28 +66,43 @@ def judge_ratings(
     those of their copies are new that go beyond the copies already stored.
 
     The delivery is shuffled once, by key. If `stored` lies in `buckets` by `BUCKET_KEY`, it is only read.
+    `delivered` is the number of rows of `raw`, for a caller that has counted them already.
     """
-    checked = _with_reason(raw.select(RATINGS_RAW.names), movies)
+    raw = raw.select(RATINGS_RAW.names)
+    delivery = CountedTable(raw, BUCKET_KEY, raw.count() if delivered is None else delivered)
+    checked, stored_keys = _with_reason(raw, movies), narrowed(stored.select(BUCKET_KEY), raw, BUCKET_KEY)
+    if not reload and not delivery.has_hot_keys():
+        return _parted(_materialize_by_bucket(_first_versions(checked, stored_keys, keep_others=True), buckets))
+
+    # No task may get all copies of a hot key, and a reload has its own rule for untimed rows. So each kind of row
+    # goes its own way, and the later versions of a key are merged away before the shuffle.
     timed, untimed = (checked.where(f"reason IS NULL AND rating_ts IS {test}") for test in ("NOT NULL", "NULL"))
     if reload:
         untimed = _without_stored_copies(untimed, stored.where("rating_ts IS NULL"))
-    fates = (
-        _first_versions(timed, narrowed(stored.select(BUCKET_KEY), raw, BUCKET_KEY))
+    fates = _materialize_by_bucket(
+        _first_versions(timed, stored_keys)
         .unionByName(untimed.hint("rebalance", *BUCKET_KEY), allowMissingColumns=True)
-        .unionByName(checked.where("reason IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(checked.where("reason IS NOT NULL"), allowMissingColumns=True),
+        buckets,
     )
-    spark = raw.sparkSession
+    # Those versions are picked from the delivery by the keys that it repeats, which are few as a rule.
+    repeated = materialize(fates.where("versions > 1").selectExpr(*BUCKET_KEY, "src_pos AS first_pos"))
+    later = delivery.carried_to(timed).join(repeated).where("src_pos > first_pos")
+    judged = _parted(fates)
+    return RatingFates(judged.added, judged.left_out.union(later.selectExpr(*RATINGS_RAW.names, "'duplicate'")))
+
+
+def _materialize_by_bucket(fates: DataFrame, buckets: int | None) -> DataFrame:
+    """Compute `fates` with a partition for each of the stored ratings' buckets."""
+    spark = fates.sparkSession
     with setting(spark, "spark.sql.shuffle.partitions", buckets or shuffle_partitions(spark)):
-        fates = materialize(fates)
+        return materialize(fates)
 
-    # Later versions of a key were merged away before the shuffle, so that no task gets all copies of a hot one.
-    # They are picked from the delivery by the keys that it repeats, which are few as a rule.
-    repeated = materialize(fates.where("versions > 1").selectExpr(*BUCKET_KEY, "src_pos AS first_pos"))
-    later = skew_join(timed, repeated, BUCKET_KEY).where("src_pos > first_pos")
-    left_out = fates.where("reason IS NOT NULL").select(*RATINGS_RAW.names, "reason")
+
+def _parted(fates: DataFrame) -> RatingFates:
     return RatingFates(
         fates.where("reason IS NULL").select(RATINGS_RAW.names),
-        left_out.union(later.selectExpr(*RATINGS_RAW.names, "'duplicate'")),
+        fates.where("reason IS NOT NULL").select(*RATINGS_RAW.names, "reason"),
     )
 
 
@@ -93,15 +122,41 @@ def _with_reason(raw: DataFrame, movies: DataFrame) -> DataFrame:
     return checked if fits_broadcast(listed) else materialize(checked)
 
 
-def _first_versions(timed: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The first row of each key with its number of `versions`, as a duplicate if the key is stored."""
-    firsts = timed.groupBy(BUCKET_KEY).agg(
-        F.min("src_pos").alias("src_pos"), F.min_by("rating", "src_pos").alias("rating"), F.count("*").alias("versions")
-    )
+def _first_versions(rows: DataFrame, stored_keys: DataFrame, *, keep_others: bool = False) -> DataFrame:
+    """The first row of each key, as a duplicate if the key is stored.
+
+    The other rows are merged into its number of `versions`, or with `keep_others` stay, each with its own `reason`.
+    """
+    firsts = _marked_versions(rows) if keep_others else _merged_versions(rows)
     # An outer join would repeat a row for each stored copy of its key, and all rows would have to be grouped again.
     same_key = reduce(and_, [F.col(f"stored.{name}") == F.col(f"firsts.{name}").outer() for name in BUCKET_KEY])
     is_stored = stored_keys.alias("stored").where(same_key).exists()
-    return firsts.alias("firsts").select("*", F.when(is_stored, "duplicate").alias("reason"))
+    return firsts.alias("firsts").withColumn("reason", F.coalesce("reason", F.when(is_stored, "duplicate")))
+
+
+def _merged_versions(timed: DataFrame) -> DataFrame:
+    firsts = timed.groupBy(BUCKET_KEY).agg(
+        F.min("src_pos").alias("src_pos"), F.min_by("rating", "src_pos").alias("rating"), F.count("*").alias("versions")
+    )
+    return firsts.withColumn("reason", F.lit(None).cast("string"))
+
+
+def _marked_versions(checked: DataFrame) -> DataFrame:
+    """Mark as duplicates the usable, timed rows that follow the first one of their key.
+
+    As when versions are merged, copies of the first row count as one, and a row without a position gives no rating.
+    """
+    usable_first = Window.partitionBy(BUCKET_KEY).orderBy(F.asc_nulls_first("reason"), F.asc_nulls_last("src_pos"))
+    so_far = usable_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_version = F.expr("reason IS NULL AND rating_ts IS NOT NULL")
+    placed = checked.withColumns(
+        {"is_later": is_version & (F.row_number().over(so_far) > 1), "first_pos": F.first("src_pos").over(so_far)}
+    )
+    marks = {
+        "rating": F.when(~is_version | F.isnotnull("src_pos"), F.col("rating")),
+        "reason": F.expr("if(is_later, 'duplicate', reason)"),
+    }
+    return placed.where("NOT is_later OR src_pos > first_pos").withColumns(marks).select(checked.columns)
 
 
 def _without_stored_copies(untimed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
 
 
+def scanned_records(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
 def _task_metrics(spark: SparkSession, stages: list) -> list:
     records = spark.sparkContext._jsc.sc().statusStore()
     lists = [records.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()) for stage in stages]
