load_restart: stop scanning ratings only to count them

Symptom: Every start of a load went over whole rating tables just to learn their sizes, so a stopped and resumed load did so again and again.
Evidence: 22.0 M of the 68.7 M rows that load_restart read went into such counts: the delivery three times, the stored ratings twice, and the rows that it had just written once.
Fix: Stored and just appended ratings are counted from Parquet footers by Spark's aggregate pushdown. One pass over the delivery gives both its size and its spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1388 -> 1334 s, shuffle 6.52 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 5.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 153 MB; at 6 GB of input CPU 5741 -> 4602 s, shuffle 39.76 -> 33.52 GB, spill 0.00 -> 0.00 GB, read 48.49 -> 31.57 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1474 -> 1195 s, shuffle 6.42 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 5.07 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 155 MB.

@@ -70,22 +70,30 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of `rows` each task reads under `bounded_tasks`. One pass so tells their number and their spread."""
+    with bounded_tasks(rows.sparkSession, 0):
+        return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
-def bounded_scan(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """The same `count` narrow rows, of which no task in the block reads much more than its share.
+def bounded_scan(rows: DataFrame, per_task: Sequence[int]) -> Iterator[DataFrame]:
+    """The same narrow rows, given their `rows_per_task`, of which no task in the block reads much more than its share.
 
     Files are cut by the rows that they hold, however well those are compressed. Where that cannot be done, as within
     one large row group, the rows are dealt out first.
     """
+    count = sum(per_task)
     if count <= _TASK_ROWS:
         yield rows
         return
-    spark, tasks = rows.sparkSession, tasks_for(count)
+    spark, tasks, most = rows.sparkSession, tasks_for(count), _UNEVEN_SPLIT * _TASK_ROWS
     # A row counts as a byte at least, since the block's other tables are cut to the same size.
     share = max(estimated_bytes(rows), count) // tasks
     with setting(spark, _SPLIT_BYTES, _at_most(spark, _SPLIT_BYTES, share)):
-        largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-        yield rows if largest <= _UNEVEN_SPLIT * _TASK_ROWS else materialize(rows.repartition(tasks, *rows.columns))
+        # These splits are no larger than the counted ones, so they are counted only if one of those was too full.
+        is_even = max(per_task) <= most or max(rows_per_task(rows)) <= most
+        yield rows if is_even else materialize(rows.repartition(tasks, *rows.columns))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -59,7 +59,7 @@ def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery, provider, store = _delivery(data), _provider(data), data.working_store(*STORE_TABLES)
     load(store, delivery, provider, loaded_at=LOADED_AT)
     movies, links, ratings = store["movies"], store["movie_genres"], store["ratings"]
-    with bounded_tasks(spark, narrow_rows(movies, links, ratings)):
+    with bounded_tasks(spark, narrow_rows(movies, links) + store.count("ratings")):
         return materialize(
             movies.join(_rows_per_movie(links, "num_links"), "movie_id", "left")
             .join(_rows_per_movie(ratings, "num_ratings"), "movie_id", "left")

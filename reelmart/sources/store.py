@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from reelmart.operators.joins import bounded_tasks, estimated_bytes, tasks_for
 from reelmart.paths import SharedPath
 from reelmart.schemas import CORE_TABLES, STORE_TABLES, no_rows, require_columns
+from reelmart.session import setting
 from reelmart.sources.buckets import Buckets, fitting_bucket_count
 from reelmart.sources.user_sql import answer_statement
 
@@ -34,6 +35,16 @@ _MOST_UPDATES, _FOLDING_SHARE = 16, 1 / 4
 _OUTGROWN = 4
 
 
+@contextmanager
+def _counting_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Have Spark count a Parquet table that is opened in the block from its files' footers, as its V2 reader can."""
+    with (
+        setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        setting(spark, "spark.sql.parquet.aggregatePushdown", True),
+    ):
+        yield
+
+
 class Store:
     """A handle on a store folder; `store["movies"]` is a table as it stands at that moment."""
 
@@ -72,6 +83,11 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         return _Table(self, name, self._listing()["tables"][name]).rows()
 
+    def count(self, name: str) -> int:
+        """The number of rows of a table, which are read for it only if the table has updates."""
+        with _counting_from_footers(self.spark):
+            return self[name].count()
+
     def saved_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that a job keeps for itself, which has no rows before that job's first write."""
         return self[name] if name in self else no_rows(self.spark, schema)
@@ -167,6 +183,9 @@ class _Table:
         adopted = [self._entry["adopted"]] if "adopted" in self._entry else []
         return self._read(self.schema, adopted + [f"{self.location}/{folder}" for folder in self._entry["folders"]])
 
+    def last_append(self) -> DataFrame:
+        return self._read(self.schema, [f"{self.location}/{self._entry['folders'][-1]}"])
+
     def _updates(self) -> DataFrame:
         numbered = StructType([*self.schema]).add(_UPDATE_NO, "integer")
         return self._read(numbered, [f"{self.location}/{folder}" for folder in self._entry["updates"]])
@@ -200,6 +219,11 @@ class Change:
         """Add `rows` to a table without touching its stored files. Their keys must not have been updated before."""
         return self._write(name, "folders", rows)
 
+    def count_last_append(self, name: str) -> int:
+        """The number of rows that the last `append` gave a table, without reading them."""
+        with _counting_from_footers(self._store.spark):
+            return self._table(name).last_append().count()
+
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make `rows` the whole content of a table. They may be derived from its present content."""
         self._tables[name] = {"schema": self._entry(name, rows)["schema"], "folders": []}
@@ -236,7 +260,8 @@ class Change:
         the incoming rows alone. Appends keep the layout.
         """
         spark, table = self._store.spark, self._table(name)
-        stored = table.base().count()
+        with _counting_from_footers(spark):
+            stored = table.base().count()
         fitting = Buckets(list(key), fitting_bucket_count(spark, stored, incoming))
         present = table.buckets.count if table.buckets and table.buckets.key == fitting.key else 0
         if fitting.count >= _OUTGROWN * present or tasks_for(incoming) > present:

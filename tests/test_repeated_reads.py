@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import joins
 from reelmart.operators.ratings import judge_ratings
+from reelmart.plans.drills import stop_while_writing
 from reelmart.plans.load import load_ratings
 from reelmart.scratch import materialize
 from reelmart.sources.store import Store
@@ -90,3 +91,41 @@ def test_no_task_sorts_all_copies_of_a_hot_rating(session, ratings, movies, tmp_
     assert most_records_shuffled_to_a_task(session, load) < 1.5 * TASK_ROWS
     assert store["ratings"].count() == SIZE * 2 // 5 + added
     assert store["ratings"].count() + store["rejected_ratings"].count() == SIZE
+
+
+def test_a_stopped_load_reads_the_delivery_and_the_stored_ratings_once(session, ratings, movies, tmp_path):
+    ratings.write.parquet(str(tmp_path / "flat"))
+    store = Store(session, tmp_path / "store").set_up(adopt={"ratings": str(tmp_path / "flat")})
+
+    def stopped_load():
+        with stop_while_writing(store, "ratings") as stopping:
+            load_ratings(stopping, ratings, "first", movies=movies)
+            pytest.fail("the load was not stopped")
+
+    assert scanned_records(session, stopped_load) < 2.1 * SIZE
+
+
+def test_a_load_counts_its_delivery_once_and_does_not_read_back_what_it_added(session, ratings, movies, tmp_path):
+    store = Store(session, tmp_path).set_up()
+    # For its size, its hot keys and its fates, and then to write the added rows and the others.
+    passes = 5
+    assert scanned_records(session, lambda: load_ratings(store, ratings, "run", movies=movies)) < (passes + 0.3) * SIZE
+    assert dict(rows_of(store["run_counts"], "measure", "value"))["ratings_inserted"] == SIZE * 4 // 5
+
+
+def test_rating_counts_cover_nulls_copies_and_an_empty_delivery(store_with, table):
+    store = store_with(movies=[(1, "A")], ratings=[(1, 1, 4.0, 100), (None, None, None, None)] * 2)
+    odd = [(1, 1, 1, 2.0, 100), (2, 1, 1, 3.0, 200), (3, 1, 1, 3.0, None), (4, None, 1, 3.0, 200), (5, 1, None, 3.0, 1)]
+    for run_id, rows, values in [("odd", odd * 2, [6, 2, 3, 8]), ("empty", [], [0, 0, 0, 0])]:
+        load_ratings(store, table("ratings_raw", *rows), run_id)
+        saved = rows_of(store["run_counts"].where(F.col("run_id") == run_id), "measure", "value")
+        assert saved == [*zip(["ratings_attempted", "ratings_dropped", "ratings_inserted", "ratings_read"], values)]
+
+
+def test_a_table_is_counted_without_reading_it_unless_it_has_updates(spark, store_with, table):
+    store = store_with(ratings=[(None, None, None, None)] * 1000, genres=[(1, "Drama"), (1, "Drama"), (2, "War")])
+    with store.change() as change:
+        change.update("genres", table("genres", (1, "Comedy")), "genre_id")
+    assert [store.count(name) for name in ("ratings", "genres", "movies")] == [1000, 2, 0]
+    assert scanned_records(spark, lambda: store.count("ratings")) <= len(store["ratings"].inputFiles())
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None
