load_backfill_report: add up the ratings once for backfill and reports

Symptom: After the load, the backfill and the reports each counted all ratings and then each reduced them to totals per movie, although no rating changes in between.
Evidence: Four passes over the 6.4 M stored ratings made 25.5 M of the 68.0 M rows that load_backfill_report read, and the grouping by movie ran twice with 13 MB of shuffle each.
Fix: The run saves the store's movie_totals table once after the load, and both later stages read that. Reports use saved totals where they lie instead of copying them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1515 -> 1387 s, shuffle 6.76 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 5.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 153 MB; at 6 GB of input CPU 6257 -> 4883 s, shuffle 43.31 -> 34.90 GB, spill 0.00 -> 0.00 GB, read 53.65 -> 35.26 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1407 -> 1412 s, shuffle 6.62 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.55 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 201 -> 155 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from reelmart.analytics import reports
 from reelmart.operators.joins import bounded_tasks, narrow_rows
 from reelmart.paths import SharedPath
-from reelmart.plans.totals import movie_totals, totals_source
+from reelmart.plans.totals import MOVIE_TOTALS, movie_totals, totals_source
 from reelmart.schemas import no_rows
 from reelmart.scratch import materialize, scratch_scope, write_and_read
 from reelmart.session import side_by_side
@@ -26,7 +26,7 @@ _log = logging.getLogger(__name__)
 
 
 class ReportInputs:
-    """What reports read. The ratings are reduced to totals once, by the first report that needs them."""
+    """What reports read. Unless the store has rating totals, the first report that needs them adds them up for all."""
 
     def __init__(self, store: Store):
         self.store = store
@@ -37,7 +37,8 @@ class ReportInputs:
     def totals(self) -> DataFrame:
         with self._lock:
             if self._totals is None:
-                self._totals = materialize(movie_totals(self.store))
+                totals = movie_totals(self.store)
+                self._totals = totals if MOVIE_TOTALS in self.store else materialize(totals)
             return self._totals
 
     def size(self) -> int:

@@ -14,7 +14,7 @@ MOVIE_TOTALS = "movie_totals"
 
 def start_movie_totals(store: Store) -> DataFrame:
     """Count all stored ratings once and save the totals."""
-    with bounded_tasks(store.spark, store["ratings"].count()), store.change() as change:
+    with bounded_tasks(store.spark, store.count("ratings")), store.change() as change:
         return change.replace(MOVIE_TOTALS, rating_totals(store["ratings"], "movie_id"))
 
 

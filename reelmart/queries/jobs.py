@@ -13,7 +13,7 @@ from reelmart.plans.drills import stop_after_saving, stop_while_writing
 from reelmart.plans.file_load import DeliveredFiles, load_files
 from reelmart.plans.load import Delivery, load
 from reelmart.plans.report import run_reports
-from reelmart.plans.totals import movie_totals
+from reelmart.plans.totals import movie_totals, start_movie_totals
 from reelmart.queries.merges import LOADED_AT
 from reelmart.schemas import METADATA, STORE_TABLES
 from reelmart.scratch import materialize, scratch_path
@@ -170,5 +170,7 @@ def load_backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     delivery, provider, folder = _delivery(data), _provider(data), data.working_store(*STORE_TABLES).folder
     load(Store.open(spark, folder), delivery, provider, loaded_at=LOADED_AT)
+    # The backfill and the reports need the same totals per movie, and neither changes a rating.
+    start_movie_totals(Store.open(spark, folder))
     backfill(Store.open(spark, folder), provider)
     return run_reports(Store.open(spark, folder), f"{folder}/reports").overview

@@ -1,5 +1,6 @@
 """How often the jobs go over their ratings, and that the shorter ways give the same rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +8,11 @@ from reelmart.operators import joins
 from reelmart.operators.ratings import judge_ratings
 from reelmart.plans.drills import stop_while_writing
 from reelmart.plans.load import load_ratings
+from reelmart.queries import jobs
+from reelmart.schemas import INPUT_TABLES, STORE_TABLES
 from reelmart.scratch import materialize
 from reelmart.sources.store import Store
-from tests.building import rows_of
+from tests.building import arrow_table, rows_of
 from tests.measuring import most_records_shuffled_to_a_task, scanned_records, shuffled_records
 
 TASK_ROWS = 5000
@@ -129,3 +132,26 @@ def test_a_table_is_counted_without_reading_it_unless_it_has_updates(spark, stor
     assert [store.count(name) for name in ("ratings", "genres", "movies")] == [1000, 2, 0]
     assert scanned_records(spark, lambda: store.count("ratings")) <= len(store["ratings"].inputFiles())
     assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None
+
+
+def test_a_backfill_and_the_reports_share_one_pass_over_the_ratings(spark, tmp_path):
+    odd = [(None, None, 5.0, None), (1, 404, 5.0, 1), (1, 2, None, None), *[(None, 2, 3.0, None)] * 2]
+    tables = {
+        "movies": [(1, "Much rated", 1999), (2, "Oddly rated")],
+        "ratings": [(user, 1, 4.0, 1) for user in range(SIZE)] + odd,
+        "ratings_raw": [(1, 1, 2, 2.0, 1)] * 2,
+        "provider_catalog": [("tt1", "Much rated", 1999, "movie", 1, "Backfilled")],
+    }
+    for name, schema in (STORE_TABLES | INPUT_TABLES).items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), tmp_path / f"{name}.parquet")
+    lines = []
+
+    scanned = scanned_records(spark, lambda: lines.extend(rows_of(jobs.load_backfill_report(spark, str(tmp_path)))))
+    assert lines == [
+        ("ratings_by_year", 1, None, 2.0, 4),
+        ("ratings_by_year", 2, "1999", 4.0, SIZE),
+        ("top_director", 1, "Backfilled", None, 1),
+        ("top_movie", 1, "Much rated", 4.0, SIZE),
+    ]
+    # The load has two of its own: to put the stored ratings in buckets, and to compare their keys with the delivered.
+    assert scanned < 3.1 * SIZE
